@@ -12,14 +12,19 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern; none if the folder is missing."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, glob = locate(spark, f"{literal_folder}/{pattern}")
+    file_system, glob = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
-def depth(spark: SparkSession, folder: str) -> int:
-    """How many levels below the root of its file system a folder lies."""
-    file_system, path = locate(spark, folder)
-    return file_system.makeQualified(path).depth()
+def url(spark: SparkSession, path: str) -> str:
+    """The full, escaped URL of a path, in the form of a file source's ``_metadata.file_path``."""
+    file_system, hadoop_path = locate(spark, path)
+    _, qualified = locate(spark, file_system.makeQualified(hadoop_path).toString())
+    return qualified.toUri().toString()

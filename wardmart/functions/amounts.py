@@ -19,11 +19,21 @@ def parse_amount(text: Column, scale: int = 0) -> Column:
     """
     money = f"decimal(38,{scale})"
     return F.coalesce(
-        F.when(matches(text, _NUMERAL), text.try_cast(money)),
+        F.when(_is_plain(text) | matches(text, _NUMERAL), text.try_cast(money)),
         F.when(matches(text, _VANISHING), F.lit(0).cast(money)),
     )
 
 
+def _is_plain(text: Column) -> Column:
+    """Whether the text is unpadded ASCII without an exponent, as nearly all amounts are.
+
+    On such text the cast is strict enough by itself, and skipping the pattern halves the cost.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    unpadded = (text > "!") & (F.substring(text, -1, 1) > "!")
+    return is_ascii & unpadded & ~text.contains("e") & ~text.contains("E")
+
+
 def void_if_negative(amount: Column) -> Column:
     """Null in place of an amount below zero."""
     return F.when(amount >= 0, amount)

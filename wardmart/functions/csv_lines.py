@@ -22,8 +22,11 @@ def csv_defect(line: Column, field_count: int) -> Column:
     def has_commas(repeats: str) -> Column:
         return matches(line, f"{_FIELD}(?:,{_FIELD}){repeats}+")
 
+    # Most lines have no quotes, and counting their commas is much cheaper than the pattern.
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    plainly_sound = ~line.contains('"') & (commas == field_count - 1)
     return (
-        F.when(has_commas(f"{{{field_count - 1}}}"), None)
+        F.when(plainly_sound | has_commas(f"{{{field_count - 1}}}"), None)
         .when(has_commas(f"{{0,{field_count - 1}}}"), "TOO_FEW_FIELDS")
         .when(has_commas("*"), "TOO_MANY_FIELDS")
         .otherwise("BAD_QUOTING")

@@ -1,15 +1,18 @@
 """The full build: from landed files through masters and star schema to the KPI views."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.jobs.load import reload_staging
-from wardmart.operators.bags import stack
 from wardmart.operators.numbering import is_numbered
+from wardmart.operators.profiles import profile_tables
 from wardmart.parallel import run_for_each, run_together
 from wardmart.plans import kpis, privacy, star
+from wardmart.plans.staging import Staging
 from wardmart.policy import DEFAULT_POLICY, Policy
 from wardmart.scratch import Scratch
 from wardmart.sources.schemas import (
@@ -23,6 +26,7 @@ from wardmart.sources.schemas import (
     PATIENTS,
     Entity,
     Fact,
+    Feed,
 )
 from wardmart.warehouse import Warehouse
 
@@ -47,7 +51,7 @@ def full_build(
     Every table is replaced, so a rerun doubles nothing, also after a stop midway.
     """
     warehouse = Warehouse(spark, output, policy=policy)
-    reload_staging(warehouse, landing)
+    run_together(spark, warehouse.store_policy, lambda: reload_staging(warehouse, landing))
     build_from_staging(warehouse)
     return warehouse
 
@@ -62,17 +66,9 @@ def build_from_staging(warehouse: Warehouse) -> None:
 
 def build_masters(warehouse: Warehouse) -> None:
     """Publish the four cleaned feeds as views, and replace both error tables and both masters."""
-
-    def build(entity: Entity) -> None:
-        trusted, dirty = map(warehouse.staging.cleaned, entity.feeds)
-        publish({f"clean_{entity.name}_trusted": trusted, f"clean_{entity.name}_dirty": dirty})
-        run_together(
-            warehouse.spark,
-            lambda: write_errors(warehouse, entity),
-            lambda: write_master(warehouse, entity),
-        )
-
-    run_for_each(warehouse.spark, build, ENTITIES)
+    publish_cleaned_feeds(warehouse.staging)
+    writes = product((write_master, write_errors), ENTITIES)
+    run_together(warehouse.spark, *(partial(write, warehouse, entity) for write, entity in writes))
 
 
 def write_errors(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -82,22 +78,23 @@ def write_errors(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 def write_master(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Replace a master by the winners among all staged records."""
-    label = staging_label(warehouse, entity)
+    label = staging_label(warehouse, *entity.feeds)
     return warehouse[entity.master_table].replace(warehouse.staging.master(entity), label)
 
 
-def staging_label(warehouse: Warehouse, entity: Entity) -> str:
-    """The current versions of an entity's two staging tables, such as ``4-7``.
+def write_clean_appointments(warehouse: Warehouse) -> DataFrame:
+    """Replace the table of cleaned appointments."""
+    label = staging_label(warehouse, APPOINTMENTS)
+    return warehouse[CLEAN_APPOINTMENTS].replace(warehouse.staging.cleaned(APPOINTMENTS), label)
 
-    A master is stored under the label of the staging it has seen, so that a delivery can tell
-    which staged rows are new to it.
-    """
-    return "-".join(str(warehouse[feed.table].version()) for feed in entity.feeds)
 
+def staging_label(warehouse: Warehouse, *feeds: Feed) -> str:
+    """The current versions of some staging tables, such as ``4-7``.
 
-def write_clean_appointments(warehouse: Warehouse) -> DataFrame:
-    """Replace the table of cleaned appointments."""
-    return warehouse[CLEAN_APPOINTMENTS].replace(warehouse.staging.cleaned(APPOINTMENTS))
+    A cleaned table is stored under the label of the staging it has seen, so that a delivery can
+    tell which staged rows are new to it.
+    """
+    return "-".join(str(warehouse[feed.table].version()) for feed in feeds)
 
 
 def build_star(warehouse: Warehouse) -> None:
@@ -131,7 +128,7 @@ def write_star(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> dict[Fact
                 rows = star.fact_billing(current_master(warehouse, BILLING), patients, scratch)
             return warehouse[fact.table].replace(rows)
 
-    return dict(zip(facts, run_for_each(warehouse.spark, write, facts), strict=True))
+    return run_for_each(warehouse.spark, write, facts)
 
 
 def write_dim_patient(warehouse: Warehouse) -> DataFrame:
@@ -164,12 +161,17 @@ def check_keys(warehouse: Warehouse) -> None:
     run_for_each(warehouse.spark, check, star.STAR_TABLES)
 
 
-def cluster_facts(warehouse: Warehouse, facts: Mapping[Fact, DataFrame] | None = None) -> None:
-    """Store the given facts, by default the stored ones, laid out by date.
+def cluster_facts(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> None:
+    """Lay the stored facts out by date.
 
-    This also folds in the patches that refreshes have left, so it suits a nightly run.
+    This also folds in the patches that refreshes have left, so it suits a nightly run. The rows
+    keep their memory of the last applied change.
     """
-    facts = facts or {fact: warehouse.read(fact.table) for fact in FACTS}
+    write_clustered(warehouse, {fact: warehouse[fact.table].read() for fact in facts})
+
+
+def write_clustered(warehouse: Warehouse, facts: Mapping[Fact, DataFrame]) -> None:
+    """Replace facts by the given rows, laid out by date."""
     warehouse.replace_all(
         {fact.table: star.clustered_by_date(rows, fact) for fact, rows in facts.items()}
     )
@@ -181,6 +183,17 @@ def publish(views: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
+def publish_cleaned_feeds(staging: Staging) -> list[str]:
+    """Publish the cleaned patient and billing feeds as views, and return the views' names."""
+    views = {
+        f"clean_{entity.name}_{kind}": staging.cleaned(feed)
+        for entity in ENTITIES
+        for kind, feed in (("trusted", entity.trusted), ("dirty", entity.dirty))
+    }
+    publish(views)
+    return list(views)
+
+
 def publish_kpis(warehouse: Warehouse) -> None:
     """Publish the five KPIs as views over the tables as they are stored now."""
     publish(kpis.all_kpis(warehouse.read, warehouse.policy.count_once))
@@ -204,11 +217,9 @@ def relations(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """The row count of each relation and, where it holds money, the total: figures to reconcile."""
-    return stack(
-        rows.agg(
-            F.lit(name).alias("relation_name"),
-            F.count("*").alias("row_count"),
-            (F.sum(_AMOUNTS[name]) if name in _AMOUNTS else F.lit(None)).alias("amount_total"),
-        )
+    amounts = {
+        name: rows.select([F.col(_AMOUNTS[name]).alias("amount")] if name in _AMOUNTS else [])
         for name, rows in relations(warehouse).items()
-    )
+    }
+    totals = profile_tables(amounts, F.sum("amount").alias("amount_total"))
+    return totals.withColumnRenamed("name", "relation_name")

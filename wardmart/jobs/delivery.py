@@ -1,21 +1,30 @@
-"""Carrying newly staged patients and bills into the star schema without renumbering it.
+"""Carrying newly staged rows into the star schema without renumbering it.
 
-The master is written last in each job. A rerun after a stop therefore finds the same changes
-again, and applying them a second time does no harm.
+Each job writes its master, or the cleaned appointments, last. A rerun after a stop therefore finds
+the same changes again, and applying them a second time does no harm.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.jobs.build import staging_label, write_errors
+from wardmart.jobs.build import CLEAN_APPOINTMENTS, staging_label, write_errors
 from wardmart.jobs.merge import MergeMode, merge_changes, record_changes
+from wardmart.operators.bags import INSERT
 from wardmart.operators.upsert import apply_patch, upsert
 from wardmart.parallel import run_together
 from wardmart.plans import masters, star
 from wardmart.plans.changes import is_insert
 from wardmart.plans.staging import Staging
 from wardmart.scratch import Scratch
-from wardmart.sources.schemas import BILLING, BILLING_FACT, PATIENTS, Entity
+from wardmart.sources.schemas import (
+    APPOINTMENT_FACT,
+    APPOINTMENTS,
+    BILLING,
+    BILLING_FACT,
+    PATIENTS,
+    Entity,
+    Feed,
+)
 from wardmart.warehouse import Warehouse
 
 KEY_REPAIRS = "patient_key_repairs"
@@ -23,7 +32,7 @@ KEY_REPAIRS = "patient_key_repairs"
 
 def absorb_bills(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> None:
     """Take newly staged bills through quarantine, master and change log into the billing fact."""
-    label = staging_label(warehouse, BILLING)
+    label = staging_label(warehouse, *BILLING.feeds)
     if warehouse[BILLING.master_table].label() == label:
         return
     with Scratch(warehouse.spark) as scratch:
@@ -37,9 +46,22 @@ def absorb_bills(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> No
     _rewrite_master(warehouse, BILLING, changes, label)
 
 
+def absorb_appointments(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> None:
+    """Take newly staged appointments through cleaning and change log into their fact."""
+    stored = warehouse[CLEAN_APPOINTMENTS]
+    label = staging_label(warehouse, APPOINTMENTS)
+    if stored.label() == label:
+        return
+    arrivals = _staged_since(warehouse, stored.label(), APPOINTMENTS).cleaned(APPOINTMENTS)
+    inserts = arrivals.select(F.lit(INSERT).alias("action"), "*")
+    changes = record_changes(warehouse, APPOINTMENT_FACT, inserts, f"delivery-{label}")
+    merge_changes(warehouse, APPOINTMENT_FACT, changes, mode, rewrite=False)
+    stored.append(changes.select(*APPOINTMENTS.columns), label)
+
+
 def absorb_patients(warehouse: Warehouse) -> None:
     """Take newly staged patients through quarantine and master into the patient dimension."""
-    label = staging_label(warehouse, PATIENTS)
+    label = staging_label(warehouse, *PATIENTS.feeds)
     if warehouse[PATIENTS.master_table].label() == label:
         return
     with Scratch(warehouse.spark) as scratch:
@@ -86,13 +108,19 @@ def repair_patient_keys(warehouse: Warehouse) -> DataFrame:
     return stored_report
 
 
+def _staged_since(warehouse: Warehouse, label: str, *feeds: Feed) -> Staging:
+    """The rows staged after a :func:`staging_label` was taken; without one, all loaded rows."""
+    seen = dict(zip((feed.table for feed in feeds), label.split("-"), strict=False))
+    return Staging(
+        lambda name: warehouse[name].added_after(int(seen.get(name) or 0)), warehouse.policy
+    )
+
+
 def _pending_changes(warehouse: Warehouse, entity: Entity, scratch: Scratch) -> DataFrame:
     """How the rows staged since the master was written change it."""
     master = warehouse[entity.master_table]
-    tables = (feed.table for feed in entity.feeds)
-    seen = dict(zip(tables, map(int, (master.label() or "0-0").split("-")), strict=True))
-    arrivals = Staging(lambda name: warehouse[name].added_after(seen[name]), warehouse.policy)
-    return masters.master_changes(master.read(), arrivals.records(entity), entity, scratch)
+    arrivals = _staged_since(warehouse, master.label(), *entity.feeds).records(entity)
+    return masters.master_changes(master.read(), arrivals, entity, scratch)
 
 
 def _rewrite_master(warehouse: Warehouse, entity: Entity, changes: DataFrame, label: str) -> None:

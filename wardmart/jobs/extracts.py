@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.jobs.build import relations
-from wardmart.operators.bags import stack
+from wardmart.operators.profiles import profile_tables
 from wardmart.parallel import run_for_each
 from wardmart.plans import privacy, star
 from wardmart.sources.schemas import APPOINTMENT_FACT
@@ -16,46 +16,48 @@ from wardmart.warehouse import Warehouse
 Extracts = Mapping[tuple[str, str], DataFrame]
 
 
-def publish_extracts(
-    warehouse: Warehouse, folder: str, roles: Sequence[str] = privacy.ROLES
-) -> Extracts:
-    """Replace the tables ``<folder>/<role>/<dataset>``, and return them by role and dataset.
+def visible_to(role: str, everything: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The datasets that a role gets of a warehouse's :func:`relations`.
 
     Admins get everything as it is, and analysts everything with contacts masked wherever they
     occur. Doctors get the appointments and a restricted view of the patients.
     """
-    everything = relations(warehouse)
-    grants = {
-        privacy.ADMIN: everything,
-        privacy.ANALYST: everything,
-        privacy.DOCTOR: {
+    if role == privacy.DOCTOR:
+        return {
             APPOINTMENT_FACT.table: everything[APPOINTMENT_FACT.table],
             privacy.DOCTOR_PATIENT_VIEW: privacy.doctor_patient_view(everything[star.DIM_PATIENT]),
-        },
+        }
+    if role not in privacy.ROLES:
+        raise ValueError(f"unknown role {role!r}; the roles are {', '.join(privacy.ROLES)}")
+    return {name: privacy.apply_masking(rows, role) for name, rows in everything.items()}
+
+
+def publish_extracts(
+    warehouse: Warehouse, folder: str, roles: Sequence[str] = privacy.ROLES
+) -> Extracts:
+    """Replace the tables ``<folder>/<role>/<dataset>``, and return them by role and dataset."""
+    everything = relations(warehouse)
+    extracts = {
+        (role, dataset): rows
+        for role in roles
+        for dataset, rows in visible_to(role, everything).items()
     }
 
     def write(extract: tuple[str, str]) -> DataFrame:
-        role, dataset = extract
-        table = Table(warehouse.spark, f"{folder}/{role}/{dataset}")
-        return table.replace(privacy.apply_masking(grants[role][dataset], role))
+        return Table(warehouse.spark, "/".join((folder, *extract))).replace(extracts[extract])
 
-    wanted = [(role, dataset) for role in roles for dataset in grants[role]]
-    return dict(zip(wanted, run_for_each(warehouse.spark, write, wanted), strict=True))
+    return run_for_each(warehouse.spark, write, extracts)
 
 
 def exposure_report(extracts: Extracts) -> DataFrame:
     """Per published dataset: its rows, and how many different phones and emails it shows."""
-    return stack(
-        rows.agg(
-            F.lit(role).alias("role_name"),
-            F.lit(dataset).alias("dataset"),
-            F.count("*").alias("row_count"),
-            *(
-                (F.count_distinct(contact) if contact in rows.columns else F.lit(None)).alias(
-                    f"distinct_{contact}s"
-                )
-                for contact in privacy.MASKS
-            ),
-        )
+    contacts = {
+        f"{role}/{dataset}": rows.select([name for name in privacy.MASKS if name in rows.columns])
         for (role, dataset), rows in extracts.items()
-    )
+    }
+    shown = (F.count_distinct(name).alias(f"distinct_{name}s") for name in privacy.MASKS)
+    report = profile_tables({name: rows for name, rows in contacts.items() if not rows.columns})
+    if with_contacts := {name: rows for name, rows in contacts.items() if rows.columns}:
+        report = report.unionByName(profile_tables(with_contacts, *shown), allowMissingColumns=True)
+    role, dataset = (F.substring_index("name", "/", end) for end in (1, -1))
+    return report.select(role.alias("role_name"), dataset.alias("dataset"), *report.columns[1:])

@@ -29,11 +29,10 @@ def append_to_staging(warehouse: Warehouse, landed_lines: DataFrame, label: str)
     with Scratch(warehouse.spark) as scratch:
         loaded = warehouse.read(LOAD_HISTORY)
         lines = number_lines(loading.screen(landed_lines), scratch, skip=loaded)
-        history = scratch.pin(loading.load_history(lines))
-        has_files = history.agg(*(F.bool_or(F.col("feed") == feed.name) for feed in FEEDS)).first()
+        has_files = lines.agg(*(F.bool_or(F.col("feed") == feed.name) for feed in FEEDS)).first()
         feeds = [feed for feed, present in zip(FEEDS, has_files, strict=True) if present]
         warehouse.append_all(_destinations(lines, feeds), label)
-        warehouse[LOAD_HISTORY].append(history, label)
+        warehouse[LOAD_HISTORY].append(loading.load_history(lines), label)
 
 
 def _destinations(lines: DataFrame, feeds: Sequence[Feed]) -> dict[str, DataFrame]:

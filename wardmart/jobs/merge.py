@@ -45,13 +45,14 @@ def record_changes(
 def capture_appointments(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """Log how a new raw export of all appointments differs from the stored cleaned ones.
 
-    The export then becomes the stored table, against which the next one is compared.
+    The export then becomes the stored table, against which the next one is compared. After a stop,
+    run this again with the same export before going on to the next.
     """
     stored = warehouse[CLEAN_APPOINTMENTS]
     after = cleansing.clean(export, APPOINTMENTS)
     label = f"export-after-{stored.version()}"
     changes = record_changes(warehouse, APPOINTMENT_FACT, diff(stored.read(), after), label)
-    stored.replace(after)
+    stored.replace(after, stored.label())
     return changes
 
 

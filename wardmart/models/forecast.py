@@ -19,7 +19,9 @@ YEAR_DAYS = 365.25
 SHARE_HALF_LIFE_DAYS = 180
 # A department's own weekday pattern counts half once it has this many visits on the weekday.
 PRIOR_VISITS = 300
-REGULARISATION = 1e-4
+# This share of the mean day is added to every day for the fit. Without it, long runs of empty days
+# make the curve so steep that it explodes in the forecast.
+PADDING = 0.05
 
 
 def daily_visit_forecast(
@@ -67,22 +69,27 @@ def daily_visit_forecast(
 
 def _hospital_curve(history: DataFrame, learn_to: date, last_day: date) -> DataFrame:
     """The fitted ``visits`` of each ``day`` from the first appointment to ``last_day``."""
-    opened = history.agg(F.min("day")).first()[0] or learn_to
+    opened, visits = history.agg(F.coalesce(F.min("day"), F.lit(learn_to)), F.sum("count")).first()
+    days_open = (learn_to - opened).days + 1
     days = history.sparkSession.range(0, (last_day - opened).days + 1, numPartitions=1).select(
         F.date_add(F.lit(opened), F.col("id").cast("int")).alias("day")
     )
+    if days_open <= 7:
+        return days.withColumn("visits", F.lit(1.0))
+
     terms = [(F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)]
     # With less than a year of history, growth and season cannot be told apart.
-    if (learn_to - opened).days > YEAR_DAYS:
+    if days_open > YEAR_DAYS:
         years = F.datediff("day", F.lit(learn_to)) / YEAR_DAYS
         terms += [years, F.sin(2 * math.pi * years), F.cos(2 * math.pi * years)]
     days = days.withColumn("features", array_to_vector(F.array(*terms)))
-    if (learn_to - opened).days < 7:
-        return days.select("day", F.lit(1.0).alias("visits"))
 
-    totals = history.groupBy("day").agg(F.sum("count").alias("label"))
-    observed = days.where(F.col("day") <= learn_to).join(totals, "day", "left").fillna(0, "label")
-    model = GeneralizedLinearRegression(
-        family="poisson", regParam=REGULARISATION, tol=1e-3, predictionCol="visits"
-    ).fit(observed)
-    return model.transform(days).select("day", "visits")
+    padding = PADDING * visits / days_open
+    observed = (
+        days.where(F.col("day") <= learn_to)
+        .join(history.groupBy("day").agg(F.sum("count").alias("total")), "day", "left")
+        .withColumn("label", F.zeroifnull("total") + padding)
+    )
+    model = GeneralizedLinearRegression(family="poisson", tol=1e-3).fit(observed)
+    fitted = F.greatest(F.col("prediction") - padding, F.lit(0.0))
+    return model.transform(days).select("day", fitted.alias("visits"))

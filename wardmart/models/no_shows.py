@@ -38,7 +38,7 @@ def no_show_risk(
         F.count("*").alias("visits"), F.sum("missed").alias("misses")
     )
     profiles = scratch.pin(records.join(patients.select("patient_id", "dob"), "patient_id", "full"))
-    visits, misses = (total or 0 for total in profiles.agg(F.sum("visits"), F.sum("misses")).first())
+    visits, misses = profiles.groupBy().sum("visits", "misses").fillna(0).first()
     usual_rate = (misses + 1) / (visits + 2)
     if misses in (0, visits):
         return upcoming.withColumn("no_show_probability", F.lit(usual_rate))

@@ -3,38 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmart.parallel import run_together
 from wardmart.scratch import Scratch
 
 # What a price is looked up by, from the most telling column to the least.
 PRICE_LEVELS = ("service_code", "service_desc", "department")
-MIN_BILLS = 3
-MEDIAN_ACCURACY = 1_000
+# Prices are tallied in steps of half a percent, which leaves a median few different values to sort.
+PRICE_STEP = 0.005
 
 
 def estimate_gross(trusted_bills: DataFrame, bills: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``estimated_gross`` to cleaned bills without looking at their own amounts.
 
-    It is the median trusted gross at the first of the ``PRICE_LEVELS`` that has enough bills, else
+    It is the median trusted gross at the first of the ``PRICE_LEVELS`` that has trusted bills, else
     the overall median, else 0. Medians suit prices, whose long tail would drag a mean away.
     """
-    priced = scratch.pin(
-        trusted_bills.where("gross_amount >= 0").select(*PRICE_LEVELS, "gross_amount")
-    )
-    median = F.percentile_approx(F.col("gross_amount").cast("double"), 0.5, MEDIAN_ACCURACY)
-    by_level = (
-        priced.unpivot("gross_amount", list(PRICE_LEVELS), "level", "value")
-        .groupBy("level", "value")
-        .agg(median.alias("price"), F.count("*").alias("bills"))
-        .where(F.col("bills") >= MIN_BILLS)
-    )
-    prices, overall = run_together(
-        scratch.spark, lambda: scratch.pin(by_level), lambda: priced.agg(median).first()[0] or 0.0
-    )
+    step = F.round(F.log1p("gross_amount") / PRICE_STEP).alias("step")
+    priced = trusted_bills.where("gross_amount >= 0")
+    histogram = scratch.pin(priced.groupBy(*PRICE_LEVELS, step).count())
+    median = F.round(F.expm1(F.percentile("step", 0.5, F.col("count")) * PRICE_STEP), 2)
+    overall = histogram.agg(median).first()[0] or 0.0
 
     estimated = bills
     for level in PRICE_LEVELS:
-        known = prices.where(F.col("level") == level).select("value", "price")
-        estimated = estimated.join(known.toDF(level, f"{level}_price"), level, "left")
+        prices = histogram.groupBy(level).agg(median.alias(f"{level}_price"))
+        estimated = estimated.join(scratch.pin(prices), level, "left")
     best_price = F.coalesce(*(f"{level}_price" for level in PRICE_LEVELS), F.lit(overall))
     return estimated.select(*bills.columns, best_price.alias("estimated_gross"))

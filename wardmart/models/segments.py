@@ -9,7 +9,7 @@ from wardmart.parallel import run_for_each
 from wardmart.scratch import Scratch
 
 SEGMENTS = 5
-RESTARTS = 8
+RESTARTS = 3
 # Patients closer than this many standard deviations are fitted as one weighted point.
 CELL_WIDTH = 0.05
 
@@ -29,7 +29,7 @@ def patient_segments(utilization: DataFrame, scratch: Scratch, count: int = SEGM
         F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("weight")
     )
     cells = scratch.pin(cells.select("centre", "weight").coalesce(1).sortWithinPartitions("centre"))
-    if cells.isEmpty():
+    if cells.count() < 2:
         return patients.withColumn("segment", F.lit(0).cast("bigint"))
 
     def fit(seed: int) -> KMeansModel:
@@ -37,7 +37,7 @@ def patient_segments(utilization: DataFrame, scratch: Scratch, count: int = SEGM
         return estimator.fit(cells.withColumn("features", array_to_vector("centre")))
 
     models = run_for_each(scratch.spark, fit, range(RESTARTS))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
     activity = [(centre.sum(), index) for index, centre in enumerate(best.clusterCenters())]
     ranks = F.lit([sorted(activity).index(entry) for entry in activity])
     assigned = best.transform(patients.withColumn("features", array_to_vector(F.array(*point))))

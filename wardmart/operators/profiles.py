@@ -1,8 +1,8 @@
-"""The same aggregates for many columns, in one scan."""
+"""The same aggregates for many columns or many tables, in one pass."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,16 @@ def profile_columns(
         for column in columns
     )
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def profile_tables(tables: Mapping[str, DataFrame], *measures: Column) -> DataFrame:
+    """One row per table, empty ones too, with its ``name``, its ``row_count`` and the measures.
+
+    A column that a table lacks counts as null there. All tables share a single aggregation.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    tagged = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("name"))
+    for name, rows in tables.items():
+        rows = rows.select("*", F.lit(name).alias("name"), F.lit(True).alias("_is_row"))
+        tagged = tagged.unionByName(rows, allowMissingColumns=True)
+    return tagged.groupBy("name").agg(F.count("_is_row").alias("row_count"), *measures)

@@ -55,7 +55,7 @@ def _sharing_a_signature(left: DataFrame, right: DataFrame, block: list[str]) ->
     return (
         left.select(*keys, "text")
         .join(right.select(*keys, F.col("text").alias("other")).hint("merge"), keys)
-        .where("text != other")
+        .where("(length(text), text) < (length(other), other)")
         .select(
             *block,
             F.least("text", "other").alias("text_a"),
@@ -95,9 +95,8 @@ def _with_segments(
 
     start = boundary(index)
     segment = F.substring("text", start + shift + 1, boundary(index + 1) - start)
-    return texts.withColumn("place", F.explode(F.lit([list(place) for place in places]))).withColumn(
-        "signature", F.xxhash64(length, index, segment)
-    )
+    placed = texts.withColumn("place", F.explode(F.lit([list(place) for place in places])))
+    return placed.withColumn("signature", F.xxhash64(length, index, segment))
 
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:

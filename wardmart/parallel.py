@@ -1,15 +1,18 @@
 """Submitting independent Spark jobs side by side, so that none leaves the cluster idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_JOBS_AT_ONCE = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps concurrently and return their results in order.
@@ -21,6 +24,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def run_for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterable) -> list[Any]:
-    """Run ``step`` on every item, like :func:`run_together`."""
-    return run_together(spark, *(partial(step, item) for item in items))
+def run_for_each(
+    spark: SparkSession, step: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """Run ``step`` on every item, like :func:`run_together`, and return the results by item."""
+    results = run_together(spark, *(partial(step, item) for item in items))
+    return dict(zip(items, results, strict=True))

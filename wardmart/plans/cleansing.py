@@ -62,7 +62,7 @@ def column_rules(feed: Feed, amount_scale: int = 0) -> dict[str, Rule]:
         "doctor_name": tidy_title,
         "department": tidy_title,
         "slot": F.trim,
-        "status": _one_of(STATUSES),
+        "status": one_of(STATUSES),
     }
     billing: dict[str, Rule] = {
         "bill_date": parse_date,
@@ -78,7 +78,7 @@ def column_rules(feed: Feed, amount_scale: int = 0) -> dict[str, Rule]:
         DIRTY_PATIENTS: patients | patient_repairs,
         APPOINTMENTS: appointments,
         TRUSTED_BILLING: billing,
-        DIRTY_BILLING: billing | {"payment_mode": _one_of(PAYMENT_MODES)},
+        DIRTY_BILLING: billing | {"payment_mode": one_of(PAYMENT_MODES)},
     }[feed]
 
 
@@ -119,7 +119,8 @@ def quarantine(dirty: DataFrame, entity: Entity, amount_scale: int = 0) -> DataF
     return dirty.select(*entity.dirty.columns).where(fails_validation(entity, amount_scale))
 
 
-def _one_of(values: tuple[str, ...]) -> Rule:
+def one_of(values: tuple[str, ...]) -> Rule:
+    """The rule that keeps the given upper-case values and turns all others into UNKNOWN."""
     return partial(normalize_category, vocabulary={value: value for value in values})
 
 

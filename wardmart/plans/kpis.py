@@ -36,7 +36,6 @@ _REPORT_SOURCES = {
         "revenue_percentage",
     ),
 }
-KPI_NAMES = tuple(_REPORT_SOURCES)
 
 
 def count_status(status: str) -> Column:

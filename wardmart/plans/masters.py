@@ -1,10 +1,10 @@
 """One row per patient or bill out of the records of both feeds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.functions.ordering import nulls_last
-from wardmart.operators.bags import diff
+from wardmart.operators.bags import DELETE, INSERT, stack
 from wardmart.operators.ranking import first_per_key
 from wardmart.plans.cleansing import TRUSTED_SOURCE
 from wardmart.scratch import Scratch
@@ -27,8 +27,7 @@ def master(records: DataFrame, entity: Entity) -> DataFrame:
     A trusted record beats a dirty one, and within a feed the lowest values win. So the winner
     depends on the set of records only, not on when or how often they came.
     """
-    order = nulls_last("priority", *entity.attributes)
-    return as_master_rows(first_per_key(with_priority(records), [entity.id], order))
+    return as_master_rows(first_per_key(with_priority(records), [entity.id], _ranking(entity)))
 
 
 def as_master_rows(winners: DataFrame) -> DataFrame:
@@ -44,7 +43,20 @@ def master_changes(
     Only an id that arrived can change, and only its current winner can beat the arrivals. So the
     master is scanned once, and everything else is as small as the delivery.
     """
-    arrivals = scratch.pin(master(arrivals, entity).drop(*RANK_COLUMNS))
-    challenged = current.join(arrivals.select(entity.id), entity.id, "left_semi")
-    before = scratch.pin(challenged.drop(*RANK_COLUMNS))
-    return diff(before, master(before.unionByName(arrivals), entity).drop(*RANK_COLUMNS))
+    challengers = scratch.pin(master(arrivals, entity))
+    holders = current.join(challengers.select(entity.id), entity.id, "left_semi")
+    rivals = stack(
+        rows.select(F.lit(action).alias("action"), "*")
+        for action, rows in ((DELETE, holders), (INSERT, challengers))
+    )
+    # An id has at most two rivals. Where they are equal, DELETE sorts first and the holder stays.
+    contest = Window.partitionBy(entity.id).orderBy(*_ranking(entity), "action")
+    return (
+        rivals.withColumn("winner", F.first("action").over(contest))
+        .where(F.col("winner") == INSERT)
+        .drop("winner", *RANK_COLUMNS)
+    )
+
+
+def _ranking(entity: Entity) -> list[Column]:
+    return nulls_last("priority", *entity.attributes)

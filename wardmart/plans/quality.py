@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.amounts import parse_amount
 from wardmart.functions.text import tidy_title
 from wardmart.operators.bags import stack
 from wardmart.operators.profiles import profile_columns
+from wardmart.parallel import run_for_each
 from wardmart.plans import cleansing, masters
 from wardmart.plans.staging import Staging
+from wardmart.scratch import Scratch
 from wardmart.sources.schemas import (
     APPOINTMENTS,
     BILLING,
@@ -34,6 +36,14 @@ def per_feed(reports: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def column_fill(staging: Staging) -> DataFrame:
+    """Per declared column of the staging tables: how many of the rows have a value in it."""
+    measures = {"row_count": "count(*)", "filled_count": "count({0})"}
+    return per_feed(
+        {feed: profile_columns(staging.raw(feed), feed.columns, measures) for feed in FEEDS}
+    )
+
+
 def feed_quality(staging: Staging) -> DataFrame:
     """Per staged column: missing, blank and padded values, and those that cleaning voids."""
     return per_feed({feed: _column_quality(staging, feed) for feed in FEEDS})
@@ -160,18 +170,19 @@ def doctor_spelling_conflicts(raw_appointments: DataFrame) -> DataFrame:
     )
 
 
-def repeated_ids(staging: Staging) -> DataFrame:
+def repeated_ids(staging: Staging, scratch: Scratch) -> DataFrame:
     """Ids that come more than once in a feed. A ``version_count`` of 1 means mere copies."""
 
     def repeated(feed: Feed) -> DataFrame:
-        versions = staging.raw(feed).dropna(subset=[feed.id]).groupBy(*feed.columns).count()
-        return (
-            versions.groupBy(F.col(feed.id).alias("record_id"))
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
-            .where("row_count > 1")
+        # The bare ids show which few rows need comparing in all their columns.
+        rows = staging.raw(feed)
+        ids = scratch.pin(rows.groupBy(feed.id).count().where("count > 1"))
+        versions = rows.join(ids.withColumnRenamed("count", "row_count"), feed.id).distinct()
+        return versions.groupBy(F.col(feed.id).alias("record_id"), "row_count").agg(
+            F.count("*").alias("version_count")
         )
 
-    return per_feed({feed: repeated(feed) for feed in FEEDS})
+    return per_feed(run_for_each(scratch.spark, repeated, FEEDS))
 
 
 def row_accounting(

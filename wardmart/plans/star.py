@@ -109,7 +109,7 @@ def facts_from_staging(
             return fact_appointment(staging.cleaned(APPOINTMENTS), patients, doctors, scratch)
         return fact_billing(staging.master(BILLING), patients, scratch)
 
-    return dict(zip(facts, run_for_each(scratch.spark, build, facts), strict=True))
+    return run_for_each(scratch.spark, build, facts)
 
 
 def clustered_by_date(rows: DataFrame, fact: Fact) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.jobs import build, delivery
-from wardmart.jobs.merge import MergeMode, merge_changes, record_changes
+from wardmart.jobs.merge import MergeMode, capture_appointments, merge_changes, record_changes
 from wardmart.operators.bags import diff, stack
 from wardmart.parallel import run_for_each, run_together
 from wardmart.plans import changes, cleansing, kpis, loading, masters, star
@@ -13,7 +13,6 @@ from wardmart.queries.starting_points import (
     archived_lines,
     landing_folder,
     staged_warehouse,
-    store_facts,
     warehouse_with_facts,
 )
 from wardmart.scratch import Scratch
@@ -52,6 +51,26 @@ def change_feed_billing(spark: SparkSession, data_dir: str) -> DataFrame:
         return record_changes(warehouse, BILLING_FACT, found).drop(*_COMMIT_COLUMNS)
 
 
+def appointments_after_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cleaned appointments once the later export has replaced the earlier one."""
+    return _with_export_captured(spark, data_dir).read(build.CLEAN_APPOINTMENTS)
+
+
+def changed_appointment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per appointment that the later export changes: how many INSERTs and DELETEs are logged."""
+    log = _with_export_captured(spark, data_dir).read(APPOINTMENT_FACT.change_log)
+    return log.groupBy("appt_id").agg(
+        F.count_if(changes.is_insert()).alias("inserts"),
+        F.count_if(~changes.is_insert()).alias("deletes"),
+    )
+
+
+def pending_bill_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that a merge of the billing log would apply, to look at before it does."""
+    log = read_input(spark, data_dir, BILLING_FACT.change_log).drop("committed_at")
+    return changes.last_changes(log, BILLING_FACT).where(changes.is_insert())
+
+
 def merge_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appointment fact after all pending changes are upserted in one batch."""
     warehouse = warehouse_with_facts(spark, data_dir, APPOINTMENT_FACT)
@@ -92,17 +111,26 @@ def billing_delivery_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, _ = run_together(
         spark,
         lambda: landing_folder(spark, data_dir, BILLING.feeds),
-        lambda: build.write_master(warehouse, BILLING),
-    )
-    run_together(
-        spark,
-        lambda: ingest_pending(warehouse, landing),
-        lambda: store_facts(warehouse, BILLING_FACT),
+        lambda: _store_bills(warehouse),
     )
+    ingest_pending(warehouse, landing)
     delivery.absorb_bills(warehouse)
     return warehouse.read(BILLING_FACT.table)
 
 
+def appointment_delivery_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appointment fact after the landed appointment files have been taken into it."""
+    warehouse = staged_warehouse(spark, data_dir)
+    landing, _ = run_together(
+        spark,
+        lambda: landing_folder(spark, data_dir, [APPOINTMENTS]),
+        lambda: build.write_star(warehouse, [APPOINTMENT_FACT]),
+    )
+    ingest_pending(warehouse, landing)
+    delivery.absorb_appointments(warehouse)
+    return warehouse.read(APPOINTMENT_FACT.table)
+
+
 def dim_patient_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension after the landed patient files, with who is NEW, CHANGED or SAME."""
     warehouse = staged_warehouse(spark, data_dir)
@@ -124,13 +152,10 @@ def dim_patient_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_patient_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphaned bills, with the patient keys that the landed patient files supply."""
     warehouse = staged_warehouse(spark, data_dir)
-
-    def store_bills() -> None:
-        build.write_master(warehouse, BILLING)
-        store_facts(warehouse, BILLING_FACT)
-
     (landing, _), _ = run_together(
-        spark, lambda: _patients_before_delivery(warehouse, data_dir), store_bills
+        spark,
+        lambda: _patients_before_delivery(warehouse, data_dir),
+        lambda: _store_bills(warehouse),
     )
     ingest_pending(warehouse, landing)
     delivery.absorb_patients(warehouse)
@@ -156,6 +181,13 @@ def bill_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.version_history(log, BILLING_FACT, Scratch(spark))
 
 
+def _with_export_captured(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = staged_warehouse(spark, data_dir)
+    build.write_clean_appointments(warehouse)
+    capture_appointments(warehouse, read_input(spark, data_dir, APPOINTMENTS_RELOAD))
+    return warehouse
+
+
 def _merge(
     warehouse: Warehouse, data_dir: str, fact: Fact, mode: MergeMode = MergeMode.UPSERT
 ) -> DataFrame:
@@ -163,6 +195,16 @@ def _merge(
     return merge_changes(warehouse, fact, pending, mode)
 
 
+def _store_bills(warehouse: Warehouse) -> None:
+    with Scratch(warehouse.spark) as scratch:
+        bills, patients = run_together(
+            warehouse.spark,
+            lambda: build.write_master(warehouse, BILLING),
+            lambda: star.dim_patient(warehouse.staging.master_ids(PATIENTS), scratch),
+        )
+        warehouse[BILLING_FACT.table].replace(star.fact_billing(bills, patients, scratch))
+
+
 def _patients_before_delivery(warehouse: Warehouse, data_dir: str) -> tuple[str, DataFrame]:
     """A landing folder with the patient files, and the dimension as stored without them."""
 

@@ -11,6 +11,7 @@ from wardmart.queries.warehouse_sql import (
 )
 from wardmart.sources.schemas import (
     APPOINTMENT_FACT,
+    APPOINTMENTS,
     BILLING,
     BILLING_COLUMNS,
     BILLING_FACT,
@@ -62,6 +63,7 @@ def _with_landed(feed: Feed) -> str:
     return f"(FROM {feed.table} UNION ALL {landed(feed)})"
 
 
+_BILLS_AFTER_DELIVERY = billing_master(*map(_with_landed, BILLING.feeds))
 _PATIENT_KEY = "(SELECT patient_key FROM dim_patient WHERE patient_id = change.patient_id)"
 _DOCTOR_KEY = "(SELECT min(doctor_key) FROM dim_doctor WHERE doctor_id = change.doctor_id)"
 
@@ -71,7 +73,29 @@ CHANGE_FEED_APPOINTMENTS = _difference(
 
 CHANGE_FEED_BILLING = _difference(
     "SELECT * EXCLUDE (priority, rn) FROM billing_master",
-    f"SELECT * EXCLUDE (priority, rn) FROM ({billing_master(*map(_with_landed, BILLING.feeds))})",
+    f"SELECT * EXCLUDE (priority, rn) FROM ({_BILLS_AFTER_DELIVERY})",
+)
+
+APPOINTMENTS_AFTER_EXPORT = trusted_appointments("stg_appointments_reload")
+
+CHANGED_APPOINTMENT_IDS = f"""
+SELECT appt_id,
+       count() FILTER (action = 'INSERT') AS inserts, count() FILTER (action = 'DELETE') AS deletes
+FROM ({CHANGE_FEED_APPOINTMENTS}) GROUP BY appt_id"""
+
+PENDING_BILL_UPSERTS = f"""
+SELECT * EXCLUDE (committed_at) FROM ({last_changes(BILLING_FACT)}) WHERE action = 'INSERT'"""
+
+BILLING_DELIVERY_TO_FACT = over_warehouse(
+    merged(BILLING_FACT, f"SELECT 'INSERT' AS action, * FROM ({_BILLS_AFTER_DELIVERY})")
+)
+
+APPOINTMENT_DELIVERY_TO_FACT = over_warehouse(
+    merged(
+        APPOINTMENT_FACT,
+        f"""SELECT DISTINCT ON (appt_id) 'INSERT' AS action, *
+            FROM ({trusted_appointments(f"({landed(APPOINTMENTS)})")}) ORDER BY ALL""",
+    )
 )
 
 MERGE_APPOINTMENTS = over_merged_facts("FROM fact_appointment")

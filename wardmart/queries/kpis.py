@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardmart.plans import kpis, reports, star
 from wardmart.plans.staging import Staging
+from wardmart.policy import DEFAULT_POLICY, Policy
 from wardmart.scratch import Scratch
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS
 
@@ -25,11 +26,19 @@ def daily_opd_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.daily_opd_trend(kpis.visit_totals(appointments))
 
 
-def revenue_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_dept(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Revenue per doctor's department, attributing a bill to every appointment of its patient."""
-    staging = Staging.at(spark, data_dir)
+    staging = Staging.at(spark, data_dir, policy)
     bills, patients = map(_keyed_by_id, (staging.master(BILLING), staging.master_ids(PATIENTS)))
-    return kpis.revenue_by_dept(bills, patients, *_appointments_and_doctors(spark, data_dir))
+    appointments, doctors = _appointments_and_doctors(spark, data_dir, policy)
+    return kpis.revenue_by_dept(bills, patients, appointments, doctors)
+
+
+def revenue_by_usual_dept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`revenue_by_dept`, with each doctor in the one department they mostly name."""
+    return revenue_by_dept(spark, data_dir, Policy(one_row_per_doctor=True))
 
 
 def revenue_by_billed_dept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +75,10 @@ def patient_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.patient_activity(_keyed_by_id(patients), appointments, bills).drop("patient_key")
 
 
-def _appointments_and_doctors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    staging = Staging.at(spark, data_dir)
+def _appointments_and_doctors(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> tuple[DataFrame, DataFrame]:
+    staging = Staging.at(spark, data_dir, policy)
     doctors = star.dim_doctor(staging, Scratch(spark))
     return _keyed_by_id(star.with_doctor_key(staging.cleaned(APPOINTMENTS), doctors)), doctors
 

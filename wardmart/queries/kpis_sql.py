@@ -1,5 +1,6 @@
 """The results of :mod:`wardmart.queries.kpis` in DuckDB SQL."""
 
+from wardmart.queries.star_sql import DIM_DOCTOR_ONE_PER_DOCTOR
 from wardmart.queries.warehouse_sql import over_warehouse, ratio
 
 _PATIENTS_WITH_TOTALS = """(
@@ -20,6 +21,13 @@ REVENUE_BY_DEPT = over_warehouse("FROM kpi_revenue_by_dept")
 PATIENT_UTILIZATION = over_warehouse("FROM kpi_patient_utilization")
 INSURANCE_MIX = over_warehouse("FROM kpi_insurance_mix")
 
+REVENUE_BY_USUAL_DEPT = over_warehouse(f"""
+SELECT doctor.department, sum(net_amount) AS net_revenue, count() AS total_bills,
+       {ratio("net_revenue", "count(net_amount)")} AS avg_bill_value
+FROM ({DIM_DOCTOR_ONE_PER_DOCTOR}) AS doctor JOIN clean_appointments USING (doctor_id)
+JOIN dim_patient USING (patient_id) JOIN fact_billing USING (patient_key)
+GROUP BY doctor.department""")
+
 REVENUE_BY_BILLED_DEPT = over_warehouse(f"""
 SELECT department, sum(net_amount) AS net_revenue, count() AS total_bills,
        {ratio("net_revenue", "count(net_amount)")} AS avg_bill_value

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardmart.jobs.load import reload_staging
 from wardmart.operators.bags import stack
 from wardmart.plans import loading
+from wardmart.plans.quality import column_fill
 from wardmart.queries.starting_points import archived_lines, empty_warehouse, landing_folder
 from wardmart.sources.landing import list_files
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, FEEDS, PATIENTS, Feed
@@ -64,6 +65,24 @@ def load_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return empty_warehouse(spark)[REJECTED_LINES].replace(rejected)
 
 
+def loaded_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all landed files, and count each column's values: a shifted layout shows at once."""
+    warehouse = empty_warehouse(spark)
+    reload_staging(warehouse, landing_folder(spark, data_dir))
+    return column_fill(warehouse.staging)
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen all landed files, and count the skipped lines and their files by feed and reason."""
+    warehouse = empty_warehouse(spark)
+    reload_staging(warehouse, landing_folder(spark, data_dir), feeds=())
+    return (
+        warehouse.read(REJECTED_LINES)
+        .groupBy("feed", "reason")
+        .agg(F.count("*").alias("lines"), F.count_distinct("file_name").alias("files"))
+    )
+
+
 def _load(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
     warehouse = empty_warehouse(spark)
     reload_staging(warehouse, landing_folder(spark, data_dir, feeds), feeds)

@@ -1,6 +1,13 @@
 """The results of :mod:`wardmart.queries.loading` in DuckDB SQL."""
 
-from wardmart.queries.warehouse_sql import landed, over_warehouse, union_all
+from wardmart.queries.quality_sql import STAGED_COLUMN_FILL
+from wardmart.queries.warehouse_sql import (
+    CSV_LINES,
+    STAGING_FROM_FILES,
+    landed,
+    over_warehouse,
+    union_all,
+)
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS, Feed
 
 
@@ -33,3 +40,9 @@ LOAD_BILLING_FILES = _loaded(*BILLING.feeds)
 LOAD_REJECTED_LINES = over_warehouse("""
 SELECT file_name, line_no, feed, line_text, reason
 FROM csv_lines WHERE line_no != 1 AND reason NOTNULL""")
+
+LOADED_COLUMN_FILL = f"WITH {CSV_LINES}, {STAGING_FROM_FILES} {STAGED_COLUMN_FILL}"
+
+REJECTION_SUMMARY = f"""
+SELECT feed, reason, count() AS lines, count(DISTINCT file_name) AS files
+FROM ({LOAD_REJECTED_LINES}) GROUP BY feed, reason"""

@@ -5,12 +5,31 @@ from pyspark.sql import functions as F
 
 from wardmart.jobs import build
 from wardmart.operators.bags import stack
+from wardmart.operators.profiles import profile_tables
+from wardmart.plans.cleansing import has_required_ids
 from wardmart.plans.masters import RANK_COLUMNS
 from wardmart.plans.quality import row_accounting
 from wardmart.plans.staging import Staging
 from wardmart.policy import Policy
 from wardmart.queries.starting_points import staged_warehouse
-from wardmart.sources.schemas import BILLING, ENTITIES, PATIENTS
+from wardmart.sources.schemas import APPOINTMENTS, BILLING, ENTITIES, PATIENTS
+
+
+def staged_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appointment feed exactly as it was staged."""
+    return Staging.at(spark, data_dir).raw(APPOINTMENTS)
+
+
+def appointments_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw form of the appointments that cleaning keeps: those with both ids, blank or not."""
+    return staged_appointments(spark, data_dir).where(has_required_ids(APPOINTMENTS))
+
+
+def cleaned_view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four cleaned patient and billing feeds as views, and count each view's rows."""
+    views = build.publish_cleaned_feeds(Staging.at(spark, data_dir))
+    sizes = profile_tables({name: spark.table(name).select() for name in views})
+    return sizes.withColumnRenamed("name", "view_name")
 
 
 def clean_patients_trusted(spark: SparkSession, data_dir: str) -> DataFrame:

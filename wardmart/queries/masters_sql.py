@@ -10,6 +10,17 @@ from wardmart.queries.warehouse_sql import (
 )
 from wardmart.sources.schemas import ENTITIES
 
+STAGED_APPOINTMENTS = "SELECT * FROM stg_appointments_clean"
+APPOINTMENTS_WITH_IDS = f"{STAGED_APPOINTMENTS} WHERE appt_id || patient_id NOTNULL"
+
+CLEANED_VIEW_SIZES = over_warehouse(
+    union_all(
+        f"SELECT '{view}' AS view_name, count() AS row_count FROM {view}"
+        for entity in ENTITIES
+        for view in (f"clean_{entity.name}_trusted", f"clean_{entity.name}_dirty")
+    )
+)
+
 CLEAN_PATIENTS_TRUSTED = over_warehouse("FROM clean_patients_trusted")
 CLEAN_PATIENTS_DIRTY = over_warehouse("FROM clean_patients_dirty")
 CLEAN_BILLING_TRUSTED = over_warehouse("FROM clean_billing_trusted")

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.plans import quality
 from wardmart.plans.staging import Staging
+from wardmart.scratch import Scratch
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS
 
 
+def staged_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared columns of the staging tables, and how many rows have a value in each."""
+    return quality.column_fill(Staging.at(spark, data_dir))
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged column: missing, blank and padded values, and values lost in cleaning."""
     return quality.feed_quality(Staging.at(spark, data_dir))
@@ -34,4 +40,4 @@ def doctor_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that come more than once within a feed, as copies or as conflicting versions."""
-    return quality.repeated_ids(Staging.at(spark, data_dir))
+    return quality.repeated_ids(Staging.at(spark, data_dir), Scratch(spark))

@@ -45,6 +45,15 @@ def _column_quality(feed: Feed, column: str) -> str:
     FROM {feed.table}"""
 
 
+STAGED_COLUMN_FILL = union_all(
+    f"""
+    SELECT '{feed.table}' AS source_table, '{column}' AS column_name,
+           count() AS row_count, count({column}) AS filled_count
+    FROM {feed.table}"""
+    for feed in FEEDS
+    for column in feed.columns
+)
+
 FEED_QUALITY_REPORT = over_warehouse(
     union_all(_column_quality(feed, column) for feed in FEEDS for column in feed.columns)
 )
@@ -76,14 +85,15 @@ WHERE difference IS DISTINCT FROM 0"""
 
 PATIENT_SOURCE_CONFLICTS = over_warehouse(
     """
-    WITH trusted_side AS (SELECT DISTINCT ON (patient_id) * FROM clean_patients_trusted ORDER BY ALL),
-         dirty_side AS (SELECT DISTINCT ON (patient_id) * FROM clean_patients_dirty ORDER BY ALL)"""
+    WITH
+    trusted_row AS (SELECT DISTINCT ON (patient_id) * FROM clean_patients_trusted ORDER BY ALL),
+    dirty_row AS (SELECT DISTINCT ON (patient_id) * FROM clean_patients_dirty ORDER BY ALL)"""
     + union_all(
         f"""
         SELECT patient_id, '{field}' AS field_name,
-               trusted_side.{field}::VARCHAR AS trusted_value,
-               dirty_side.{field}::VARCHAR AS dirty_value
-        FROM trusted_side JOIN dirty_side USING (patient_id)
+               trusted_row.{field}::VARCHAR AS trusted_value,
+               dirty_row.{field}::VARCHAR AS dirty_value
+        FROM trusted_row JOIN dirty_row USING (patient_id)
         WHERE trusted_value IS DISTINCT FROM dirty_value"""
         for field in PATIENTS.attributes
     )

@@ -55,7 +55,7 @@ def cluster_facts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both facts laid out by date, and show how few files hold each date."""
     warehouse = staged_warehouse(spark, data_dir)
     with Scratch(spark) as scratch:
-        build.cluster_facts(warehouse, star.facts_from_staging(warehouse.staging, FACTS, scratch))
+        build.write_clustered(warehouse, star.facts_from_staging(warehouse.staging, FACTS, scratch))
 
     def per_date(fact: Fact) -> DataFrame:
         net_total = F.sum("net_amount") if fact == BILLING_FACT else F.lit(None)
@@ -75,6 +75,22 @@ def cluster_facts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(per_date, FACTS))
 
 
+def appointment_file_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay a stored appointment fact out by date, and list the dates that each file covers."""
+    warehouse = warehouse_with_facts(spark, data_dir, APPOINTMENT_FACT)
+    build.cluster_facts(warehouse, [APPOINTMENT_FACT])
+    return (
+        warehouse.read(APPOINTMENT_FACT.table)
+        .groupBy(F.input_file_name().alias("file"))
+        .agg(
+            F.min("appt_date").alias("first_date"),
+            F.max("appt_date").alias("last_date"),
+            F.count("*").alias("row_count"),
+        )
+        .drop("file")
+    )
+
+
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole warehouse from the landed files alone, and list what it holds."""
     landing, output = landing_folder(spark, data_dir), new_folder(spark, "warehouse")

@@ -3,8 +3,8 @@
 from wardmart.queries.warehouse_sql import (
     CSV_LINES,
     KPIS,
+    STAGING_FROM_FILES,
     TABLES,
-    landed,
     over_warehouse,
     union_all,
 )
@@ -52,7 +52,7 @@ UNION ALL
 SELECT 'appointment_doctor', appt_key, appt_id, appt_date
 FROM fact_appointment ANTI JOIN dim_doctor USING (doctor_key)""")
 
-STAR_SCHEMA_BUILD = over_warehouse("""
+FACT_KEY_PROFILES = """
 SELECT 'fact_appointment' AS relation_name,
        count() AS row_count,
        count(DISTINCT appt_id) AS distinct_ids,
@@ -63,7 +63,10 @@ FROM fact_appointment
 UNION ALL
 SELECT 'fact_billing', count(), count(DISTINCT bill_id), coalesce(max(bill_key), 0),
        count() - count(patient_key), 0
-FROM fact_billing
+FROM fact_billing"""
+
+STAR_SCHEMA_BUILD = over_warehouse(f"""
+{FACT_KEY_PROFILES}
 UNION ALL
 SELECT 'dim_patient', count(), count(DISTINCT patient_id), coalesce(max(patient_key), 0), 0, 0
 FROM dim_patient
@@ -80,9 +83,7 @@ UNION ALL
 SELECT 'fact_appointment', appt_date, count(), min(appt_key), max(appt_key), NULL
 FROM fact_appointment GROUP BY appt_date""")
 
-_STAGING_FROM_FILES = ", ".join(f"{feed.table} AS ({landed(feed)})" for feed in FEEDS)
-
-WAREHOUSE_FULL_BUILD = f"WITH {CSV_LINES}, {_STAGING_FROM_FILES}, {TABLES}, {KPIS}" + union_all(
+WAREHOUSE_FULL_BUILD = f"WITH {CSV_LINES}, {STAGING_FROM_FILES}, {TABLES}, {KPIS}" + union_all(
     f"""
     SELECT '{name}' AS relation_name, count() AS row_count,
            sum({money or "NULL"}::DECIMAL(38, 0)) AS amount_total

@@ -29,15 +29,10 @@ def staged_warehouse(
 def warehouse_with_facts(spark: SparkSession, data_dir: str, *facts: Fact) -> Warehouse:
     """A new staged warehouse in which the given facts, and no other tables, are stored."""
     warehouse = staged_warehouse(spark, data_dir)
-    store_facts(warehouse, *facts)
-    return warehouse
-
-
-def store_facts(warehouse: Warehouse, *facts: Fact) -> None:
-    """Store facts straight from the warehouse's staging."""
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(spark) as scratch:
         built = star.facts_from_staging(warehouse.staging, facts, scratch)
         warehouse.replace_all({fact.table: rows for fact, rows in built.items()})
+    return warehouse
 
 
 def archived_lines(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = ()) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardmart.operators.bags import stack
 from wardmart.plans.masters import RANK_COLUMNS
+from wardmart.plans.star import key_profile
 from wardmart.queries.starting_points import empty_warehouse, warehouse_with_facts
 from wardmart.sources.inputs import stream_input
-from wardmart.sources.schemas import APPOINTMENT_FACT, BILLING, BILLING_FACT, PATIENTS, Fact
+from wardmart.sources.schemas import APPOINTMENT_FACT, BILLING, BILLING_FACT, FACTS, PATIENTS, Fact
 from wardmart.streaming import feeds
+from wardmart.streaming.batches import await_all
 from wardmart.streaming.refresh import start_refresh
 from wardmart.streaming.revenue import start_revenue_movement
 from wardmart.streaming.running_kpis import DAILY_OPD_TREND, INSURANCE_MIX, RunningKpi
@@ -23,6 +26,17 @@ def incremental_refresh_billing(spark: SparkSession, data_dir: str) -> DataFrame
     return _refreshed(spark, data_dir, BILLING_FACT).read(BILLING_FACT.table)
 
 
+def refresh_both_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh both facts side by side, and profile their keys afterwards."""
+    warehouse = warehouse_with_facts(spark, data_dir, *FACTS)
+    refreshes = [
+        start_refresh(warehouse, fact, stream_input(spark, data_dir, fact.change_log), every=None)
+        for fact in FACTS
+    ]
+    await_all(refreshes)
+    return stack(key_profile(fact.table, warehouse.read(fact.table)) for fact in FACTS)
+
+
 def daily_opd_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily outpatient trend, kept current while appointments are booked, moved and closed."""
     warehouse = _refreshed(spark, data_dir, APPOINTMENT_FACT, DAILY_OPD_TREND)

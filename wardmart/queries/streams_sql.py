@@ -4,12 +4,14 @@ The two refreshed facts number their added rows as a single micro-batch does.
 """
 
 from wardmart.queries.changes_sql import over_merged_facts
+from wardmart.queries.star_sql import FACT_KEY_PROFILES
 from wardmart.queries.warehouse_sql import day, over_warehouse
 
 _INSERTS_ONLY = "action = 'INSERT'"
 
 INCREMENTAL_REFRESH_APPOINTMENTS = over_merged_facts("FROM fact_appointment", _INSERTS_ONLY)
 INCREMENTAL_REFRESH_BILLING = over_merged_facts("FROM fact_billing", _INSERTS_ONLY)
+REFRESH_BOTH_FACTS = over_merged_facts(FACT_KEY_PROFILES, _INSERTS_ONLY)
 DAILY_OPD_TREND = over_merged_facts("FROM kpi_daily_opd_trend", _INSERTS_ONLY)
 INSURANCE_MIX = over_merged_facts("FROM kpi_insurance_mix", _INSERTS_ONLY)
 

@@ -173,6 +173,8 @@ csv_lines AS (
                 WHEN len(fields) > width THEN 'TOO_MANY_FIELDS' END AS reason
     FROM landing_lines)"""
 
+STAGING_FROM_FILES = ", ".join(f"{feed.table} AS ({landed(feed)})" for feed in FEEDS)
+
 BAD_PATIENT = rf"""coalesce(
     patient_id ISNULL OR dob SIMILAR TO '\d\d/\d\d/\d{{4}}' AND {day_first("dob")} ISNULL, false)"""
 BAD_BILL = f"coalesce(bill_id ISNULL OR {amount('gross_amount')} < 0, false)"

@@ -11,9 +11,9 @@ Files are read in splits, so a single huge file is shared among many tasks.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardmart.filesystem import depth
-from wardmart.sources.inputs import watch_files
+from wardmart.filesystem import url
 from wardmart.scratch import Scratch
+from wardmart.sources.inputs import watch_files
 
 LINES_PER_PART = 1_000_000
 PART_KEY = ("feed", "file_name", "first_line")
@@ -39,22 +39,22 @@ def restore_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PE
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
     """One row per non-empty file: feed, file_name, size_bytes and modified_at. Reads no content."""
     listing = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
-    path = _relative_path(spark, landing)
-    return listing.groupBy(_feed(path).alias("feed"), _file_name(path).alias("file_name")).agg(
+    files = _with_origin(listing, landing, "length", "modificationTime")
+    return files.groupBy("feed", _file_name(F.col("path")).alias("file_name")).agg(
         F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
     )
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
     """The lines of all landed files, to be passed to :func:`number_lines`."""
-    return _with_origin(spark.read.text(landing, recursiveFileLookup=True), landing)
+    return _lines(spark.read.text(landing, recursiveFileLookup=True), landing)
 
 
 def stream_lines(
     spark: SparkSession, landing: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files as they land."""
-    return _with_origin(watch_files(spark, files_per_batch).text(landing), landing)
+    return _lines(watch_files(spark, files_per_batch).text(landing), landing)
 
 
 def number_lines(
@@ -86,24 +86,33 @@ def number_lines(
     )
 
 
-def _with_origin(text: DataFrame, landing: str) -> DataFrame:
-    return text.select(
-        _relative_path(text.sparkSession, landing).alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    ).withColumn("feed", _feed(F.col("path")))
+def _lines(text: DataFrame, landing: str) -> DataFrame:
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return _with_origin(text, landing, split_start, F.col("value").alias("line_text"))
+
+
+def _with_origin(scan: DataFrame, landing: str, *columns: Column | str) -> DataFrame:
+    """Select columns of a file scan beside the ``path`` and the ``feed`` of their file."""
+    return (
+        scan.select(_relative_path(scan.sparkSession, landing).alias("path"), *columns)
+        .withColumn("feed", F.substring_index("path", "/", 1))
+        .withColumn("feed", _feed(F.col("feed")))
+    )
 
 
 def _relative_path(spark: SparkSession, landing: str) -> Column:
     """The URL-encoded path of a row's file below the landing folder."""
-    below_landing = rf"\A[^:]++:(?://[^/]*+)?(?:/[^/]++){{{depth(spark, landing)}}}/(.*)"
-    return F.regexp_extract("_metadata.file_path", below_landing, 1)
+    return F.substr("_metadata.file_path", F.lit(len(url(spark, landing).rstrip("/")) + 2))
 
 
-def _feed(path: Column) -> Column:
-    folder = _decode(F.substring_index(path, "/", 1))
-    value = _partition_value(F.substr(folder, F.lit(len("feed=") + 1)))
-    return F.when(path.startswith("feed="), value).otherwise(folder)
+def _feed(folder: Column) -> Column:
+    # This runs for every line, so names without escapes are spared the decoding.
+    value = F.substr(folder, F.lit(len("feed=") + 1))
+    is_partition = folder.startswith("feed=")
+    plain = F.when(is_partition, value).otherwise(folder)
+    decoded = F.when(is_partition, _partition_value(_decode(value))).otherwise(_decode(folder))
+    escaped = folder.contains("%") | folder.endswith(_EMPTY_PARTITION_VALUE)
+    return F.when(escaped, decoded).otherwise(plain)
 
 
 def _file_name(path: Column) -> Column:

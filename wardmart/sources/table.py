@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardmart.filesystem import escape_glob, find
 from wardmart.operators.ranking import first_per_key
 from wardmart.operators.upsert import apply_patch
-from wardmart.filesystem import find
 
 # Patches are folded into a full version once this many have piled up: a day of 5-minute batches.
 MAX_PATCHES = 288
@@ -139,11 +139,11 @@ class Table:
         return Version(number, kind, label, path)
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
-        newest = versions[-1]
-        if newest.number not in self._schemas:
-            self._schemas[newest.number] = self.spark.read.parquet(newest.path).schema
-        reader = self.spark.read.schema(self._schemas[newest.number])
-        return reader.parquet(*(version.path for version in versions))
+        folders = [escape_glob(version.path) for version in versions]
+        newest = versions[-1].number
+        if newest not in self._schemas:
+            self._schemas[newest] = self.spark.read.parquet(folders[-1]).schema
+        return self.spark.read.schema(self._schemas[newest]).parquet(*folders)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Starting a stream that hands each micro-batch to a function."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,17 @@ def start_batches(
     return writer.foreachBatch(handle_labelled).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let streams started inside keep their state in RocksDB, unless the session names a store."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardmart.filesystem import escape_glob
 from wardmart.operators.upsert import upsert
 from wardmart.plans.changes import (
     APPLIED_CHANGE,
@@ -23,7 +24,8 @@ from wardmart.warehouse import Warehouse
 def stream_change_log(warehouse: Warehouse, fact: Fact, folder: str | None = None) -> DataFrame:
     """Follow a folder of a fact's changes, by default the warehouse's own change log."""
     schema = fact.change_schema(warehouse.policy.amount_scale)
-    files = f"{folder or warehouse[fact.change_log].path}/*"
+    # As a pattern, the folder need not exist yet. Spark's own work in progress starts with "_".
+    files = f"{escape_glob(folder or warehouse[fact.change_log].path)}/[^_.]*"
     return watch_files(warehouse.spark).schema(schema).parquet(files)
 
 

@@ -1,6 +1,8 @@
 """A warehouse: one folder that holds all stored tables and the progress of their streams."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ LOAD_HISTORY = "load_history"
 REJECTED_LINES = "rejected_lines"
 REVENUE_MOVEMENT = "revenue_movement"
 
+_POLICY = "policy"
 _KEYS = {
     **{entity.master_table: entity.id for entity in ENTITIES},
     **{name: key for name, (key, _) in STAR_TABLES.items()},
@@ -62,6 +65,18 @@ class Warehouse:
         self._staged = staged
         self._tables: dict[str, Table] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Self:
+        """A warehouse under the policy that it was built with, or the default if it is new."""
+        stored = Table(spark, f"{root}/{_POLICY}")
+        policy = Policy(**stored.read().first().asDict()) if stored.version() else DEFAULT_POLICY
+        return cls(spark, root, policy=policy)
+
+    def store_policy(self) -> None:
+        """Record the policy, for :meth:`open`."""
+        choices = (F.lit(value).alias(name) for name, value in asdict(self.policy).items())
+        self[_POLICY].replace(self.spark.range(0, 1, numPartitions=1).select(*choices))
+
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
             table = Table(self.spark, f"{self.root}/{name}", _KEYS.get(name), self._initial(name))
@@ -74,8 +89,7 @@ class Warehouse:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
-        stored = run_for_each(self.spark, lambda name: self[name].replace(tables[name]), tables)
-        return dict(zip(tables, stored, strict=True))
+        return run_for_each(self.spark, lambda name: self[name].replace(tables[name]), tables)
 
     def append_all(self, tables: Mapping[str, DataFrame], label: str) -> None:
         """Append to several tables side by side, to each at most once per label."""
