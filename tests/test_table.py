@@ -44,7 +44,7 @@ def test_an_unfinished_write_is_invisible_and_blocks_nothing(spark, table, monke
 
 
 def test_append_adds_to_the_initial_rows_once_per_label(spark, tmp_path):
-    table = Table(spark, str(tmp_path), initial=frame(spark, [(0, "initial")], SCHEMA))
+    table = Table(spark, str(tmp_path), initial=lambda: frame(spark, [(0, "initial")], SCHEMA))
     for label in ("a", "b", "a"):
         table.append(frame(spark, [(1, label)], SCHEMA), label)
     assert rows_of(table.read()) == [(0, "initial"), (1, "a"), (1, "b")]

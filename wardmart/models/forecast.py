@@ -19,9 +19,10 @@ YEAR_DAYS = 365.25
 SHARE_HALF_LIFE_DAYS = 180
 # A department's own weekday pattern counts half once it has this many visits on the weekday.
 PRIOR_VISITS = 300
-# This share of the mean day is added to every day for the fit. Without it, long runs of empty days
-# make the curve so steep that it explodes in the forecast.
-PADDING = 0.05
+# Days are fitted as multiples of a busy day, kept within bounds. Otherwise a date that a bulk
+# import piled rows onto, or a long closure, would bend the curve until the forecast explodes.
+BUSY_DAY_QUANTILE = 0.95
+MIN_LOAD, MAX_LOAD = 0.02, 2.0
 
 
 def daily_visit_forecast(
@@ -69,7 +70,7 @@ def daily_visit_forecast(
 
 def _hospital_curve(history: DataFrame, learn_to: date, last_day: date) -> DataFrame:
     """The fitted ``visits`` of each ``day`` from the first appointment to ``last_day``."""
-    opened, visits = history.agg(F.coalesce(F.min("day"), F.lit(learn_to)), F.sum("count")).first()
+    opened = history.agg(F.min("day")).first()[0] or learn_to
     days_open = (learn_to - opened).days + 1
     days = history.sparkSession.range(0, (last_day - opened).days + 1, numPartitions=1).select(
         F.date_add(F.lit(opened), F.col("id").cast("int")).alias("day")
@@ -84,12 +85,14 @@ def _hospital_curve(history: DataFrame, learn_to: date, last_day: date) -> DataF
         terms += [years, F.sin(2 * math.pi * years), F.cos(2 * math.pi * years)]
     days = days.withColumn("features", array_to_vector(F.array(*terms)))
 
-    padding = PADDING * visits / days_open
     observed = (
         days.where(F.col("day") <= learn_to)
         .join(history.groupBy("day").agg(F.sum("count").alias("total")), "day", "left")
-        .withColumn("label", F.zeroifnull("total") + padding)
+        .fillna(0, "total")
     )
-    model = GeneralizedLinearRegression(family="poisson", tol=1e-3).fit(observed)
-    fitted = F.greatest(F.col("prediction") - padding, F.lit(0.0))
-    return model.transform(days).select("day", fitted.alias("visits"))
+    busy_day = max(observed.agg(F.percentile("total", BUSY_DAY_QUANTILE)).first()[0], 1.0)
+    load = F.least(F.col("total") / busy_day, F.lit(MAX_LOAD)) + MIN_LOAD
+    regression = GeneralizedLinearRegression(family="poisson", tol=1e-3)
+    fitted = regression.fit(observed.withColumn("label", load)).transform(days)
+    without_padding = F.greatest(F.col("prediction") - MIN_LOAD, F.col("prediction") / 100)
+    return fitted.select("day", (without_padding * busy_day).alias("visits"))

@@ -38,7 +38,8 @@ def _column_quality(feed: Feed, column: str) -> str:
            count() AS row_count,
            count() - count({column}) AS null_count,
            count() FILTER ({column} SIMILAR TO ' *') AS blank_count,
-           count() FILTER ({column} LIKE ' %' OR {column} LIKE '% ') - blank_count AS padded_count,
+           count() FILTER (' ' IN ({column}[1], {column}[-1]) AND {column} NOT SIMILAR TO ' *')
+               AS padded_count,
            greatest(0, count({column}) FILTER ({kept})
                        - (SELECT count({column}) FROM {_CLEANED[feed.table]})) AS voided_count,
            max(length({column})) AS max_length

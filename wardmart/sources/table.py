@@ -11,7 +11,7 @@ Nothing is ever deleted here. A table has one writer at a time and any number of
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardmart.filesystem import escape_glob, find
+from wardmart.operators.bags import stack
 from wardmart.operators.ranking import first_per_key
 from wardmart.operators.upsert import apply_patch
 
@@ -42,8 +43,8 @@ class Version(NamedTuple):
 class Table:
     """A stored table.
 
-    ``key`` is the unique column that patches match on. ``initial`` holds rows that the table has
-    before its first full version, such as an existing table that is read in place.
+    ``key`` is the unique column that patches match on. ``initial`` gives the rows that the table
+    has before its first full version, such as an existing table that is read in place.
     """
 
     def __init__(
@@ -51,7 +52,7 @@ class Table:
         spark: SparkSession,
         path: str,
         key: str | None = None,
-        initial: DataFrame | None = None,
+        initial: Callable[[], DataFrame] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -65,14 +66,13 @@ class Table:
         stored = [version for version in live if version.kind != _PATCH]
         patches = [version for version in live if version.kind == _PATCH]
 
-        rows = None if live and live[0].kind == _FULL else self._initial
-        if stored and rows is not None:
-            rows = rows.unionByName(self._load(stored), allowMissingColumns=True)
-        elif stored:
-            rows = self._load(stored)
-        elif rows is None:
+        starts_full = live and live[0].kind == _FULL
+        parts = [self._initial()] if self._initial and not starts_full else []
+        parts += [self._load(stored)] if stored else []
+        if not parts:
             raise FileNotFoundError(f"table {self.path} has not been written yet")
 
+        rows = stack(parts)
         if patches:
             newest = first_per_key(self._load(patches), [self.key], [F.desc("_version")])
             rows = apply_patch(rows, newest.drop("_version"), self.key)

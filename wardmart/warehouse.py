@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,8 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            table = Table(self.spark, f"{self.root}/{name}", _KEYS.get(name), self._initial(name))
+            initial = partial(self._initial_rows, name) if name in _EMPTY_AT_FIRST else None
+            table = Table(self.spark, f"{self.root}/{name}", _KEYS.get(name), initial)
             self._tables.setdefault(name, table)
         return self._tables[name]
 
@@ -99,8 +101,8 @@ class Warehouse:
         """Where a stream that writes to this warehouse records its progress."""
         return f"{self.root}/_checkpoints/{stream}"
 
-    def _initial(self, name: str) -> DataFrame | None:
+    def _initial_rows(self, name: str) -> DataFrame:
         if self._staged and name in _STAGING_TABLES:
             rows = read_input(self.spark, self._staged, name)
-            return rows.select(F.lit(None).cast("string").alias("file_name"), "*")
-        return no_rows(self.spark, _EMPTY_AT_FIRST[name]) if name in _EMPTY_AT_FIRST else None
+            return rows.selectExpr("string(NULL) AS file_name", "*")
+        return no_rows(self.spark, _EMPTY_AT_FIRST[name])
