@@ -89,7 +89,15 @@ def test_upsert_overwrites_adds_and_removes(spark, scratch):
         [("a", None, False), ("c", 0, True), ("2", 2, False), ("10", 1, False), ("z", 0, True)],
         f"id string, value long, {REMOVED} boolean",
     )
-    result = upsert(target, changes, match_on="id", key="key", overwrite=["value"], scratch=scratch)
+    result = upsert(
+        target,
+        changes,
+        match_on="id",
+        overwrite=["value"],
+        key="key",
+        highest_key=7,
+        scratch=scratch,
+    )
     assert rows_of(result.replaced, "key", "value") == [(1, 10), (2, 20), (7, 70)]
     assert rows_of(apply_patch(target, result.patch, "key")) == [
         (1, "a", "kept", None),

@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, duckdb_over, nulls_last, rows_of
+from wardmart.operators import upsert
 from wardmart.operators.follow_ups import without_follow_up
 from wardmart.operators.numbering import number_rows
-from wardmart.operators.upsert import apply_patch
+from wardmart.plans.quality import repeated_ids
+from wardmart.plans.staging import Staging
 from wardmart.plans.star import with_patient_key
 from wardmart.queries import appointments, kpis, masters, star, star_sql
+from wardmart.sources.schemas import INPUT_SCHEMAS
 
 ROWS = 90_000
 
@@ -60,9 +63,29 @@ def test_the_search_for_follow_ups_splits_a_hot_patient(skewed):
     assert "skew=true" in final_plan(found.distinct())
 
 
-def test_a_small_patch_does_not_shuffle_its_table(spark, scratch):
-    patched = apply_patch(spark.range(10**9), scratch.pin(spark.range(10)), "id")
-    assert "Exchange hashpartitioning" not in plan(patched)
+def test_the_report_on_repeated_ids_splits_a_hot_id(skewed, scratch):
+    def staged(table):
+        id_column, *others = INPUT_SCHEMAS[table].names
+        values = (f"string(x) AS {name}" for name in others)
+        return skewed.selectExpr(f"patient_id AS {id_column}", *values)
+
+    assert "skew=true" in final_plan(repeated_ids(Staging(staged), scratch))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_patched_table_is_narrowed_before_it_is_shuffled(spark, warehouse, scratch, monkeypatch):
+    def bills(count):
+        return spark.range(count).selectExpr("id AS bill_key", "string(id) AS bill_id")
+
+    table, wanted = warehouse["fact_billing"], scratch.pin(bills(10))
+    table.replace(bills(1_000))
+    table.patch(bills(5))
+    narrowed = table.look_up(wanted, "bill_id")
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi", plan(narrowed))
+    assert narrowed.count() == 10
+
+    monkeypatch.setattr(upsert, "MAX_BROADCAST_HASHES", 9)
+    assert "Broadcast" not in plan(table.look_up(wanted, "bill_id"))
 
 
 def test_a_master_drops_losing_rows_before_its_only_shuffle(spark, awkward_tables):

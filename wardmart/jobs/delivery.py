@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardmart.jobs.build import CLEAN_APPOINTMENTS, staging_label, write_errors
 from wardmart.jobs.merge import MergeMode, merge_changes, record_changes
 from wardmart.operators.bags import INSERT
-from wardmart.operators.upsert import apply_patch, upsert
+from wardmart.operators.upsert import apply_patch
 from wardmart.parallel import run_together
 from wardmart.plans import masters, star
 from wardmart.plans.changes import is_insert
@@ -70,15 +70,8 @@ def absorb_patients(warehouse: Warehouse) -> None:
             lambda: scratch.pin(_pending_changes(warehouse, PATIENTS, scratch)),
             lambda: write_errors(warehouse, PATIENTS),
         )
-        dimension = warehouse[star.DIM_PATIENT]
-        result = upsert(
-            dimension.read(),
-            changes.where(is_insert()),
-            match_on="patient_id",
-            key="patient_key",
-            overwrite=PATIENTS.attributes,
-            scratch=scratch,
-        )
+        dimension, winners = warehouse[star.DIM_PATIENT], changes.where(is_insert())
+        result = dimension.plan_upsert(winners, PATIENTS.id, PATIENTS.attributes, scratch)
         dimension.patch(result.patch, rewrite=True)
         _rewrite_master(warehouse, PATIENTS, changes, label)
 
@@ -120,7 +113,7 @@ def _pending_changes(warehouse: Warehouse, entity: Entity, scratch: Scratch) ->
     """How the rows staged since the master was written change it."""
     master = warehouse[entity.master_table]
     arrivals = _staged_since(warehouse, master.label(), *entity.feeds).records(entity)
-    return masters.master_changes(master.read(), arrivals, entity, scratch)
+    return masters.master_changes(master.look_up, arrivals, entity, scratch)
 
 
 def _rewrite_master(warehouse: Warehouse, entity: Entity, changes: DataFrame, label: str) -> None:

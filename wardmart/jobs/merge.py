@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardmart.jobs.build import CLEAN_APPOINTMENTS
 from wardmart.operators.bags import diff
-from wardmart.operators.upsert import REMOVED, upsert
+from wardmart.operators.upsert import REMOVED
 from wardmart.plans import cleansing, star
 from wardmart.plans.changes import is_insert, last_changes
 from wardmart.scratch import Scratch
@@ -69,23 +69,19 @@ def merge_changes(
     twice equals merging it once. Without ``rewrite``, only the changed rows are written.
     """
     table = warehouse[fact.table]
-    target = table.read()
     winners = last_changes(changes, fact)
     overwrite = list(fact.updatable)
     if mode is MergeMode.MIRROR:
         winners = winners.withColumn(REMOVED, ~is_insert())
-        overwrite += [key for key in ("patient_key", "doctor_key") if key in target.columns]
+        overwrite += fact.foreign_keys
     else:
         winners = winners.where(is_insert())
 
     with Scratch(warehouse.spark) as scratch:
         if mode is not MergeMode.UPSERT:
             winners = _with_foreign_keys(warehouse, winners, scratch)
-        result = upsert(
-            target, winners, match_on=fact.id, key=fact.key, overwrite=overwrite, scratch=scratch
-        )
-        table.patch(result.patch, rewrite)
-    return table.read()
+        table.patch(table.plan_upsert(winners, fact.id, overwrite, scratch).patch, rewrite)
+    return warehouse.read(fact.table)
 
 
 def _with_foreign_keys(warehouse: Warehouse, changes: DataFrame, scratch: Scratch) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.operators.numbering import number_rows
-from wardmart.parallel import run_together
 from wardmart.scratch import Scratch
 
 REMOVED = "_removed"
+# Up to this many 64-bit hashes are broadcast, which takes some hundred megabytes per executor.
+MAX_BROADCAST_HASHES = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -39,35 +40,41 @@ def surviving(patch: DataFrame) -> DataFrame:
     return patch.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in patch.columns else patch
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Drop rows whose ``column`` is not among ``wanted`` as they are read, ahead of an exact join.
+
+    Hashes of the wanted values can be broadcast long after whole rows no longer can. If even they
+    are too many, no row is dropped and the join that follows shuffles them all.
+    """
+    if wanted.count() > MAX_BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(column).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")
+
+
 def upsert(
     target: DataFrame,
     changes: DataFrame,
     *,
     match_on: str,
-    key: str,
     overwrite: Sequence[str],
+    key: str,
+    highest_key: int,
     scratch: Scratch,
     only_if: Column | None = None,
 ) -> Upsert:
-    """Work out the effect of ``changes``, at most one per ``match_on``, on ``target``.
-
-    Every matching row takes the change's ``overwrite`` columns, nulls too, where ``only_if``
-    holds; that condition sees the row's columns and the change's as ``change.<name>``. Unmatched
-    changes become new rows, numbered in ``match_on`` order after the highest ``key``, with nulls
-    for columns that the changes lack. A change marked ``REMOVED`` removes its matches.
+    """Work out the effect of pinned ``changes``, at most one per ``match_on``, on a table.
 
-    The target is only scanned, and not shuffled while the changes are small enough to broadcast.
+    ``target`` needs to hold only the table's rows that match. Each of them takes the change's
+    ``overwrite`` columns, nulls too, where ``only_if`` holds; that condition sees the row's columns
+    and the change's as ``change.<name>``. Unmatched changes become new rows, whose ``key`` counts
+    on from ``highest_key`` in ``match_on`` order, with nulls for the columns that they lack. A
+    change marked ``REMOVED`` removes its matches.
     """
+    target = target.unionByName(changes.select(*overwrite).limit(0), allowMissingColumns=True)
     taken = [*overwrite, REMOVED] if REMOVED in changes.columns else list(overwrite)
-    needed = [name for name in changes.columns if name in (*target.columns, *taken)]
-    changes, highest_key = run_together(
-        scratch.spark,
-        lambda: scratch.pin(changes.select(*needed)),
-        lambda: target.agg(F.max(key)).first()[0] or 0,
-    )
-    matched = scratch.pin(
-        target.join(changes.select(match_on, F.struct(*taken).alias("change")), match_on)
-    )
+    offered = changes.select(match_on, F.struct(*taken).alias("change"))
+    matched = scratch.pin(target.join(offered, match_on))
     unknown = surviving(changes).join(matched.select(match_on).distinct(), match_on, "left_anti")
     added = number_rows(unknown, key, [match_on], scratch, after=highest_key)
 

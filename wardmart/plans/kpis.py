@@ -2,6 +2,9 @@
 
 The two that can be kept current from changes alone are split into totals, which add up over any
 split of the fact, and a last step that derives the ratios.
+
+A row with a ``spellings`` column stands for that many rows which differ only in their doctor key.
+That lets the KPIs be taken straight from staging, without repeating any appointment.
 """
 
 from collections.abc import Callable
@@ -51,14 +54,17 @@ def payment_type() -> Column:
 
 def dept_appt_summary(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
     """Appointments, completed visits, no-shows and completion rate per doctor's department."""
+    measures = {
+        "total_appointments": F.count("*"),
+        "completed_visits": count_status("COMPLETED"),
+        "no_shows": count_status("NO-SHOW"),
+    }
     return (
-        _with_department(appointments, doctors)
+        appointments.groupBy("doctor_key")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .join(doctors, "doctor_key")
         .groupBy("department")
-        .agg(
-            F.count("*").alias("total_appointments"),
-            count_status("COMPLETED").alias("completed_visits"),
-            count_status("NO-SHOW").alias("no_shows"),
-        )
+        .agg(*(F.sum(F.col(name) * _spellings(doctors)).alias(name) for name in measures))
         .withColumn(
             "completion_rate", percentage(F.col("completed_visits"), F.col("total_appointments"))
         )
@@ -74,12 +80,13 @@ def visit_totals(appointments: DataFrame) -> DataFrame:
 
 def daily_opd_trend(totals: DataFrame) -> DataFrame:
     """Outpatient visits, no-shows and appointments per doctor by day, from :func:`visit_totals`."""
+    spellings = _spellings(totals)
     return (
         totals.groupBy("appt_date")
         .agg(
-            F.sum("row_count").alias("total_visits"),
-            F.sum("no_shows").alias("no_shows"),
-            F.count("doctor_key").alias("doctors"),
+            F.sum(F.col("row_count") * spellings).alias("total_visits"),
+            F.sum(F.col("no_shows") * spellings).alias("no_shows"),
+            F.sum(F.when(F.isnotnull("doctor_key"), spellings)).alias("doctors"),
         )
         .withColumn("avg_appointments_per_doctor", ratio(F.col("total_visits"), F.col("doctors")))
         .drop("doctors")
@@ -118,14 +125,19 @@ def revenue_by_dept(
     The pairs of bills and appointments are never formed: both facts are totalled per patient
     first, and the totals are multiplied.
     """
-    visits = _with_department(appointments, doctors).groupBy("patient_key", "department").count()
+    visits = (
+        appointments.select("patient_key", "doctor_key")
+        .join(doctors, "doctor_key")
+        .groupBy("patient_key", "department")
+        .agg(F.sum(_spellings(doctors)).alias("visits"))
+    )
     measures = ("row_count", "priced", "revenue")
     return _department_revenue(
         bill_totals(bills, "patient_key")
         .join(patients.select("patient_key"), "patient_key")
         .join(visits, "patient_key")
         .groupBy("department")
-        .agg(*(F.sum(F.col(name) * F.col("count")).alias(name) for name in measures))
+        .agg(*(F.sum(F.col(name) * F.col("visits")).alias(name) for name in measures))
     )
 
 
@@ -137,7 +149,8 @@ def revenue_by_billed_dept(billing_master: DataFrame) -> DataFrame:
 def patient_activity(patients: DataFrame, appointments: DataFrame, bills: DataFrame) -> DataFrame:
     """Add total_visits, last_visit_date, total_bills and lifetime_revenue to every patient."""
     visits = appointments.groupBy("patient_key").agg(
-        F.count("*").alias("total_visits"), F.max("appt_date").alias("last_visit_date")
+        F.sum(_spellings(appointments)).alias("total_visits"),
+        F.max("appt_date").alias("last_visit_date"),
     )
     billed = bills.groupBy("patient_key").agg(
         F.count("*").alias("total_bills"), F.sum("net_amount").alias("lifetime_revenue")
@@ -195,9 +208,8 @@ def combined_report(read_kpi: Callable[[str], DataFrame]) -> DataFrame:
     return stack(lines(name, *sources) for name, sources in _REPORT_SOURCES.items())
 
 
-def _with_department(appointments: DataFrame, doctors: DataFrame) -> DataFrame:
-    departments = doctors.select("doctor_key", "department")
-    return appointments.drop("department").join(departments, "doctor_key")
+def _spellings(rows: DataFrame) -> Column:
+    return F.col("spellings") if "spellings" in rows.columns else F.lit(1)
 
 
 def _department_revenue(totals: DataFrame) -> DataFrame:

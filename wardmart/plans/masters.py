@@ -1,5 +1,7 @@
 """One row per patient or bill out of the records of both feeds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,15 +38,19 @@ def as_master_rows(winners: DataFrame) -> DataFrame:
 
 
 def master_changes(
-    current: DataFrame, arrivals: DataFrame, entity: Entity, scratch: Scratch
+    look_up: Callable[[DataFrame, str], DataFrame],
+    arrivals: DataFrame,
+    entity: Entity,
+    scratch: Scratch,
 ) -> DataFrame:
     """The INSERT and DELETE rows by which newly arrived cleaned records change a master.
 
     Only an id that arrived can change, and only its current winner can beat the arrivals. So the
-    master is scanned once, and everything else is as small as the delivery.
+    master is scanned once, by ``look_up(wanted, column)``, which returns at least its rows with the
+    wanted ids. Everything else is as small as the delivery.
     """
     challengers = scratch.pin(master(arrivals, entity))
-    holders = current.join(challengers.select(entity.id), entity.id, "left_semi")
+    holders = look_up(challengers, entity.id)
     rivals = stack(
         rows.select(F.lit(action).alias("action"), "*")
         for action, rows in ((DELETE, holders), (INSERT, challengers))

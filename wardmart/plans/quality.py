@@ -177,8 +177,10 @@ def repeated_ids(staging: Staging, scratch: Scratch) -> DataFrame:
         # The bare ids show which few rows need comparing in all their columns.
         rows = staging.raw(feed)
         ids = scratch.pin(rows.groupBy(feed.id).count().where("count > 1"))
-        versions = rows.join(ids.withColumnRenamed("count", "row_count"), feed.id).distinct()
-        return versions.groupBy(F.col(feed.id).alias("record_id"), "row_count").agg(
+        # Packed into one value, the rows are spread anew, which lets the join split a hot id.
+        suspects = rows.join(ids.toDF(feed.id, "row_count"), feed.id)
+        versions = suspects.select(F.struct(*feed.columns).alias("version"), "row_count").distinct()
+        return versions.groupBy(F.col("version")[feed.id].alias("record_id"), "row_count").agg(
             F.count("*").alias("version_count")
         )
 

@@ -51,20 +51,23 @@ def dim_patient(patients_master: DataFrame, scratch: Scratch) -> DataFrame:
     return number_rows(patients_master.select(*columns), "patient_key", ["patient_id"], scratch)
 
 
-def dim_doctor(staging: Staging, scratch: Scratch) -> DataFrame:
-    """The doctors that the appointment feed names, keyed in ``doctor_id`` order.
+def doctor_rows(staging: Staging) -> DataFrame:
+    """The doctors that the appointment feed names.
 
     There is one row per raw spelling of id, name and department, or under the policy
     ``one_row_per_doctor`` one per id, with its most frequent cleaned spelling.
     """
-    if staging.policy.one_row_per_doctor:
-        named = staging.cleaned(APPOINTMENTS).dropna(subset=["doctor_id"])
-        most_used = [F.desc("count"), *nulls_last(*DOCTOR_COLUMNS[1:])]
-        spellings = named.groupBy(*DOCTOR_COLUMNS).count()
-        doctors = first_per_key(spellings, ["doctor_id"], most_used).drop("count")
-    else:
-        doctors = staging.raw(APPOINTMENTS).select(*DOCTOR_COLUMNS).distinct()
-    keyed = number_rows(doctors, "doctor_key", DOCTOR_COLUMNS, scratch)
+    if not staging.policy.one_row_per_doctor:
+        return staging.raw(APPOINTMENTS).select(*DOCTOR_COLUMNS).distinct()
+    named = staging.cleaned(APPOINTMENTS).dropna(subset=["doctor_id"])
+    most_used = [F.desc("count"), *nulls_last(*DOCTOR_COLUMNS[1:])]
+    spellings = named.groupBy(*DOCTOR_COLUMNS).count()
+    return first_per_key(spellings, ["doctor_id"], most_used).drop("count")
+
+
+def dim_doctor(staging: Staging, scratch: Scratch) -> DataFrame:
+    """The :func:`doctor_rows`, keyed in ``doctor_id`` order. No feed has a specialization yet."""
+    keyed = number_rows(doctor_rows(staging), "doctor_key", DOCTOR_COLUMNS, scratch)
     return keyed.withColumn("specialization", F.lit(None).cast("string"))
 
 

@@ -1,11 +1,14 @@
 """Capturing changes, merging them into the facts, and reading history from the change logs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.jobs import build, delivery
 from wardmart.jobs.merge import MergeMode, capture_appointments, merge_changes, record_changes
 from wardmart.operators.bags import diff, stack
+from wardmart.operators.upsert import narrow_to
 from wardmart.parallel import run_for_each, run_together
 from wardmart.plans import changes, cleansing, kpis, loading, masters, star
 from wardmart.plans.staging import Staging
@@ -46,8 +49,9 @@ def change_feed_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = staged_warehouse(spark, data_dir)
     lines = loading.screen(archived_lines(spark, data_dir, BILLING.feeds))
     landed = stack(cleansing.clean(loading.records(lines, feed), feed) for feed in BILLING.feeds)
+    look_up = partial(narrow_to, warehouse.staging.master(BILLING))
     with Scratch(spark) as scratch:
-        found = masters.master_changes(warehouse.staging.master(BILLING), landed, BILLING, scratch)
+        found = masters.master_changes(look_up, landed, BILLING, scratch)
         return record_changes(warehouse, BILLING_FACT, found).drop(*_COMMIT_COLUMNS)
 
 

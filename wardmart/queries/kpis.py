@@ -1,8 +1,8 @@
 """The KPIs straight from the staged feeds.
 
-No KPI shows a surrogate key, so these queries neither number the facts nor look patients up in
-them: ``patient_id`` stands in for ``patient_key``, and unknown patients drop out only after the
-facts have been totalled.
+No KPI shows a surrogate key, so these queries number nothing: the natural ids stand in for the
+keys. Unknown patients drop out after the facts have been totalled, and a doctor's spellings are
+counted instead of multiplying the doctor's appointments.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,15 @@ from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS
 
 def dept_appt_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointments, completed visits, no-shows and completion rate per doctor's department."""
-    return kpis.dept_appt_summary(*_appointments_and_doctors(spark, data_dir))
+    staging = Staging.at(spark, data_dir)
+    return kpis.dept_appt_summary(_appointments(staging), _doctors(staging, "department"))
 
 
 def daily_opd_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outpatient visits, no-shows and appointments per doctor for each day, in date order."""
-    appointments, _ = _appointments_and_doctors(spark, data_dir)
-    return kpis.daily_opd_trend(kpis.visit_totals(appointments))
+    staging = Staging.at(spark, data_dir)
+    totals = kpis.visit_totals(_appointments(staging))
+    return kpis.daily_opd_trend(_with_spellings(totals, _doctors(staging)))
 
 
 def revenue_by_dept(
@@ -32,8 +34,8 @@ def revenue_by_dept(
     """Revenue per doctor's department, attributing a bill to every appointment of its patient."""
     staging = Staging.at(spark, data_dir, policy)
     bills, patients = map(_keyed_by_id, (staging.master(BILLING), staging.master_ids(PATIENTS)))
-    appointments, doctors = _appointments_and_doctors(spark, data_dir, policy)
-    return kpis.revenue_by_dept(bills, patients, appointments, doctors)
+    doctors = Scratch(spark).pin(_doctors(staging, "department"))
+    return kpis.revenue_by_dept(bills, patients, _appointments(staging), doctors)
 
 
 def revenue_by_usual_dept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +72,22 @@ def patient_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient, inactive ones too, beside the totals of their appointments and bills."""
     staging = Staging.at(spark, data_dir)
     patients = staging.master(PATIENTS).select("patient_id", "full_name", "gender", "city", "state")
-    appointments, _ = _appointments_and_doctors(spark, data_dir)
+    appointments = _with_spellings(_appointments(staging), Scratch(spark).pin(_doctors(staging)))
     bills = _keyed_by_id(staging.master(BILLING))
     return kpis.patient_activity(_keyed_by_id(patients), appointments, bills).drop("patient_key")
 
 
-def _appointments_and_doctors(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> tuple[DataFrame, DataFrame]:
-    staging = Staging.at(spark, data_dir, policy)
-    doctors = star.dim_doctor(staging, Scratch(spark))
-    return _keyed_by_id(star.with_doctor_key(staging.cleaned(APPOINTMENTS), doctors)), doctors
+def _appointments(staging: Staging) -> DataFrame:
+    return _keyed_by_id(staging.cleaned(APPOINTMENTS)).withColumnRenamed("doctor_id", "doctor_key")
+
+
+def _doctors(staging: Staging, *details: str) -> DataFrame:
+    doctors = star.doctor_rows(staging).groupBy(F.col("doctor_id").alias("doctor_key"), *details)
+    return doctors.agg(F.count("*").alias("spellings"))
+
+
+def _with_spellings(rows: DataFrame, doctors: DataFrame) -> DataFrame:
+    return rows.join(doctors, "doctor_key", "left").fillna(1, "spellings")
 
 
 def _keyed_by_id(rows: DataFrame) -> DataFrame:

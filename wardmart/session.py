@@ -9,7 +9,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch runs a few hundred generated classes, and the next one runs the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Per-session class loaders and call sites per column are not needed, and slow every query.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -128,6 +128,7 @@ class Fact:
 
     table: str
     key: str
+    foreign_keys: tuple[str, ...]
     date: str
     updatable: tuple[str, ...]
     change_log: str
@@ -152,6 +153,7 @@ class Fact:
 APPOINTMENT_FACT = Fact(
     table="fact_appointment",
     key="appt_key",
+    foreign_keys=("patient_key", "doctor_key"),
     date="appt_date",
     updatable=("appt_date", "slot", "status"),
     change_log="appointment_changes",
@@ -160,6 +162,7 @@ APPOINTMENT_FACT = Fact(
 BILLING_FACT = Fact(
     table="fact_billing",
     key="bill_key",
+    foreign_keys=("patient_key",),
     date="bill_date",
     updatable=("bill_date", "net_amount", "payment_mode"),
     change_log="billing_changes",

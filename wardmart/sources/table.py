@@ -14,14 +14,16 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardmart.filesystem import escape_glob, find
 from wardmart.operators.bags import stack
 from wardmart.operators.ranking import first_per_key
-from wardmart.operators.upsert import apply_patch
+from wardmart.operators.upsert import REMOVED, Upsert, apply_patch, narrow_to, upsert
+from wardmart.parallel import run_together
+from wardmart.scratch import Scratch
 
 # Patches are folded into a full version once this many have piled up: a day of 5-minute batches.
 MAX_PATCHES = 288
@@ -62,21 +64,42 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        live = self._live_versions()
-        stored = [version for version in live if version.kind != _PATCH]
-        patches = [version for version in live if version.kind == _PATCH]
+        return self._patched(*self._layers())
 
-        starts_full = live and live[0].kind == _FULL
-        parts = [self._initial()] if self._initial and not starts_full else []
-        parts += [self._load(stored)] if stored else []
-        if not parts:
-            raise FileNotFoundError(f"table {self.path} has not been written yet")
+    def look_up(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The current rows, less those whose ``column`` is sure not to be among ``wanted``.
 
-        rows = stack(parts)
-        if patches:
-            newest = first_per_key(self._load(patches), [self.key], [F.desc("_version")])
-            rows = apply_patch(rows, newest.drop("_version"), self.key)
-        return rows
+        Rows are dropped before the patches are applied, so a patch must never change ``column``.
+        """
+        return self._patched(*(narrow_to(layer, wanted, column) for layer in self._layers()))
+
+    def plan_upsert(
+        self,
+        changes: DataFrame,
+        match_on: str,
+        overwrite: Sequence[str],
+        scratch: Scratch,
+        only_if: Column | None = None,
+    ) -> Upsert:
+        """The :func:`upsert` of ``changes`` into this table, whose patch is still to be applied."""
+        layers = self._layers()
+        needed = {*layers[0].columns, *overwrite, REMOVED}
+        keys = stack(layer.select(self.key) for layer in layers)
+        changes, highest_key = run_together(
+            self.spark,
+            lambda: scratch.pin(changes.select([c for c in changes.columns if c in needed])),
+            lambda: keys.agg(F.max(self.key)).first()[0] or 0,
+        )
+        return upsert(
+            self.look_up(changes, match_on),
+            changes,
+            match_on=match_on,
+            overwrite=overwrite,
+            key=self.key,
+            highest_key=highest_key,
+            scratch=scratch,
+            only_if=only_if,
+        )
 
     def added_after(self, number: int) -> DataFrame:
         """The rows of the full and appended versions that follow version ``number``."""
@@ -123,6 +146,25 @@ class Table:
         live = self._live_versions()
         return [v.path for v in self._attempts() if live and v.number < live[0].number]
 
+    def _layers(self) -> list[DataFrame]:
+        """The rows before any patch and, if there are patches, the rows of those."""
+        live = self._live_versions()
+        stored = [version for version in live if version.kind != _PATCH]
+        patches = [version for version in live if version.kind == _PATCH]
+
+        starts_full = live and live[0].kind == _FULL
+        parts = [self._initial()] if self._initial and not starts_full else []
+        parts += [self._load(stored)] if stored else []
+        if not parts:
+            raise FileNotFoundError(f"table {self.path} has not been written yet")
+        return [stack(parts), self._load(patches)] if patches else [stack(parts)]
+
+    def _patched(self, rows: DataFrame, patches: DataFrame | None = None) -> DataFrame:
+        if patches is None:
+            return rows
+        newest = first_per_key(patches, [self.key], [F.desc("_version")])
+        return apply_patch(rows, newest.drop("_version"), self.key)
+
     def _live_versions(self) -> list[Version]:
         versions = self.versions()
         last_full = max((v.number for v in versions if v.kind == _FULL), default=0)

@@ -75,7 +75,7 @@ def start_patients_master(
 
     def store_winners(records: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
-            changes = masters.master_changes(master.read(), records, PATIENTS, scratch)
+            changes = masters.master_changes(master.look_up, records, PATIENTS, scratch)
             master.patch(masters.as_master_rows(changes.where(is_insert()).drop("action")))
 
     def absorb(batch: DataFrame, label: str) -> None:

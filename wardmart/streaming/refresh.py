@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardmart.filesystem import escape_glob
-from wardmart.operators.upsert import upsert
 from wardmart.plans.changes import (
     APPLIED_CHANGE,
     REFRESH_INTERVAL,
@@ -60,20 +59,14 @@ def refresh_batch(
     really changes.
     """
     table = warehouse[fact.table]
-    previous_version, target = table.version(), table.read()
+    previous_version = table.version()
     winners = last_changes(changes.where(is_insert()), fact)
-    winners = winners.withColumn(APPLIED_CHANGE, precedence(fact))
-    if APPLIED_CHANGE not in target.columns:
-        none_yet = F.lit(None).cast(winners.schema[APPLIED_CHANGE].dataType)
-        target = target.withColumn(APPLIED_CHANGE, none_yet)
     applied, offered = F.col(APPLIED_CHANGE), F.col(f"change.{APPLIED_CHANGE}")
 
     with Scratch(warehouse.spark) as scratch:
-        result = upsert(
-            target,
-            winners,
+        result = table.plan_upsert(
+            winners.withColumn(APPLIED_CHANGE, precedence(fact)),
             match_on=fact.id,
-            key=fact.key,
             overwrite=[*fact.updatable, APPLIED_CHANGE],
             only_if=applied.isNull() | (offered < applied),
             scratch=scratch,
