@@ -21,18 +21,19 @@ def test_deliver_repair_merge_and_refresh(run, hospital, tmp_path):
     landing = tmp_path / "landing"
     land(landing, "patients_clean", "new.csv", patient("0", "Cy Late"))
     land(landing, "billing_clean", "new.csv", bill("B5", "0", 40, "Insurance"))
-    land(landing, "appointments_clean", "new.csv", visit("A4", "", "0", "D1", "Dr Orn", ""), "cut")
+    land(landing, "appointments_clean", "new.csv", visit("A4", "", "0", "D0", "Dr New", ""), "cut")
     assert run("list", "--landing", landing).count("new.csv") == 3
     assert "PARTIALLY_LOADED" in run("deliver", "--landing", landing, "--mode", "resolve")
-    assert rows_of(hospital.read("fact_appointment"))[-1][:4] == (6, "A4", 3, 1)
+    assert rows_of(hospital.read("fact_appointment"))[-1][:4] == (6, "A4", 3, 4)
     assert "true" in run("repair")
 
     schema = BILLING_FACT.change_schema()
     write_parquet(tmp_path / "batch/1.parquet", [bill_change(1, "DELETE", "B2")], schema)
     run("merge", "--fact", "fact_billing", "--changes", tmp_path / "batch", "--mode", "mirror")
-    write_parquet(tmp_path / "log/1.parquet", [bill_change(2, "INSERT", "B4", 20)], schema)
+    log = [bill_change(2, "INSERT", "B4", 20), bill_change(2, "INSERT", "B6", patient_id="10")]
+    write_parquet(tmp_path / "log/1.parquet", log, schema)
     write_parquet(tmp_path / "log/_temporary/2.parquet", [bill_change(3, "INSERT", "B4")], schema)
-    run("refresh", "--billing-changes", tmp_path / "log")
+    run("refresh", "--billing-changes", tmp_path / "log", "--resolve")
     run("cluster")
 
     assert rows_of(hospital.read("fact_billing"), "bill_id", "patient_key", "net_amount") == [
@@ -40,6 +41,7 @@ def test_deliver_repair_merge_and_refresh(run, hospital, tmp_path):
         ("B3", 2, 30),
         ("B4", 3, 20),
         ("B5", 3, 40),
+        ("B6", 1, None),
     ]
     assert rows_of(hospital.read("kpi_insurance_mix"), "revenue_percentage") == [(50.0,), (50.0,)]
 

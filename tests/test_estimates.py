@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.helpers import duckdb_over, write_inputs
+from tests.helpers import duckdb_over, rows_of, write_inputs
 from wardmart.plans.estimates import QUANTILES
 from wardmart.queries import estimates, estimates_sql
 
@@ -55,6 +55,13 @@ def test_quantiles_occur_and_have_nearly_the_right_rank(spark, tables):
             assert bisect_left(amounts, row[name]) <= (share + 0.002) * len(amounts) + 1
 
 
+def test_quantiles_keep_every_digit_of_huge_amounts(spark, tmp_path):
+    amounts = [1, 10**20 + 1, 10**38 - 1]
+    bills = [{"bill_id": str(amount), "net_amount": str(amount)} for amount in amounts]
+    found = estimates.bill_quantiles(spark, write_inputs(tmp_path, stg_billing_clean=bills))
+    assert rows_of(found) == [(None, "SELF_PAY", 3, amounts[1], amounts[2], amounts[2])]
+
+
 def test_empty_feeds(spark, tmp_path):
     tables = write_inputs(tmp_path)
     assert [row[2:] for row in estimates.feed_profile(spark, tables).collect()] == [(0, 0)] * 50

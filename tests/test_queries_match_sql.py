@@ -2,7 +2,9 @@
 
 import pkgutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from itertools import product
 
 import pytest
 
@@ -24,36 +26,49 @@ def queries_with_sql():
 
 
 QUERIES = dict(queries_with_sql())
+ALSO_ON_EMPTY_TABLES = [
+    "star.warehouse_full_build",
+    "star.star_schema_build",
+    "masters.master_data_build",
+    "quality.feed_quality_report",
+    "changes.billing_delivery_to_fact",
+    "streams.insurance_mix",
+    "identity.identity_clusters",
+]
+CASES = [*product(["awkward"], QUERIES), *product(["empty"], ALSO_ON_EMPTY_TABLES)]
 
 
-def assert_matches_sql(spark, folder, name):
-    query, sql = QUERIES[name]
-    result = query(spark, folder)
+def run(spark, folder, name):
+    """A query's column types and rows. It gets a session of its own, for the views it publishes."""
+    result = QUERIES[name][0](spark.newSession(), folder)
+    return result.dtypes, bag(result)
+
+
+def assert_matches_sql(result, folder, name):
+    columns, rows = result
     with duckdb_over(folder) as connection:
-        expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert [DUCKDB_TYPES.get(kind, kind) for _, kind in result.dtypes] == [
-            str(kind).lower() for kind in expected.types
+        expected = connection.sql(QUERIES[name][1])
+        assert [(column, DUCKDB_TYPES.get(kind, kind)) for column, kind in columns] == [
+            (column, str(kind).lower()) for column, kind in zip(expected.columns, expected.types)
         ]
-        assert bag(result) == Counter(expected.fetchall())
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(spark, awkward_tables, name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "star.warehouse_full_build",
-        "star.star_schema_build",
-        "masters.master_data_build",
-        "quality.feed_quality_report",
-        "changes.billing_delivery_to_fact",
-        "streams.insurance_mix",
-        "identity.identity_clusters",
-    ],
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    assert_matches_sql(spark, write_inputs(tmp_path), name)
+        assert rows == Counter(expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def folders(awkward_tables, tmp_path_factory):
+    return {"awkward": awkward_tables, "empty": write_inputs(tmp_path_factory.mktemp("empty"))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run a few at a time because small queries leave most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(tables, name): pool.submit(run, spark, folders[tables], name) for tables, name in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_sql(results, folders, tables, name):
+    assert_matches_sql(results[tables, name].result(), folders[tables], name)

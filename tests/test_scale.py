@@ -2,12 +2,15 @@
 
 import re
 from collections import Counter
+from datetime import date
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, duckdb_over, nulls_last, rows_of
+from wardmart.jobs import layout
 from wardmart.operators import upsert
 from wardmart.operators.follow_ups import without_follow_up
 from wardmart.operators.numbering import number_rows
@@ -15,7 +18,7 @@ from wardmart.plans.quality import repeated_ids
 from wardmart.plans.staging import Staging
 from wardmart.plans.star import with_patient_key
 from wardmart.queries import appointments, kpis, masters, star, star_sql
-from wardmart.sources.schemas import INPUT_SCHEMAS
+from wardmart.sources.schemas import BILLING_FACT, INPUT_SCHEMAS
 
 ROWS = 90_000
 
@@ -110,6 +113,20 @@ def test_the_files_of_a_clustered_fact_share_at_most_a_boundary_date(spark, awkw
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(dated))
 
 
+def test_a_date_range_opens_only_its_months_and_sees_later_patches(spark, warehouse):
+    def bills(count, day):
+        return spark.range(count).selectExpr("id AS bill_key", f"{day} AS bill_date")
+
+    layout.write_clustered(warehouse, {BILLING_FACT: bills(365, "DATE '2025-01-01' + int(id)")})
+    warehouse[BILLING_FACT.table].patch(bills(1, "DATE '2025-03-31'"))
+    for file in Path(warehouse.root).glob("*/*/period=*/*.parquet"):
+        if file.parent.name not in ("period=2025-03-01", "period=2025-04-01"):
+            file.write_text("damaged for the test, so that opening it fails")
+
+    found = layout.read_dates(warehouse, BILLING_FACT, date(2025, 3, 31), date(2025, 4, 1))
+    assert rows_of(found, "bill_key") == [(0,), (89,), (90,)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_clustering_changes_no_row(spark, awkward_tables):
     found = star.cluster_facts_by_date(spark, awkward_tables)

@@ -18,7 +18,7 @@ from tests.helpers import (
     write_parquet,
 )
 from wardmart import Warehouse
-from wardmart.jobs.build import cluster_facts
+from wardmart.jobs.layout import cluster_facts
 from wardmart.operators.numbering import is_numbered
 from wardmart.queries import masters_sql, streams_sql
 from wardmart.queries.starting_points import warehouse_with_facts

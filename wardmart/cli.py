@@ -6,7 +6,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from wardmart.jobs import build, delivery, extracts
+from wardmart.jobs import build, delivery, extracts, layout
 from wardmart.jobs.merge import MergeMode, merge_changes
 from wardmart.plans import privacy
 from wardmart.policy import Policy
@@ -76,13 +76,14 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     refreshes = []
     for fact in FACTS:
         changes = stream_change_log(warehouse, fact, getattr(args, fact.change_log))
-        refreshes.append(start_refresh(warehouse, fact, changes, args.every, RUNNING_KPIS[fact]))
+        kpi = RUNNING_KPIS[fact]
+        refreshes.append(start_refresh(warehouse, fact, changes, args.every, kpi, args.resolve))
     await_all(refreshes)
 
 
 def _cluster(warehouse: Warehouse, _args: Namespace) -> None:
     """Lay both facts out by date, folding in their patches."""
-    build.cluster_facts(warehouse)
+    layout.cluster_facts(warehouse)
 
 
 def _extracts(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -114,6 +115,7 @@ def _parser() -> ArgumentParser:
         "--changes": {"required": True, "help": "Parquet file or folder of changes"},
         "--appointment-changes": {"help": "folder to follow in place of the warehouse's log"},
         "--billing-changes": {"help": "folder to follow in place of the warehouse's log"},
+        "--resolve": {"action": "store_true", "help": "look up the foreign keys of added rows"},
         "--role": {"choices": privacy.ROLES, "default": privacy.ANALYST},
         "statement": {"help": "a query that names datasets as tables"},
         "--amount-scale": {"type": int, "default": 0, "help": "decimal places of amounts"},
@@ -135,7 +137,7 @@ def _parser() -> ArgumentParser:
     add(_deliver, "--landing", "--mode")
     add(_repair)
     add(_merge, "--fact", "--changes", "--mode")
-    add(_refresh, "--appointment-changes", "--billing-changes", "--every")
+    add(_refresh, "--appointment-changes", "--billing-changes", "--every", "--resolve")
     add(_cluster)
     add(_extracts, "--output")
     add(_sql, "statement", "--role")

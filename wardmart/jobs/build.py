@@ -112,42 +112,46 @@ def build_star(warehouse: Warehouse) -> None:
 
 def write_star(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> dict[Fact, DataFrame]:
     """Replace the given facts and the dimensions they refer to."""
-    visits_wanted = APPOINTMENT_FACT in facts
-    patients, doctors, appointments = run_together(
-        warehouse.spark,
-        lambda: write_dim_patient(warehouse),
-        lambda: write_dim_doctor(warehouse) if visits_wanted else None,
-        lambda: write_clean_appointments(warehouse) if visits_wanted else None,
-    )
-
-    def write(fact: Fact) -> DataFrame:
-        with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark) as scratch:
+        patients, doctors, appointments, bills = run_together(
+            warehouse.spark,
+            lambda: write_dim_patient(warehouse),
+            lambda: write_dim_doctor(warehouse) if APPOINTMENT_FACT in facts else None,
+            lambda: write_clean_appointments(warehouse) if APPOINTMENT_FACT in facts else None,
+            lambda: _stored_bills(warehouse, scratch) if BILLING_FACT in facts else None,
+        )
+
+        def write(fact: Fact) -> DataFrame:
             if fact == APPOINTMENT_FACT:
                 rows = star.fact_appointment(appointments, patients, doctors, scratch)
             else:
-                rows = star.fact_billing(current_master(warehouse, BILLING), patients, scratch)
+                rows = star.fact_billing(bills, patients, scratch)
             return warehouse[fact.table].replace(rows)
 
-    return run_for_each(warehouse.spark, write, facts)
+        return run_for_each(warehouse.spark, write, facts)
+
+
+def _stored_bills(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    """The billing master or, in a warehouse that keeps none, the columns that the fact needs."""
+    if warehouse[BILLING.master_table].version():
+        return warehouse.read(BILLING.master_table)
+    master = warehouse.staging.master(BILLING)
+    return scratch.pin(master.select("bill_id", "patient_id", *BILLING_FACT.updatable))
 
 
 def write_dim_patient(warehouse: Warehouse) -> DataFrame:
-    """Replace the patient dimension."""
+    """Replace the patient dimension, from the stored master or, lacking one, from staging."""
+    stored = warehouse[PATIENTS.master_table]
+    master = stored.read() if stored.version() else warehouse.staging.master(PATIENTS)
     with Scratch(warehouse.spark) as scratch:
-        patients = star.dim_patient(current_master(warehouse, PATIENTS), scratch)
-        return warehouse[star.DIM_PATIENT].replace(patients)
+        return warehouse[star.DIM_PATIENT].replace(star.dim_patient(master, scratch))
 
 
 def write_dim_doctor(warehouse: Warehouse) -> DataFrame:
     """Replace the doctor dimension."""
     with Scratch(warehouse.spark) as scratch:
-        return warehouse[star.DIM_DOCTOR].replace(star.dim_doctor(warehouse.staging, scratch))
-
-
-def current_master(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """The stored master or, in a warehouse that keeps none, the one that its staging gives."""
-    stored = warehouse[entity.master_table]
-    return stored.read() if stored.version() else warehouse.staging.master(entity)
+        doctors = star.dim_doctor(star.doctor_rows(warehouse.staging), scratch)
+        return warehouse[star.DIM_DOCTOR].replace(doctors)
 
 
 def check_keys(warehouse: Warehouse) -> None:
@@ -161,22 +165,6 @@ def check_keys(warehouse: Warehouse) -> None:
     run_for_each(warehouse.spark, check, star.STAR_TABLES)
 
 
-def cluster_facts(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> None:
-    """Lay the stored facts out by date.
-
-    This also folds in the patches that refreshes have left, so it suits a nightly run. The rows
-    keep their memory of the last applied change.
-    """
-    write_clustered(warehouse, {fact: warehouse[fact.table].read() for fact in facts})
-
-
-def write_clustered(warehouse: Warehouse, facts: Mapping[Fact, DataFrame]) -> None:
-    """Replace facts by the given rows, laid out by date."""
-    warehouse.replace_all(
-        {fact.table: star.clustered_by_date(rows, fact) for fact, rows in facts.items()}
-    )
-
-
 def publish(views: Mapping[str, DataFrame]) -> None:
     """Name DataFrames as views of their session, in place of earlier views of those names."""
     for name, rows in views.items():

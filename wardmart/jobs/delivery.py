@@ -47,14 +47,18 @@ def absorb_bills(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> No
 
 
 def absorb_appointments(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> None:
-    """Take newly staged appointments through cleaning and change log into their fact."""
+    """Take newly staged appointments into their fact, and new doctors into their dimension."""
     stored = warehouse[CLEAN_APPOINTMENTS]
     label = staging_label(warehouse, APPOINTMENTS)
     if stored.label() == label:
         return
-    arrivals = _staged_since(warehouse, stored.label(), APPOINTMENTS).cleaned(APPOINTMENTS)
-    inserts = arrivals.select(F.lit(INSERT).alias("action"), "*")
-    changes = record_changes(warehouse, APPOINTMENT_FACT, inserts, f"delivery-{label}")
+    arrived = _staged_since(warehouse, stored.label(), APPOINTMENTS)
+    inserts = arrived.cleaned(APPOINTMENTS).select(F.lit(INSERT).alias("action"), "*")
+    changes, _ = run_together(
+        warehouse.spark,
+        lambda: record_changes(warehouse, APPOINTMENT_FACT, inserts, f"delivery-{label}"),
+        lambda: _add_doctors(warehouse, arrived),
+    )
     merge_changes(warehouse, APPOINTMENT_FACT, changes, mode, rewrite=False)
     stored.append(changes.select(*APPOINTMENTS.columns), label)
 
@@ -109,6 +113,16 @@ def _staged_since(warehouse: Warehouse, label: str, *feeds: Feed) -> Staging:
     )
 
 
+def _add_doctors(warehouse: Warehouse, arrived: Staging) -> None:
+    """Give the next keys to doctors whose id is new. A new spelling of a known id adds no row."""
+    dimension = warehouse[star.DIM_DOCTOR]
+    known = dimension.read()
+    named = star.doctor_rows(arrived).dropna(subset=["doctor_id"])
+    with Scratch(warehouse.spark) as scratch:
+        unknown = named.join(known, "doctor_id", "left_anti")
+        dimension.append(star.dim_doctor(unknown, scratch, after=known.count()))
+
+
 def _pending_changes(warehouse: Warehouse, entity: Entity, scratch: Scratch) -> DataFrame:
     """How the rows staged since the master was written change it."""
     master = warehouse[entity.master_table]

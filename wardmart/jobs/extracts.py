@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from wardmart.jobs.build import relations
 from wardmart.operators.profiles import profile_tables
-from wardmart.parallel import run_for_each
 from wardmart.plans import privacy, star
 from wardmart.sources.schemas import APPOINTMENT_FACT
-from wardmart.sources.table import Table
 from wardmart.warehouse import Warehouse
 
 Extracts = Mapping[tuple[str, str], DataFrame]
@@ -36,17 +34,16 @@ def publish_extracts(
     warehouse: Warehouse, folder: str, roles: Sequence[str] = privacy.ROLES
 ) -> Extracts:
     """Replace the tables ``<folder>/<role>/<dataset>``, and return them by role and dataset."""
-    everything = relations(warehouse)
-    extracts = {
-        (role, dataset): rows
-        for role in roles
-        for dataset, rows in visible_to(role, everything).items()
-    }
-
-    def write(extract: tuple[str, str]) -> DataFrame:
-        return Table(warehouse.spark, "/".join((folder, *extract))).replace(extracts[extract])
-
-    return run_for_each(warehouse.spark, write, extracts)
+    everything, extracts = relations(warehouse), {}
+    for role in roles:
+        stored = Warehouse(warehouse.spark, f"{folder}/{role}").replace_all(
+            visible_to(role, everything)
+        )
+        extracts |= {(role, dataset): rows for dataset, rows in stored.items()}
+        if role == privacy.ADMIN:
+            # Later roles copy the admins' KPIs instead of computing them again.
+            everything = stored
+    return extracts
 
 
 def exposure_report(extracts: Extracts) -> DataFrame:

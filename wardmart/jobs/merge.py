@@ -79,13 +79,13 @@ def merge_changes(
 
     with Scratch(warehouse.spark) as scratch:
         if mode is not MergeMode.UPSERT:
-            winners = _with_foreign_keys(warehouse, winners, scratch)
+            winners = with_foreign_keys(warehouse, winners, scratch)
         table.patch(table.plan_upsert(winners, fact.id, overwrite, scratch).patch, rewrite)
     return warehouse.read(fact.table)
 
 
-def _with_foreign_keys(warehouse: Warehouse, changes: DataFrame, scratch: Scratch) -> DataFrame:
-    """A doctor with several dimension rows gets the first, so that a change stays one row."""
+def with_foreign_keys(warehouse: Warehouse, changes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Look up the keys of changes. A doctor with several rows gets the first, to stay one row."""
     changes = star.with_patient_key(changes, warehouse.read(star.DIM_PATIENT))
     if "doctor_id" not in changes.columns:
         return changes

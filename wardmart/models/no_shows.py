@@ -14,8 +14,9 @@ from wardmart.scratch import Scratch
 # A patient's own record counts as much as the hospital's once they have had this many visits.
 PRIOR_VISITS = 8
 AGE_BAND_YEARS = 10
-FEATURE_SLOTS = 1 << 14
+FEATURE_SLOTS = 1 << 12
 REGULARISATION = 0.002
+MAX_ITERATIONS = 12
 
 _CATEGORIES = ["department", "weekday", "hour", "age_band"]
 _FEATURES = [*_CATEGORIES, "habit"]
@@ -66,7 +67,7 @@ def no_show_risk(
     )
     cells = scratch.pin(describe(past, 1, F.col("missed")).groupBy(*_FEATURES, "missed").count())
     model = LogisticRegression(
-        labelCol="missed", weightCol="count", regParam=REGULARISATION, tol=1e-5
+        labelCol="missed", weightCol="count", regParam=REGULARISATION, maxIter=MAX_ITERATIONS
     ).fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(describe(upcoming, 0, F.lit(0))))
     probability = vector_to_array(F.col("probability"))[1].alias("no_show_probability")

@@ -28,7 +28,7 @@ def patient_segments(utilization: DataFrame, scratch: Scratch, count: int = SEGM
     cells = patients.groupBy(*(F.floor(axis / CELL_WIDTH) for axis in point)).agg(
         F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("weight")
     )
-    cells = scratch.pin(cells.select("centre", "weight").coalesce(1).sortWithinPartitions("centre"))
+    cells = scratch.pin(cells.select("centre", "weight").sortWithinPartitions("centre"))
     if cells.count() < 2:
         return patients.withColumn("segment", F.lit(0).cast("bigint"))
 

@@ -9,6 +9,7 @@ from wardmart.plans.kpis import payment_type
 from wardmart.plans.quality import per_feed
 from wardmart.plans.reports import month_start
 from wardmart.plans.staging import Staging
+from wardmart.scratch import Scratch
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, FEEDS
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
@@ -19,6 +20,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A patient is heavy from one in this many rows of a feed.
 HEAVY_ONE_IN = 500
 
+# The quantile sketch holds doubles. Amounts from here up lose digits there and are looked up again.
+_EXACT_AS_DOUBLE = 1e11
 _GRAINS_BY_GROUPING_ID = ["DEPARTMENT_MONTH", "DEPARTMENT", "MONTH", "ALL"]
 
 
@@ -57,20 +60,30 @@ def monthly_patients(appointments: DataFrame) -> DataFrame:
     )
 
 
-def bill_quantiles(billing_master: DataFrame) -> DataFrame:
+def bill_quantiles(billing_master: DataFrame, scratch: Scratch) -> DataFrame:
     """The typical and the extreme net amount per department and payment type.
 
-    Each quantile is an amount that occurs, to the 15 digits that the sketch keeps.
+    Each quantile is an amount that occurs in its group.
     """
-    quantiles = F.percentile_approx("net_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        billing_master.dropna(subset=["net_amount"])
-        .groupBy("department", payment_type())
-        .agg(
+    group = F.struct("department", payment_type()).alias("group")
+    bills = billing_master.dropna(subset=["net_amount"]).select(group, "net_amount")
+    rounded = F.col("net_amount").cast("double")
+    sketch = F.percentile_approx(rounded, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    found = scratch.pin(
+        bills.groupBy("group").agg(
             F.count("*").alias("total_bills"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
+            *(sketch[index].alias(name) for index, name in enumerate(QUANTILES)),
         )
     )
+    if found.where(F.greatest(*map(F.abs, QUANTILES)) >= _EXACT_AS_DOUBLE).isEmpty():
+        money = bills.schema["net_amount"].dataType
+        found = found.withColumns({name: F.col(name).cast(money) for name in QUANTILES})
+    else:
+        amounts = scratch.pin(bills.groupBy("group", rounded).agg(F.min("net_amount")))
+        for name in QUANTILES:
+            found = found.join(amounts.toDF("group", name, "amount"), ["group", name])
+            found = found.drop(name).withColumnRenamed("amount", name)
+    return found.select("group.*", "total_bills", *QUANTILES)
 
 
 def heavy_patients(staging: Staging, one_in: int = HEAVY_ONE_IN) -> DataFrame:

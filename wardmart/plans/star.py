@@ -65,9 +65,9 @@ def doctor_rows(staging: Staging) -> DataFrame:
     return first_per_key(spellings, ["doctor_id"], most_used).drop("count")
 
 
-def dim_doctor(staging: Staging, scratch: Scratch) -> DataFrame:
+def dim_doctor(doctors: DataFrame, scratch: Scratch, after: int = 0) -> DataFrame:
     """The :func:`doctor_rows`, keyed in ``doctor_id`` order. No feed has a specialization yet."""
-    keyed = number_rows(doctor_rows(staging), "doctor_key", DOCTOR_COLUMNS, scratch)
+    keyed = number_rows(doctors, "doctor_key", DOCTOR_COLUMNS, scratch, after)
     return keyed.withColumn("specialization", F.lit(None).cast("string"))
 
 
@@ -104,7 +104,7 @@ def facts_from_staging(
     patients, doctors = run_together(
         scratch.spark,
         lambda: dim_patient(staging.master_ids(PATIENTS), scratch),
-        lambda: dim_doctor(staging, scratch) if APPOINTMENT_FACT in facts else None,
+        lambda: dim_doctor(doctor_rows(staging), scratch) if APPOINTMENT_FACT in facts else None,
     )
 
     def build(fact: Fact) -> DataFrame:
@@ -115,16 +115,6 @@ def facts_from_staging(
     return run_for_each(scratch.spark, build, facts)
 
 
-def clustered_by_date(rows: DataFrame, fact: Fact) -> DataFrame:
-    """Arrange a fact so that each written file, and each row group in it, covers few dates.
-
-    A reader then skips the others by their Parquet statistics. The key comes second so that a very
-    busy date is shared among several tasks.
-    """
-    order = nulls_last(fact.date, fact.key)
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
 def orphans(facts: Mapping[Fact, DataFrame]) -> DataFrame:
     """One row per fact row and foreign key that could not be resolved."""
     return stack(

@@ -11,9 +11,8 @@ from wardmart.plans.kpis import count_status
 from wardmart.plans.reports import month_start
 from wardmart.plans.staging import Staging
 from wardmart.policy import Policy
-from wardmart.scratch import Scratch
 from wardmart.sources.inputs import read_input
-from wardmart.sources.schemas import APPOINTMENTS, APPOINTMENTS_RELOAD, DOCTOR_COLUMNS
+from wardmart.sources.schemas import APPOINTMENTS, APPOINTMENTS_RELOAD
 
 
 def agenda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +58,12 @@ def doctors_on_duty(spark: SparkSession, data_dir: str) -> DataFrame:
 def doctor_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each doctor under their usual spelling, with their first and last appointment."""
     staging = Staging.at(spark, data_dir, Policy(one_row_per_doctor=True))
-    doctors = star.dim_doctor(staging, Scratch(spark)).select(*DOCTOR_COLUMNS)
     service = (
         staging.cleaned(APPOINTMENTS)
         .groupBy("doctor_id")
         .agg(F.min("appt_date").alias("first_date"), F.max("appt_date").alias("last_date"))
     )
-    return doctors.join(service, "doctor_id")
+    return star.doctor_rows(staging).join(service, "doctor_id")
 
 
 def _appointments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.plans import estimates
 from wardmart.plans.staging import Staging
+from wardmart.scratch import Scratch
 from wardmart.sources.schemas import APPOINTMENTS, BILLING
 
 
@@ -19,7 +20,7 @@ def monthly_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the extreme bill per department, for insurance and for self-pay."""
-    return estimates.bill_quantiles(Staging.at(spark, data_dir).master(BILLING))
+    return estimates.bill_quantiles(Staging.at(spark, data_dir).master(BILLING), Scratch(spark))
 
 
 def heavy_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.jobs import build
+from wardmart.jobs import build, layout
 from wardmart.operators.bags import stack
 from wardmart.plans import star
 from wardmart.plans.staging import Staging
@@ -55,7 +55,8 @@ def cluster_facts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both facts laid out by date, and show how few files hold each date."""
     warehouse = staged_warehouse(spark, data_dir)
     with Scratch(spark) as scratch:
-        build.write_clustered(warehouse, star.facts_from_staging(warehouse.staging, FACTS, scratch))
+        facts = star.facts_from_staging(warehouse.staging, FACTS, scratch)
+        layout.write_clustered(warehouse, facts)
 
     def per_date(fact: Fact) -> DataFrame:
         net_total = F.sum("net_amount") if fact == BILLING_FACT else F.lit(None)
@@ -78,7 +79,7 @@ def cluster_facts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def appointment_file_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay a stored appointment fact out by date, and list the dates that each file covers."""
     warehouse = warehouse_with_facts(spark, data_dir, APPOINTMENT_FACT)
-    build.cluster_facts(warehouse, [APPOINTMENT_FACT])
+    layout.cluster_facts(warehouse, [APPOINTMENT_FACT])
     return (
         warehouse.read(APPOINTMENT_FACT.table)
         .groupBy(F.input_file_name().alias("file"))

@@ -27,6 +27,8 @@ from wardmart.scratch import Scratch
 
 # Patches are folded into a full version once this many have piled up: a day of 5-minute batches.
 MAX_PATCHES = 288
+# Rows that replace a table may have this column. It names their subfolder and is not read back.
+PARTITION = "period"
 
 _FULL, _APPEND, _PATCH = "full", "append", "patch"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_APPEND}|{_PATCH})(?:-(.+))?")
@@ -62,9 +64,12 @@ class Table:
         self._initial = initial
         self._schemas: dict[int, StructType] = {}
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        return self._patched(*self._layers())
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The current rows. Later writes do not change the returned DataFrame.
+
+        ``partitions`` is a condition on ``PARTITION``. Subfolders that fail it are not read.
+        """
+        return self._patched(*self._layers(partitions))
 
     def look_up(self, wanted: DataFrame, column: str) -> DataFrame:
         """The current rows, less those whose ``column`` is sure not to be among ``wanted``.
@@ -146,7 +151,7 @@ class Table:
         live = self._live_versions()
         return [v.path for v in self._attempts() if live and v.number < live[0].number]
 
-    def _layers(self) -> list[DataFrame]:
+    def _layers(self, partitions: Column | None = None) -> list[DataFrame]:
         """The rows before any patch and, if there are patches, the rows of those."""
         live = self._live_versions()
         stored = [version for version in live if version.kind != _PATCH]
@@ -154,7 +159,7 @@ class Table:
 
         starts_full = live and live[0].kind == _FULL
         parts = [self._initial()] if self._initial and not starts_full else []
-        parts += [self._load(stored)] if stored else []
+        parts += [self._load(stored, partitions)] if stored else []
         if not parts:
             raise FileNotFoundError(f"table {self.path} has not been written yet")
         return [stack(parts), self._load(patches)] if patches else [stack(parts)]
@@ -176,16 +181,20 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str) -> Version:
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         path = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
-        rows.write.option(_MARK_SUCCESS, True).parquet(path)
+        subfolders = PARTITION if PARTITION in rows.columns else None
+        rows.write.option(_MARK_SUCCESS, True).parquet(path, partitionBy=subfolders)
         self._schemas[number] = rows.schema
         return Version(number, kind, label, path)
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
+    def _load(self, versions: Sequence[Version], partitions: Column | None = None) -> DataFrame:
         folders = [escape_glob(version.path) for version in versions]
         newest = versions[-1].number
         if newest not in self._schemas:
             self._schemas[newest] = self.spark.read.parquet(folders[-1]).schema
-        return self.spark.read.schema(self._schemas[newest]).parquet(*folders)
+        rows = self.spark.read.schema(self._schemas[newest]).parquet(*folders)
+        if PARTITION not in self._schemas[newest].names:
+            return rows
+        return (rows if partitions is None else rows.where(partitions)).drop(PARTITION)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardmart.filesystem import escape_glob
+from wardmart.jobs.merge import with_foreign_keys
 from wardmart.plans.changes import (
     APPLIED_CHANGE,
     REFRESH_INTERVAL,
@@ -34,23 +35,25 @@ def start_refresh(
     changes: DataFrame,
     every: str | None = REFRESH_INTERVAL,
     kpi: RunningKpi | None = None,
+    resolve_keys: bool = False,
 ) -> StreamingQuery:
     """Upsert each batch of the stream ``changes`` into the stored fact, and keep ``kpi`` in step.
 
+    Added rows have null foreign keys, unless ``resolve_keys`` looks them up in the dimensions.
     The refreshes of the two facts share no table and no checkpoint, so they can run side by side.
     """
     if kpi:
         kpi.catch_up(warehouse)
     return start_batches(
         changes,
-        lambda batch, _label: refresh_batch(warehouse, fact, batch, kpi),
+        lambda batch, _label: _refresh_batch(warehouse, fact, batch, kpi, resolve_keys),
         warehouse.checkpoint(f"refresh-{fact.table}"),
         every,
     )
 
 
-def refresh_batch(
-    warehouse: Warehouse, fact: Fact, changes: DataFrame, kpi: RunningKpi | None = None
+def _refresh_batch(
+    warehouse: Warehouse, fact: Fact, changes: DataFrame, kpi: RunningKpi | None, resolve_keys: bool
 ) -> None:
     """Give each id the values of its newest INSERT so far. DELETE rows never apply.
 
@@ -64,6 +67,8 @@ def refresh_batch(
     applied, offered = F.col(APPLIED_CHANGE), F.col(f"change.{APPLIED_CHANGE}")
 
     with Scratch(warehouse.spark) as scratch:
+        if resolve_keys:
+            winners = with_foreign_keys(warehouse, winners, scratch)
         result = table.plan_upsert(
             winners.withColumn(APPLIED_CHANGE, precedence(fact)),
             match_on=fact.id,

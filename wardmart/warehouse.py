@@ -5,7 +5,7 @@ from dataclasses import asdict
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.parallel import run_for_each
@@ -85,9 +85,9 @@ class Warehouse:
             self._tables.setdefault(name, table)
         return self._tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table, without the bookkeeping of the refresh."""
-        return self[name].read().drop(APPLIED_CHANGE)
+    def read(self, name: str, partitions: Column | None = None) -> DataFrame:
+        """A table as :meth:`Table.read` gives it, without the bookkeeping of the refresh."""
+        return self[name].read(partitions).drop(APPLIED_CHANGE)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
