@@ -52,11 +52,21 @@ def test_append_adds_to_the_initial_rows_once_per_label(spark, tmp_path):
     assert rows_of(table.added_after(2)) == []
 
 
+def test_a_reader_sees_later_writes_and_compaction_keeps_rows_and_labels(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_VERSIONS", 1)
+    reader = Table(spark, table.path)
+    for label, expected in (("a", 1), ("b", 2), ("b", 2)):
+        table.append(frame(spark, [(1, label)], SCHEMA), label)
+        table.compact()
+        assert reader.read().count() == expected
+    assert [version.kind for version in reader.versions()] == ["append", "append", "full"]
+
+
 def test_the_newest_patch_wins_until_patches_are_folded_in(spark, table, monkeypatch):
     def patch(*rows):
         table.patch(frame(spark, rows, f"{SCHEMA}, {REMOVED} boolean"))
 
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(table_module, "MAX_VERSIONS", 2)
     table.replace(frame(spark, [(1, "a"), (2, "b"), (3, "c")], SCHEMA))
     patch((1, "first", False), (2, None, True), (4, "added", False))
     patch((1, None, False), (2, "back", False), (4, None, True))

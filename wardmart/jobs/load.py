@@ -33,6 +33,7 @@ def append_to_staging(warehouse: Warehouse, landed_lines: DataFrame, label: str)
         feeds = [feed for feed, present in zip(FEEDS, has_files, strict=True) if present]
         warehouse.append_all(_destinations(lines, feeds), label)
         warehouse[LOAD_HISTORY].append(loading.load_history(lines), label)
+    warehouse[LOAD_HISTORY].compact()
 
 
 def _destinations(lines: DataFrame, feeds: Sequence[Feed]) -> dict[str, DataFrame]:

@@ -15,6 +15,8 @@ from wardmart.scratch import Scratch
 # Deletion variants are selective in any crowd, but their number is quadratic in the length.
 CROWDED_BLOCK = 1_000
 SHORT_TEXT = 48
+# A text has hundreds of deletion variants, so a task expands no more texts than this.
+TEXTS_PER_TASK = 20_000
 
 
 def similar_texts(
@@ -33,34 +35,49 @@ def similar_texts(
     block = list(block)
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
     shared_blocks = scratch.pin(texts.groupBy(*block).count().where("count > 1"))
-    texts = scratch.pin(texts.join(shared_blocks, block))
+    texts = texts.join(shared_blocks, block).withColumn("id", F.monotonically_increasing_id())
+    texts = scratch.pin(texts)
 
     crowded, length = F.col("count") > crowded_block, F.length("text")
-    segmented = texts.where(~crowded | (length > SHORT_TEXT))
-    candidates = _sharing_a_signature(
-        _segments(segmented, max_edits), _segment_probes(segmented, max_edits), block
-    )
-    if not shared_blocks.where(crowded).isEmpty():
-        variants = _deletions(texts.where(crowded & (length <= SHORT_TEXT + max_edits)), max_edits)
-        candidates = candidates.unionByName(_sharing_a_signature(variants, variants, block))
+    candidates = _sharing_a_segment(texts.where(~crowded | (length > SHORT_TEXT)), block, max_edits)
+    if crowd := shared_blocks.where(crowded).agg(F.sum("count")).first()[0]:
+        short = texts.where(crowded & (length <= SHORT_TEXT + max_edits))
+        short = short.repartition(crowd // TEXTS_PER_TASK + 1, "id")
+        candidates = candidates.unionByName(_sharing_a_deletion(short, block, max_edits))
     return (
-        candidates.withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
+        candidates.select(
+            *block,
+            F.least("text", "other").alias("text_a"),
+            F.greatest("text", "other").alias("text_b"),
+            F.levenshtein("text", "other", max_edits).alias("distance"),
+        )
         .where("distance > 0")
         .distinct()
     )
 
 
-def _sharing_a_signature(left: DataFrame, right: DataFrame, block: list[str]) -> DataFrame:
+def _sharing_a_segment(texts: DataFrame, block: list[str], max_edits: int) -> DataFrame:
     keys = ["signature", *block]
+    probes = _segment_probes(texts, max_edits).select(*keys, F.col("text").alias("other"))
+    # Spark sizes an exploded table by its source, so without the hint it might broadcast this one.
+    pairs = _segments(texts, max_edits).select(*keys, "text").join(probes.hint("merge"), keys)
+    ordered = pairs.where("(length(text), text) < (length(other), other)")
+    return ordered.select(*block, "text", "other")
+
+
+def _sharing_a_deletion(texts: DataFrame, block: list[str], max_edits: int) -> DataFrame:
+    """The many variants are shuffled as two numbers each; few of them meet and need their texts."""
+    signature = F.xxhash64(*block, "variant").alias("signature")
+    variants = _deletions(texts, max_edits).select(signature, "id")
+    ids = variants.join(variants.toDF("signature", "other_id").hint("merge"), "signature")
+    named = texts.select(*block, "id", "text")
     return (
-        left.select(*keys, "text")
-        .join(right.select(*keys, F.col("text").alias("other")).hint("merge"), keys)
-        .where("(length(text), text) < (length(other), other)")
-        .select(
-            *block,
-            F.least("text", "other").alias("text_a"),
-            F.greatest("text", "other").alias("text_b"),
-        )
+        ids.where("id < other_id")
+        .select("id", "other_id")
+        .distinct()
+        .join(named.hint("merge"), "id")
+        .join(named.toDF(*block, "other_id", "other").hint("merge"), [*block, "other_id"])
+        .select(*block, "text", "other")
     )
 
 
@@ -108,4 +125,4 @@ def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
         variants = variants.withColumn("cut", F.explode(cuts)).withColumn(
             "variant", F.overlay("variant", F.lit(""), "cut", 1)
         )
-    return variants.withColumn("signature", F.xxhash64("variant"))
+    return variants

@@ -114,7 +114,7 @@ def net_mismatches(dirty_billing: DataFrame) -> DataFrame:
 
 def validation_totals(dirty_billing: DataFrame, amount_scale: int = 0) -> DataFrame:
     """Per bill date: the dirty bills received, kept by cleaning and quarantined, and the net."""
-    judged = dirty_billing.withColumns(
+    flagged = dirty_billing.withColumns(
         {
             "accepted": cleansing.has_required_ids(DIRTY_BILLING),
             "quarantined": cleansing.fails_validation(BILLING, amount_scale),
@@ -122,7 +122,7 @@ def validation_totals(dirty_billing: DataFrame, amount_scale: int = 0) -> DataFr
     )
     accepted_net = F.sum(F.when(F.col("accepted"), F.col("net_amount")))
     return (
-        cleansing.standardise(judged, DIRTY_BILLING, amount_scale)
+        cleansing.standardise(flagged, DIRTY_BILLING, amount_scale)
         .groupBy("bill_date")
         .agg(
             F.count("*").alias("received_rows"),

@@ -164,7 +164,7 @@ REFRESH_RUN_HISTORY = over_warehouse(
                    count() AS change_rows,
                    first(action ORDER BY commit_seq DESC, action DESC) = 'INSERT' AS applied
             FROM {fact.change_log} GROUP BY ALL),
-        judged AS (
+        flagged AS (
             SELECT *, id IN (SELECT {fact.id} FROM {known}) OR EXISTS (
                        FROM outcome AS earlier
                        WHERE earlier.id = outcome.id AND earlier.applied
@@ -175,7 +175,7 @@ REFRESH_RUN_HISTORY = over_warehouse(
                count() FILTER (applied AND NOT known) AS ids_inserted,
                count() FILTER (applied AND known) AS ids_updated,
                count() FILTER (NOT applied) AS ids_ignored
-        FROM judged GROUP BY run_start"""
+        FROM flagged GROUP BY run_start"""
         for fact, known in (
             (APPOINTMENT_FACT, "clean_appointments"),
             (BILLING_FACT, "billing_master"),

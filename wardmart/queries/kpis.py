@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardmart.plans import kpis, reports, star
 from wardmart.plans.staging import Staging
-from wardmart.policy import DEFAULT_POLICY, Policy
+from wardmart.policy import Policy
 from wardmart.scratch import Scratch
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS
 
@@ -28,19 +28,14 @@ def daily_opd_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.daily_opd_trend(_with_spellings(totals, _doctors(staging)))
 
 
-def revenue_by_dept(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def revenue_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per doctor's department, attributing a bill to every appointment of its patient."""
-    staging = Staging.at(spark, data_dir, policy)
-    bills, patients = map(_keyed_by_id, (staging.master(BILLING), staging.master_ids(PATIENTS)))
-    doctors = Scratch(spark).pin(_doctors(staging, "department"))
-    return kpis.revenue_by_dept(bills, patients, _appointments(staging), doctors)
+    return _revenue_by_dept(spark, Staging.at(spark, data_dir))
 
 
 def revenue_by_usual_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`revenue_by_dept`, with each doctor in the one department they mostly name."""
-    return revenue_by_dept(spark, data_dir, Policy(one_row_per_doctor=True))
+    return _revenue_by_dept(spark, Staging.at(spark, data_dir, Policy(one_row_per_doctor=True)))
 
 
 def revenue_by_billed_dept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +72,12 @@ def patient_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.patient_activity(_keyed_by_id(patients), appointments, bills).drop("patient_key")
 
 
+def _revenue_by_dept(spark: SparkSession, staging: Staging) -> DataFrame:
+    bills, patients = map(_keyed_by_id, (staging.master(BILLING), staging.master_ids(PATIENTS)))
+    doctors = Scratch(spark).pin(_doctors(staging, "department"))
+    return kpis.revenue_by_dept(bills, patients, _appointments(staging), doctors)
+
+
 def _appointments(staging: Staging) -> DataFrame:
     return _keyed_by_id(staging.cleaned(APPOINTMENTS)).withColumnRenamed("doctor_id", "doctor_key")
 

@@ -1,4 +1,4 @@
-"""What a single rule does to the staged values, for judging it before it is changed or extended.
+"""What a single rule does to the staged values, to look at before it is changed or extended.
 
 Each query returns ``source_table``, ``column_name``, each different ``raw_value``, the
 ``cleaned_value`` that the rule makes of it, and the ``row_count``.

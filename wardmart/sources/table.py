@@ -25,8 +25,8 @@ from wardmart.operators.upsert import REMOVED, Upsert, apply_patch, narrow_to, u
 from wardmart.parallel import run_together
 from wardmart.scratch import Scratch
 
-# Patches are folded into a full version once this many have piled up: a day of 5-minute batches.
-MAX_PATCHES = 288
+# Versions are folded into a full one once this many have piled up: a day of 5-minute batches.
+MAX_VERSIONS = 288
 # Rows that replace a table may have this column. It names their subfolder and is not read back.
 PARTITION = "period"
 
@@ -62,6 +62,7 @@ class Table:
         self.path = path
         self.key = key
         self._initial = initial
+        self._completed: set[int] = set()
         self._schemas: dict[int, StructType] = {}
 
     def read(self, partitions: Column | None = None) -> DataFrame:
@@ -127,15 +128,25 @@ class Table:
 
     def patch(self, patch: DataFrame, rewrite: bool = False) -> None:
         """Apply a patch (see :func:`apply_patch`), writing only its rows unless ``rewrite``."""
-        if rewrite or len(self._live_versions()) > MAX_PATCHES:
+        if rewrite or len(self._live_versions()) > MAX_VERSIONS:
             self.replace(apply_patch(self.read(), patch, self.key))
         else:
             self._write(patch.withColumn("_version", F.lit(self.version() + 1)), _PATCH, "")
 
+    def compact(self) -> None:
+        """Rewrite the table as one version if more than ``MAX_VERSIONS`` have piled up."""
+        if len(self._live_versions()) > MAX_VERSIONS:
+            self.replace(self.read())
+
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
-        markers = find(self.spark, self.path, "*/_SUCCESS")
-        return _versions_at(marker.removesuffix("/_SUCCESS") for marker in markers)
+        attempts = self._attempts()
+        # With one writer, nothing can have completed unnoticed if the newest attempt is known.
+        if attempts and attempts[-1].number not in self._completed:
+            markers = find(self.spark, self.path, "*/_SUCCESS")
+            completed = _versions_at(marker.removesuffix("/_SUCCESS") for marker in markers)
+            self._completed = {version.number for version in completed}
+        return [attempt for attempt in attempts if attempt.number in self._completed]
 
     def version(self) -> int:
         """The number of the last completed write, or 0."""
