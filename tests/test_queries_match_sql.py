@@ -31,7 +31,7 @@ ALSO_ON_EMPTY_TABLES = [
     "star.star_schema_build",
     "masters.master_data_build",
     "quality.feed_quality_report",
-    "changes.billing_delivery_to_fact",
+    "deliveries.billing_delivery_to_fact",
     "streams.insurance_mix",
     "identity.identity_clusters",
 ]

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -143,3 +144,18 @@ def test_dates_ascend_across_partitions_with_null_last(spark, awkward_tables, qu
     days = [(row.appt_date,) for row in query(spark, awkward_tables).collect()]
     assert days == sorted(days, key=nulls_last)
     assert days[-1] == (None,)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_keys_come_out_the_same_when_shuffle_output_is_lost(spark, awkward_tables):
+    """Forgetting an executor's shuffle output is what Spark does when it loses the executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        building = pool.submit(star.fact_appointment, spark, awkward_tables)
+        # Spark tries a stage four times, so three losses can never use up its attempts.
+        for _ in range(3):
+            wait([building], timeout=0.7)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    with duckdb_over(awkward_tables) as connection:
+        expected = connection.sql(star_sql.FACT_APPOINTMENT).fetchall()
+    assert bag(building.result()) == Counter(expected)

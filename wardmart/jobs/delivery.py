@@ -101,7 +101,9 @@ def repair_patient_keys(warehouse: Warehouse) -> DataFrame:
             repaired.alias("repaired"),
         )
         stored_report = warehouse[KEY_REPAIRS].replace(report)
-        fact.patch(looked_up.where(repaired).select(*bills.columns), rewrite=True)
+        found = looked_up.where(repaired).select(*bills.columns)
+        if not found.isEmpty():
+            fact.patch(found, rewrite=True)
     return stored_report
 
 

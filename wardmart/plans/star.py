@@ -47,8 +47,13 @@ ORPHAN_CHECKS = {
 
 def dim_patient(patients_master: DataFrame, scratch: Scratch) -> DataFrame:
     """The master's patient columns, keyed in ``patient_id`` order."""
-    columns = [name for name in PATIENT_COLUMNS if name in patients_master.columns]
-    return number_rows(patients_master.select(*columns), "patient_key", ["patient_id"], scratch)
+    patients = patients_master.select(*PATIENT_COLUMNS)
+    return number_rows(patients, "patient_key", ["patient_id"], scratch)
+
+
+def patient_keys(staging: Staging, scratch: Scratch) -> DataFrame:
+    """Just the keys and ids of :func:`dim_patient`, which depend on nothing but the set of ids."""
+    return number_rows(staging.master_ids(PATIENTS), "patient_key", ["patient_id"], scratch)
 
 
 def doctor_rows(staging: Staging) -> DataFrame:
@@ -100,10 +105,10 @@ def fact_billing(billing_master: DataFrame, patients: DataFrame, scratch: Scratc
 def facts_from_staging(
     staging: Staging, facts: Sequence[Fact], scratch: Scratch
 ) -> dict[Fact, DataFrame]:
-    """Facts for those who need no dimensions: patient keys are taken from the bare ids."""
+    """The given facts, for callers that need neither masters nor dimensions."""
     patients, doctors = run_together(
         scratch.spark,
-        lambda: dim_patient(staging.master_ids(PATIENTS), scratch),
+        lambda: patient_keys(staging, scratch),
         lambda: dim_doctor(doctor_rows(staging), scratch) if APPOINTMENT_FACT in facts else None,
     )
 

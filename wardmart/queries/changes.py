@@ -5,19 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.jobs import build, delivery
+from wardmart.jobs import build
 from wardmart.jobs.merge import MergeMode, capture_appointments, merge_changes, record_changes
 from wardmart.operators.bags import diff, stack
 from wardmart.operators.upsert import narrow_to
-from wardmart.parallel import run_for_each, run_together
-from wardmart.plans import changes, cleansing, kpis, loading, masters, star
+from wardmart.parallel import run_for_each
+from wardmart.plans import changes, cleansing, kpis, loading, masters
 from wardmart.plans.staging import Staging
-from wardmart.queries.starting_points import (
-    archived_lines,
-    landing_folder,
-    staged_warehouse,
-    warehouse_with_facts,
-)
+from wardmart.queries.starting_points import archived_lines, staged_warehouse, warehouse_with_facts
 from wardmart.scratch import Scratch
 from wardmart.sources.inputs import read_input
 from wardmart.sources.schemas import (
@@ -27,10 +22,8 @@ from wardmart.sources.schemas import (
     BILLING,
     BILLING_FACT,
     FACTS,
-    PATIENTS,
     Fact,
 )
-from wardmart.streaming.ingest import ingest_pending
 from wardmart.warehouse import Warehouse
 
 _COMMIT_COLUMNS = ("commit_seq", "committed_at")
@@ -109,63 +102,6 @@ def kpi_views_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.combined_report(spark.table)
 
 
-def billing_delivery_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The billing fact after the landed billing files have been taken into it."""
-    warehouse = staged_warehouse(spark, data_dir)
-    landing, _ = run_together(
-        spark,
-        lambda: landing_folder(spark, data_dir, BILLING.feeds),
-        lambda: _store_bills(warehouse),
-    )
-    ingest_pending(warehouse, landing)
-    delivery.absorb_bills(warehouse)
-    return warehouse.read(BILLING_FACT.table)
-
-
-def appointment_delivery_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The appointment fact after the landed appointment files have been taken into it."""
-    warehouse = staged_warehouse(spark, data_dir)
-    landing, _ = run_together(
-        spark,
-        lambda: landing_folder(spark, data_dir, [APPOINTMENTS]),
-        lambda: build.write_star(warehouse, [APPOINTMENT_FACT]),
-    )
-    ingest_pending(warehouse, landing)
-    delivery.absorb_appointments(warehouse)
-    return warehouse.read(APPOINTMENT_FACT.table)
-
-
-def dim_patient_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient dimension after the landed patient files, with who is NEW, CHANGED or SAME."""
-    warehouse = staged_warehouse(spark, data_dir)
-    landing, before = _patients_before_delivery(warehouse, data_dir)
-    ingest_pending(warehouse, landing)
-    delivery.absorb_patients(warehouse)
-
-    values = F.struct(*PATIENTS.attributes)
-    change_type = (
-        F.when(F.isnull("was"), "NEW").when(F.col("was") == values, "SAME").otherwise("CHANGED")
-    )
-    return (
-        warehouse.read(star.DIM_PATIENT)
-        .join(before.select("patient_key", values.alias("was")), "patient_key", "left")
-        .select(*before.columns, change_type.alias("change_type"))
-    )
-
-
-def late_patient_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orphaned bills, with the patient keys that the landed patient files supply."""
-    warehouse = staged_warehouse(spark, data_dir)
-    (landing, _), _ = run_together(
-        spark,
-        lambda: _patients_before_delivery(warehouse, data_dir),
-        lambda: _store_bills(warehouse),
-    )
-    ingest_pending(warehouse, landing)
-    delivery.absorb_patients(warehouse)
-    return delivery.repair_patient_keys(warehouse)
-
-
 def refresh_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each five-minute merge of the two change logs inserts, updates and ignores."""
     staging = Staging.at(spark, data_dir)
@@ -197,28 +133,3 @@ def _merge(
 ) -> DataFrame:
     pending = read_input(warehouse.spark, data_dir, fact.change_log)
     return merge_changes(warehouse, fact, pending, mode)
-
-
-def _store_bills(warehouse: Warehouse) -> None:
-    with Scratch(warehouse.spark) as scratch:
-        bills, patients = run_together(
-            warehouse.spark,
-            lambda: build.write_master(warehouse, BILLING),
-            lambda: star.dim_patient(warehouse.staging.master_ids(PATIENTS), scratch),
-        )
-        warehouse[BILLING_FACT.table].replace(star.fact_billing(bills, patients, scratch))
-
-
-def _patients_before_delivery(warehouse: Warehouse, data_dir: str) -> tuple[str, DataFrame]:
-    """A landing folder with the patient files, and the dimension as stored without them."""
-
-    def store_patients() -> DataFrame:
-        build.write_master(warehouse, PATIENTS)
-        return build.write_dim_patient(warehouse)
-
-    landing, dimension = run_together(
-        warehouse.spark,
-        lambda: landing_folder(warehouse.spark, data_dir, PATIENTS.feeds),
-        store_patients,
-    )
-    return landing, dimension

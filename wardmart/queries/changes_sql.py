@@ -5,17 +5,14 @@ from wardmart.queries.warehouse_sql import (
     billing_master,
     landed,
     over_warehouse,
-    patients_master,
     trusted_appointments,
     union_all,
 )
 from wardmart.sources.schemas import (
     APPOINTMENT_FACT,
-    APPOINTMENTS,
     BILLING,
     BILLING_COLUMNS,
     BILLING_FACT,
-    PATIENTS,
     Fact,
     Feed,
 )
@@ -59,11 +56,12 @@ def _difference(before: str, after: str) -> str:
     SELECT 'DELETE', * FROM (FROM earlier EXCEPT ALL FROM later)""")
 
 
-def _with_landed(feed: Feed) -> str:
+def with_landed(feed: Feed) -> str:
+    """A staging table together with the landed records of its feed."""
     return f"(FROM {feed.table} UNION ALL {landed(feed)})"
 
 
-_BILLS_AFTER_DELIVERY = billing_master(*map(_with_landed, BILLING.feeds))
+BILLS_AFTER_DELIVERY = billing_master(*map(with_landed, BILLING.feeds))
 _PATIENT_KEY = "(SELECT patient_key FROM dim_patient WHERE patient_id = change.patient_id)"
 _DOCTOR_KEY = "(SELECT min(doctor_key) FROM dim_doctor WHERE doctor_id = change.doctor_id)"
 
@@ -73,7 +71,7 @@ CHANGE_FEED_APPOINTMENTS = _difference(
 
 CHANGE_FEED_BILLING = _difference(
     "SELECT * EXCLUDE (priority, rn) FROM billing_master",
-    f"SELECT * EXCLUDE (priority, rn) FROM ({_BILLS_AFTER_DELIVERY})",
+    f"SELECT * EXCLUDE (priority, rn) FROM ({BILLS_AFTER_DELIVERY})",
 )
 
 APPOINTMENTS_AFTER_EXPORT = trusted_appointments("stg_appointments_reload")
@@ -86,18 +84,6 @@ FROM ({CHANGE_FEED_APPOINTMENTS}) GROUP BY appt_id"""
 PENDING_BILL_UPSERTS = f"""
 SELECT * EXCLUDE (committed_at) FROM ({last_changes(BILLING_FACT)}) WHERE action = 'INSERT'"""
 
-BILLING_DELIVERY_TO_FACT = over_warehouse(
-    merged(BILLING_FACT, f"SELECT 'INSERT' AS action, * FROM ({_BILLS_AFTER_DELIVERY})")
-)
-
-APPOINTMENT_DELIVERY_TO_FACT = over_warehouse(
-    merged(
-        APPOINTMENT_FACT,
-        f"""SELECT DISTINCT ON (appt_id) 'INSERT' AS action, *
-            FROM ({trusted_appointments(f"({landed(APPOINTMENTS)})")}) ORDER BY ALL""",
-    )
-)
-
 MERGE_APPOINTMENTS = over_merged_facts("FROM fact_appointment")
 MERGE_BILLING = over_merged_facts("FROM fact_billing")
 
@@ -134,28 +120,6 @@ SELECT 'kpi_insurance_mix', payment_type, total_transactions, NULL, total_revenu
        revenue_percentage
 FROM kpi_insurance_mix""")
 
-_PATIENTS_AFTER_DELIVERY = f"""
-WITH delivered AS (
-    SELECT * EXCLUDE (data_source, priority, rn)
-    FROM ({patients_master(*map(_with_landed, PATIENTS.feeds))})),
-known AS (SELECT patient_key, delivered.* FROM delivered JOIN dim_patient USING (patient_id))
-SELECT *, 'SAME' AS change_type FROM (FROM known INTERSECT FROM dim_patient)
-UNION ALL
-SELECT *, 'CHANGED' FROM (FROM known EXCEPT FROM dim_patient)
-UNION ALL
-SELECT (SELECT count() FROM dim_patient) + rank() OVER (ORDER BY patient_id), *, 'NEW'
-FROM delivered ANTI JOIN dim_patient USING (patient_id)"""
-
-DIM_PATIENT_STABLE_KEYS = over_warehouse(_PATIENTS_AFTER_DELIVERY)
-
-LATE_PATIENT_KEY_REPAIR = over_warehouse(f"""
-SELECT bill_key, bill_id, patient_id, patient.patient_key, bill.net_amount,
-       patient.patient_key NOTNULL AS repaired
-FROM fact_billing AS bill
-JOIN billing_master USING (bill_id)
-LEFT JOIN ({_PATIENTS_AFTER_DELIVERY}) AS patient USING (patient_id)
-WHERE bill.patient_key ISNULL""")
-
 REFRESH_RUN_HISTORY = over_warehouse(
     union_all(
         f"""

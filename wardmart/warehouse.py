@@ -93,7 +93,7 @@ class Warehouse:
         """Replace several tables side by side, and return them as stored."""
         return run_for_each(self.spark, lambda name: self[name].replace(tables[name]), tables)
 
-    def append_all(self, tables: Mapping[str, DataFrame], label: str) -> None:
+    def append_all(self, tables: Mapping[str, DataFrame], label: str = "") -> None:
         """Append to several tables side by side, to each at most once per label."""
         run_for_each(self.spark, lambda name: self[name].append(tables[name], label), tables)
 
