@@ -48,7 +48,7 @@ def full_build(
 ) -> Warehouse:
     """Build the whole warehouse in ``output`` from the CSV files in ``landing``.
 
-    Every table is replaced, so a rerun doubles nothing, also after a stop midway.
+    Every table it writes is replaced, so a rerun doubles nothing, also after a stop midway.
     """
     warehouse = Warehouse(spark, output, policy=policy)
     run_together(spark, warehouse.store_policy, lambda: reload_staging(warehouse, landing))

@@ -16,6 +16,8 @@ from wardmart.scratch import Scratch
 from wardmart.sources.inputs import watch_files
 
 LINES_PER_PART = 1_000_000
+# The index of this many splits, over 100 TB of text, is a few hundred megabytes and is broadcast.
+MAX_BROADCAST_SPLITS = 1_000_000
 PART_KEY = ("feed", "file_name", "first_line")
 
 _PART_PATH = r"\A[^/]+/file=([^/]+)/first_line=(-?\d+)/"
@@ -57,9 +59,7 @@ def stream_lines(
     return _lines(watch_files(spark, files_per_batch).text(landing), landing)
 
 
-def number_lines(
-    lines: DataFrame, scratch: Scratch, skip: DataFrame | None = None
-) -> DataFrame:
+def number_lines(lines: DataFrame, scratch: Scratch, skip: DataFrame | None = None) -> DataFrame:
     """Add file_name, first_line and line_no to lines that have not been shuffled since reading.
 
     A task knows a line's position in its own split only. The sizes of the earlier splits, one row
@@ -79,6 +79,8 @@ def number_lines(
     if skip is not None:
         splits = splits.join(skip, list(PART_KEY), "left_anti")
     splits = scratch.pin(splits.select("path", "split_start", "file_name", "first_line", "shift"))
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     return (
         lines.join(splits, ["path", "split_start"])
         .withColumn("line_no", F.col("position") + F.col("shift"))
