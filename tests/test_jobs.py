@@ -12,6 +12,7 @@ from wardmart import Policy, Warehouse, full_build
 from wardmart.jobs import build, delivery, extracts
 from wardmart.jobs.merge import MergeMode, capture_appointments, merge_changes
 from wardmart.plans import privacy
+from wardmart.scratch import Scratch
 from wardmart.sources.schemas import APPOINTMENT_FACT, APPOINTMENTS, BILLING, BILLING_FACT
 from wardmart.sources.table import Table
 from wardmart.streaming.ingest import ingest_pending
@@ -165,6 +166,19 @@ def test_only_the_admin_folder_holds_raw_contacts(spark, hospital, tmp_path):
     assert Table(spark, str(datasets["doctor_patient_view"])).read().count() == 2
 
 
+def test_a_build_from_staging_puts_no_contacts_into_the_shared_folder(hospital, monkeypatch):
+    pin, pinned_columns = Scratch.pin, set()
+
+    def watched_pin(scratch, rows):
+        pinned_columns.update(rows.columns)
+        return pin(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "pin", watched_pin)
+    build.build_from_staging(hospital)
+    assert "patient_id" in pinned_columns
+    assert not pinned_columns & {"full_name", "phone", "email"}
+
+
 def test_an_unknown_role_gets_no_extract_and_no_contacts(hospital):
     with pytest.raises(ValueError, match="unknown role"):
         extracts.visible_to("admin_role", {})

@@ -141,10 +141,13 @@ def _stored_bills(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
 
 def write_dim_patient(warehouse: Warehouse) -> DataFrame:
     """Replace the patient dimension, from the stored master or, lacking one, from staging."""
-    stored = warehouse[PATIENTS.master_table]
-    master = stored.read() if stored.version() else warehouse.staging.master(PATIENTS)
+    if warehouse[PATIENTS.master_table].version():
+        master = ids = warehouse.read(PATIENTS.master_table)
+    else:
+        master, ids = warehouse.staging.master(PATIENTS), warehouse.staging.master_ids(PATIENTS)
     with Scratch(warehouse.spark) as scratch:
-        return warehouse[star.DIM_PATIENT].replace(star.dim_patient(master, scratch))
+        patients = star.dim_patient(master, star.patient_keys(ids, scratch))
+        return warehouse[star.DIM_PATIENT].replace(patients)
 
 
 def write_dim_doctor(warehouse: Warehouse) -> DataFrame:

@@ -45,15 +45,17 @@ ORPHAN_CHECKS = {
 }
 
 
-def dim_patient(patients_master: DataFrame, scratch: Scratch) -> DataFrame:
-    """The master's patient columns, keyed in ``patient_id`` order."""
-    patients = patients_master.select(*PATIENT_COLUMNS)
-    return number_rows(patients, "patient_key", ["patient_id"], scratch)
+def patient_keys(patients: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``patient_id`` of each of the different patients, with its key in id order.
+
+    Only the ids are sorted and pinned, so no name or contact reaches the scratch folder.
+    """
+    return number_rows(patients.select("patient_id"), "patient_key", ["patient_id"], scratch)
 
 
-def patient_keys(staging: Staging, scratch: Scratch) -> DataFrame:
-    """Just the keys and ids of :func:`dim_patient`, which depend on nothing but the set of ids."""
-    return number_rows(staging.master_ids(PATIENTS), "patient_key", ["patient_id"], scratch)
+def dim_patient(patients_master: DataFrame, keys: DataFrame) -> DataFrame:
+    """The master's patient columns beside their :func:`patient_keys`."""
+    return with_patient_key(patients_master, keys).select("patient_key", *PATIENT_COLUMNS)
 
 
 def doctor_rows(staging: Staging) -> DataFrame:
@@ -108,7 +110,7 @@ def facts_from_staging(
     """The given facts, for callers that need neither masters nor dimensions."""
     patients, doctors = run_together(
         scratch.spark,
-        lambda: patient_keys(staging, scratch),
+        lambda: patient_keys(staging.master_ids(PATIENTS), scratch),
         lambda: dim_doctor(doctor_rows(staging), scratch) if APPOINTMENT_FACT in facts else None,
     )
 

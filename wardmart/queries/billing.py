@@ -11,7 +11,7 @@ from wardmart.plans.cleansing import PAYMENT_MODES
 from wardmart.plans.staging import Staging
 from wardmart.policy import Policy
 from wardmart.scratch import Scratch
-from wardmart.sources.schemas import AMOUNT_COLUMNS, BILLING, NET_PARTS
+from wardmart.sources.schemas import AMOUNT_COLUMNS, BILLING, NET_PARTS, PATIENTS
 
 _SERVICE_COLUMNS = ("service_code", "service_desc", "department")
 _TO_THE_CENT = Policy(amount_scale=2)
@@ -41,7 +41,7 @@ def bill_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bill_patient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bill's patient id beside the key it resolves to, which the fact shows without the id."""
-    patients = star.patient_keys(Staging.at(spark, data_dir), Scratch(spark))
+    patients = star.patient_keys(Staging.at(spark, data_dir).master_ids(PATIENTS), Scratch(spark))
     resolved = star.with_patient_key(_bills(spark, data_dir), patients)
     return resolved.select("bill_id", "patient_id", "patient_key")
 

@@ -89,6 +89,6 @@ def _store_bills(warehouse: Warehouse) -> None:
         bills, patients = run_together(
             warehouse.spark,
             lambda: build.write_master(warehouse, BILLING),
-            lambda: star.patient_keys(warehouse.staging, scratch),
+            lambda: star.patient_keys(warehouse.staging.master_ids(PATIENTS), scratch),
         )
         warehouse[BILLING_FACT.table].replace(star.fact_billing(bills, patients, scratch))
