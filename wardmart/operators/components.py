@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from wardmart.scratch import Scratch
 
+# Most graphs are stars around their lowest node, which steps by node order finish at once.
+_STEPS_BY_NODE_ORDER = 2
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``: its component's lowest node and size.
@@ -32,7 +35,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    draw_a, draw_b = (
+        F.col(end) if seed < _STEPS_BY_NODE_ORDER else F.xxhash64(F.lit(seed), end)
+        for end in ("a", "b")
+    )
     return (
         edges.select(
             F.explode(F.array("a", "b")).alias("node"),
