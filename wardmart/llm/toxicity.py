@@ -1,8 +1,9 @@
 """Scoring toxicity with a bidirectional GRU that reads every overlapping window of a text.
 
 A word enters the network as its own embedding beside the summed embeddings of its character
-n-grams, so unseen spellings still count. Attention pools a window into one logit, and a text is as
-toxic as its worst window. Labels mark whole texts, so training also goes through that window.
+n-grams, so unseen spellings still count. Attention pools a window into one logit. A text's logit is
+a soft maximum of its few worst windows: one plain insult is enough however long the text is, and a
+doubtful word counts once it recurs. Training needs labels for whole texts only.
 """
 
 import math
@@ -23,7 +24,9 @@ from wardmart.scratch import Scratch
 
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 26
+WORST_WINDOWS = 4
 
+_SOFTNESS = 1.5
 _WINDOWS_AT_ONCE = 512
 
 
@@ -39,12 +42,12 @@ class Training:
     texts_per_label: int = 1500
     longest_text: int = 20_000
     telling_features: int = 20_000
-    common_features: int = 200
+    common_features: int = 100
     embedding_size: int = 6
     hidden_size: int = 8
-    steps: int = 150
+    steps: int = 120
     texts_per_step: int = 32
-    learning_rate: float = 0.03
+    learning_rate: float = 0.04
     seed: int = 0
 
 
@@ -82,14 +85,18 @@ class ToxicityModel:
         windows = self._cut(texts)
         logits, worst = self._worst_windows(windows)
         # Rounding hides the last bits, which depend on how texts were batched.
-        return sigmoid(logits.astype(float)).round(6), windows.first_words[worst]
+        scores = sigmoid(_soft_maximum(logits).astype(float)).round(6)
+        return scores, windows.first_words[worst[0]]
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> Weights:
         """The gradient of the mean cross-entropy of some labelled texts."""
         windows = self._cut(texts)
-        spellings = windows.spellings[:, self._worst_windows(windows)[1]]
+        spellings = windows.spellings[:, self._worst_windows(windows)[1].ravel()]
         logits, backward = self._read(windows, spellings)
-        d_inputs, gradients = backward((sigmoid(logits) - labels) / len(labels))
+        logits = logits.reshape(WORST_WINDOWS, -1)
+        pooled = _soft_maximum(logits)
+        shares = np.exp((logits - pooled) / _SOFTNESS) / WORST_WINDOWS
+        d_inputs, gradients = backward((shares * (sigmoid(pooled) - labels) / len(labels)).ravel())
         d_vectors = np.zeros_like(windows.vectors)
         np.add.at(d_vectors, spellings, d_inputs.transpose(0, 2, 1))
         d_embeddings = np.zeros_like(self.weights["embeddings"])
@@ -129,13 +136,18 @@ class ToxicityModel:
         return window_logits(self.weights, inputs, spellings >= 0)
 
     def _worst_windows(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        """Their logits and numbers as (rank, text). A text with too few repeats those it has."""
         cuts = range(_WINDOWS_AT_ONCE, windows.spellings.shape[1], _WINDOWS_AT_ONCE)
         chunks = np.split(windows.spellings, cuts, axis=1)
         logits = np.concatenate([self._read(windows, chunk)[0] for chunk in chunks])
-        highest = np.maximum.reduceat(logits, windows.firsts)
         counts = np.diff(windows.firsts, append=len(logits))
-        peaks = np.flatnonzero(logits == np.repeat(highest, counts))
-        return highest, peaks[np.searchsorted(peaks, windows.firsts)]
+        ranked = np.lexsort((-logits, np.repeat(windows.firsts, counts)))
+        worst = ranked[windows.firsts + np.arange(WORST_WINDOWS)[:, None] % counts]
+        return logits[worst], worst
+
+
+def _soft_maximum(logits: np.ndarray) -> np.ndarray:
+    return _SOFTNESS * (np.logaddexp.reduce(logits / _SOFTNESS) - math.log(len(logits)))
 
 
 def fit_toxicity(

@@ -19,6 +19,8 @@ NGRAM_BYTES = (3, 4, 5)
 _WHOLE_WORD = 1 << 63
 # A feature is evidence only if it is this many times as frequent in positive texts.
 _MIN_ODDS_RATIO = 8
+# At most about this many features may pass for telling by chance. Training weighs them down.
+_FALSE_FINDS = 100
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ def fit_vocabulary(sample: DataFrame, max_telling: int, max_common: int) -> Voca
         for seen, expected in ((hits, share), (misses, 1 - share))
     )
     log_odds = F.log((hits / share + 1) / (misses / (1 - share) + 1))
-    tells = (surprise > math.log1p(n_features / 10)) & (log_odds > math.log(_MIN_ODDS_RATIO))
+    is_significant = surprise > math.log1p(n_features / _FALSE_FINDS)
+    tells = is_significant & (log_odds > math.log(_MIN_ODDS_RATIO))
     scored = counts.withColumn("evidence", F.when(tells, log_odds).otherwise(0.0))
     telling = scored.where(tells).orderBy(surprise.desc(), "key").limit(max_telling)
     common = [
