@@ -61,7 +61,7 @@ def fingerprint_documents(
         postings.join(broadcast_if_small(lexicon), F.col("candidate") == F.col("term"), "left")
         .where(F.col("term").isNotNull() | (F.zeroifnull("position") == 0))
         .groupBy(*aliases, "text_hash")
-        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
     )
     whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("text_hash"))
     subsets = F.transform(
