@@ -16,7 +16,7 @@ from wardmart.llm.batches import Rows, map_batches
 from wardmart.llm.chosen_path import PathSearch, candidate_edges
 from wardmart.llm.link_counts import count_links
 from wardmart.llm.shingles import sample_tokens, set_digest, shingle_sets
-from wardmart.llm.tables import broadcast_if_small, packed
+from wardmart.llm.tables import broadcast_if_small, packed, text_or_empty
 from wardmart.operators.components import connected_components
 from wardmart.scratch import Scratch
 
@@ -65,7 +65,7 @@ def drop_near_duplicates(
 def _classify(
     docs: DataFrame, scratch: Scratch, shingle_words: int, search: PathSearch, block_weight: int
 ) -> DataFrame:
-    texts = docs.where(F.isnotnull("doc_id")).select("doc_id", "text")
+    texts = docs.where(F.isnotnull("doc_id")).select("doc_id", text_or_empty())
     sketched = scratch.pin(_sketch(texts, shingle_words))
     documents, originals = _fold_copies(sketched, scratch)
 

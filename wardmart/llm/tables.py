@@ -13,8 +13,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The ``text`` column, with null read as the empty text and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def packed(rows: DataFrame) -> DataFrame:

@@ -214,11 +214,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Repeated rows and null ids stay. A null or empty text scores as one window without words.
     """
-    return docs.select("doc_id", model.assess(F.col("text")).alias("toxicity")).select(
+    return docs.select("doc_id", model.assess(text_or_empty()).alias("toxicity")).select(
         "doc_id", "toxicity.*"
     )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(model.assess(F.col("text"))["score"] < threshold)
+    return docs.where(model.assess(text_or_empty())["score"] < threshold)
