@@ -51,7 +51,8 @@ RULES = {
     ),
     "title case": (
         text.tidy_title,
-        {" port  ÉRAV-by-sea ": "Port  Érav-by-sea", "a\tb\xa0c\t": "A\tb\xa0c\t", " ": ""},
+        {" port  ÉRAV-by-sea ": "Port  Érav-by-sea", "a\tb\xa0c\t": "A\tb\xa0c\t", " ": ""}
+        | {"ßa ǆa ﬁa": "SSa Ǆa FIa", None: None},
     ),
     "gender": (
         partial(text.normalize_category, vocabulary=GENDERS),
@@ -99,7 +100,8 @@ def test_percentage_is_rounded_from_the_exact_quotient(spark):
     chance = random.Random(1)
     just_below_half = (14_375 * 10**20 - 1, 10**25)
     pairs = [(23, 160), (-23, 160), (23, -160), (1, 0), (None, 3), (3, None), just_below_half]
-    pairs += [(10**37, 4 * 10**37)]
+    pairs += [(10**37, 4 * 10**37), (0, -5), (1 - 10**38, 10**38 - 1), (1, 10**38 - 1), (10**10, 3)]
+    pairs += [(sign * 14_375 * 10**32 + nudge, 10**37) for sign in (1, -1) for nudge in (-1, 0, 1)]
     pairs += [(chance.randint(-999, 999), chance.choice([8, 160, 800, -7])) for _ in range(500)]
     rows = frame(spark, pairs, "part decimal(38,0), whole decimal(38,0)")
     found = rows.select(amounts.percentage(F.col("part"), F.col("whole"))).collect()

@@ -1,5 +1,7 @@
 """Money as exact decimals: lenient parsing, repair and exactly rounded ratios."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ _DIGITS = r"(?:\d++(?:\.\d*+)?|\.\d++)"
 # Spark's cast stalls or throws on enormous exponents, so it only sees those of up to four digits.
 _NUMERAL = rf" *[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})? *"
 _VANISHING = rf" *[+-]?(?:(?:0++(?:\.0*+)?|\.0++)[eE][+-]?\d+|{_DIGITS}[eE]-0*[1-9]\d{{4,}}) *"
+_HALF_WIDTH = Decimal(10**18)
 
 
 def parse_amount(text: Column, scale: int = 0) -> Column:
@@ -49,16 +52,27 @@ def ratio(numerator: Column, denominator: Column, factor: int = 1) -> Column:
     """``factor * numerator / denominator`` as a double, rounded exactly to two places.
 
     Halves go away from zero, and a denominator of zero gives null. Doubles would turn 14.375
-    into 14.37 and decimal division rounds twice, so the hundredths come from a remainder. Only
-    operands too large for that, beyond some 30 digits, are divided as doubles.
+    into 14.37 and decimal division rounds twice. So doubles only find the nearest half hundredth,
+    and exact products tell on which side of it the quotient lies, for operands of any size.
     """
-    top, bottom = (F.abs(side).try_cast("decimal(38,2)") for side in (numerator, denominator))
-    dividend = F.try_add(F.try_multiply(top, F.lit(200 * factor)), bottom)
-    divisor = F.try_multiply(bottom, F.lit(2))
-    hundredths = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor)
-    signed = F.when((numerator < 0) == (denominator < 0), hundredths).otherwise(-hundredths)
-    rough = F.try_divide(numerator.cast("double") * factor, denominator.cast("double"))
-    return F.coalesce((signed / 100).cast("double"), F.round(rough, 2))
+    quotient = F.try_divide(numerator.cast("double") * factor, denominator.cast("double"))
+    lower = F.rint(F.abs(quotient) * 100 - 0.5)
+    # Twice the half hundredth. It is null only where a double has no room for hundredths.
+    twice = ((2 * lower + 1) * F.signum(denominator)).try_cast("decimal(16,0)")
+    scale = (200 * factor * F.signum(numerator)).cast("decimal(16,0)")
+    high, low = (
+        scale * top - twice * bottom
+        for top, bottom in zip(_halves(numerator), _halves(denominator), strict=True)
+    )
+    surplus = F.coalesce(F.try_add(F.try_multiply(high, F.lit(_HALF_WIDTH)), low), high)
+    hundredths = F.when(surplus >= 0, lower + 1).otherwise(lower)
+    return F.signum(quotient) * hundredths / 100 + 0.0
+
+
+def _halves(amount: Column) -> tuple[Column, Column]:
+    """The upper and the lower digits of an amount, each of which can be multiplied exactly."""
+    low = amount % F.lit(_HALF_WIDTH)
+    return ((amount - low) / F.lit(_HALF_WIDTH)).cast("decimal(20,0)"), low.cast("decimal(21,3)")
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -24,8 +24,16 @@ def tidy_lower(text: Column) -> Column:
 
 
 def tidy_title(text: Column) -> Column:
-    """Trim and capitalise each space-separated word, as for places and departments."""
-    return F.initcap(F.trim(text))
+    """Trim, and upper-case just the first character of each space-separated word, as for places.
+
+    ``initcap`` gives Unicode's title case instead, such as Ss for ß, so it is only used on ASCII.
+    """
+    words = F.transform(
+        F.split(tidy_lower(text), " "),
+        lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1),
+    )
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.initcap(F.trim(text))).otherwise(F.array_join(words, " "))
 
 
 def normalize_category(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.functions.amounts import net_amount, percentage, ratio
+from wardmart.functions.text import empty_to_null
 from wardmart.operators.numbering import number_rows
 from wardmart.operators.totals import share_of_total
 from wardmart.plans import kpis, star
@@ -25,13 +26,15 @@ def bill_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def bills_to_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills with a negative or missing net, and insurance claims that name no insurer."""
     net = F.col("net_amount")
-    unnamed_claim = (F.col("payment_mode") == "INSURANCE") & F.isnull("insurer_name")
+    has_no_insurer = empty_to_null(F.col("insurer_name")).isNull()
+    unnamed_claim = (F.col("payment_mode") == "INSURANCE") & has_no_insurer
     return _bills(spark, data_dir).where((net < 0) | net.isNull() | unnamed_claim)
 
 
 def unusually_paid_bills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bills whose payment mode is not one of the accepted ones."""
-    return _bills(spark, data_dir).where(~F.col("payment_mode").isin(*PAYMENT_MODES))
+    """The bills whose payment mode is missing or not one of the accepted ones."""
+    mode = F.col("payment_mode")
+    return _bills(spark, data_dir).where(mode.isNull() | ~mode.isin(*PAYMENT_MODES))
 
 
 def bill_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ BILL_RECORDS = over_warehouse("FROM clean_billing_trusted UNION ALL FROM clean_b
 
 BILLS_TO_REVIEW = over_warehouse("""
 FROM billing_master
-WHERE (net_amount >= 0) IS NOT TRUE OR payment_mode = 'INSURANCE' AND insurer_name ISNULL""")
+WHERE (net_amount >= 0) IS NOT TRUE
+   OR payment_mode = 'INSURANCE' AND ifnull(insurer_name, '') = ''""")
 
 UNUSUALLY_PAID_BILLS = over_warehouse(f"""
-FROM billing_master WHERE payment_mode NOTNULL AND {payment_mode("payment_mode")} = 'UNKNOWN'""")
+FROM billing_master WHERE {payment_mode("payment_mode")} = 'UNKNOWN'""")
 
 BILL_PAYMENT_TYPES = over_warehouse(f"""
 SELECT bill_id, payment_mode, {PAYMENT_TYPE} AS payment_type FROM fact_billing""")
