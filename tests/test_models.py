@@ -2,9 +2,13 @@
 
 import random
 from datetime import date
+from itertools import combinations
+from pathlib import Path
 from string import ascii_lowercase
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from wardmart.models import forecast, no_shows
 from wardmart.plans.staging import Staging
 from wardmart.queries import predictions
 from wardmart.queries.predictions import FORECAST_LEARNING_PERIOD, NO_SHOW_CUTOFF
+from wardmart.scratch import new_folder
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS
 
 
@@ -76,6 +81,17 @@ def test_forecast_beats_the_daily_mean_and_ignores_the_future(spark, samples, sc
     assert list(blind.forecast_visits) == pytest.approx(list(found.forecast_visits))
 
 
+def test_forecast_error_is_far_below_the_daily_mean_in_a_busy_hospital(spark, sample_tables):
+    samples, (start, end) = str(sample_tables / "sf0.1"), FORECAST_LEARNING_PERIOD
+    appointments = Staging.at(spark, samples).cleaned(APPOINTMENTS)
+    past = appointments.where(F.col("appt_date").between(start, end))
+    visits = dict(past.groupBy("department").count().collect())
+    found = predictions.daily_visit_forecast(spark, samples).toPandas()
+    daily_mean = found.department.map(visits) / ((end - start).days + 1)
+    error = (found.actual_visits - found.forecast_visits).abs().sum()
+    assert error < 0.7 * (found.actual_visits - daily_mean).abs().sum()
+
+
 @pytest.mark.parametrize(
     "days", [["2024-01-01"], ["2025-11-30"], ["2024-01-01", *["2025-11-30"] * 50]], ids=len
 )
@@ -169,3 +185,30 @@ def test_match_scores_tell_planted_duplicates_from_relatives(spark, tmp_path):
     scores = {row[:2]: row.match_probability for row in found.collect()}
     assert {pair for pair, probability in scores.items() if probability > 0.5} == planted
     assert len(scores) >= len(planted) + 200
+
+
+def test_match_scores_cover_every_pair_and_weigh_common_values_less(spark, tmp_path):
+    # Made-up people. Record 1 is a relative of 2, 3 and 4, who are one person under three names.
+    fields = ("patient_id", "full_name", "dob", "phone")
+    people = [
+        ("1", "Bo Vale", "1950-05-05", "6000000001"),
+        ("2", "Ann Vale", "1970-01-01", "6000000001"),
+        ("3", "Ann Vale", "1970-01-01", "6000000001"),
+        ("4", "Annabel Vale-Reed", "1970-01-01", "6000000001"),
+        ("5", "Cy Late", None, "6000000002"),
+        ("6", "Cy Late", None, "6000000002"),
+        ("7", "Di Orn", None, "9000000000"),
+        ("8", "Di Orn", None, "9000000000"),
+        *((f"X{number}", str(number) * 4, None, "9000000000") for number in range(100, 200)),
+    ]
+    tables = write_inputs(tmp_path, stg_patients_clean=[dict(zip(fields, row)) for row in people])
+    shared_folder = Path(urlparse(new_folder(spark, "probe")).path).parent
+    earlier_files = set(shared_folder.rglob("*.parquet"))
+    found = {row[:2]: row for row in predictions.patient_match_scores(spark, tables).collect()}
+
+    assert {*combinations("1234", 2), ("5", "6"), ("7", "8")} == {p for p in found if p[0] < "X"}
+    assert found["2", "3"].dob_agreement == "SAME" and found["2", "3"].match_probability > 0.5
+    assert found["7", "8"].phone_agreement == "SAME"
+    assert found["7", "8"].match_probability < found["5", "6"].match_probability
+    left_behind = set(shared_folder.rglob("*.parquet")) - earlier_files
+    assert all("match_probability" in pq.read_schema(file).names for file in left_behind)

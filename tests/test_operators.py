@@ -1,9 +1,11 @@
 """The generic operators against brute force, with their rows spread over many partitions."""
 
 import random
+import time
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations, groupby
+from string import ascii_lowercase
 
 import pytest
 
@@ -152,8 +154,8 @@ def edit_distance(one, other):
     return costs[-1]
 
 
-@pytest.mark.parametrize("crowded_block", [1, 1_000], ids=["deletions", "segments"])
-def test_similar_texts_finds_every_close_pair(spark, scratch, chance, crowded_block):
+@pytest.mark.parametrize("crowded_group", [3, 1_000], ids=["crowded", "sparse"])
+def test_similar_texts_finds_every_close_pair(spark, scratch, chance, crowded_group):
     def misspell(text):
         for _ in range(chance.randint(0, 3)):
             cut = chance.randint(0, len(text))
@@ -161,7 +163,7 @@ def test_similar_texts_finds_every_close_pair(spark, scratch, chance, crowded_bl
         return text
 
     letters = "abé\U0001f600"
-    lengths = [1, 3, 5, 9, SHORT_TEXT, SHORT_TEXT + 2, 70]
+    lengths = [1, 3, 5, 9, SHORT_TEXT, SHORT_TEXT + 14, 50, 70]
     words = ["".join(chance.choices(letters, k=length)) for length in lengths]
     rows = [(block, misspell(word)) for block, word in enumerate(words) for _ in range(25)]
     table = frame(spark, [*rows, (None, "a"), (None, "b"), (0, None)], "block long, name string")
@@ -171,4 +173,16 @@ def test_similar_texts_finds_every_close_pair(spark, scratch, chance, crowded_bl
         for (block, one), (other_block, other) in combinations(sorted(set(rows)), 2)
         if block == other_block and (distance := edit_distance(one, other)) <= 2
     ]
-    assert rows_of(similar_texts(table, ["block"], "name", 2, scratch, crowded_block)) == expected
+    assert rows_of(similar_texts(table, ["block"], "name", 2, scratch, crowded_group)) == expected
+
+
+def test_many_long_names_with_a_common_start_are_not_all_compared(spark, scratch, chance):
+    start = "registered at the front desk without papers, later known as "
+    names = [start + "".join(chance.choices(ascii_lowercase, k=12)) for _ in range(20_000)]
+    misspelt = [name.replace("front", "frnt")[:-1] + "#" for name in names[:5]]
+    table = frame(spark, [(0, name) for name in names + misspelt], "block long, name string")
+    began = time.monotonic()
+    found = rows_of(similar_texts(table, ["block"], "name", 2, scratch))
+    assert found == sorted((0, other, name, 2) for name, other in zip(names, misspelt))
+    # Comparing all 200 million pairs takes hours.
+    assert time.monotonic() - began < 300

@@ -1,6 +1,6 @@
 """A forecast of daily appointments per department, for staffing.
 
-A Poisson regression on the hospital's daily totals gives growth, season and the weekly pattern.
+A ridge Poisson regression on the hospital's daily totals gives growth, season and weekly pattern.
 Each department then gets its recent share of that, corrected per weekday as far as it has the
 visits to show a pattern of its own.
 """
@@ -19,10 +19,9 @@ YEAR_DAYS = 365.25
 SHARE_HALF_LIFE_DAYS = 180
 # A department's own weekday pattern counts half once it has this many visits on the weekday.
 PRIOR_VISITS = 300
-# Days are fitted as multiples of a busy day, kept within bounds. Otherwise a date that a bulk
-# import piled rows onto, or a long closure, would bend the curve until the forecast explodes.
-BUSY_DAY_QUANTILE = 0.95
-MIN_LOAD, MAX_LOAD = 0.02, 2.0
+# How large an effect on the logarithm of the visits is thought likely before any are seen. With a
+# short history, or one that a bulk import piled onto few days, the effects stay near nothing.
+PRIOR_EFFECT = 0.3
 
 
 def daily_visit_forecast(
@@ -71,18 +70,12 @@ def daily_visit_forecast(
 def _hospital_curve(history: DataFrame, learn_to: date, last_day: date) -> DataFrame:
     """The fitted ``visits`` of each ``day`` from the first appointment to ``last_day``."""
     opened = history.agg(F.min("day")).first()[0] or learn_to
-    days_open = (learn_to - opened).days + 1
     days = history.sparkSession.range(0, (last_day - opened).days + 1, numPartitions=1).select(
         F.date_add(F.lit(opened), F.col("id").cast("int")).alias("day")
     )
-    if days_open <= 7:
-        return days.withColumn("visits", F.lit(1.0))
-
-    terms = [(F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)]
-    # With less than a year of history, growth and season cannot be told apart.
-    if days_open > YEAR_DAYS:
-        years = F.datediff("day", F.lit(learn_to)) / YEAR_DAYS
-        terms += [years, F.sin(2 * math.pi * years), F.cos(2 * math.pi * years)]
+    years = F.datediff("day", F.lit(learn_to)) / YEAR_DAYS
+    terms = [(F.weekday("day") == weekday).cast("double") for weekday in range(7)]
+    terms += [years, F.sin(2 * math.pi * years), F.cos(2 * math.pi * years)]
     days = days.withColumn("features", array_to_vector(F.array(*terms)))
 
     observed = (
@@ -90,9 +83,13 @@ def _hospital_curve(history: DataFrame, learn_to: date, last_day: date) -> DataF
         .join(history.groupBy("day").agg(F.sum("count").alias("total")), "day", "left")
         .fillna(0, "total")
     )
-    busy_day = max(observed.agg(F.percentile("total", BUSY_DAY_QUANTILE)).first()[0], 1.0)
-    load = F.least(F.col("total") / busy_day, F.lit(MAX_LOAD)) + MIN_LOAD
-    regression = GeneralizedLinearRegression(family="poisson", tol=1e-3)
-    fitted = regression.fit(observed.withColumn("label", load)).transform(days)
-    without_padding = F.greatest(F.col("prediction") - MIN_LOAD, F.col("prediction") / 100)
-    return fitted.select("day", (without_padding * busy_day).alias("visits"))
+    visits, mean, variance = observed.agg(*(f("total") for f in (F.sum, F.avg, F.var_pop))).first()
+    if not visits:
+        return days.select("day", F.lit(0.0).alias("visits"))
+    # Days that scatter more than Poisson counts do are that much less evidence.
+    dispersion = 1 + variance / mean
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="total", regParam=dispersion / visits / PRIOR_EFFECT**2, tol=1e-3
+    )
+    fitted = regression.fit(observed).transform(days)
+    return fitted.select("day", F.col("prediction").alias("visits"))

@@ -2,7 +2,8 @@
 
 This is the record-linkage model of Fellegi and Sunter (1969), fitted by expectation-maximisation
 with Winkler's three classes: one person, one household and strangers. The second class keeps
-relatives, who share a family name, a city and a phone, from passing for duplicates.
+relatives, who share a family name, a city and a phone, from passing for duplicates. Agreeing on a
+value counts for less the more patients have it, so a front desk's stand-in phone proves little.
 """
 
 import numpy as np
@@ -11,14 +12,13 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.text import empty_to_null
 from wardmart.operators.bags import stack
-from wardmart.operators.similarity import similar_texts
 from wardmart.parallel import run_together
-from wardmart.plans.identity import CONTACT_COLUMNS, MAX_CONTACT_HOLDERS, MAX_NAME_EDITS
+from wardmart.plans.identity import CONTACT_COLUMNS, MAX_NAME_EDITS, close_namesakes
 from wardmart.scratch import Scratch
 
 OUTCOMES = ("SAME", "SIMILAR", "DIFFERENT", "MISSING")
-# Birth dates that front desks enter when they do not know the real one.
-PLACEHOLDER_BIRTH_DATES = ("1900-01-01", "1970-01-01")
+# What front desks enter when they do not know a birth date. No living patient has it.
+UNKNOWN_BIRTH_DATE = "1900-01-01"
 EM_STEPS = 50
 
 # How often each field is expected to be SAME, SIMILAR and DIFFERENT for one person and within a
@@ -35,20 +35,26 @@ FIELDS = tuple(_BELIEFS)
 
 _AGREEMENTS = [f"{field}_agreement" for field in FIELDS]
 _RECORDS_PER_DRAW = 1_000
+_STRANGERS = 2
 
 
-def match_scores(patients_master: DataFrame, scratch: Scratch) -> DataFrame:
+def match_scores(
+    patients_master: DataFrame, scratch: Scratch, household_size: int = 50
+) -> DataFrame:
     """Pairs of ids worth a clerk's look, with how each field agrees and a ``match_probability``.
 
-    A pair is proposed if the records share a phone or an email, or share a birth date and have
-    nearly the same name. Records that are alike in the same way are each paired with the lowest id
-    among them, so the list grows with the records and not with their square.
+    Every pair is scored that shares a birth date, a phone or an email, however common, and has
+    nearly the same name. So is every pair, whatever its names, that shares a phone or an email
+    which at most ``household_size`` patients have.
     """
-    people = _comparable(patients_master, scratch)
+    people = scratch.pin(_comparable(patients_master))
+    held = people.unpivot(["patient_id", F.col("name").alias("called")], FIELDS, "kind", "value")
+    holders = scratch.pin(held.dropna(subset=["value"]).groupBy("kind", "value").count())
+    held = scratch.pin(held.join(holders.where("count > 1"), ["kind", "value"]))
     population = people.count()
     compared, by_chance = run_together(
         scratch.spark,
-        lambda: scratch.pin(_compare(_candidates(people, scratch))),
+        lambda: scratch.pin(_compare(_candidates(people, held, household_size, scratch))),
         lambda: _pattern_counts(_compare(_random_pairs(people, population))),
     )
     all_pairs = population * (population - 1) / 2
@@ -56,12 +62,17 @@ def match_scores(patients_master: DataFrame, scratch: Scratch) -> DataFrame:
 
     def likelihood(kind: int) -> Column:
         product = F.lit(float(sizes[kind]))
-        for agreement, by_outcome in zip(_AGREEMENTS, rates[kind], strict=True):
-            product *= F.get(F.lit(by_outcome.tolist()), _outcome_number(agreement))
+        for field, agreement, by_outcome in zip(FIELDS, _AGREEMENTS, rates[kind], strict=True):
+            rate = F.get(F.lit(by_outcome.tolist()), _outcome_number(agreement))
+            if kind == _STRANGERS:
+                share = F.try_element_at("holders", F.lit(field)) / max(population, 1)
+                rate = F.when(F.col(agreement) == "SAME", share).otherwise(rate)
+            product *= rate
         return product
 
     person, household, strangers = map(likelihood, range(3))
-    return compared.withColumn("match_probability", person / (person + household + strangers))
+    probability = person / (person + household + strangers)
+    return compared.withColumn("match_probability", probability).drop("holders")
 
 
 def fit_classes(
@@ -93,56 +104,39 @@ def fit_classes(
     return sizes, rates
 
 
-def _comparable(patients_master: DataFrame, scratch: Scratch) -> DataFrame:
-    """The compared fields, with names in one form and with placeholders as nulls."""
+def _comparable(patients_master: DataFrame) -> DataFrame:
+    """The compared fields as text, with names in one form and with blanks as nulls."""
     given_first = F.regexp_replace(F.lower("full_name"), r"\A([^,]*),([^,]*)\z", "$2 $1")
     without_nickname = F.regexp_replace(given_first, r'"[^"]*"', " ")
     name = F.trim(F.regexp_replace(without_nickname, r"[\s\p{Z}]+", " "))
-    people = scratch.pin(
-        patients_master.select(
-            "patient_id",
-            empty_to_null(name).alias("name"),
-            F.when(~F.col("dob").isin(*PLACEHOLDER_BIRTH_DATES), F.col("dob"))
-            .cast("string")
-            .alias("dob"),
-            *(empty_to_null(F.col(field)).alias(field) for field in (*CONTACT_COLUMNS, "city")),
-        )
+    return patients_master.withColumn("name", name).select(
+        "patient_id", *(empty_to_null(F.col(field).cast("string")).alias(field) for field in FIELDS)
     )
-    held = people.unpivot([], list(CONTACT_COLUMNS), "kind", "value").groupBy("kind", "value")
-    placeholders = scratch.pin(held.count().where(F.col("count") > MAX_CONTACT_HOLDERS))
-    for kind in CONTACT_COLUMNS:
-        frequent = placeholders.where(F.col("kind") == kind).select("value", "count")
-        people = (
-            people.join(frequent.toDF(kind, "holders"), kind, "left")
-            .withColumn(kind, F.when(F.isnull("holders"), F.col(kind)))
-            .drop("holders")
-        )
-    return scratch.pin(people)
-
-
-def _candidates(people: DataFrame, scratch: Scratch) -> DataFrame:
-    block = ["kind", "value"]
-    named = people.unpivot(["patient_id", "name"], ["dob", *CONTACT_COLUMNS], *block)
-    any_name = named.where("kind != 'dob'").withColumn("name", F.lit(""))
-    members = stack([named, any_name]).dropna()
-    groups = scratch.pin(members.groupBy(*block, "name").agg(F.min("patient_id").alias("lowest")))
-
-    alike = members.join(groups, [*block, "name"]).select("patient_id", "lowest")
-    close = (
-        similar_texts(groups.where("name != ''"), block, "name", MAX_NAME_EDITS, scratch)
-        .join(groups.toDF(*block, "text_a", "patient_id"), [*block, "text_a"])
-        .join(groups.toDF(*block, "text_b", "lowest"), [*block, "text_b"])
-        .select("patient_id", "lowest")
+
+
+def _candidates(
+    people: DataFrame, held: DataFrame, household_size: int, scratch: Scratch
+) -> DataFrame:
+    """The records ``a`` and ``b`` of each pair, and the ``holders`` of the values that a shares."""
+    named = held.where(F.col("kind").isin("dob", *CONTACT_COLUMNS))
+    in_household = F.col("kind").isin(*CONTACT_COLUMNS) & (F.col("count") <= household_size)
+    # Under one blank name, all holders of a contact are namesakes.
+    members = stack([named, held.where(in_household).withColumn("called", F.lit(""))]).dropna()
+    pairs = close_namesakes(members.withColumnRenamed("called", "name"), ["kind", "value"], scratch)
+    holders = held.groupBy("patient_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("kind", "count")))
     )
-    ids = ("patient_id", "lowest")
-    pairs = (
-        stack([alike, close])
-        .where("patient_id != lowest")
-        .select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b"))
+    records = people.select("patient_id", F.struct("patient_id", *FIELDS))
+    return (
+        pairs.select("patient_id_a", "patient_id_b")
+        .toDF("id_a", "id_b")
+        .where("id_a != id_b")
         .distinct()
+        .join(records.toDF("id_a", "a"), "id_a")
+        .join(holders.toDF("id_a", "holders"), "id_a")
+        .join(records.toDF("id_b", "b"), "id_b")
+        .select("a", "b", "holders")
     )
-    records = people.select("patient_id", F.struct("patient_id", *FIELDS))
-    return pairs.join(records.toDF("id_a", "a"), "id_a").join(records.toDF("id_b", "b"), "id_b")
 
 
 def _random_pairs(people: DataFrame, population: int) -> DataFrame:
@@ -164,9 +158,8 @@ def _compare(pairs: DataFrame) -> DataFrame:
             .otherwise("MISSING")
         )
 
-    return pairs.select("a.patient_id", "b.patient_id", *map(agreement, FIELDS)).toDF(
-        "patient_id_a", "patient_id_b", *_AGREEMENTS
-    )
+    ids = {f"patient_id_{side}": F.col(f"{side}.patient_id") for side in "ab"}
+    return pairs.withColumns(ids | dict(zip(_AGREEMENTS, map(agreement, FIELDS)))).drop("a", "b")
 
 
 def _outcome_number(agreement: str) -> Column:

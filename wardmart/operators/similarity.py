@@ -1,7 +1,10 @@
 """An exact edit-distance self-join that never compares all the texts of a block.
 
-Each text gives signatures such that texts within the allowed distance are sure to share one. An
-equi-join on the signatures finds the candidates, which are then compared in full.
+Cut into ``max_edits + 1`` segments, a text keeps one of them intact in every text close to it. So
+texts are grouped by their segments, and a small group is compared in full. In a crowded group, such
+as that of a common first name, close texts are still close without that segment. What is left of
+them is grouped in the same way, until it is short enough to be joined on its deletion variants,
+which are selective in any crowd.
 """
 
 from collections.abc import Sequence
@@ -9,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.operators.bags import stack
 from wardmart.scratch import Scratch
 
-# Segments are cheap, but in a crowded block many short texts share one, such as a first name.
-# Deletion variants are selective in any crowd, but their number is quadratic in the length.
-CROWDED_BLOCK = 1_000
-SHORT_TEXT = 48
-# A text has hundreds of deletion variants, so a task expands no more texts than this.
+CROWDED_GROUP = 100
+# The number of deletion variants is quadratic in the length, so longer texts are cut further.
+SHORT_TEXT = 20
+# A text has up to some hundred deletion variants, so a task expands no more texts than this.
 TEXTS_PER_TASK = 20_000
 
 
@@ -25,7 +28,7 @@ def similar_texts(
     text: str,
     max_edits: int,
     scratch: Scratch,
-    crowded_block: int = CROWDED_BLOCK,
+    crowded_group: int = CROWDED_GROUP,
 ) -> DataFrame:
     """All pairs of different texts that agree in ``block`` and are at most ``max_edits`` apart.
 
@@ -34,95 +37,109 @@ def similar_texts(
     """
     block = list(block)
     texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
-    shared_blocks = scratch.pin(texts.groupBy(*block).count().where("count > 1"))
+    shared_blocks = scratch.pin(texts.groupBy(*block).count().where("count > 1").drop("count"))
     texts = texts.join(shared_blocks, block).withColumn("id", F.monotonically_increasing_id())
     texts = scratch.pin(texts)
 
-    crowded, length = F.col("count") > crowded_block, F.length("text")
-    candidates = _sharing_a_segment(texts.where(~crowded | (length > SHORT_TEXT)), block, max_edits)
-    if crowd := shared_blocks.where(crowded).agg(F.sum("count")).first()[0]:
-        short = texts.where(crowded & (length <= SHORT_TEXT + max_edits))
-        short = short.repartition(crowd // TEXTS_PER_TASK + 1, "id")
-        candidates = candidates.unionByName(_sharing_a_deletion(short, block, max_edits))
+    members = texts.select(F.xxhash64(*block).alias("group"), "id", "text")
+    candidates = _candidates(members, max_edits, crowded_group, scratch)
     return (
-        candidates.select(
+        candidates.where("id != other_id")
+        .select(F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("high"))
+        .distinct()
+        .join(texts, "id")
+        .join(texts.toDF(*block, "other", "high"), [*block, "high"])
+        .select(
             *block,
             F.least("text", "other").alias("text_a"),
             F.greatest("text", "other").alias("text_b"),
             F.levenshtein("text", "other", max_edits).alias("distance"),
         )
         .where("distance > 0")
-        .distinct()
     )
 
 
-def _sharing_a_segment(texts: DataFrame, block: list[str], max_edits: int) -> DataFrame:
-    keys = ["signature", *block]
-    probes = _segment_probes(texts, max_edits).select(*keys, F.col("text").alias("other"))
-    # Spark sizes an exploded table by its source, so without the hint it might broadcast this one.
-    pairs = _segments(texts, max_edits).select(*keys, "text").join(probes.hint("merge"), keys)
-    ordered = pairs.where("(length(text), text) < (length(other), other)")
-    return ordered.select(*block, "text", "other")
-
-
-def _sharing_a_deletion(texts: DataFrame, block: list[str], max_edits: int) -> DataFrame:
-    """The many variants are shuffled as two numbers each; few of them meet and need their texts."""
-    signature = F.xxhash64(*block, "variant").alias("signature")
-    variants = _deletions(texts, max_edits).select(signature, "id")
-    ids = variants.join(variants.toDF("signature", "other_id").hint("merge"), "signature")
-    named = texts.select(*block, "id", "text")
-    return (
-        ids.where("id < other_id")
-        .select("id", "other_id")
-        .distinct()
-        .join(named.hint("merge"), "id")
-        .join(named.toDF(*block, "other_id", "other").hint("merge"), [*block, "other_id"])
-        .select(*block, "text", "other")
+def _candidates(
+    members: DataFrame, max_edits: int, crowded_group: int, scratch: Scratch
+) -> DataFrame:
+    """Pairs of ids that include all those whose ``text`` is close within a ``group``."""
+    segments, longest = _segments(members, max_edits), F.max(F.length("text")).alias("longest")
+    groups = scratch.pin(
+        segments.groupBy("group")
+        .agg(F.count("*").alias("size"), F.bool_or("owns").alias("is_owned"), longest)
+        .where("size > 1 AND is_owned")
     )
+    is_crowded, is_long = F.col("size") > crowded_group, F.col("longest") > SHORT_TEXT + max_edits
+    small = segments.join(groups.where(~is_crowded), "group")
+    found = [_meeting(small.where("owns"), small)]
+
+    crowds = dict(groups.where(is_crowded).groupBy(is_long).sum("size").collect())
+    if n_short := crowds.get(False):
+        short = segments.join(groups.where(is_crowded & ~is_long), "group")
+        variants = _deletions(short.repartition(n_short // TEXTS_PER_TASK + 1, "id"), max_edits)
+        found.append(_meeting(variants, variants))
+    if crowds.get(True):
+        long = scratch.pin(segments.join(groups.where(is_crowded & is_long), "group"))
+        rests = scratch.pin(_without_common_ends(long, scratch))
+        found.append(_candidates(rests, max_edits, crowded_group, scratch))
+    return stack(found)
+
+
+def _meeting(rows: DataFrame, others: DataFrame) -> DataFrame:
+    # Spark sizes an exploded table by its source, so without the hint it might broadcast this one.
+    partners = others.select("group", F.col("id").alias("other_id")).hint("merge")
+    return rows.select("group", "id").join(partners, "group").drop("group")
 
 
-def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Cut each text into ``max_edits + 1`` segments: the edits must leave one of them intact."""
-    return _with_segments(texts, [(0, index, 0) for index in range(max_edits + 1)], max_edits)
-
-
-def _segment_probes(texts: DataFrame, max_edits: int) -> DataFrame:
-    """The places where a text may hold the intact segment of a text that is no longer than it.
+def _segments(members: DataFrame, max_edits: int) -> DataFrame:
+    """Regroup texts by each segment they own, or may hold of a text that is no longer than they.
 
-    The bounds on the shift are those of Pass-Join (Li, Deng, Wang and Feng, VLDB 2012).
+    The segment is cut out of ``text``. The bounds on its shift are those of Pass-Join (Li, Deng,
+    Wang and Feng, VLDB 2012).
     """
     places = [
-        (shorter_by, index, shift)
+        [shorter_by, index, shift]
         for shorter_by in range(max_edits + 1)
         for index in range(max_edits + 1)
         for shift in range(-index, index + 1)
         if abs(shorter_by - shift) <= max_edits - index
     ]
-    return _with_segments(texts, places, max_edits)
-
-
-def _with_segments(
-    texts: DataFrame, places: Sequence[tuple[int, int, int]], max_edits: int
-) -> DataFrame:
     shorter_by, index, shift = (F.col("place")[position] for position in range(3))
     length = F.length("text") - shorter_by
+    start, end = (F.floor(length * at / (max_edits + 1)).cast("int") for at in (index, index + 1))
+    position, size = start + shift + 1, end - start
+    return members.withColumn("place", F.explode(F.lit(places))).select(
+        F.xxhash64("group", length, index, F.substring("text", position, size)).alias("group"),
+        "id",
+        F.overlay("text", F.lit(""), position, size).alias("text"),
+        ((shorter_by == 0) & (shift == 0)).alias("owns"),
+    )
+
+
+def _without_common_ends(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Strip what all texts of a group start and end with, which changes no distance."""
 
-    def boundary(segment: Column) -> Column:
-        return F.floor(length * segment / (max_edits + 1)).cast("int")
+    def common_start(text: Column) -> Column:
+        lowest, highest = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        same = F.zip_with(lowest, highest, lambda one, other: one.eqNullSafe(other))
+        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-    start = boundary(index)
-    segment = F.substring("text", start + shift + 1, boundary(index + 1) - start)
-    placed = texts.withColumn("place", F.explode(F.lit([list(place) for place in places])))
-    return placed.withColumn("signature", F.xxhash64(length, index, segment))
+    text = F.col("text")
+    shortest = F.min(F.length(text))
+    head = F.least(common_start(text), shortest)
+    tail = F.least(common_start(F.reverse(text)), shortest - head)
+    ends = scratch.pin(members.groupBy("group").agg(head.alias("head"), tail.alias("tail")))
+    rest = F.substring(text, F.col("head") + 1, F.length(text) - F.col("head") - F.col("tail"))
+    return members.join(ends, "group").select("group", "id", rest.alias("text")).distinct()
 
 
-def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Every way to delete up to ``max_edits`` characters: close texts have a result in common."""
-    variants = texts.withColumns({"variant": F.col("text"), "cut": F.lit(1)})
+def _deletions(members: DataFrame, max_edits: int) -> DataFrame:
+    """Regroup texts by every way to delete up to ``max_edits`` characters: close ones share one."""
+    variants = members.withColumn("cut", F.lit(1))
     for _ in range(max_edits):
         # Cuts go from left to right, and a cut just past the end deletes nothing.
-        cuts = F.sequence("cut", F.length("variant") + 1)
+        cuts = F.sequence("cut", F.length("text") + 1)
         variants = variants.withColumn("cut", F.explode(cuts)).withColumn(
-            "variant", F.overlay("variant", F.lit(""), "cut", 1)
+            "text", F.overlay("text", F.lit(""), "cut", 1)
         )
-    return variants
+    return variants.select(F.xxhash64("group", "text").alias("group"), "id").distinct()

@@ -1,11 +1,14 @@
 """Patient identity beyond the id: completed records, likely duplicates and linked households."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.functions.ordering import sort_key
 from wardmart.functions.text import UNKNOWN, empty_to_null
 from wardmart.operators.components import connected_components
+from wardmart.operators.pairing import join_in_shards
 from wardmart.operators.similarity import similar_texts
 from wardmart.plans.masters import with_priority
 from wardmart.scratch import Scratch
@@ -67,14 +70,20 @@ def duplicate_candidates(patients_master: DataFrame, scratch: Scratch) -> DataFr
             "patient_id",
         ).dropna()
     )
+    return close_namesakes(people, block, scratch)
+
+
+def close_namesakes(people: DataFrame, block: Sequence[str], scratch: Scratch) -> DataFrame:
+    """All pairs of ids within a ``block`` whose ``name`` is the same or within two edits."""
     namesakes = people.groupBy(*block, "name").count().where("count > 1")
     name_pairs = similar_texts(people, block, "name", MAX_NAME_EDITS, scratch).union(
         namesakes.select(*block, "name", "name", F.lit(0))
     )
     # These joins only spell out the patients of names that are already known to match.
+    named = people.select(*block, "name", "patient_id")
+    ones = name_pairs.join(named.toDF(*block, "text_a", "one"), [*block, "text_a"])
     return (
-        name_pairs.join(people.toDF(*block, "text_a", "one"), [*block, "text_a"])
-        .join(people.toDF(*block, "text_b", "other"), [*block, "text_b"])
+        join_in_shards(ones, named.toDF(*block, "text_b", "other"), [*block, "text_b"], scratch)
         .where("distance > 0 OR one < other")
         .select(
             F.least("one", "other").alias("patient_id_a"),

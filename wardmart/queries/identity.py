@@ -1,10 +1,12 @@
 """Who is who among the patients."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.plans import identity
 from wardmart.plans.staging import Staging
-from wardmart.scratch import Scratch
+from wardmart.scratch import stored_result
 from wardmart.sources.schemas import PATIENTS
 
 
@@ -16,9 +18,10 @@ def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids with one birth date and city and nearly the same name."""
     patients = Staging.at(spark, data_dir).master(PATIENTS)
-    return identity.duplicate_candidates(patients, Scratch(spark))
+    return stored_result(spark, partial(identity.duplicate_candidates, patients))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients grouped into people or households by shared phones and emails."""
-    return identity.identity_clusters(Staging.at(spark, data_dir).master(PATIENTS), Scratch(spark))
+    patients = Staging.at(spark, data_dir).master(PATIENTS)
+    return stored_result(spark, partial(identity.identity_clusters, patients))

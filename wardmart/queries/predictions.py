@@ -1,13 +1,14 @@
 """The models, trained on the staged feeds and applied to them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.models import forecast, matching, no_shows, prices, segments
 from wardmart.plans.staging import Staging
 from wardmart.queries.kpis import patient_activity
-from wardmart.scratch import Scratch
+from wardmart.scratch import Scratch, stored_result
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS
 
 NO_SHOW_CUTOFF = date(2025, 10, 1)
@@ -18,12 +19,14 @@ FORECAST_DAYS = 28
 def no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each appointment from the cutoff on is to be missed, learned from earlier ones."""
     staging = Staging.at(spark, data_dir)
-    scored = no_shows.no_show_risk(
-        staging.cleaned(APPOINTMENTS), staging.master(PATIENTS), NO_SHOW_CUTOFF, Scratch(spark)
-    )
-    return scored.select(
-        "appt_id", "patient_id", "appt_date", "slot", "status", "no_show_probability"
-    )
+    appointments, patients = staging.cleaned(APPOINTMENTS), staging.master(PATIENTS)
+
+    def score(scratch: Scratch) -> DataFrame:
+        return no_shows.no_show_risk(appointments, patients, NO_SHOW_CUTOFF, scratch).select(
+            "appt_id", "patient_id", "appt_date", "slot", "status", "no_show_probability"
+        )
+
+    return stored_result(spark, score)
 
 
 def daily_visit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +53,5 @@ def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of patient ids for clerks to check, with the probability that they are one person."""
-    return matching.match_scores(Staging.at(spark, data_dir).master(PATIENTS), Scratch(spark))
+    patients = Staging.at(spark, data_dir).master(PATIENTS)
+    return stored_result(spark, partial(matching.match_scores, patients))

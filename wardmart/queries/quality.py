@@ -1,10 +1,12 @@
 """Data-quality reports on the staged feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardmart.plans import quality
 from wardmart.plans.staging import Staging
-from wardmart.scratch import Scratch
+from wardmart.scratch import stored_result
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS
 
 
@@ -40,4 +42,4 @@ def doctor_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that come more than once within a feed, as copies or as conflicting versions."""
-    return quality.repeated_ids(Staging.at(spark, data_dir), Scratch(spark))
+    return stored_result(spark, partial(quality.repeated_ids, Staging.at(spark, data_dir)))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,10 @@ class Scratch:
         self.spark = spark
         self._folder = new_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        """A path inside the folder that nothing has used yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def pin(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a written table.
 
@@ -46,7 +51,7 @@ class Scratch:
         ``spark.sql.autoBroadcastJoinThreshold``. Above it both sides are shuffled afresh, which
         is the plan shape in which adaptive execution can split a hot key.
         """
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -56,3 +61,9 @@ class Scratch:
     def __exit__(self, *_exception: object) -> None:
         file_system, own_folder = locate(self.spark, self._folder)
         file_system.delete(own_folder, True)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[Scratch], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the intermediate tables that it wrote."""
+    with Scratch(spark) as scratch:
+        return Scratch(spark).pin(compute(scratch))
