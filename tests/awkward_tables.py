@@ -11,7 +11,15 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from tests.helpers import write_parquet
-from wardmart.sources.schemas import AMOUNT_COLUMNS, FACTS, FEEDS, INPUT_SCHEMAS, LANDING_LINES
+from wardmart.sources.schemas import (
+    AMOUNT_COLUMNS,
+    APPOINTMENTS,
+    FACTS,
+    FEEDS,
+    FOLLOWUP_LINES,
+    INPUT_SCHEMAS,
+    LANDING_LINES,
+)
 
 ROWS_PER_TABLE = 300
 
@@ -59,6 +67,7 @@ CHANGE_VALUES = {
     "payment_mode": [None, "INSURANCE", "CASH"],
 }
 FILE_NAMES = ["a b+c%20.csv", "_hidden=*[1].csv", "sub/é.csv.gz", ""]
+FILE_NAMES += ["billing_clean_2026-01-02.csv", "billing_dirty_a,b:é_2026-01-02.csv"]
 DAMAGE = ["", '"', ",", '"x"y,', '""']
 
 
@@ -68,7 +77,9 @@ def write_awkward_tables(samples, folder):
     for name, schema in INPUT_SCHEMAS.items():
         rows = pq.read_table(samples / f"{name}.parquet").to_pylist()
         if name == LANDING_LINES:
-            rows += _landing_lines(chance)
+            rows += _landing_lines(chance, FILE_NAMES, FEEDS)
+        elif name == FOLLOWUP_LINES:
+            rows += _landing_lines(chance, ["desk 1.csv", "desk 2.csv", "desk 3"], [APPOINTMENTS])
         else:
             values = CHANGE_VALUES if name in [fact.change_log for fact in FACTS] else RAW_VALUES
             rows += [
@@ -80,16 +91,17 @@ def write_awkward_tables(samples, folder):
         write_parquet(folder / f"{name}.parquet", rows, schema)
 
 
-def _landing_lines(chance):
+def _landing_lines(chance, file_names, feeds):
     """Files that mix feeds, skip line numbers and hold deliberately damaged records."""
-    for file_name in FILE_NAMES:
+    for file_name in file_names:
+        landed_at = datetime(2026, 1, chance.randint(1, 3), microsecond=chance.randint(0, 1))
         for line_no in [1, *chance.sample(range(2, 200), k=60)]:
-            feed = chance.choice(FEEDS)
+            feed = chance.choice(feeds)
             text = ",".join(_field(chance, column) for column in feed.columns)
             if chance.random() < 0.3:
                 text = chance.choice(DAMAGE) + text[: chance.choice([0, 20, None])]
             name = feed.name if chance.random() < 0.9 else chance.choice(["lab/results", ""])
-            yield file_name, line_no, name, datetime(2026, 1, chance.randint(1, 9)), text
+            yield file_name, line_no, name, landed_at, text
 
 
 def _field(chance, column):

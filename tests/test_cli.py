@@ -25,16 +25,19 @@ def test_deliver_repair_merge_and_refresh(run, hospital, tmp_path):
     assert run("list", "--landing", landing).count("new.csv") == 3
     assert "PARTIALLY_LOADED" in run("deliver", "--landing", landing, "--mode", "resolve")
     assert rows_of(hospital.read("fact_appointment"))[-1][:4] == (6, "A4", 3, 4)
-    assert "true" in run("repair")
+    assert rows_of(hospital.read("fact_billing"), "bill_id", "patient_key")[3] == ("B4", 3)
+    assert "|fact_appointment|false   |1 " in run("repair")
 
     schema = BILLING_FACT.change_schema()
     write_parquet(tmp_path / "batch/1.parquet", [bill_change(1, "DELETE", "B2")], schema)
+    assert "DELETED" in run("drift", "--fact", "fact_billing", "--changes", tmp_path / "batch")
     run("merge", "--fact", "fact_billing", "--changes", tmp_path / "batch", "--mode", "mirror")
     log = [bill_change(2, "INSERT", "B4", 20), bill_change(2, "INSERT", "B6", patient_id="10")]
     write_parquet(tmp_path / "log/1.parquet", log, schema)
     write_parquet(tmp_path / "log/_temporary/2.parquet", [bill_change(3, "INSERT", "B4")], schema)
     run("refresh", "--billing-changes", tmp_path / "log", "--resolve")
     run("cluster")
+    run("compact")
 
     assert rows_of(hospital.read("fact_billing"), "bill_id", "patient_key", "net_amount") == [
         ("B1", 2, 10),
@@ -46,6 +49,19 @@ def test_deliver_repair_merge_and_refresh(run, hospital, tmp_path):
     assert rows_of(hospital.read("kpi_insurance_mix"), "revenue_percentage") == [(50.0,), (50.0,)]
 
 
+def test_a_captured_export_reaches_the_fact_once(run, hospital, tmp_path):
+    booked = visit("A9", "2026-02-01", "2", "D1", "Dr Orn", "Scheduled")
+    export = land(tmp_path / "export", "", "everything.csv", booked)
+    assert "appointments" in run("list", "--landing", export, "--files", "appointments_clean=e.*")
+    assert "INSERT" in run("capture", "--export", export)
+    assert "INSERT" not in run("capture", "--export", export)
+    run("refresh")
+    assert rows_of(hospital.read("fact_appointment"), "appt_key", "appt_id")[4:] == [
+        (5, "A3"),
+        (6, "A9"),
+    ]
+
+
 def test_sql_is_masked_unless_run_as_admin(run):
     assert PHONE not in run("sql", "SELECT phone FROM dim_patient")
     assert PHONE in run("sql", "SELECT phone FROM dim_patient", "--role", "ADMIN_ROLE")

@@ -8,7 +8,13 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import bag, land, rows_of, stop_while_writing
 from wardmart.jobs.load import reload_staging
 from wardmart.sources.inputs import read_input
-from wardmart.sources.landing import list_files, number_lines, read_lines, restore_files
+from wardmart.sources.landing import (
+    list_files,
+    number_lines,
+    read_lines,
+    restore_files,
+    restore_flat_files,
+)
 from wardmart.sources.schemas import APPOINTMENTS, LANDING_LINES
 from wardmart.streaming.ingest import ingest_pending, start_ingest
 from wardmart.warehouse import REJECTED_LINES
@@ -71,9 +77,27 @@ def test_lines_survive_being_cut_into_parts_and_read_in_splits(
     restore_files(archived.repartition(5), landing, lines_per_part=150)
     configure({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"})
     columns = ("feed", "file_name", "line_no", "line_text")
-    assert bag(number_lines(read_lines(spark, landing), scratch), *columns) == bag(
-        archived, *columns
-    )
+    restored = number_lines(read_lines(spark, landing), scratch).lines
+    assert bag(restored, *columns, "landed_at") == bag(archived, *columns, "landed_at")
+
+    flat = tmp_path / "flat"
+    restore_flat_files(archived, str(flat), lines_per_part=150)
+    restored = number_lines(read_lines(spark, str(flat)), scratch).lines
+    assert bag(restored, *columns) == bag(archived, *columns)
+    assert all(path.is_file() for path in flat.iterdir())
+
+
+def test_files_in_a_flat_folder_are_claimed_by_name(warehouse, landing):
+    for appt_id, name in enumerate(["appointments_clean.csv", "bookings.csv", "notes.txt"]):
+        land(landing, "", name, booking(appt_id))
+    assert rows_of(ingest_pending(warehouse, landing), "file_name", "feed", "rows_loaded") == [
+        ("appointments_clean.csv", FEED, 1),
+        ("bookings.csv", "", 0),
+        ("notes.txt", "", 0),
+    ]
+    for _ in range(2):
+        ingest_pending(warehouse, landing, {FEED: r".*\.csv"})
+    assert staged_ids(warehouse) == ["0", "1"]
 
 
 def test_listing_gives_sizes_in_bytes(spark, landing):

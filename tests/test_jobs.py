@@ -1,5 +1,6 @@
 """The batch jobs on a tiny made-up hospital: their results, their reruns and their stops."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -9,13 +10,12 @@ import pytest
 from tests.helpers import Stopped, bag, bill_change, frame, land, rows_of, stop_while_writing
 from tests.tiny_hospital import EMAIL, PHONE, bill, land_tiny_hospital, patient, visit
 from wardmart import Policy, Warehouse, full_build
-from wardmart.jobs import build, delivery, extracts
-from wardmart.jobs.merge import MergeMode, capture_appointments, merge_changes
-from wardmart.plans import privacy
+from wardmart.jobs import build, delivery, extracts, repair, views
+from wardmart.jobs.merge import MergeMode, capture_appointments, merge_changes, record_changes
+from wardmart.plans import kpis, privacy, star
 from wardmart.scratch import Scratch
 from wardmart.sources.schemas import APPOINTMENT_FACT, APPOINTMENTS, BILLING, BILLING_FACT
-from wardmart.sources.table import Table
-from wardmart.streaming.ingest import ingest_pending
+from wardmart.streaming.ingest import deliver, ingest_pending
 from wardmart.streaming.refresh import start_refresh, stream_change_log
 
 STARTING_BILLS = [(1, "B1", 2, 10), (2, "B2", 2, 20), (3, "B3", 2, 30), (4, "B4", None, 0)]
@@ -27,7 +27,7 @@ def bills_of(warehouse):
 
 
 def test_the_build_publishes_the_kpis_and_reports_orphans(spark, hospital):
-    build.publish_kpis(hospital)
+    views.publish_kpis(hospital)
     assert bills_of(hospital) == STARTING_BILLS
     assert rows_of(spark.table("kpi_patient_utilization")) == [
         ("10", "Bo Reed", 0, None, None),
@@ -70,6 +70,36 @@ def test_a_build_that_is_stopped_and_rerun_doubles_nothing(spark, hospital, tmp_
     assert bag(build.inventory(full_build(spark, landing, hospital.root))) == before
 
 
+def test_a_stopped_rebuild_never_shows_facts_beside_renumbered_patients(
+    spark, hospital, tmp_path, monkeypatch
+):
+    def revenue_by_name():
+        views.publish_kpis(Warehouse.open(spark, hospital.root))
+        return dict(rows_of(spark.table(kpis.PATIENT_UTILIZATION), "full_name", "lifetime_revenue"))
+
+    ingest_pending(hospital, land(tmp_path / "in", "patients_clean", "b.csv", patient("1", "Di")))
+    for table in star.STAR_TABLES:
+        stop_while_writing(monkeypatch, table)
+        with pytest.raises(Stopped):
+            build.build_from_staging(hospital)
+        assert revenue_by_name() == {"Ann Vale": 240, "Bo Reed": None}
+    build.build_from_staging(hospital)
+    assert revenue_by_name() == {"Ann Vale": 240, "Bo Reed": None, "Di": None}
+
+
+def test_a_build_from_files_that_no_feed_claims_changes_nothing(spark, hospital, tmp_path):
+    landing = land(tmp_path / "in", "", "invoices.csv", bill("B9", "2", 5))
+    assert bills_of(full_build(spark, landing, hospital.root)) == STARTING_BILLS
+
+
+def test_published_views_follow_a_merge(spark, hospital):
+    views.publish_kpis(hospital)
+    raised = [bill_change(1, "INSERT", "B1", 900, payment_mode="INSURANCE")]
+    reopened = Warehouse.open(spark, hospital.root)
+    merge_changes(reopened, BILLING_FACT, frame(spark, raised, BILLING_FACT.change_schema()))
+    assert rows_of(spark.table(kpis.INSURANCE_MIX), "total_revenue") == [(50,), (900,)]
+
+
 def test_the_key_check_rejects_a_gap(hospital):
     hospital["dim_patient"].replace(hospital.read("dim_patient").where("patient_key = 2"))
     with pytest.raises(ValueError, match="dim_patient.patient_key"):
@@ -111,6 +141,7 @@ def test_a_billing_delivery_ends_the_same_wherever_it_stops(hospital, tmp_path,
         stop_while_writing(monkeypatch, table)
         with pytest.raises(Stopped):
             delivery.absorb_bills(hospital)
+    ingest_pending(hospital, land(landing, "billing_clean", "last.csv", bill("B2", "2", 20)))
     delivery.absorb_bills(hospital)
     version = hospital["fact_billing"].version()
     delivery.absorb_bills(hospital)
@@ -133,11 +164,68 @@ def test_a_late_patient_gets_the_next_key_and_their_bills(hospital, tmp_path):
     keys = rows_of(hospital.read("dim_patient"), "patient_key", "patient_id")
     assert keys == [(1, "10"), (2, "2"), (3, "0")]
 
-    assert rows_of(delivery.repair_patient_keys(hospital)) == [(4, "B4", "0", 3, 0, True)]
-    assert rows_of(delivery.repair_patient_keys(hospital)) == []
+    assert rows_of(repair.repair_patient_keys(hospital)) == [(4, "B4", "0", 3, 0, True)]
+    assert rows_of(repair.repair_patient_keys(hospital)) == []
     assert bills_of(hospital) == [*STARTING_BILLS[:3], (4, "B4", 3, 0)]
 
 
+@pytest.mark.parametrize("deliveries", [["ba"], ["b", "a"], ["a", "b"]], ids="+".join)
+def test_the_last_record_to_land_wins_however_files_are_delivered(hospital, tmp_path, deliveries):
+    files = {
+        "b": (1_000, [("2026-01-05", "Scheduled")]),
+        "a": (2_000, [("2026-01-02", "Cancelled"), ("2026-01-20", "Completed")]),
+    }
+    for names in deliveries:
+        for name in names:
+            landed_at, records = files[name]
+            lines = (visit("A3", day, "2", "D1", "Dr Orn", status) for day, status in records)
+            landing = land(tmp_path / "in", APPOINTMENTS.name, name, *lines)
+            os.utime(f"{landing}/{APPOINTMENTS.name}/{name}", (landed_at, landed_at))
+        ingest_pending(hospital, landing)
+        delivery.absorb_appointments(hospital)
+    found = hospital.read("fact_appointment").where("appt_id = 'A3'")
+    assert rows_of(found, "appt_date", "status") == [(date(2026, 1, 20), "COMPLETED")]
+
+
+def test_a_whole_delivery_resolves_old_and_new_orphans_once(spark, hospital, tmp_path, monkeypatch):
+    landing = land(tmp_path / "in", "patients_dirty", "b.csv", patient("0", "Cy Late"))
+    visits = visit("A3", "", "10", "D1", "dr orn", ""), visit("A4", "", "10", "D2", "Dr New", "")
+    land(landing, APPOINTMENTS.name, "b.csv", *visits)
+    land(landing, "billing_clean", "b.csv", bill("B5", "10", 7))
+    views.publish_kpis(hospital)
+    stop_while_writing(monkeypatch, repair.KEY_REPAIRS[BILLING_FACT])
+    with pytest.raises(Stopped):
+        deliver(hospital, landing)
+    assert bills_of(hospital) == STARTING_BILLS
+
+    deliver(hospital, landing)
+    found = rows_of(hospital.read("fact_appointment"))
+    assert [row[:4] for row in found[4:]] == [(5, "A3", 3, 1), (6, "A4", 1, 5)]
+    assert bills_of(hospital)[3:] == [(4, "B4", 3, 0), (5, "B5", 1, 7)]
+    assert rows_of(hospital.read("billing_changes"), "bill_id") == [("B5",)]
+    utilization = rows_of(spark.table(kpis.PATIENT_UTILIZATION), "full_name", "lifetime_revenue")
+    assert utilization == [("Ann Vale", 240), ("Bo Reed", 7), ("Cy Late", 0)]
+
+    versions = [hospital[table].version() for table in star.STAR_TABLES]
+    deliver(hospital, landing)
+    assert rows_of(repair.repair_appointment_keys(hospital)) == []
+    assert [hospital[table].version() for table in star.STAR_TABLES] == versions
+
+
+def test_the_refresh_ignores_a_commit_that_was_not_completed(spark, hospital, monkeypatch):
+    def record(bill_id):
+        change = frame(spark, [bill_change(0, "INSERT", bill_id, 99)], BILLING_FACT.change_schema())
+        record_changes(hospital, BILLING_FACT, change.drop("commit_seq", "committed_at"))
+
+    stop_while_writing(monkeypatch, "billing_changes")
+    with pytest.raises(Stopped):
+        record("B1")
+    record("B4")
+    changes = stream_change_log(hospital, BILLING_FACT)
+    start_refresh(hospital, BILLING_FACT, changes, every=None).awaitTermination()
+    assert bills_of(hospital) == [*STARTING_BILLS[:3], (4, "B4", None, 99)]
+
+
 def test_captured_exports_reach_the_fact_through_the_change_log(spark, hospital):
     for status in ("Scheduled", "Cancelled"):
         export = [tuple(visit("A1", "2026-01-05", "2", "D1", "Dr Orn", status).split(","))]
@@ -163,7 +251,18 @@ def test_only_the_admin_folder_holds_raw_contacts(spark, hospital, tmp_path):
         assert (PHONE in content) == (EMAIL in content) == (role == privacy.ADMIN)
     datasets = {path.name: path for path in (folder / privacy.DOCTOR).iterdir()}
     assert sorted(datasets) == ["doctor_patient_view", "fact_appointment"]
-    assert Table(spark, str(datasets["doctor_patient_view"])).read().count() == 2
+    assert spark.read.parquet(str(datasets["doctor_patient_view"])).count() == 2
+
+
+def test_a_rerun_leaves_a_role_no_trace_of_a_withdrawn_patient(spark, hospital, tmp_path):
+    extracts.publish_extracts(hospital, str(tmp_path), [privacy.DOCTOR])
+    hospital["dim_patient"].replace(hospital.read("dim_patient").where("patient_id = '2'"))
+    extracts.publish_extracts(hospital, str(tmp_path), [privacy.DOCTOR])
+
+    folder = tmp_path / privacy.DOCTOR
+    patients = spark.read.parquet(str(folder / "doctor_patient_view"))
+    assert rows_of(patients, "full_name") == [("Ann Vale",)]
+    assert not any("Bo Reed" in str(pq.read_table(file)) for file in folder.rglob("*.parquet"))
 
 
 def test_a_build_from_staging_puts_no_contacts_into_the_shared_folder(hospital, monkeypatch):

@@ -32,6 +32,8 @@ ALSO_ON_EMPTY_TABLES = [
     "masters.master_data_build",
     "quality.feed_quality_report",
     "deliveries.billing_delivery_to_fact",
+    "deliveries.warehouse_incremental_load",
+    "loading.load_named_files",
     "streams.insurance_mix",
     "identity.identity_clusters",
 ]

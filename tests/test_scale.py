@@ -10,11 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, duckdb_over, nulls_last, rows_of
+from tests.helpers import bag, duckdb_over, frame, nulls_last, rows_of
 from wardmart.jobs import layout
-from wardmart.operators import upsert
+from wardmart.operators import lookup
 from wardmart.operators.follow_ups import without_follow_up
 from wardmart.operators.numbering import number_rows
+from wardmart.operators.pairing import PARTNERS_PER_SHARD, join_in_shards
 from wardmart.plans.quality import repeated_ids
 from wardmart.plans.staging import Staging
 from wardmart.plans.star import with_patient_key
@@ -88,10 +89,36 @@ def test_a_patched_table_is_narrowed_before_it_is_shuffled(spark, warehouse, scr
     assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi", plan(narrowed))
     assert narrowed.count() == 10
 
-    monkeypatch.setattr(upsert, "MAX_BROADCAST_HASHES", 9)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_HASHES", 9)
     assert "Broadcast" not in plan(table.look_up(wanted, "bill_id"))
 
 
+def test_a_small_upsert_reads_only_the_files_that_may_hold_its_ids(spark, warehouse, scratch):
+    def upsert(*ids):
+        changes = frame(spark, [(bill_id, 1) for bill_id in ids], "bill_id string, net int")
+        planned = table.plan_upsert(changes, "bill_id", ["net"], scratch)
+        table.apply(planned)
+        return rows_of(planned.patch, "bill_key", "bill_id")
+
+    table, keys = warehouse["fact_billing"], spark.range(1000, 2000, numPartitions=10)
+    table.replace(keys.selectExpr("id AS bill_key", "string(id) AS bill_id", "0 AS net"))
+    upsert("new")
+    for file in sorted(Path(warehouse.root).rglob("*-full/*.parquet"))[1:-1]:
+        # Damaged for the test: the footer stays sound, but reading any row fails.
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    assert upsert("1003", "1998", "newer") == [(1003, "1003"), (1998, "1998"), (2001, "newer")]
+
+
+def test_the_pairs_of_one_key_are_made_by_many_tasks(skewed, scratch):
+    crowd = scratch.pin(skewed.where("patient_id = '0'").limit(10 * PARTNERS_PER_SHARD))
+    pairs = join_in_shards(crowd.select("patient_id"), crowd, ["patient_id"], scratch)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == crowd.count() ** 2 > 2 * max(per_task)
+
+
 def test_a_master_drops_losing_rows_before_its_only_shuffle(spark, awkward_tables):
     steps = plan(masters.billing_master_cents(spark, awkward_tables))
     assert steps.count("Exchange") == 1
@@ -114,13 +141,19 @@ def test_the_files_of_a_clustered_fact_share_at_most_a_boundary_date(spark, awkw
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(dated))
 
 
-def test_a_date_range_opens_only_its_months_and_sees_later_patches(spark, warehouse):
+@pytest.mark.parametrize("change", ["patched", "rewritten", "compacted"])
+def test_a_date_range_opens_only_its_months_and_sees_later_changes(spark, warehouse, change):
     def bills(count, day):
         return spark.range(count).selectExpr("id AS bill_key", f"{day} AS bill_date")
 
     layout.write_clustered(warehouse, {BILLING_FACT: bills(365, "DATE '2025-01-01' + int(id)")})
-    warehouse[BILLING_FACT.table].patch(bills(1, "DATE '2025-03-31'"))
-    for file in Path(warehouse.root).glob("*/*/period=*/*.parquet"):
+    warehouse[BILLING_FACT.table].patch(bills(1, "DATE '2025-03-31'"), change == "rewritten")
+    if change == "compacted":
+        layout.compact_tables(warehouse)
+    newest = max(Path(warehouse.root).rglob("*-full"))
+    assert len(list(newest.glob("period=*"))) == 12
+    assert (newest.name == "00000001-full") == (change == "patched")
+    for file in newest.glob("period=*/*.parquet"):
         if file.parent.name not in ("period=2025-03-01", "period=2025-04-01"):
             file.write_text("damaged for the test, so that opening it fails")
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +14,14 @@ from tests.helpers import (
     bag,
     bill_change,
     duckdb_over,
+    frame,
     rows_of,
     stop_while_writing,
     write_parquet,
 )
 from wardmart import Warehouse
 from wardmart.jobs.layout import cluster_facts
+from wardmart.jobs.merge import merge_changes
 from wardmart.operators.numbering import is_numbered
 from wardmart.queries import masters_sql, streams_sql
 from wardmart.queries.starting_points import warehouse_with_facts
@@ -28,6 +31,7 @@ from wardmart.streaming import feeds
 from wardmart.streaming.refresh import start_refresh
 from wardmart.streaming.revenue import start_revenue_movement
 from wardmart.streaming.running_kpis import RUNNING_KPIS
+from wardmart.warehouse import GROUP
 
 
 class Arrivals:
@@ -136,7 +140,19 @@ def test_late_and_repeated_changes_write_nothing_even_after_clustering(hospital,
     ]
 
 
-def test_a_date_that_loses_its_appointments_leaves_the_trend(hospital, arrivals):
+def test_merge_and_refresh_do_not_undo_each_other_with_older_changes(spark, hospital, arrivals):
+    def merge(*changes):
+        merge_changes(hospital, BILLING_FACT, frame(spark, changes, BILLING_FACT.change_schema()))
+
+    merge(bill_change(9, "INSERT", "B1", 900))
+    older, newer = bill_change(5, "INSERT", "B1", 500), bill_change(9, "INSERT", "B2", 900)
+    refresh(hospital, BILLING_FACT, arrivals, older, newer)
+    merge(bill_change(5, "INSERT", "B2", 500))
+    nets = dict(rows_of(hospital.read("fact_billing"), "bill_id", "net_amount"))
+    assert nets["B1"] == nets["B2"] == 900
+
+
+def test_an_emptied_date_leaves_the_trend_and_others_are_not_written(hospital, arrivals):
     moved, booked = (appointment_change(1, "INSERT", *row) for row in (("A1", 6), ("A9", 9)))
     refresh(hospital, APPOINTMENT_FACT, arrivals, moved, booked)
     assert rows_of(hospital.read("kpi_daily_opd_trend")) == [
@@ -144,6 +160,9 @@ def test_a_date_that_loses_its_appointments_leaves_the_trend(hospital, arrivals)
         (date(2026, 1, 9), 1, 0, None),
         (None, 1, 0, None),
     ]
+    for table in ("kpi_daily_opd_trend", "kpi_daily_opd_trend_totals"):
+        written = pq.read_table(hospital[table].versions()[-1].path.removeprefix("file:"))
+        assert all('"appt_date"' in group for group in written[GROUP].to_pylist())
 
 
 def test_billing_validation_stores_each_row_once(warehouse, run_with_a_stop, expected):
@@ -175,3 +194,4 @@ def test_revenue_movement_tells_redeliveries_from_similar_changes(warehouse, arr
         (datetime(2026, 1, 1, 8, 0), 2, 1, 50, 10, 40),
         (datetime(2026, 1, 1, 8, 5), 1, 0, 0, 0, 0),
     ]
+    assert not Path(warehouse.checkpoint("revenue-movement"), "state").exists()

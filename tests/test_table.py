@@ -7,9 +7,11 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.helpers import Stopped, frame, rows_of, stop_while_writing
+from wardmart import Warehouse
 from wardmart.operators.upsert import REMOVED
 from wardmart.scratch import Scratch, new_folder
 from wardmart.sources import table as table_module
+from wardmart.sources import versions
 from wardmart.sources.table import Table
 
 SCHEMA = "id long, value string"
@@ -52,17 +54,31 @@ def test_append_adds_to_the_initial_rows_once_per_label(spark, tmp_path):
     assert rows_of(table.added_after(2)) == []
 
 
-def test_a_reader_sees_later_writes_and_compaction_keeps_rows_and_labels(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_VERSIONS", 1)
+def test_a_long_history_keeps_reads_and_listings_small(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_VERSIONS", 4)
+    monkeypatch.setattr(versions, "PAGE_SIZE", 4)
+    for number in range(20):
+        if number == 9:
+            halfway = table.version()
+        table.append(frame(spark, [(number, "x")], SCHEMA), f"batch-{number}")
+    table.append(frame(spark, [(19, "again")], SCHEMA), "batch-19")
+
+    find, listed = versions.find, set()
+
+    def watched_find(spark, folder, pattern):
+        listed.add(folder)
+        return find(spark, folder, pattern)
+
+    monkeypatch.setattr(versions, "find", watched_find)
     reader = Table(spark, table.path)
-    for label, expected in (("a", 1), ("b", 2), ("b", 2)):
-        table.append(frame(spark, [(1, label)], SCHEMA), label)
-        table.compact()
-        assert reader.read().count() == expected
-    assert [version.kind for version in reader.versions()] == ["append", "append", "full"]
+    assert rows_of(reader.read()) == [(number, "x") for number in range(20)]
+    assert len({file.rpartition("/")[0] for file in reader.read().inputFiles()}) <= 4
+    assert len(listed - {table.path}) <= 3 < 6 < len(list(Path(table.path).iterdir()))
+    assert reader.label() == "batch-19"
+    assert rows_of(reader.added_after(halfway)) == [(number, "x") for number in range(9, 20)]
 
 
-def test_the_newest_patch_wins_until_patches_are_folded_in(spark, table, monkeypatch):
+def test_the_newest_patch_wins_and_only_compacting_rewrites_the_table(spark, table, monkeypatch):
     def patch(*rows):
         table.patch(frame(spark, rows, f"{SCHEMA}, {REMOVED} boolean"))
 
@@ -73,7 +89,29 @@ def test_the_newest_patch_wins_until_patches_are_folded_in(spark, table, monkeyp
     assert rows_of(table.read()) == [(1, None), (2, "back"), (3, "c")]
     patch((3, None, True))
     assert rows_of(table.read()) == [(1, None), (2, "back")]
-    assert [version.kind for version in table.versions()] == ["full", "patch", "patch", "full"]
+    assert [version.kind for version in table.versions()].count("full") == 1
+    table.compact()
+    assert rows_of(table.read()) == [(1, None), (2, "back")]
+    assert table.superseded() == [version.path for version in table.versions()[:-1]]
+
+
+def test_writes_made_together_count_all_at_once_or_never(spark, warehouse):
+    def write(value):
+        for name in ("one", "other"):
+            draft[name].replace(frame(spark, [(1, value)], SCHEMA))
+
+    def seen(reader):
+        return [rows.first().value for rows in reader.read_together(["one", "other"]).values()]
+
+    with warehouse.together() as draft:
+        write("old")
+    with pytest.raises(Stopped), warehouse.together() as draft:
+        write("lost")
+        raise Stopped
+    with warehouse.together() as draft:
+        write("new")
+        assert (seen(draft), seen(warehouse)) == (["new", "new"], ["old", "old"])
+    assert seen(Warehouse(spark, warehouse.root)) == ["new", "new"]
 
 
 def test_scratch_removes_its_own_folder_and_no_other(spark):

@@ -1,20 +1,23 @@
 """The command line: one command per job that a scheduler or an operator starts."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardmart.jobs import build, delivery, extracts, layout
-from wardmart.jobs.merge import MergeMode, merge_changes
+from wardmart.jobs import build, extracts, layout, repair, views
+from wardmart.jobs.merge import MergeMode, capture_export, merge_changes
+from wardmart.operators.bags import stack
 from wardmart.plans import privacy
+from wardmart.plans.repair import drift_report
 from wardmart.policy import Policy
 from wardmart.session import get_session
-from wardmart.sources.landing import list_files
+from wardmart.sources.landing import FILE_NAMES, list_files
 from wardmart.sources.schemas import FACTS
 from wardmart.streaming.batches import await_all
-from wardmart.streaming.ingest import ingest_pending, start_ingest
+from wardmart.streaming.ingest import deliver, start_ingest
 from wardmart.streaming.refresh import start_refresh, stream_change_log
 from wardmart.streaming.running_kpis import RUNNING_KPIS
 from wardmart.warehouse import Warehouse
@@ -34,41 +37,50 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the landed files."""
-    return list_files(warehouse.spark, args.landing).orderBy("feed", "file_name")
+    return list_files(warehouse.spark, args.landing, _file_names(args)).orderBy("feed", "file_name")
 
 
 def _build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Build the whole warehouse from the landed files, replacing its tables."""
     policy = Policy(**{choice.name: getattr(args, choice.name) for choice in fields(Policy)})
-    built = build.full_build(warehouse.spark, args.landing, warehouse.root, policy)
+    spark, output = warehouse.spark, warehouse.root
+    built = build.full_build(spark, args.landing, output, policy, _file_names(args))
     return build.inventory(built).orderBy("relation_name")
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Append newly landed files to the staging tables."""
-    start_ingest(warehouse, args.landing, args.every).awaitTermination()
+    await_all([start_ingest(warehouse, args.landing, args.every, file_names=_file_names(args))])
 
 
 def _deliver(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Take newly landed files all the way into the star schema, keeping its keys."""
-    report = ingest_pending(warehouse, args.landing)
-    delivery.absorb_patients(warehouse)
-    delivery.absorb_appointments(warehouse, args.mode)
-    delivery.absorb_bills(warehouse, args.mode)
+    report = deliver(warehouse, args.landing, args.mode, _file_names(args))
     return report.orderBy("feed", "file_name")
 
 
+def _capture(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Log how a full export of the appointments differs from the last, for the refresh to apply."""
+    return capture_export(warehouse, args.export).groupBy("action").count()
+
+
 def _repair(warehouse: Warehouse, _args: Namespace) -> DataFrame:
-    """Give orphaned bills the keys of patients who have arrived since."""
-    return delivery.repair_patient_keys(warehouse).groupBy("repaired").count()
+    """Give orphaned bills and appointments the keys of patients and doctors who have arrived."""
+    reports = repair.repair_appointment_keys(warehouse), repair.repair_patient_keys(warehouse)
+    return stack(
+        report.groupBy(F.lit(fact.table).alias("fact_name"), "repaired").count()
+        for fact, report in zip(FACTS, reports, strict=True)
+    )
 
 
 def _merge(warehouse: Warehouse, args: Namespace) -> None:
     """Merge one batch of changes into a fact."""
-    fact = _FACTS[args.fact]
-    schema = fact.change_schema(warehouse.policy.amount_scale)
-    changes = warehouse.spark.read.schema(schema).parquet(args.changes, recursiveFileLookup=True)
-    merge_changes(warehouse, fact, changes, args.mode)
+    merge_changes(warehouse, _FACTS[args.fact], _changes(warehouse, args), args.mode)
+
+
+def _drift(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the rows of a fact that its changes have deleted or moved to someone else."""
+    return drift_report(_FACTS[args.fact], warehouse.read, _changes(warehouse, args))
 
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
@@ -86,6 +98,11 @@ def _cluster(warehouse: Warehouse, _args: Namespace) -> None:
     layout.cluster_facts(warehouse)
 
 
+def _compact(warehouse: Warehouse, _args: Namespace) -> None:
+    """Fold the patches of all tables in, keeping their layout."""
+    layout.compact_tables(warehouse)
+
+
 def _extracts(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Publish one folder of datasets per role."""
     published = extracts.publish_extracts(warehouse, args.output)
@@ -94,10 +111,26 @@ def _extracts(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run Spark SQL over the datasets of a role."""
-    build.publish(extracts.visible_to(args.role, build.relations(warehouse)))
+    views.publish(extracts.visible_to(args.role, build.relations(warehouse)))
     return warehouse.spark.sql(args.statement)
 
 
+def _changes(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    schema = _FACTS[args.fact].change_schema(warehouse.policy.amount_scale)
+    return warehouse.spark.read.schema(schema).parquet(args.changes, recursiveFileLookup=True)
+
+
+def _file_names(args: Namespace) -> dict[str, str]:
+    return FILE_NAMES | dict(args.files)
+
+
+def _feed_and_pattern(option: str) -> tuple[str, str]:
+    feed, _, pattern = option.partition("=")
+    if feed not in FILE_NAMES or not pattern:
+        raise ArgumentTypeError(f"expected FEED=REGEX, with FEED among {', '.join(FILE_NAMES)}")
+    return feed, pattern
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardmart", description="A hospital data warehouse on Spark.")
     parser.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -107,7 +140,15 @@ def _parser() -> ArgumentParser:
 
     mode = {"type": MergeMode, "choices": list(MergeMode), "default": MergeMode.UPSERT}
     options = {
-        "--landing": {"required": True, "help": "folder with one subfolder of CSV files per feed"},
+        "--landing": {"required": True, "help": "folder of CSV files, flat or by feed"},
+        "--files": {
+            "type": _feed_and_pattern,
+            "action": "append",
+            "default": [],
+            "metavar": "FEED=REGEX",
+            "help": "the names of a feed's files in a flat landing folder",
+        },
+        "--export": {"required": True, "help": "folder with the CSV files of one full export"},
         "--output": {"required": True, "help": "folder to publish to"},
         "--every": {"help": "keep running at this interval, such as '5 minutes'"},
         "--mode": {**mode, "help": "also look up foreign keys (resolve) and delete (mirror)"},
@@ -131,14 +172,17 @@ def _parser() -> ArgumentParser:
             command.add_argument(name, **options[name])
 
     policy = (f"--{choice.name.replace('_', '-')}" for choice in fields(Policy))
-    add(_list, "--landing")
-    add(_build, "--landing", *policy)
-    add(_ingest, "--landing", "--every")
-    add(_deliver, "--landing", "--mode")
+    add(_list, "--landing", "--files")
+    add(_build, "--landing", "--files", *policy)
+    add(_ingest, "--landing", "--files", "--every")
+    add(_deliver, "--landing", "--files", "--mode")
+    add(_capture, "--export")
     add(_repair)
     add(_merge, "--fact", "--changes", "--mode")
+    add(_drift, "--fact", "--changes")
     add(_refresh, "--appointment-changes", "--billing-changes", "--every", "--resolve")
     add(_cluster)
+    add(_compact)
     add(_extracts, "--output")
     add(_sql, "statement", "--role")
     return parser

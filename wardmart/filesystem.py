@@ -18,9 +18,37 @@ def escape_glob(path: str) -> str:
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob pattern; none if the folder is missing."""
+    """The paths under ``folder`` that match a glob pattern; none if the folder is missing.
+
+    They leave the JVM as one text, because a call per path would cost far more than the listing.
+    """
     file_system, glob = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+    found = file_system.globStatus(glob)
+    if not found:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return listed.mkString("\0").split("\0")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.create(hadoop_path, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def url(spark: SparkSession, path: str) -> str:

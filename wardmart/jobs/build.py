@@ -7,14 +7,16 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmart.jobs import views
 from wardmart.jobs.load import reload_staging
 from wardmart.operators.numbering import is_numbered
 from wardmart.operators.profiles import profile_tables
 from wardmart.parallel import run_for_each, run_together
-from wardmart.plans import kpis, privacy, star
-from wardmart.plans.staging import Staging
+from wardmart.plans import kpis, star
+from wardmart.plans.loading import ARRIVAL, without_arrival
 from wardmart.policy import DEFAULT_POLICY, Policy
 from wardmart.scratch import Scratch
+from wardmart.sources.landing import FILE_NAMES
 from wardmart.sources.schemas import (
     APPOINTMENT_FACT,
     APPOINTMENTS,
@@ -44,29 +46,48 @@ _AMOUNTS = {
 
 
 def full_build(
-    spark: SparkSession, landing: str, output: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    policy: Policy = DEFAULT_POLICY,
+    file_names: Mapping[str, str] = FILE_NAMES,
 ) -> Warehouse:
     """Build the whole warehouse in ``output`` from the CSV files in ``landing``.
 
-    Every table it writes is replaced, so a rerun doubles nothing, also after a stop midway.
+    Every table it writes is replaced, and all become current together. So readers get the old
+    warehouse or the new one, and a rerun doubles nothing, also after a stop midway. If no landed
+    file belongs to a feed, a warehouse that has been built before is left as it is.
     """
     warehouse = Warehouse(spark, output, policy=policy)
-    run_together(spark, warehouse.store_policy, lambda: reload_staging(warehouse, landing))
-    build_from_staging(warehouse)
+    with warehouse.together() as draft:
+        if not reload_staging(draft, landing, file_names=file_names):
+            return Warehouse.open(spark, output)
+        run_together(spark, draft.store_policy, lambda: _build_tables(draft))
+    _publish_views(warehouse)
     return warehouse
 
 
 def build_from_staging(warehouse: Warehouse) -> None:
     """Rebuild everything that follows from the staging tables, and publish the views."""
-    build_masters(warehouse)
-    build_star(warehouse)
-    publish_kpis(warehouse)
-    publish_doctor_view(warehouse.read(star.DIM_PATIENT))
+    with warehouse.together() as draft:
+        _build_tables(draft)
+    _publish_views(warehouse)
+
+
+def _build_tables(draft: Warehouse) -> None:
+    errors = (partial(write_errors, draft, entity) for entity in ENTITIES)
+    run_together(draft.spark, lambda: build_star(draft, with_masters=True), *errors)
+
+
+def _publish_views(warehouse: Warehouse) -> None:
+    views.publish_cleaned_feeds(warehouse.staging)
+    views.publish_kpis(warehouse)
+    views.publish_doctor_view(warehouse.read(star.DIM_PATIENT))
 
 
 def build_masters(warehouse: Warehouse) -> None:
     """Publish the four cleaned feeds as views, and replace both error tables and both masters."""
-    publish_cleaned_feeds(warehouse.staging)
+    views.publish_cleaned_feeds(warehouse.staging)
     writes = product((write_master, write_errors), ENTITIES)
     run_together(warehouse.spark, *(partial(write, warehouse, entity) for write, entity in writes))
 
@@ -84,8 +105,9 @@ def write_master(warehouse: Warehouse, entity: Entity) -> DataFrame:
 
 def write_clean_appointments(warehouse: Warehouse) -> DataFrame:
     """Replace the table of cleaned appointments."""
+    cleaned = without_arrival(warehouse.staging.cleaned(APPOINTMENTS))
     label = staging_label(warehouse, APPOINTMENTS)
-    return warehouse[CLEAN_APPOINTMENTS].replace(warehouse.staging.cleaned(APPOINTMENTS), label)
+    return warehouse[CLEAN_APPOINTMENTS].replace(cleaned, label).drop(ARRIVAL)
 
 
 def staging_label(warehouse: Warehouse, *feeds: Feed) -> str:
@@ -97,28 +119,41 @@ def staging_label(warehouse: Warehouse, *feeds: Feed) -> str:
     return "-".join(str(warehouse[feed.table].version()) for feed in feeds)
 
 
-def build_star(warehouse: Warehouse) -> None:
+def build_star(warehouse: Warehouse, with_masters: bool = False) -> None:
     """Replace both dimensions and both facts, check their keys and store the orphan report.
 
-    This renumbers everything, so facts are always rebuilt together with their dimensions.
+    This renumbers everything, so nothing becomes current before all is written and checked.
     """
-    facts = write_star(warehouse)
-    run_together(
-        warehouse.spark,
-        lambda: check_keys(warehouse),
-        lambda: warehouse[ORPHANS].replace(star.orphans(facts)),
-    )
+    with warehouse.together() as draft:
+        facts = write_star(draft, with_masters=with_masters)
+        run_together(
+            draft.spark,
+            lambda: check_keys(draft),
+            lambda: draft[ORPHANS].replace(star.orphans(facts)),
+        )
+    views.renew_kpis(warehouse)
 
 
-def write_star(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> dict[Fact, DataFrame]:
-    """Replace the given facts and the dimensions they refer to."""
-    with Scratch(warehouse.spark) as scratch:
+def write_star(
+    warehouse: Warehouse, facts: Sequence[Fact] = FACTS, with_masters: bool = False
+) -> dict[Fact, DataFrame]:
+    """Replace the given facts and their dimensions together, and first the masters if asked."""
+    with warehouse.together() as draft, Scratch(warehouse.spark) as scratch:
+
+        def stored_patients() -> DataFrame:
+            if with_masters:
+                write_master(draft, PATIENTS)
+            return write_dim_patient(draft)
+
+        def stored_bills() -> DataFrame:
+            return write_master(draft, BILLING) if with_masters else _stored_bills(draft, scratch)
+
         patients, doctors, appointments, bills = run_together(
-            warehouse.spark,
-            lambda: write_dim_patient(warehouse),
-            lambda: write_dim_doctor(warehouse) if APPOINTMENT_FACT in facts else None,
-            lambda: write_clean_appointments(warehouse) if APPOINTMENT_FACT in facts else None,
-            lambda: _stored_bills(warehouse, scratch) if BILLING_FACT in facts else None,
+            draft.spark,
+            stored_patients,
+            lambda: write_dim_doctor(draft) if APPOINTMENT_FACT in facts else None,
+            lambda: write_clean_appointments(draft) if APPOINTMENT_FACT in facts else None,
+            lambda: stored_bills() if BILLING_FACT in facts else None,
         )
 
         def write(fact: Fact) -> DataFrame:
@@ -126,9 +161,9 @@ def write_star(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> dict[Fact
                 rows = star.fact_appointment(appointments, patients, doctors, scratch)
             else:
                 rows = star.fact_billing(bills, patients, scratch)
-            return warehouse[fact.table].replace(rows)
+            return draft[fact.table].replace(rows)
 
-        return run_for_each(warehouse.spark, write, facts)
+        return run_for_each(draft.spark, write, facts)
 
 
 def _stored_bills(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
@@ -168,41 +203,15 @@ def check_keys(warehouse: Warehouse) -> None:
     run_for_each(warehouse.spark, check, star.STAR_TABLES)
 
 
-def publish(views: Mapping[str, DataFrame]) -> None:
-    """Name DataFrames as views of their session, in place of earlier views of those names."""
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-
-
-def publish_cleaned_feeds(staging: Staging) -> list[str]:
-    """Publish the cleaned patient and billing feeds as views, and return the views' names."""
-    views = {
-        f"clean_{entity.name}_{kind}": staging.cleaned(feed)
-        for entity in ENTITIES
-        for kind, feed in (("trusted", entity.trusted), ("dirty", entity.dirty))
-    }
-    publish(views)
-    return list(views)
-
-
-def publish_kpis(warehouse: Warehouse) -> None:
-    """Publish the five KPIs as views over the tables as they are stored now."""
-    publish(kpis.all_kpis(warehouse.read, warehouse.policy.count_once))
-
-
-def publish_doctor_view(patients: DataFrame) -> None:
-    """Publish what doctors may see of the patients as a view."""
-    publish({privacy.DOCTOR_PATIENT_VIEW: privacy.doctor_patient_view(patients)})
-
-
 def relations(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Everything that a full build makes, by the name under which it is handed out."""
     stored = (CLEAN_APPOINTMENTS, *(entity.master_table for entity in ENTITIES), *star.STAR_TABLES)
+    tables = warehouse.read_together(stored)
     return {
         **{feed.table: warehouse.staging.raw(feed) for feed in FEEDS},
         **{f"quarantine_{entity.name}": warehouse.read(entity.error_table) for entity in ENTITIES},
-        **{name: warehouse.read(name) for name in stored},
-        **kpis.all_kpis(warehouse.read, warehouse.policy.count_once),
+        **tables,
+        **kpis.all_kpis(tables.__getitem__, warehouse.policy.count_once),
     }
 
 

@@ -1,19 +1,20 @@
 """Carrying newly staged rows into the star schema without renumbering it.
 
-Each job writes its master, or the cleaned appointments, last. A rerun after a stop therefore finds
-the same changes again, and applying them a second time does no harm.
+Each job releases all its tables together. One that was stopped has therefore changed nothing, and
+its rerun takes whatever has been staged by then.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.jobs.build import CLEAN_APPOINTMENTS, staging_label, write_errors
-from wardmart.jobs.merge import MergeMode, merge_changes, record_changes
-from wardmart.operators.bags import INSERT
-from wardmart.operators.upsert import apply_patch
+from wardmart.jobs.merge import MergeMode, changing, merge_changes, record_changes
+from wardmart.jobs.repair import repair_appointment_keys, repair_patient_keys
+from wardmart.operators.bags import INSERT, stack
 from wardmart.parallel import run_together
-from wardmart.plans import masters, star
+from wardmart.plans import cleansing, masters, star
 from wardmart.plans.changes import is_insert
+from wardmart.plans.loading import ARRIVAL, last_arrivals
 from wardmart.plans.staging import Staging
 from wardmart.scratch import Scratch
 from wardmart.sources.schemas import (
@@ -21,119 +22,125 @@ from wardmart.sources.schemas import (
     APPOINTMENTS,
     BILLING,
     BILLING_FACT,
+    DOCTOR_COLUMNS,
     PATIENTS,
     Entity,
-    Feed,
 )
 from wardmart.warehouse import Warehouse
 
-KEY_REPAIRS = "patient_key_repairs"
+# The cleaned tables, each of which is labelled with the versions of the feeds that it has seen.
+_FEEDS_OF = {
+    PATIENTS.master_table: PATIENTS.feeds,
+    CLEAN_APPOINTMENTS: (APPOINTMENTS,),
+    BILLING.master_table: BILLING.feeds,
+}
+
+
+def absorb_all(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> None:
+    """Take the newly staged rows of all feeds into the star, and fill the keys that they supply."""
+    if all(_has_seen_all(warehouse, table) for table in _FEEDS_OF):
+        return
+    with changing(warehouse) as draft:
+        absorb_patients(draft)
+        run_together(
+            draft.spark, lambda: absorb_appointments(draft, mode), lambda: absorb_bills(draft, mode)
+        )
+        run_together(
+            draft.spark,
+            lambda: repair_appointment_keys(draft, rewrite=False),
+            lambda: repair_patient_keys(draft, rewrite=False),
+        )
 
 
 def absorb_bills(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> None:
     """Take newly staged bills through quarantine, master and change log into the billing fact."""
-    label = staging_label(warehouse, *BILLING.feeds)
-    if warehouse[BILLING.master_table].label() == label:
+    if _has_seen_all(warehouse, BILLING.master_table):
         return
-    with Scratch(warehouse.spark) as scratch:
-        pending = _pending_changes(warehouse, BILLING, scratch)
-        changes = record_changes(warehouse, BILLING_FACT, pending, f"delivery-{label}")
-    run_together(
-        warehouse.spark,
-        lambda: write_errors(warehouse, BILLING),
-        lambda: merge_changes(warehouse, BILLING_FACT, changes, mode, rewrite=False),
-    )
-    _rewrite_master(warehouse, BILLING, changes, label)
+    with changing(warehouse) as draft, Scratch(warehouse.spark) as scratch:
+        changes = record_changes(draft, BILLING_FACT, _pending_changes(draft, BILLING, scratch))
+        run_together(
+            draft.spark,
+            lambda: write_errors(draft, BILLING),
+            lambda: merge_changes(draft, BILLING_FACT, changes, mode, rewrite=False, force=True),
+            lambda: _rewrite_master(draft, BILLING, changes),
+        )
 
 
 def absorb_appointments(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> None:
-    """Take newly staged appointments into their fact, and new doctors into their dimension."""
-    stored = warehouse[CLEAN_APPOINTMENTS]
-    label = staging_label(warehouse, APPOINTMENTS)
-    if stored.label() == label:
+    """Take newly staged appointments into their fact, and new doctors into their dimension.
+
+    Of all records delivered for an appointment since the build, the last to arrive wins (see
+    :func:`last_arrivals`). So it does not matter how the files are grouped into deliveries.
+    """
+    if _has_seen_all(warehouse, CLEAN_APPOINTMENTS):
         return
-    arrived = _staged_since(warehouse, stored.label(), APPOINTMENTS)
-    inserts = arrived.cleaned(APPOINTMENTS).select(F.lit(INSERT).alias("action"), "*")
-    changes, _ = run_together(
-        warehouse.spark,
-        lambda: record_changes(warehouse, APPOINTMENT_FACT, inserts, f"delivery-{label}"),
-        lambda: _add_doctors(warehouse, arrived),
-    )
-    merge_changes(warehouse, APPOINTMENT_FACT, changes, mode, rewrite=False)
-    stored.append(changes.select(*APPOINTMENTS.columns), label)
+    with changing(warehouse) as draft:
+        stored, arrived = draft[CLEAN_APPOINTMENTS], _staged_since(draft, CLEAN_APPOINTMENTS)
+        raw = arrived.read(APPOINTMENTS.table).where(cleansing.has_required_ids(APPOINTMENTS))
+        cleaned = cleansing.standardise(raw.select(*APPOINTMENTS.columns, ARRIVAL), APPOINTMENTS)
+        earlier = stored.look_up(raw, APPOINTMENTS.id)
+        new, _ = run_together(
+            draft.spark,
+            lambda: stored.append(cleaned, staging_label(draft, APPOINTMENTS)),
+            lambda: _add_doctors(draft, arrived),
+        )
+        rivals = stack(
+            rows.select(F.lit(action).alias("action"), "*")
+            for action, rows in (("", earlier), (INSERT, new))
+        )
+        winners = last_arrivals(rivals, APPOINTMENTS.id).where(is_insert()).drop(ARRIVAL)
+        changes = record_changes(draft, APPOINTMENT_FACT, winners)
+        merge_changes(draft, APPOINTMENT_FACT, changes, mode, rewrite=False, force=True)
 
 
 def absorb_patients(warehouse: Warehouse) -> None:
     """Take newly staged patients through quarantine and master into the patient dimension."""
-    label = staging_label(warehouse, *PATIENTS.feeds)
-    if warehouse[PATIENTS.master_table].label() == label:
+    if _has_seen_all(warehouse, PATIENTS.master_table):
         return
-    with Scratch(warehouse.spark) as scratch:
-        changes, _ = run_together(
-            warehouse.spark,
-            lambda: scratch.pin(_pending_changes(warehouse, PATIENTS, scratch)),
-            lambda: write_errors(warehouse, PATIENTS),
+    with changing(warehouse) as draft, Scratch(warehouse.spark) as scratch:
+        changes = scratch.pin(_pending_changes(draft, PATIENTS, scratch))
+        dimension, winners = draft[star.DIM_PATIENT], changes.where(is_insert())
+        planned, *_ = run_together(
+            draft.spark,
+            lambda: dimension.plan_upsert(winners, PATIENTS.id, PATIENTS.attributes, scratch),
+            lambda: write_errors(draft, PATIENTS),
+            lambda: _rewrite_master(draft, PATIENTS, changes),
         )
-        dimension, winners = warehouse[star.DIM_PATIENT], changes.where(is_insert())
-        result = dimension.plan_upsert(winners, PATIENTS.id, PATIENTS.attributes, scratch)
-        dimension.patch(result.patch, rewrite=True)
-        _rewrite_master(warehouse, PATIENTS, changes, label)
-
+        dimension.apply(planned, rewrite=True)
 
-def repair_patient_keys(warehouse: Warehouse) -> DataFrame:
-    """Fill in the patient key of orphaned bills whose patient has arrived since.
 
-    Returns, and stores, one row per bill that was an orphan, with whether it is ``repaired``.
-    """
-    fact = warehouse[BILLING_FACT.table]
-    bills = fact.read()
-    owners = warehouse.read(BILLING.master_table).select("bill_id", "patient_id")
-    orphans = bills.where("patient_key IS NULL").drop("patient_key").join(owners, "bill_id", "left")
-    with Scratch(warehouse.spark) as scratch:
-        looked_up = scratch.pin(star.with_patient_key(orphans, warehouse.read(star.DIM_PATIENT)))
-        repaired = F.isnotnull("patient_key")
-        report = looked_up.select(
-            "bill_key",
-            "bill_id",
-            "patient_id",
-            "patient_key",
-            "net_amount",
-            repaired.alias("repaired"),
-        )
-        stored_report = warehouse[KEY_REPAIRS].replace(report)
-        found = looked_up.where(repaired).select(*bills.columns)
-        if not found.isEmpty():
-            fact.patch(found, rewrite=True)
-    return stored_report
+def _has_seen_all(warehouse: Warehouse, table: str) -> bool:
+    return warehouse[table].label() == staging_label(warehouse, *_FEEDS_OF[table])
 
 
-def _staged_since(warehouse: Warehouse, label: str, *feeds: Feed) -> Staging:
-    """The rows staged after a :func:`staging_label` was taken; without one, all loaded rows."""
-    seen = dict(zip((feed.table for feed in feeds), label.split("-"), strict=False))
+def _staged_since(warehouse: Warehouse, table: str) -> Staging:
+    """The rows staged after a cleaned table was written; if it has no label, all loaded rows."""
+    feeds = (feed.table for feed in _FEEDS_OF[table])
+    seen = dict(zip(feeds, warehouse[table].label().split("-"), strict=False))
     return Staging(
         lambda name: warehouse[name].added_after(int(seen.get(name) or 0)), warehouse.policy
     )
 
 
 def _add_doctors(warehouse: Warehouse, arrived: Staging) -> None:
-    """Give the next keys to doctors whose id is new. A new spelling of a known id adds no row."""
+    """Give the next keys to the doctor rows that the dimension lacks. No fact row multiplies."""
     dimension = warehouse[star.DIM_DOCTOR]
-    known = dimension.read()
-    named = star.doctor_rows(arrived).dropna(subset=["doctor_id"])
-    with Scratch(warehouse.spark) as scratch:
+    known, named = dimension.read(), star.doctor_rows(arrived)
+    if warehouse.policy.one_row_per_doctor:
         unknown = named.join(known, "doctor_id", "left_anti")
+    else:
+        unknown = named.subtract(known.select(*DOCTOR_COLUMNS))
+    with Scratch(warehouse.spark) as scratch:
         dimension.append(star.dim_doctor(unknown, scratch, after=known.count()))
 
 
 def _pending_changes(warehouse: Warehouse, entity: Entity, scratch: Scratch) -> DataFrame:
     """How the rows staged since the master was written change it."""
-    master = warehouse[entity.master_table]
-    arrivals = _staged_since(warehouse, master.label(), *entity.feeds).records(entity)
-    return masters.master_changes(master.look_up, arrivals, entity, scratch)
+    arrivals = _staged_since(warehouse, entity.master_table).records(entity)
+    return masters.master_changes(warehouse[entity.master_table].look_up, arrivals, entity, scratch)
 
 
-def _rewrite_master(warehouse: Warehouse, entity: Entity, changes: DataFrame, label: str) -> None:
+def _rewrite_master(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
     table = warehouse[entity.master_table]
-    current = table.read()
-    winners = masters.as_master_rows(changes.where(is_insert())).select(*current.columns)
-    table.replace(apply_patch(current, winners, entity.id), label)
+    winners = masters.as_master_rows(changes.where(is_insert())).select(*table.read().columns)
+    table.patch(winners, rewrite=True, label=staging_label(warehouse, *entity.feeds))

@@ -1,12 +1,17 @@
 """Publishing one folder of datasets per role, to which access can be granted as a whole."""
 
+import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wardmart.filesystem import escape_glob, exists, move
 from wardmart.jobs.build import relations
 from wardmart.operators.profiles import profile_tables
+from wardmart.parallel import run_for_each
 from wardmart.plans import privacy, star
 from wardmart.sources.schemas import APPOINTMENT_FACT
 from wardmart.warehouse import Warehouse
@@ -33,17 +38,38 @@ def visible_to(role: str, everything: Mapping[str, DataFrame]) -> dict[str, Data
 def publish_extracts(
     warehouse: Warehouse, folder: str, roles: Sequence[str] = privacy.ROLES
 ) -> Extracts:
-    """Replace the tables ``<folder>/<role>/<dataset>``, and return them by role and dataset."""
-    everything, extracts = relations(warehouse), {}
+    """Replace the plain Parquet folders ``<folder>/<role>/<dataset>``, and return what they hold.
+
+    All datasets are written under the admins' folder first, and then moved into place. Those that
+    they replace move there in turn, to ``_superseded``, so no other role can read a withdrawn row.
+    """
+    spark, run = warehouse.spark, uuid.uuid4().hex
+    private = f"{folder}/{privacy.ADMIN}"
+    everything, schemas = relations(warehouse), {}
+
+    def read(path: str, schema: StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(escape_glob(path))
+
+    def write(role: str, datasets: Mapping[str, DataFrame], name: str) -> DataFrame:
+        path = f"{private}/_unpublished/{run}/{role}/{name}"
+        datasets[name].write.parquet(path)
+        schemas[role, name] = datasets[name].schema
+        return read(path, schemas[role, name])
+
+    def put_in_place(extract: tuple[str, str]) -> DataFrame:
+        place = "/".join(extract)
+        if exists(spark, f"{folder}/{place}"):
+            move(spark, f"{folder}/{place}", f"{private}/_superseded/{run}/{place}")
+        move(spark, f"{private}/_unpublished/{run}/{place}", f"{folder}/{place}")
+        return read(f"{folder}/{place}", schemas[extract])
+
     for role in roles:
-        stored = Warehouse(warehouse.spark, f"{folder}/{role}").replace_all(
-            visible_to(role, everything)
-        )
-        extracts |= {(role, dataset): rows for dataset, rows in stored.items()}
+        datasets = visible_to(role, everything)
+        written = run_for_each(spark, partial(write, role, datasets), datasets)
         if role == privacy.ADMIN:
             # Later roles copy the admins' KPIs instead of computing them again.
-            everything = stored
-    return extracts
+            everything = written
+    return run_for_each(spark, put_in_place, sorted(schemas))
 
 
 def exposure_report(extracts: Extracts) -> DataFrame:

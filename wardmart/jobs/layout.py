@@ -20,24 +20,20 @@ def cluster_facts(warehouse: Warehouse, facts: Sequence[Fact] = FACTS) -> None:
     """Lay the stored facts out by date.
 
     This also folds in the patches that refreshes have left, so it suits a nightly run. The rows
-    keep their memory of the last applied change.
+    keep their memory of the last applied change, and merges and repairs keep the layout.
     """
     write_clustered(warehouse, {fact: warehouse[fact.table].read() for fact in facts})
 
 
-def write_clustered(warehouse: Warehouse, facts: Mapping[Fact, DataFrame]) -> None:
-    """Replace facts by the given rows, laid out by date."""
+def compact_tables(warehouse: Warehouse) -> None:
+    """Fold the patches that streams have left into their tables, each in the layout that it has."""
+    run_for_each(warehouse.spark, lambda name: warehouse[name].compact(), warehouse.names())
 
-    def write(fact: Fact) -> None:
-        # The key comes second so that a very busy date is shared among several tasks.
-        warehouse[fact.table].replace(
-            facts[fact]
-            .repartitionByRange(fact.date, fact.key)
-            .withColumn(PARTITION, F.trunc(fact.date, "month"))
-            .sortWithinPartitions(PARTITION, fact.date, fact.key)
-        )
 
-    run_for_each(warehouse.spark, write, facts)
+def write_clustered(warehouse: Warehouse, facts: Mapping[Fact, DataFrame]) -> None:
+    """Replace facts by the given rows, laid out by date."""
+    laid_out = {fact.table: warehouse[fact.table].layout(rows) for fact, rows in facts.items()}
+    warehouse.replace_all(laid_out)
 
 
 def read_dates(warehouse: Warehouse, fact: Fact, first: date, last: date) -> DataFrame:

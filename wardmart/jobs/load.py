@@ -1,39 +1,47 @@
 """Loading landed CSV files into the staging tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardmart.plans import loading
 from wardmart.scratch import Scratch
-from wardmart.sources.landing import number_lines, read_lines
+from wardmart.sources.landing import FILE_NAMES, number_lines, read_lines
 from wardmart.sources.schemas import FEEDS, Feed
 from wardmart.warehouse import LOAD_HISTORY, REJECTED_LINES, Warehouse
 
 
-def reload_staging(warehouse: Warehouse, landing: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Replace the staging tables, the rejected lines and the load history by what has landed."""
+def reload_staging(
+    warehouse: Warehouse,
+    landing: str,
+    feeds: Sequence[Feed] = FEEDS,
+    file_names: Mapping[str, str] = FILE_NAMES,
+) -> bool:
+    """Replace the staging tables, the rejected lines and the load history by what has landed.
+
+    A folder in which no file belongs to a feed is taken for a mistake: it replaces no earlier load.
+    Returns whether the tables were replaced.
+    """
     with Scratch(warehouse.spark) as scratch:
-        lines = number_lines(loading.screen(read_lines(warehouse.spark, landing)), scratch)
+        landed = loading.screen(read_lines(warehouse.spark, landing, file_names))
+        lines, present = number_lines(landed, scratch)
+        if not present and warehouse[LOAD_HISTORY].version():
+            return False
         history = {LOAD_HISTORY: loading.load_history(lines)}
         warehouse.replace_all(_destinations(lines, feeds) | history)
+    return True
 
 
 def append_to_staging(warehouse: Warehouse, landed_lines: DataFrame, label: str) -> None:
     """Stage those of the given files that the load history does not list yet.
 
-    The history is written last. So a second call with the same lines and label, after a stop,
-    finds the same files to load and completes the tables that the first call did not reach.
+    The history is released together with the rows, so a repeated call loads nothing twice.
     """
-    with Scratch(warehouse.spark) as scratch:
-        loaded = warehouse.read(LOAD_HISTORY)
-        lines = number_lines(loading.screen(landed_lines), scratch, skip=loaded)
-        has_files = lines.agg(*(F.bool_or(F.col("feed") == feed.name) for feed in FEEDS)).first()
-        feeds = [feed for feed, present in zip(FEEDS, has_files, strict=True) if present]
-        warehouse.append_all(_destinations(lines, feeds), label)
-        warehouse[LOAD_HISTORY].append(loading.load_history(lines), label)
-    warehouse[LOAD_HISTORY].compact()
+    with warehouse.together() as draft, Scratch(warehouse.spark) as scratch:
+        loaded = draft.read(LOAD_HISTORY)
+        lines, feeds = number_lines(loading.screen(landed_lines), scratch, skip=loaded)
+        history = {LOAD_HISTORY: loading.load_history(lines)}
+        draft.append_all(_destinations(lines, feeds) | history, label)
 
 
 def _destinations(lines: DataFrame, feeds: Sequence[Feed]) -> dict[str, DataFrame]:

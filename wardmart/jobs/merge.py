@@ -1,17 +1,22 @@
 """Recording changes in a change log, and merging a batch of them into a stored fact."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart.jobs.build import CLEAN_APPOINTMENTS
+from wardmart.jobs.views import renew_kpis
 from wardmart.operators.bags import diff
-from wardmart.operators.upsert import REMOVED
-from wardmart.plans import cleansing, star
-from wardmart.plans.changes import is_insert, last_changes
+from wardmart.operators.upsert import REMOVED, Upsert
+from wardmart.plans import cleansing, loading, star
+from wardmart.plans.changes import APPLIED_CHANGE, is_insert, last_changes, precedence
 from wardmart.scratch import Scratch
-from wardmart.sources.schemas import APPOINTMENT_FACT, APPOINTMENTS, Fact
+from wardmart.sources.landing import number_lines, read_lines
+from wardmart.sources.schemas import APPOINTMENT_FACT, APPOINTMENTS, FACTS, Fact
+from wardmart.sources.table import Table
 from wardmart.warehouse import Warehouse
 
 
@@ -29,31 +34,60 @@ class MergeMode(StrEnum):
     MIRROR = "mirror"
 
 
-def record_changes(
-    warehouse: Warehouse, fact: Fact, changes: DataFrame, label: str = ""
-) -> DataFrame:
-    """Append INSERT and DELETE rows to a fact's change log as one new commit, once per label."""
+@contextmanager
+def changing(warehouse: Warehouse) -> Iterator[Warehouse]:
+    """Like :meth:`Warehouse.together`; afterwards the views and the change streams follow."""
+    with warehouse.together() as draft:
+        yield draft
+    renew_kpis(warehouse)
+    for fact in FACTS:
+        _post_commits(warehouse, fact)
+
+
+def outbox(warehouse: Warehouse, fact: Fact) -> Table:
+    """The copy of a change log that streams follow.
+
+    A file stream takes files as they appear, complete or not. So rows get here only after their
+    commit counts. They may get here twice after a stop, which is harmless for a change.
+    """
+    return warehouse[f"{fact.change_log}_outbox"]
+
+
+def record_changes(warehouse: Warehouse, fact: Fact, changes: DataFrame) -> DataFrame:
+    """Append INSERT and DELETE rows to a fact's change log as one new commit."""
     log = warehouse[fact.change_log]
-    commit = changes.select(
-        F.lit(log.version() + 1).cast("bigint").alias("commit_seq"),
-        F.localtimestamp().alias("committed_at"),
-        "*",
+    commit = log.append(
+        changes.select(
+            F.lit(log.version() + 1).cast("bigint").alias("commit_seq"),
+            F.localtimestamp().alias("committed_at"),
+            "*",
+        )
     )
-    return log.append(commit, label)
+    _post_commits(warehouse, fact)
+    return commit
 
 
 def capture_appointments(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """Log how a new raw export of all appointments differs from the stored cleaned ones.
 
-    The export then becomes the stored table, against which the next one is compared. After a stop,
-    run this again with the same export before going on to the next.
+    At the same moment the export becomes the stored table, against which the next one is compared.
+    So a rerun logs nothing twice, whether or not the first run was stopped.
     """
-    stored = warehouse[CLEAN_APPOINTMENTS]
-    after = cleansing.clean(export, APPOINTMENTS)
-    label = f"export-after-{stored.version()}"
-    changes = record_changes(warehouse, APPOINTMENT_FACT, diff(stored.read(), after), label)
-    stored.replace(after, stored.label())
-    return changes
+    with changing(warehouse) as draft:
+        stored, before = draft[CLEAN_APPOINTMENTS], draft.read(CLEAN_APPOINTMENTS)
+        cleaned = cleansing.clean(export, APPOINTMENTS)
+        stored.replace(loading.without_arrival(cleaned), stored.label())
+        return record_changes(draft, APPOINTMENT_FACT, diff(before, draft.read(CLEAN_APPOINTMENTS)))
+
+
+def capture_export(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Run :func:`capture_appointments` on the sound records of all CSV files under a folder."""
+    lines = read_lines(warehouse.spark, folder).withColumn("feed", F.lit(APPOINTMENTS.name))
+    with Scratch(warehouse.spark) as scratch:
+        numbered, feeds = number_lines(loading.screen(lines), scratch)
+        if not feeds:
+            raise FileNotFoundError(f"there is no export in {folder}")
+        return capture_appointments(warehouse, loading.records(numbered, APPOINTMENTS))
 
 
 def merge_changes(
@@ -62,33 +96,59 @@ def merge_changes(
     changes: DataFrame,
     mode: MergeMode = MergeMode.UPSERT,
     rewrite: bool = True,
+    force: bool = False,
 ) -> DataFrame:
     """Apply each id's last change to the stored fact, and return the fact.
 
     Rows keep their surrogate keys, and added rows continue after the highest one. Merging a batch
     twice equals merging it once. Without ``rewrite``, only the changed rows are written.
     """
-    table = warehouse[fact.table]
-    winners = last_changes(changes, fact)
-    overwrite = list(fact.updatable)
+    with Scratch(warehouse.spark) as scratch:
+        planned = plan_merge(warehouse, fact, changes, mode, scratch, force)
+        warehouse[fact.table].apply(planned, rewrite)
+    renew_kpis(warehouse)
+    return warehouse.read(fact.table)
+
+
+def plan_merge(
+    warehouse: Warehouse,
+    fact: Fact,
+    changes: DataFrame,
+    mode: MergeMode,
+    scratch: Scratch,
+    force: bool = False,
+) -> Upsert:
+    """What each id's last change does to the stored fact, in a batch merge or in a refresh.
+
+    A changed row remembers the change it came from and, unless forced, yields only to a newer one.
+    So late rows, repeated rows and replayed batches are harmless, by whichever route they come.
+    """
+    winners = last_changes(changes, fact).withColumn(APPLIED_CHANGE, precedence(fact))
+    overwrite = [*fact.updatable, APPLIED_CHANGE]
     if mode is MergeMode.MIRROR:
         winners = winners.withColumn(REMOVED, ~is_insert())
         overwrite += fact.foreign_keys
     else:
         winners = winners.where(is_insert())
+    if mode is not MergeMode.UPSERT:
+        winners = _with_foreign_keys(warehouse, winners, scratch)
 
-    with Scratch(warehouse.spark) as scratch:
-        if mode is not MergeMode.UPSERT:
-            winners = with_foreign_keys(warehouse, winners, scratch)
-        table.patch(table.plan_upsert(winners, fact.id, overwrite, scratch).patch, rewrite)
-    return warehouse.read(fact.table)
+    applied, offered = F.col(APPLIED_CHANGE), F.col(f"change.{APPLIED_CHANGE}")
+    # Mirroring a change that was upserted before still has its foreign keys to set.
+    is_due = offered <= applied if mode is MergeMode.MIRROR else offered < applied
+    only_if = None if force else applied.isNull() | is_due
+    return warehouse[fact.table].plan_upsert(winners, fact.id, overwrite, scratch, only_if)
 
 
-def with_foreign_keys(warehouse: Warehouse, changes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Look up the keys of changes. A doctor with several rows gets the first, to stay one row."""
+def _with_foreign_keys(warehouse: Warehouse, changes: DataFrame, scratch: Scratch) -> DataFrame:
     changes = star.with_patient_key(changes, warehouse.read(star.DIM_PATIENT))
     if "doctor_id" not in changes.columns:
         return changes
-    doctors = warehouse.read(star.DIM_DOCTOR).groupBy("doctor_id")
-    first_keys = doctors.agg(F.min("doctor_key").alias("doctor_key"))
-    return star.with_doctor_key(changes, scratch.pin(first_keys))
+    doctors = star.first_doctor_keys(warehouse.read(star.DIM_DOCTOR))
+    return star.with_doctor_key(changes, scratch.pin(doctors))
+
+
+def _post_commits(warehouse: Warehouse, fact: Fact) -> None:
+    log, posted = warehouse[fact.change_log], outbox(warehouse, fact)
+    if not warehouse.release and log.version() > (last_posted := int(posted.label() or 0)):
+        posted.append(log.added_after(last_posted), str(log.version()))

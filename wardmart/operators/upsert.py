@@ -10,8 +10,6 @@ from wardmart.operators.numbering import number_rows
 from wardmart.scratch import Scratch
 
 REMOVED = "_removed"
-# Up to this many 64-bit hashes are broadcast, which takes some hundred megabytes per executor.
-MAX_BROADCAST_HASHES = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -19,11 +17,12 @@ class Upsert:
     """What a batch of changes does to a table.
 
     ``replaced`` holds the affected rows as they were. ``patch`` holds them as they become,
-    together with the added rows.
+    together with the added rows, whose keys follow ``highest_key``.
     """
 
     replaced: DataFrame
     patch: DataFrame
+    highest_key: int
 
 
 def apply_patch(rows: DataFrame, patch: DataFrame, key: str) -> DataFrame:
@@ -40,18 +39,6 @@ def surviving(patch: DataFrame) -> DataFrame:
     return patch.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in patch.columns else patch
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose ``column`` is not among ``wanted`` as they are read, ahead of an exact join.
-
-    Hashes of the wanted values can be broadcast long after whole rows no longer can. If even they
-    are too many, no row is dropped and the join that follows shuffles them all.
-    """
-    if wanted.count() > MAX_BROADCAST_HASHES:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(column).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")
-
-
 def upsert(
     target: DataFrame,
     changes: DataFrame,
@@ -85,4 +72,5 @@ def upsert(
     return Upsert(
         replaced=affected.select(*target.columns),
         patch=patch.select(*target.columns, removed.alias(REMOVED)),
+        highest_key=highest_key,
     )

@@ -15,7 +15,7 @@ from wardmart.scratch import Scratch
 from wardmart.sources.schemas import Fact
 
 REFRESH_INTERVAL = "5 minutes"
-# The column in which a refreshed fact row keeps the precedence of the change that it came from.
+# The column in which a changed fact row keeps the precedence of the change that it came from.
 APPLIED_CHANGE = "_applied_change"
 
 
@@ -103,16 +103,20 @@ def version_history(changes: DataFrame, fact: Fact, scratch: Scratch) -> DataFra
     )
 
 
-def revenue_movement(billing_changes: DataFrame) -> DataFrame:
-    """Revenue added and withdrawn in each refresh interval. Works on a stream too.
+def distinct_changes(billing_changes: DataFrame) -> DataFrame:
+    """Each different change once: its ``digest``, its ``day``, and what it means for revenue.
 
-    Rows equal in all columns are repeated deliveries and count once. They are told apart by a
-    digest, so that a stream remembers a fixed few bytes per change and not the row image.
+    Rows equal in all columns are repeated deliveries, and have the same digest.
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*billing_changes.columns)), 256))
-    distinct = billing_changes.select(
-        digest.alias("digest"), "committed_at", "action", "net_amount"
-    ).dropDuplicates(["digest", "committed_at"])
+    day = F.to_date("committed_at").cast("string")
+    return billing_changes.select(
+        digest.alias("digest"), day.alias("day"), "committed_at", "action", "net_amount"
+    ).distinct()
+
+
+def revenue_movement(distinct: DataFrame) -> DataFrame:
+    """Revenue added and withdrawn in each refresh interval, by :func:`distinct_changes`."""
 
     def revenue(wanted: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(wanted, F.col("net_amount"))))

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from wardmart.functions.csv_lines import csv_defect, csv_fields
 from wardmart.functions.text import empty_to_null
+from wardmart.operators.ranking import first_per_key
 from wardmart.sources.landing import PART_KEY
 from wardmart.sources.schemas import FEEDS, Feed
 
+# The column that orders loaded records: by when their file landed, by its name, and by line.
+ARRIVAL = "_arrival"
+ARRIVAL_TYPE = "struct<landed_at: timestamp_ntz, file_name: string, line_no: bigint>"
+
 _IS_RECORD = "line_no != 1"
 
 
@@ -21,11 +26,22 @@ def screen(lines: DataFrame) -> DataFrame:
 def records(screened: DataFrame, feed: Feed) -> DataFrame:
     """The feed's sound records with their ``file_name``, bound by position to its schema.
 
-    The header is skipped whatever it says, and an empty field is null.
+    The header is skipped whatever it says, and an empty field is null. ``ARRIVAL`` comes last.
     """
     sound = screened.where(_IS_RECORD).where((F.col("feed") == feed.name) & F.isnull("reason"))
-    fields = sound.select("file_name", csv_fields(F.col("line_text")).alias("fields"))
-    return fields.select("file_name", *_bind(feed))
+    arrival = F.struct("landed_at", "file_name", "line_no").alias(ARRIVAL)
+    fields = sound.select("file_name", csv_fields(F.col("line_text")).alias("fields"), arrival)
+    return fields.select("file_name", *_bind(feed), ARRIVAL)
+
+
+def without_arrival(rows: DataFrame) -> DataFrame:
+    """Mark rows as there from the start, so that any delivered record comes after them."""
+    return rows.withColumn(ARRIVAL, F.lit(None).cast(ARRIVAL_TYPE))
+
+
+def last_arrivals(rows: DataFrame, record_id: str) -> DataFrame:
+    """Each id's record from the file that landed last, then of the last name, then line."""
+    return first_per_key(rows, [record_id], [F.desc_nulls_last(ARRIVAL)])
 
 
 def rejected_lines(screened: DataFrame) -> DataFrame:

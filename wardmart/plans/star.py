@@ -83,6 +83,11 @@ def with_patient_key(rows: DataFrame, patients: DataFrame) -> DataFrame:
     return rows.join(patients.select("patient_id", "patient_key"), "patient_id", "left")
 
 
+def first_doctor_keys(doctors: DataFrame) -> DataFrame:
+    """Each doctor's lowest key, for lookups that must not multiply a row by the spellings."""
+    return doctors.groupBy("doctor_id").agg(F.min("doctor_key").alias("doctor_key"))
+
+
 def with_doctor_key(rows: DataFrame, doctors: DataFrame) -> DataFrame:
     """Look up ``doctor_key`` by ``doctor_id``, giving one row per row that the doctor has."""
     return rows.join(doctors.select("doctor_id", "doctor_key"), "doctor_id", "left")

@@ -1,16 +1,14 @@
 """Capturing changes, merging them into the facts, and reading history from the change logs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.jobs import build
+from wardmart.jobs import build, views
 from wardmart.jobs.merge import MergeMode, capture_appointments, merge_changes, record_changes
 from wardmart.operators.bags import diff, stack
-from wardmart.operators.upsert import narrow_to
+from wardmart.operators.lookup import narrowing
 from wardmart.parallel import run_for_each
-from wardmart.plans import changes, cleansing, kpis, loading, masters
+from wardmart.plans import changes, cleansing, kpis, loading, masters, repair
 from wardmart.plans.staging import Staging
 from wardmart.queries.starting_points import archived_lines, staged_warehouse, warehouse_with_facts
 from wardmart.scratch import Scratch
@@ -42,7 +40,10 @@ def change_feed_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = staged_warehouse(spark, data_dir)
     lines = loading.screen(archived_lines(spark, data_dir, BILLING.feeds))
     landed = stack(cleansing.clean(loading.records(lines, feed), feed) for feed in BILLING.feeds)
-    look_up = partial(narrow_to, warehouse.staging.master(BILLING))
+
+    def look_up(wanted: DataFrame, column: str) -> DataFrame:
+        return narrowing(wanted, column)(warehouse.staging.master(BILLING))
+
     with Scratch(spark) as scratch:
         found = masters.master_changes(look_up, landed, BILLING, scratch)
         return record_changes(warehouse, BILLING_FACT, found).drop(*_COMMIT_COLUMNS)
@@ -98,10 +99,23 @@ def kpi_views_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = staged_warehouse(spark, data_dir)
     build.write_star(warehouse)
     run_for_each(spark, lambda fact: _merge(warehouse, data_dir, fact), FACTS)
-    build.publish_kpis(warehouse)
+    views.publish_kpis(warehouse)
     return kpis.combined_report(spark.table)
 
 
+def fact_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged fact rows that the source has deleted, or moved to another patient or doctor."""
+    warehouse = staged_warehouse(spark, data_dir)
+    build.write_star(warehouse)
+
+    def drift(fact: Fact) -> DataFrame:
+        log = read_input(spark, data_dir, fact.change_log)
+        merge_changes(warehouse, fact, log, rewrite=False)
+        return repair.drift_report(fact, warehouse.read, log)
+
+    return stack(run_for_each(spark, drift, FACTS).values())
+
+
 def refresh_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each five-minute merge of the two change logs inserts, updates and ignores."""
     staging = Staging.at(spark, data_dir)

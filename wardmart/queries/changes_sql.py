@@ -101,7 +101,7 @@ FROM ({merged(BILLING_FACT, last_changes(BILLING_FACT))}) AS bill
 LEFT JOIN ({last_changes(BILLING_FACT)}) AS change USING (bill_id)
 WHERE change.action IS DISTINCT FROM 'DELETE'""")
 
-KPI_VIEWS_AFTER_MERGE = over_merged_facts("""
+KPI_REPORT = """
 SELECT 'kpi_dept_appt_summary' AS view_name, department AS group_label,
        total_appointments AS volume, no_shows, NULL AS revenue, completion_rate AS ratio
 FROM kpi_dept_appt_summary
@@ -118,7 +118,34 @@ FROM kpi_patient_utilization
 UNION ALL
 SELECT 'kpi_insurance_mix', payment_type, total_transactions, NULL, total_revenue,
        revenue_percentage
-FROM kpi_insurance_mix""")
+FROM kpi_insurance_mix"""
+
+KPI_VIEWS_AFTER_MERGE = over_merged_facts(KPI_REPORT)
+
+
+def _drift(fact: Fact, amount: str, *subjects: str) -> list[str]:
+    changed = f"{fact.table} AS fact JOIN ({last_changes(fact)}) AS change USING ({fact.id})"
+    deleted = f"""
+    SELECT '{fact.table}' AS fact_name, {fact.key} AS fact_key, 'DELETED' AS finding,
+           {fact.id} AS record_id, NULL::VARCHAR AS stored_id, NULL::VARCHAR AS source_id,
+           {amount} AS net_amount
+    FROM {changed} WHERE action = 'DELETE'"""
+    return [deleted] + [
+        f"""
+        SELECT '{fact.table}', {fact.key}, 'OTHER_{subject.upper()}', {fact.id},
+               stored.{subject}_id, change.{subject}_id, {amount}
+        FROM {changed} JOIN dim_{subject} AS stored USING ({subject}_key)
+        WHERE action = 'INSERT' AND stored.{subject}_id IS DISTINCT FROM change.{subject}_id"""
+        for subject in subjects
+    ]
+
+
+FACT_DRIFT_REPORT = over_merged_facts(
+    union_all(
+        _drift(BILLING_FACT, "fact.net_amount", "patient")
+        + _drift(APPOINTMENT_FACT, "NULL", "patient", "doctor")
+    )
+)
 
 REFRESH_RUN_HISTORY = over_warehouse(
     union_all(

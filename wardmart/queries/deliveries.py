@@ -5,23 +5,46 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.jobs import build, delivery
+from wardmart.jobs import build, delivery, repair
+from wardmart.jobs.merge import capture_appointments
 from wardmart.parallel import run_together
-from wardmart.plans import loading, star
+from wardmart.plans import kpis, loading, star
 from wardmart.queries.starting_points import archived_lines, landing_folder, staged_warehouse
 from wardmart.scratch import Scratch
+from wardmart.sources.inputs import read_input
 from wardmart.sources.schemas import (
     APPOINTMENT_FACT,
     APPOINTMENTS,
+    APPOINTMENTS_RELOAD,
     BILLING,
     BILLING_FACT,
+    FEEDS,
+    FOLLOWUP_LINES,
+    LANDING_LINES,
     PATIENTS,
     Feed,
 )
-from wardmart.streaming.ingest import start_ingest
+from wardmart.streaming.ingest import deliver, start_ingest
+from wardmart.streaming.refresh import start_refresh, stream_change_log
 from wardmart.warehouse import Warehouse
 
 
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI views of a standing warehouse, read as one, after a delivery of all five feeds."""
+    deliver(*_built_beside_landing(spark, data_dir, build.build_from_staging, FEEDS))
+    return kpis.combined_report(spark.table)
+
+
+def appointment_export_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appointment fact after a new full export has been captured and the refresh has run."""
+    warehouse = staged_warehouse(spark, data_dir)
+    _store_appointments(warehouse)
+    capture_appointments(warehouse, read_input(spark, data_dir, APPOINTMENTS_RELOAD))
+    changes = stream_change_log(warehouse, APPOINTMENT_FACT)
+    start_refresh(warehouse, APPOINTMENT_FACT, changes, every=None).awaitTermination()
+    return warehouse.read(APPOINTMENT_FACT.table)
+
+
 def billing_delivery_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing fact after the landed billing files have been taken into it."""
     warehouse = _built_then_delivered(spark, data_dir, _store_bills, BILLING.feeds)
@@ -30,7 +53,7 @@ def billing_delivery_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appointment_delivery_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The appointment fact after the landed appointment files have been taken into it."""
+    """The appointment fact after the landed and the follow-up files have been taken into it."""
     warehouse = _built_then_delivered(spark, data_dir, _store_appointments, [APPOINTMENTS])
     delivery.absorb_appointments(warehouse)
     return warehouse.read(APPOINTMENT_FACT.table)
@@ -60,19 +83,42 @@ def late_patient_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = loading.screen(archived_lines(spark, data_dir, PATIENTS.feeds))
     warehouse.append_all({feed.table: loading.records(lines, feed) for feed in PATIENTS.feeds})
     delivery.absorb_patients(warehouse)
-    return delivery.repair_patient_keys(warehouse)
+    return repair.repair_patient_keys(warehouse)
+
+
+def late_appointment_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The appointments that a delivery leaves orphaned, with the keys that it also supplies."""
+
+    def store(warehouse: Warehouse) -> None:
+        build.write_star(warehouse, [APPOINTMENT_FACT], with_masters=True)
+
+    warehouse = _built_then_delivered(spark, data_dir, store, [*PATIENTS.feeds, APPOINTMENTS])
+    run_together(
+        spark,
+        lambda: delivery.absorb_patients(warehouse),
+        lambda: delivery.absorb_appointments(warehouse),
+    )
+    return repair.repair_appointment_keys(warehouse)
 
 
 def _built_then_delivered(
     spark: SparkSession, data_dir: str, store: Callable[[Warehouse], None], feeds: Sequence[Feed]
 ) -> Warehouse:
     """A warehouse in which ``store`` has run, and the landed files of ``feeds`` are then staged."""
+    warehouse, landing = _built_beside_landing(spark, data_dir, store, feeds)
+    start_ingest(warehouse, landing, every=None).awaitTermination()
+    return warehouse
+
+
+def _built_beside_landing(
+    spark: SparkSession, data_dir: str, store: Callable[[Warehouse], None], feeds: Sequence[Feed]
+) -> tuple[Warehouse, str]:
     warehouse = staged_warehouse(spark, data_dir)
+    archives = [LANDING_LINES, FOLLOWUP_LINES] if APPOINTMENTS in feeds else [LANDING_LINES]
     landing, _ = run_together(
-        spark, lambda: landing_folder(spark, data_dir, feeds), lambda: store(warehouse)
+        spark, lambda: landing_folder(spark, data_dir, feeds, archives), lambda: store(warehouse)
     )
-    start_ingest(warehouse, landing, every=None).awaitTermination()
-    return warehouse
+    return warehouse, landing
 
 
 def _store_patients(warehouse: Warehouse) -> None:

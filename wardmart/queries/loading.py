@@ -10,10 +10,14 @@ from wardmart.operators.bags import stack
 from wardmart.plans import loading
 from wardmart.plans.quality import column_fill
 from wardmart.queries.starting_points import archived_lines, empty_warehouse, landing_folder
-from wardmart.sources.landing import list_files
+from wardmart.scratch import new_folder
+from wardmart.sources.landing import UNCLAIMED, list_files, restore_flat_files
 from wardmart.sources.schemas import APPOINTMENTS, BILLING, FEEDS, PATIENTS, Feed
 from wardmart.streaming.ingest import ingest_pending, start_ingest
-from wardmart.warehouse import REJECTED_LINES
+from wardmart.warehouse import REJECTED_LINES, Warehouse
+
+# Such as billing_dirty_site00_2026-01-08.csv.
+DATED_FILE_NAMES = {feed.name: rf"(?s){feed.name}_.*\d{{4}}-\d\d-\d\d\.csv" for feed in FEEDS}
 
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,15 +37,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder until all is loaded; return each record's id and empty fields."""
     warehouse = empty_warehouse(spark)
     start_ingest(warehouse, landing_folder(spark, data_dir), every=None).awaitTermination()
-    return stack(
-        warehouse.read(feed.table).select(
-            F.lit(feed.name).alias("feed"),
-            "file_name",
-            F.col(feed.id).alias("record_id"),
-            sum(F.isnull(name).cast("bigint") for name in feed.columns).alias("null_fields"),
-        )
-        for feed in FEEDS
-    )
+    return _staged_records(warehouse)
 
 
 def load_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +55,25 @@ def load_billing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, BILLING.feeds)
 
 
+def load_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one flat folder, where only a name tells a file's feed, and report on every file.
+
+    A file that no feed claims has no ``staging_table`` and counts nothing.
+    """
+    warehouse, landing = empty_warehouse(spark), new_folder(spark, "landing")
+    restore_flat_files(archived_lines(spark, data_dir), landing)
+    files = ingest_pending(warehouse, landing, DATED_FILE_NAMES)
+    empty = _staged_records(warehouse).groupBy("file_name").agg(F.sum("null_fields").alias("nulls"))
+    is_claimed = F.col("feed") != UNCLAIMED
+    return files.join(empty, "file_name", "left").select(
+        "file_name",
+        F.when(is_claimed, F.concat(F.lit("stg_"), "feed")).alias("staging_table"),
+        "rows_loaded",
+        F.when(is_claimed, F.col("rows_rejected")).otherwise(0).alias("rows_rejected"),
+        F.zeroifnull("nulls").alias("null_fields"),
+    )
+
+
 def load_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line that the load skips, with its place and reason, for its sender to mend."""
     rejected = loading.rejected_lines(loading.screen(archived_lines(spark, data_dir)))
@@ -92,3 +107,15 @@ def _load(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFram
         )
         for feed in feeds
     )
+
+
+def _staged_records(warehouse: Warehouse) -> DataFrame:
+    return stack(
+        warehouse.read(feed.table).select(
+            F.lit(feed.name).alias("feed"),
+            "file_name",
+            F.col(feed.id).alias("record_id"),
+            sum(F.isnull(name).cast("bigint") for name in feed.columns).alias("null_fields"),
+        )
+        for feed in FEEDS
+    )

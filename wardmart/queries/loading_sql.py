@@ -8,7 +8,7 @@ from wardmart.queries.warehouse_sql import (
     over_warehouse,
     union_all,
 )
-from wardmart.sources.schemas import APPOINTMENTS, BILLING, PATIENTS, Feed
+from wardmart.sources.schemas import APPOINTMENTS, BILLING, FEEDS, PATIENTS, Feed
 
 
 def _loaded(*feeds: Feed) -> str:
@@ -37,6 +37,21 @@ LOAD_PATIENT_FILES = _loaded(*PATIENTS.feeds)
 LOAD_APPOINTMENT_FILES = _loaded(APPOINTMENTS)
 LOAD_BILLING_FILES = _loaded(*BILLING.feeds)
 
+_FEED_NAMES = "|".join(feed.name for feed in FEEDS)
+LOAD_NAMED_FILES = over_warehouse(
+    """
+    SELECT file_name, 'stg_' || nullif(feed, '') AS staging_table,
+           count() FILTER (line_no != 1 AND reason ISNULL) AS rows_loaded,
+           count() FILTER (line_no != 1 AND reason != 'UNKNOWN_FEED') AS rows_rejected,
+           sum(if(line_no != 1 AND reason ISNULL, len(fields) - list_count(fields), 0))::BIGINT
+               AS null_fields
+    FROM csv_lines GROUP BY file_name, feed""",
+    rf"""landing_lines AS (
+        SELECT * REPLACE (
+            regexp_extract(file_name, '^({_FEED_NAMES})_.*\d{{4}}-\d\d-\d\d\.csv$', 1) AS feed)
+        FROM landing_lines)""",
+)
+
 LOAD_REJECTED_LINES = over_warehouse("""
 SELECT file_name, line_no, feed, line_text, reason
 FROM csv_lines WHERE line_no != 1 AND reason NOTNULL""")

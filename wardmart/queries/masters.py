@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart.jobs import build
+from wardmart.jobs.views import publish_cleaned_feeds
 from wardmart.operators.bags import stack
 from wardmart.operators.profiles import profile_tables
 from wardmart.plans.cleansing import has_required_ids
@@ -27,7 +28,7 @@ def appointments_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four cleaned patient and billing feeds as views, and count each view's rows."""
-    views = build.publish_cleaned_feeds(Staging.at(spark, data_dir))
+    views = publish_cleaned_feeds(Staging.at(spark, data_dir))
     sizes = profile_tables({name: spark.table(name).select() for name in views})
     return sizes.withColumnRenamed("name", "view_name")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.jobs import build, extracts
+from wardmart.jobs import build, extracts, views
 from wardmart.operators.bags import stack
 from wardmart.plans import privacy
 from wardmart.plans.staging import Staging
@@ -24,7 +24,7 @@ def apply_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doctor_patient_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the view of all patients that doctors get: no contacts and no dates."""
-    build.publish_doctor_view(Staging.at(spark, data_dir).master(PATIENTS))
+    views.publish_doctor_view(Staging.at(spark, data_dir).master(PATIENTS))
     return spark.table(privacy.DOCTOR_PATIENT_VIEW)
 
 

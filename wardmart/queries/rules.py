@@ -24,9 +24,10 @@ def trimming(spark: SparkSession, data_dir: str) -> DataFrame:
     return _effects(spark, data_dir, F.trim, ["full_name", "slot", "service_desc", "insurer_name"])
 
 
-def upper_casing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Codes trimmed and in upper case."""
-    return _effects(spark, data_dir, text.tidy_upper, ["service_code", "payment_mode"])
+def case_folding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes trimmed and in upper case, and emails trimmed and in lower case."""
+    codes = _effects(spark, data_dir, text.tidy_upper, ["service_code", "payment_mode"])
+    return codes.unionByName(_effects(spark, data_dir, text.tidy_lower, ["email"]))
 
 
 def title_casing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,12 @@ def _effects(rule: Callable[[str], str], *columns: str) -> str:
 
 
 TRIMMING = _effects(sql.trimmed, "full_name", "slot", "service_desc", "insurer_name")
-UPPER_CASING = _effects(lambda raw: f"upper({sql.trimmed(raw)})", "service_code", "payment_mode")
+CASE_FOLDING = sql.union_all(
+    [
+        _effects(lambda raw: f"upper({sql.trimmed(raw)})", "service_code", "payment_mode"),
+        _effects(lambda raw: f"lower({sql.trimmed(raw)})", "email"),
+    ]
+)
 TITLE_CASING = _effects(sql.titled, "city", "state", "department", "doctor_name")
 PAYMENT_MODE_RESTRICTION = _effects(sql.payment_mode, "payment_mode")
 DATE_PARSING = _effects(sql.day, *_DATE_COLUMNS)

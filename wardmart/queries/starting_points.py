@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmart.operators.bags import stack
 from wardmart.plans import star
 from wardmart.policy import DEFAULT_POLICY, Policy
 from wardmart.scratch import Scratch, new_folder
@@ -35,14 +36,24 @@ def warehouse_with_facts(spark: SparkSession, data_dir: str, *facts: Fact) -> Wa
     return warehouse
 
 
-def archived_lines(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = ()) -> DataFrame:
-    """The lines of the landed files: those of ``feeds``, or by default all."""
-    lines = read_input(spark, data_dir, LANDING_LINES)
+def archived_lines(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[Feed] = (),
+    archives: Sequence[str] = (LANDING_LINES,),
+) -> DataFrame:
+    """The lines of the landed files in some input tables: those of ``feeds``, or by default all."""
+    lines = stack(read_input(spark, data_dir, name) for name in archives)
     return lines.where(F.col("feed").isin([feed.name for feed in feeds])) if feeds else lines
 
 
-def landing_folder(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = ()) -> str:
+def landing_folder(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[Feed] = (),
+    archives: Sequence[str] = (LANDING_LINES,),
+) -> str:
     """A new landing folder that holds the :func:`archived_lines` as CSV files."""
     landing = new_folder(spark, "landing")
-    restore_files(archived_lines(spark, data_dir, feeds), landing)
+    restore_files(archived_lines(spark, data_dir, feeds, archives), landing)
     return landing

@@ -173,6 +173,8 @@ csv_lines AS (
                 WHEN len(fields) > width THEN 'TOO_MANY_FIELDS' END AS reason
     FROM landing_lines)"""
 
+WITH_FOLLOWUPS = "landing_lines AS (FROM landing_lines UNION ALL FROM appointment_followup_lines)"
+
 STAGING_FROM_FILES = ", ".join(f"{feed.table} AS ({landed(feed)})" for feed in FEEDS)
 
 BAD_PATIENT = rf"""coalesce(
@@ -249,6 +251,9 @@ kpi_insurance_mix AS (
     FROM fact_billing GROUP BY payment_type)"""
 
 
-def over_warehouse(select: str) -> str:
-    """A statement that can name every relation of the warehouse, as built from the input tables."""
-    return f"WITH {CSV_LINES}, {TABLES}, {KPIS}\nSELECT * FROM ({select})"
+def over_warehouse(select: str, *inputs: str) -> str:
+    """A statement that can name every relation of the warehouse, as built from the input tables.
+
+    ``inputs`` are definitions that stand in for input tables.
+    """
+    return f"WITH {', '.join([*inputs, CSV_LINES, TABLES, KPIS])}\nSELECT * FROM ({select})"

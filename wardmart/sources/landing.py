@@ -1,66 +1,118 @@
 """The landing folder, where senders put their CSV files.
 
-A file lies in the folder of its feed, either whole or cut at line ends into parts::
+A file lies in the folder of its feed, or directly in the landing folder if its name tells the feed.
+It is either whole, or cut at line ends into parts whose paths name the file and their first line::
 
     <landing>/billing_dirty/site00_2026-01-09.csv
+    <landing>/billing_dirty_site00_2026-01-10.csv
     <landing>/feed=billing_dirty/file=site00_2026-01-11.csv/first_line=1000001/part-0.txt
+    <landing>/file=billing_dirty_site00_2026-01-12.csv,first_line=1000001,part.txt
 
-Files are read in splits, so a single huge file is shared among many tasks.
+A file has landed when it was last modified, unless a folder ``landed_at=...`` says otherwise. Files
+are read in splits, so a single huge file is shared among many tasks.
 """
 
+import re
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardmart.filesystem import url
+from wardmart.filesystem import find, move, touch, url
+from wardmart.functions.text import matches
 from wardmart.scratch import Scratch
 from wardmart.sources.inputs import watch_files
+from wardmart.sources.schemas import FEEDS, Feed
 
 LINES_PER_PART = 1_000_000
 # The index of this many splits, over 100 TB of text, is a few hundred megabytes and is broadcast.
 MAX_BROADCAST_SPLITS = 1_000_000
 PART_KEY = ("feed", "file_name", "first_line")
-
-_PART_PATH = r"\A[^/]+/file=([^/]+)/first_line=(-?\d+)/"
+# Per feed, a regular expression for the whole names of its files outside any feed folder. These
+# fit billing_dirty.csv, patients_master_clean.csv and billing_dirty_site00_2026-01-09.csv.gz.
+FILE_NAMES = {feed.name: feed.name.replace("_", "_(.*_)?") + r"([_.].*)?" for feed in FEEDS}
+# The feed of a file whose name fits none.
+UNCLAIMED = ""
+
+_PART_PATH = r"\A(?:[^/]+/)?file=([^/]+)[/,]first_line=(-?\d+)[/,]"
+_PLAIN_NAME = re.compile(r"file=([A-Za-z0-9][\w.-]*\.csv),first_line=1", re.ASCII)
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class NumberedLines(NamedTuple):
+    """Lines with their place in their file, and the feeds that have any of them."""
+
+    lines: DataFrame
+    feeds: list[Feed]
+
+
 def restore_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived lines (feed, file_name, line_no, line_text) out as a new landing folder."""
+    """Write archived lines (feed, file_name, line_no, landed_at, line_text) as a landing folder."""
     part = Window.partitionBy("part", "feed", "file").orderBy("line_no")
+    folders = ["feed", "file", "first_line", "landed_at"]
     (
         lines.withColumnRenamed("file_name", "file")
         .withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
         .withColumn("first_line", F.first("line_no").over(part))
-        .sortWithinPartitions("feed", "file", "first_line", "line_no")
-        .select("feed", "file", "first_line", "line_text")
-        .write.partitionBy("feed", "file", "first_line")
+        .withColumn("landed_at", F.first("landed_at").over(part))
+        .sortWithinPartitions(*folders, "line_no")
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
         .text(landing)
     )
 
 
-def list_files(spark: SparkSession, landing: str) -> DataFrame:
+def restore_flat_files(
+    lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART
+) -> None:
+    """Like :func:`restore_files`, into one folder without subfolders, where only names tell feeds.
+
+    Later parts, and files whose names a file system or Spark would trip over, get a part's name.
+    """
+    spark = lines.sparkSession
+    with Scratch(spark) as scratch:
+        nested = scratch.new_path()
+        restore_files(lines.withColumn("feed", F.lit("any")), nested, lines_per_part)
+        touch(spark, f"{landing}/_RESTORED")
+        for path in find(spark, nested, "*/*/*/*/part-*"):
+            part = ",".join(path.split("/")[-4:-2])
+            plain = _PLAIN_NAME.fullmatch(part)
+            move(spark, path, f"{landing}/{plain[1] if plain else f'{part},part.txt'}")
+
+
+def list_files(
+    spark: SparkSession, landing: str, file_names: Mapping[str, str] = FILE_NAMES
+) -> DataFrame:
     """One row per non-empty file: feed, file_name, size_bytes and modified_at. Reads no content."""
     listing = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
-    files = _with_origin(listing, landing, "length", "modificationTime")
+    files = _with_origin(listing, landing, file_names, "length", "modificationTime")
     return files.groupBy("feed", _file_name(F.col("path")).alias("file_name")).agg(
         F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
     )
 
 
-def read_lines(spark: SparkSession, landing: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, landing: str, file_names: Mapping[str, str] = FILE_NAMES
+) -> DataFrame:
     """The lines of all landed files, to be passed to :func:`number_lines`."""
-    return _lines(spark.read.text(landing, recursiveFileLookup=True), landing)
+    return _lines(spark.read.text(landing, recursiveFileLookup=True), landing, file_names)
 
 
 def stream_lines(
-    spark: SparkSession, landing: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    files_per_batch: int | None = None,
+    file_names: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files as they land."""
-    return _lines(watch_files(spark, files_per_batch).text(landing), landing)
+    return _lines(watch_files(spark, files_per_batch).text(landing), landing, file_names)
 
 
-def number_lines(lines: DataFrame, scratch: Scratch, skip: DataFrame | None = None) -> DataFrame:
-    """Add file_name, first_line and line_no to lines that have not been shuffled since reading.
+def number_lines(
+    lines: DataFrame, scratch: Scratch, skip: DataFrame | None = None
+) -> NumberedLines:
+    """Add file_name, first_line, landed_at and line_no to lines not shuffled since reading.
 
     A task knows a line's position in its own split only. The sizes of the earlier splits, one row
     each, turn that into a position in the file without sorting any lines. Files and parts whose
@@ -71,34 +123,53 @@ def number_lines(lines: DataFrame, scratch: Scratch, skip: DataFrame | None = No
     up_to_here = Window.partitionBy("path").orderBy("split_start")
     lines_before = F.sum("size").over(up_to_here) - F.col("size")
     splits = (
-        lines.groupBy("feed", "path", "split_start")
+        lines.groupBy("feed", "path", "split_start", "modified_at")
         .agg(F.count("*").alias("size"), F.min("position").alias("first_position"))
         .withColumns({"file_name": _file_name(path), "first_line": _first_line(path)})
+        .withColumn("landed_at", F.coalesce(_landed_at(path), "modified_at"))
         .withColumn("shift", F.col("first_line") + lines_before - F.col("first_position"))
     )
     if skip is not None:
         splits = splits.join(skip, list(PART_KEY), "left_anti")
-    splits = scratch.pin(splits.select("path", "split_start", "file_name", "first_line", "shift"))
-    if splits.count() <= MAX_BROADCAST_SPLITS:
+    splits = scratch.pin(splits)
+    has_feed = (F.bool_or(F.col("feed") == feed.name) for feed in FEEDS)
+    n_splits, *present = splits.agg(F.count("*"), *has_feed).first()
+    splits = splits.select("path", "split_start", "file_name", "first_line", "landed_at", "shift")
+    if n_splits <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
-    return (
+    numbered = (
         lines.join(splits, ["path", "split_start"])
         .withColumn("line_no", F.col("position") + F.col("shift"))
-        .drop("path", "split_start", "position", "shift")
+        .drop("path", "split_start", "modified_at", "position", "shift")
+    )
+    return NumberedLines(numbered, [feed for feed, found in zip(FEEDS, present) if found])
+
+
+def _lines(text: DataFrame, landing: str, file_names: Mapping[str, str]) -> DataFrame:
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    in_utc = F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return _with_origin(
+        text,
+        landing,
+        file_names,
+        F.col("_metadata.file_block_start").alias("split_start"),
+        in_utc.alias("modified_at"),
+        F.col("value").alias("line_text"),
     )
 
 
-def _lines(text: DataFrame, landing: str) -> DataFrame:
-    split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return _with_origin(text, landing, split_start, F.col("value").alias("line_text"))
-
-
-def _with_origin(scan: DataFrame, landing: str, *columns: Column | str) -> DataFrame:
+def _with_origin(
+    scan: DataFrame, landing: str, file_names: Mapping[str, str], *columns: Column | str
+) -> DataFrame:
     """Select columns of a file scan beside the ``path`` and the ``feed`` of their file."""
+    path = F.col("path")
+    by_name = (F.when(matches(F.col("name"), shape), feed) for feed, shape in file_names.items())
+    feed = F.when(F.isnull("name"), _feed(F.substring_index(path, "/", 1)))
     return (
         scan.select(_relative_path(scan.sparkSession, landing).alias("path"), *columns)
-        .withColumn("feed", F.substring_index("path", "/", 1))
-        .withColumn("feed", _feed(F.col("feed")))
+        .withColumn("name", F.when(~path.contains("/"), _file_name(path)))
+        .withColumn("feed", F.coalesce(feed, *by_name, F.lit(UNCLAIMED)))
+        .drop("name")
     )
 
 
@@ -127,6 +198,11 @@ def _first_line(path: Column) -> Column:
     return F.coalesce(F.regexp_extract(path, _PART_PATH, 2).try_cast("bigint"), F.lit(1))
 
 
+def _landed_at(path: Column) -> Column:
+    folder = F.regexp_extract(path, r"/landed_at=([^/]+)/", 1)
+    return _partition_value(_decode(folder)).try_cast("timestamp_ntz")
+
+
 def _partition_value(escaped: Column) -> Column:
     return _decode(F.replace(escaped, F.lit(_EMPTY_PARTITION_VALUE)))
 

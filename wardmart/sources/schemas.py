@@ -172,18 +172,21 @@ FACTS = (APPOINTMENT_FACT, BILLING_FACT)
 
 APPOINTMENTS_RELOAD = "stg_appointments_reload"
 LANDING_LINES = "landing_lines"
-
+FOLLOWUP_LINES = "appointment_followup_lines"
+
+_LINES_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("feed", StringType()),
+        StructField("landed_at", TimestampNTZType()),
+        StructField("line_text", StringType()),
+    ]
+)
 INPUT_SCHEMAS = {
     **{feed.table: feed.schema for feed in FEEDS},
     **{fact.change_log: fact.change_schema() for fact in FACTS},
     APPOINTMENTS_RELOAD: APPOINTMENTS.schema,
-    LANDING_LINES: StructType(
-        [
-            StructField("file_name", StringType()),
-            StructField("line_no", LongType()),
-            StructField("feed", StringType()),
-            StructField("landed_at", TimestampNTZType()),
-            StructField("line_text", StringType()),
-        ]
-    ),
+    LANDING_LINES: _LINES_SCHEMA,
+    FOLLOWUP_LINES: _LINES_SCHEMA,
 }

@@ -1,54 +1,43 @@
 """Parquet tables that a stopped or repeated job cannot damage.
 
-Overwriting a Parquet folder destroys the old rows before the new ones exist. So each write goes to
-a new numbered folder instead, and counts only once Spark has put its ``_SUCCESS`` marker there::
-
-    fact_billing/00000001-full/       all rows; supersedes every earlier folder
-    fact_billing/00000002-patch/      rows that replace or remove those with the same key
-    billing_error/00000007-append/    further rows
-
-Nothing is ever deleted here. A table has one writer at a time and any number of readers.
+Every write makes a new version (see :mod:`wardmart.sources.versions`). A table has one writer at a
+time and any number of readers.
 """
 
-import re
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from copy import copy
+from dataclasses import replace
+from itertools import takewhile
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardmart.filesystem import escape_glob, find
+from wardmart.filesystem import escape_glob
 from wardmart.operators.bags import stack
+from wardmart.operators.lookup import narrowing
 from wardmart.operators.ranking import first_per_key
-from wardmart.operators.upsert import REMOVED, Upsert, apply_patch, narrow_to, upsert
+from wardmart.operators.upsert import REMOVED, Upsert, apply_patch, upsert
 from wardmart.parallel import run_together
 from wardmart.scratch import Scratch
+from wardmart.sources.versions import APPEND, FULL, PAGE_SIZE, PATCH, History, Version
 
-# Versions are folded into a full one once this many have piled up: a day of 5-minute batches.
-MAX_VERSIONS = 288
+# Recent patches or appends are combined into one once a read would open more folders than this.
+MAX_VERSIONS = 48
 # Rows that replace a table may have this column. It names their subfolder and is not read back.
 PARTITION = "period"
 
-_FULL, _APPEND, _PATCH = "full", "append", "patch"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_APPEND}|{_PATCH})(?:-(.+))?")
+_KEYS_ABOVE = "keys_above_"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-class Version(NamedTuple):
-    """One write to a table."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-
-
 class Table:
     """A stored table.
 
     ``key`` is the unique column that patches match on. ``initial`` gives the rows that the table
-    has before its first full version, such as an existing table that is read in place.
+    has before its first full version, such as an existing table that is read in place. ``layout``
+    arranges rows and gives them a ``PARTITION``. ``is_released`` says if a release is complete.
     """
 
     def __init__(
@@ -57,27 +46,38 @@ class Table:
         path: str,
         key: str | None = None,
         initial: Callable[[], DataFrame] | None = None,
+        layout: Callable[[DataFrame], DataFrame] | None = None,
+        is_released: Callable[[str], bool] = lambda _: False,
     ):
         self.spark = spark
         self.path = path
         self.key = key
+        self.layout = layout
         self._initial = initial
-        self._completed: set[int] = set()
+        self._history = History(spark, path, lambda release: not release or is_released(release))
+        self._release = ""
         self._schemas: dict[int, StructType] = {}
 
+    def within(self, release: str) -> Self:
+        """The table as a job sees it that writes under a release which is not complete yet."""
+        draft, counts = copy(self), self._history.counts
+        draft._release = release
+        draft._history = replace(self._history, counts=lambda r: r == release or counts(r))
+        return draft
+
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame.
 
         ``partitions`` is a condition on ``PARTITION``. Subfolders that fail it are not read.
         """
-        return self._patched(*self._layers(partitions))
+        return self._patched(*self._layers(self._history.live(), partitions))
 
     def look_up(self, wanted: DataFrame, column: str) -> DataFrame:
         """The current rows, less those whose ``column`` is sure not to be among ``wanted``.
 
         Rows are dropped before the patches are applied, so a patch must never change ``column``.
         """
-        return self._patched(*(narrow_to(layer, wanted, column) for layer in self._layers()))
+        return self._patched(*map(narrowing(wanted, column), self._layers(self._history.live())))
 
     def plan_upsert(
         self,
@@ -87,14 +87,12 @@ class Table:
         scratch: Scratch,
         only_if: Column | None = None,
     ) -> Upsert:
-        """The :func:`upsert` of ``changes`` into this table, whose patch is still to be applied."""
-        layers = self._layers()
-        needed = {*layers[0].columns, *overwrite, REMOVED}
-        keys = stack(layer.select(self.key) for layer in layers)
+        """The :func:`upsert` of ``changes`` into this table, to be passed to :meth:`apply`."""
+        needed = {*self.read().columns, *overwrite, REMOVED}
         changes, highest_key = run_together(
             self.spark,
             lambda: scratch.pin(changes.select([c for c in changes.columns if c in needed])),
-            lambda: keys.agg(F.max(self.key)).first()[0] or 0,
+            self._highest_key,
         )
         return upsert(
             self.look_up(changes, match_on),
@@ -107,68 +105,103 @@ class Table:
             only_if=only_if,
         )
 
+    def apply(self, planned: Upsert, rewrite: bool = False) -> None:
+        """Store an upsert. Its label spares the next one a scan for the highest key."""
+        self.patch(planned.patch, rewrite, f"{_KEYS_ABOVE}{planned.highest_key}")
+
     def added_after(self, number: int) -> DataFrame:
-        """The rows of the full and appended versions that follow version ``number``."""
-        later = [v for v in self._live_versions() if v.number > number and v.kind != _PATCH]
+        """The current rows that were written, whole or appended, after version ``number``."""
+        later = [v for v in self._history.after(number) if v.kind != PATCH and v.first == v.number]
+        last_full = max((v.number for v in later if v.kind == FULL), default=0)
+        later = [version for version in later if version.number >= last_full]
         return self._load(later) if later else self.read().limit(0)
 
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it has been written before."""
-        if not self.versions():
+        if not self.version():
             self.replace(no_rows(self.spark, schema))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._load([self._write(rows, _FULL, label)])
+        return self._load([self._write(rows, FULL, label)])
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` and return them as stored. A label that is already there adds nothing."""
-        done = [version for version in self.versions() if version.label == label] if label else []
-        return self._load(done or [self._write(rows, _APPEND, label)])
-
-    def patch(self, patch: DataFrame, rewrite: bool = False) -> None:
+        """Add ``rows`` and return them as stored. The label of a recent write adds nothing."""
+        recent = self._history.after(self.version() - PAGE_SIZE) if label else []
+        done = [version for version in recent if version.label == label][:1]
+        stored = self._load(done or [self._write(rows, APPEND, label)])
+        self._combine_recent()
+        return stored
+
+    def patch(self, patch: DataFrame, rewrite: bool = False, label: str = "") -> None:
         """Apply a patch (see :func:`apply_patch`), writing only its rows unless ``rewrite``."""
-        if rewrite or len(self._live_versions()) > MAX_VERSIONS:
-            self.replace(apply_patch(self.read(), patch, self.key))
-        else:
-            self._write(patch.withColumn("_version", F.lit(self.version() + 1)), _PATCH, "")
+        if rewrite:
+            self._rewrite(apply_patch(self.read(), patch, self.key), label)
+            return
+        removed = F.col(REMOVED) if REMOVED in patch.columns else F.lit(False)
+        marked = patch.withColumns({REMOVED: removed, "_version": F.lit(self.version() + 1)})
+        self._write(marked, PATCH, label)
+        self._combine_recent()
 
     def compact(self) -> None:
-        """Rewrite the table as one version if more than ``MAX_VERSIONS`` have piled up."""
-        if len(self._live_versions()) > MAX_VERSIONS:
-            self.replace(self.read())
+        """Fold any patches in, by rewriting the table. No write does that of its own accord."""
+        if any(version.kind == PATCH for version in self._history.live()):
+            self._rewrite(self.read(), self.label())
 
     def versions(self) -> list[Version]:
-        """The completed writes, oldest first."""
-        attempts = self._attempts()
-        # With one writer, nothing can have completed unnoticed if the newest attempt is known.
-        if attempts and attempts[-1].number not in self._completed:
-            markers = find(self.spark, self.path, "*/_SUCCESS")
-            completed = _versions_at(marker.removesuffix("/_SUCCESS") for marker in markers)
-            self._completed = {version.number for version in completed}
-        return [attempt for attempt in attempts if attempt.number in self._completed]
+        """All completed writes, oldest first."""
+        return self._history.after(0)
 
     def version(self) -> int:
         """The number of the last completed write, or 0."""
-        return max((version.number for version in self.versions()), default=0)
+        return max((version.number for version in self._history.live()), default=0)
 
     def label(self) -> str:
         """The label of the last completed write, or empty text."""
-        versions = self.versions()
-        return versions[-1].label if versions else ""
+        live = self._history.live()
+        return live[-1].label if live else ""
 
     def superseded(self) -> list[str]:
-        """The folders older than the last full version, which no new reader will open."""
-        live = self._live_versions()
-        return [v.path for v in self._attempts() if live and v.number < live[0].number]
-
-    def _layers(self, partitions: Column | None = None) -> list[DataFrame]:
+        """The folders that a later version stands in for, and that no new reader will open."""
+        live = self._history.live()
+        return [version.path for version in self.versions() if version not in live]
+
+    def _highest_key(self) -> int:
+        live, floor = self._history.live(), 0
+        if live and live[-1].label.startswith(_KEYS_ABOVE):
+            layers, floor = [self._load(live[-1:])], int(live[-1].label.removeprefix(_KEYS_ABOVE))
+        else:
+            layers = self._layers(live)
+        keys = stack(layer.select(self.key) for layer in layers)
+        return max(floor, keys.agg(F.max(self.key)).first()[0] or 0)
+
+    def _rewrite(self, rows: DataFrame, label: str) -> None:
+        oldest = self._history.live()[:1]
+        is_laid_out = self.layout and oldest and PARTITION in self._schema(oldest[0]).names
+        self.replace(self.layout(rows) if is_laid_out else rows, label)
+
+    def _combine_recent(self) -> None:
+        """An earlier combination is only included if it is no longer, so few rows are rewritten."""
+        live = self._history.live()
+        if len(live) <= MAX_VERSIONS:
+            return
+        last = live[-1]
+
+        def is_recent(v: Version) -> bool:
+            return v.kind == last.kind and v.number - v.first <= last.number - v.number
+
+        recent = list(takewhile(is_recent, reversed(live)))[::-1]
+        if recent[1:]:
+            rows = self._load(recent)
+            rows = self._newest(rows) if last.kind == PATCH else rows
+            self._write(rows, last.kind, last.label, recent[0].first)
+
+    def _layers(self, live: list[Version], partitions: Column | None = None) -> list[DataFrame]:
         """The rows before any patch and, if there are patches, the rows of those."""
-        live = self._live_versions()
-        stored = [version for version in live if version.kind != _PATCH]
-        patches = [version for version in live if version.kind == _PATCH]
+        stored = [version for version in live if version.kind != PATCH]
+        patches = [version for version in live if version.kind == PATCH]
 
-        starts_full = live and live[0].kind == _FULL
+        starts_full = live and live[0].kind == FULL
         parts = [self._initial()] if self._initial and not starts_full else []
         parts += [self._load(stored, partitions)] if stored else []
         if not parts:
@@ -178,32 +211,28 @@ class Table:
     def _patched(self, rows: DataFrame, patches: DataFrame | None = None) -> DataFrame:
         if patches is None:
             return rows
-        newest = first_per_key(patches, [self.key], [F.desc("_version")])
-        return apply_patch(rows, newest.drop("_version"), self.key)
+        return apply_patch(rows, self._newest(patches).drop("_version"), self.key)
 
-    def _live_versions(self) -> list[Version]:
-        versions = self.versions()
-        last_full = max((v.number for v in versions if v.kind == _FULL), default=0)
-        return [version for version in versions if version.number >= last_full]
+    def _newest(self, patches: DataFrame) -> DataFrame:
+        return first_per_key(patches, [self.key], [F.desc("_version")])
 
-    def _attempts(self) -> list[Version]:
-        return _versions_at(find(self.spark, self.path, "*"))
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Version:
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        path = f"{self.path}/{number:08d}-{kind}" + (f"-{label}" if label else "")
+    def _write(self, rows: DataFrame, kind: str, label: str, first: int | None = None) -> Version:
+        version = self._history.next(kind, label, self._release, first)
         subfolders = PARTITION if PARTITION in rows.columns else None
-        rows.write.option(_MARK_SUCCESS, True).parquet(path, partitionBy=subfolders)
-        self._schemas[number] = rows.schema
-        return Version(number, kind, label, path)
+        rows.write.option(_MARK_SUCCESS, True).parquet(version.path, partitionBy=subfolders)
+        self._schemas[version.number] = rows.schema
+        return version
+
+    def _schema(self, version: Version) -> StructType:
+        if version.number not in self._schemas:
+            stored = self.spark.read.parquet(escape_glob(version.path))
+            self._schemas[version.number] = stored.schema
+        return self._schemas[version.number]
 
     def _load(self, versions: Sequence[Version], partitions: Column | None = None) -> DataFrame:
-        folders = [escape_glob(version.path) for version in versions]
-        newest = versions[-1].number
-        if newest not in self._schemas:
-            self._schemas[newest] = self.spark.read.parquet(folders[-1]).schema
-        rows = self.spark.read.schema(self._schemas[newest]).parquet(*folders)
-        if PARTITION not in self._schemas[newest].names:
+        schema = self._schema(versions[-1])
+        rows = self.spark.read.schema(schema).parquet(*(escape_glob(v.path) for v in versions))
+        if PARTITION not in schema.names:
             return rows
         return (rows if partitions is None else rows.where(partitions)).drop(PARTITION)
 
@@ -211,10 +240,3 @@ class Table:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it costs no task."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _versions_at(folders: Iterable[str]) -> list[Version]:
-    names = ((_FOLDER_NAME.fullmatch(folder.rpartition("/")[2]), folder) for folder in folders)
-    return sorted(
-        Version(int(name[1]), name[2], name[3] or "", folder) for name, folder in names if name
-    )

@@ -1,15 +1,18 @@
 """Loading CSV files into the staging tables as they land, each exactly once."""
 
 import hashlib
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardmart.jobs.delivery import absorb_all
 from wardmart.jobs.load import append_to_staging
+from wardmart.jobs.merge import MergeMode
 from wardmart.plans.changes import REFRESH_INTERVAL
 from wardmart.plans.loading import load_report
-from wardmart.sources.landing import stream_lines
+from wardmart.sources.landing import FILE_NAMES, stream_lines
 from wardmart.streaming.batches import start_batches
 from wardmart.warehouse import LOAD_HISTORY, Warehouse
 
@@ -19,22 +22,43 @@ def start_ingest(
     landing: str,
     every: str | None = REFRESH_INTERVAL,
     files_per_batch: int | None = None,
+    file_names: Mapping[str, str] = FILE_NAMES,
 ) -> StreamingQuery:
     """Watch a landing folder and append the records of each new file to its feed's staging table.
 
     Senders must move finished files into the folder: a file is read once, as it is when first
     seen. A name that the feed has loaded before, from whatever folder, is not loaded again.
+    With other ``file_names`` the folder is read anew, so files that were unclaimed can load then.
     """
-    folder_id = hashlib.sha256(landing.rstrip("/").encode()).hexdigest()[:16]
+    source = repr((landing.rstrip("/"), sorted(file_names.items())))
+    folder_id = hashlib.sha256(source.encode()).hexdigest()[:16]
     return start_batches(
-        stream_lines(warehouse.spark, landing, files_per_batch),
+        stream_lines(warehouse.spark, landing, files_per_batch, file_names),
         partial(append_to_staging, warehouse),
         warehouse.checkpoint(f"ingest-{folder_id}"),
         every,
     )
 
 
-def ingest_pending(warehouse: Warehouse, landing: str) -> DataFrame:
+def ingest_pending(
+    warehouse: Warehouse, landing: str, file_names: Mapping[str, str] = FILE_NAMES
+) -> DataFrame:
     """Load the files that have landed since the last run, and report on all files loaded so far."""
-    start_ingest(warehouse, landing, every=None).awaitTermination()
+    start_ingest(warehouse, landing, every=None, file_names=file_names).awaitTermination()
     return load_report(warehouse.read(LOAD_HISTORY))
+
+
+def deliver(
+    warehouse: Warehouse,
+    landing: str,
+    mode: MergeMode = MergeMode.UPSERT,
+    file_names: Mapping[str, str] = FILE_NAMES,
+) -> DataFrame:
+    """Take newly landed files of all feeds into the standing warehouse, and report on the files.
+
+    Keys are kept, new and orphaned rows are resolved, and published KPI views follow. Delivering
+    the same files again changes nothing, and a rerun after a stop ends with the same warehouse.
+    """
+    report = ingest_pending(warehouse, landing, file_names)
+    absorb_all(warehouse, mode)
+    return report

@@ -1,18 +1,12 @@
 """Keeping a stored fact current from its stream of changes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardmart.filesystem import escape_glob
-from wardmart.jobs.merge import with_foreign_keys
-from wardmart.plans.changes import (
-    APPLIED_CHANGE,
-    REFRESH_INTERVAL,
-    is_insert,
-    last_changes,
-    precedence,
-)
+from wardmart.jobs.merge import MergeMode, outbox, plan_merge
+from wardmart.jobs.views import renew_kpis
+from wardmart.plans.changes import REFRESH_INTERVAL, is_insert
 from wardmart.scratch import Scratch
 from wardmart.sources.inputs import watch_files
 from wardmart.sources.schemas import Fact
@@ -22,10 +16,10 @@ from wardmart.warehouse import Warehouse
 
 
 def stream_change_log(warehouse: Warehouse, fact: Fact, folder: str | None = None) -> DataFrame:
-    """Follow a folder of a fact's changes, by default the warehouse's own change log."""
+    """Follow a folder of a fact's changes, by default the completed commits of its own log."""
     schema = fact.change_schema(warehouse.policy.amount_scale)
     # As a pattern, the folder need not exist yet. Spark's own work in progress starts with "_".
-    files = f"{escape_glob(folder or warehouse[fact.change_log].path)}/[^_.]*"
+    files = f"{escape_glob(folder or outbox(warehouse, fact).path)}/[^_.]*"
     return watch_files(warehouse.spark).schema(schema).parquet(files)
 
 
@@ -55,28 +49,14 @@ def start_refresh(
 def _refresh_batch(
     warehouse: Warehouse, fact: Fact, changes: DataFrame, kpi: RunningKpi | None, resolve_keys: bool
 ) -> None:
-    """Give each id the values of its newest INSERT so far. DELETE rows never apply.
-
-    A changed fact row remembers the change it came from, and yields only to a newer one. So late
-    rows, repeated rows and replayed batches are all harmless, and a batch writes only the rows it
-    really changes.
-    """
-    table = warehouse[fact.table]
+    """Give each id the values of its newest INSERT so far, and write only the rows that change."""
+    table, mode = warehouse[fact.table], MergeMode.RESOLVE if resolve_keys else MergeMode.UPSERT
     previous_version = table.version()
-    winners = last_changes(changes.where(is_insert()), fact)
-    applied, offered = F.col(APPLIED_CHANGE), F.col(f"change.{APPLIED_CHANGE}")
-
     with Scratch(warehouse.spark) as scratch:
-        if resolve_keys:
-            winners = with_foreign_keys(warehouse, winners, scratch)
-        result = table.plan_upsert(
-            winners.withColumn(APPLIED_CHANGE, precedence(fact)),
-            match_on=fact.id,
-            overwrite=[*fact.updatable, APPLIED_CHANGE],
-            only_if=applied.isNull() | (offered < applied),
-            scratch=scratch,
-        )
-        if not result.patch.isEmpty():
-            table.patch(result.patch)
+        planned = plan_merge(warehouse, fact, changes.where(is_insert()), mode, scratch)
+        if planned.patch.isEmpty():
+            return
+        table.apply(planned)
         if kpi:
-            kpi.follow(warehouse, result, previous_version)
+            kpi.follow(warehouse, planned, previous_version, scratch)
+    renew_kpis(warehouse)

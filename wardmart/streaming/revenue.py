@@ -3,30 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardmart.plans.changes import REFRESH_INTERVAL, revenue_movement
-from wardmart.streaming.batches import start_batches, state_on_disk
+from wardmart.operators.totals import adjust_totals
+from wardmart.plans.changes import REFRESH_INTERVAL, distinct_changes, revenue_movement
+from wardmart.scratch import Scratch
+from wardmart.sources.table import no_rows
+from wardmart.streaming.batches import start_batches
 from wardmart.warehouse import REVENUE_MOVEMENT, Warehouse
 
+COUNTED_CHANGES = "revenue_movement_changes"
+
 
 def start_revenue_movement(
     warehouse: Warehouse, billing_changes: DataFrame, every: str | None = REFRESH_INTERVAL
 ) -> StreamingQuery:
     """Keep the totals of every five minutes of commits in the table ``revenue_movement``.
 
-    Each batch stores the new totals of the intervals it touches, which is safe to repeat. A change
-    may come any time late, so there is no watermark and the state keeps a digest of every change.
+    A change may come again any time later, so a watermark will not do, and the stream keeps no
+    state. The digests of the counted changes are stored by day, and a batch reads only its days.
     """
-    totals = revenue_movement(billing_changes)
-    table = warehouse[REVENUE_MOVEMENT]
-    table.create(totals.schema)
-
-    def store(intervals: DataFrame, _label: str) -> None:
-        # Evaluating a batch runs its stateful steps, and folding in a patch reads it twice.
-        intervals.persist()
-        try:
-            table.patch(intervals)
-        finally:
-            intervals.unpersist()
-
-    with state_on_disk(warehouse.spark):
-        return start_batches(totals, store, warehouse.checkpoint("revenue-movement"), every)
+    nothing = distinct_changes(no_rows(warehouse.spark, billing_changes.schema))
+    warehouse[COUNTED_CHANGES].create(nothing.schema)
+    warehouse[REVENUE_MOVEMENT].create(revenue_movement(nothing).schema)
+
+    def count(batch: DataFrame, _label: str) -> None:
+        with warehouse.together() as draft, Scratch(warehouse.spark) as scratch:
+            counted, totals = draft[COUNTED_CHANGES], draft[REVENUE_MOVEMENT]
+            arrived = scratch.pin(distinct_changes(batch))
+            new = arrived.join(counted.look_up(arrived, "day"), "digest", "left_anti")
+            moved = revenue_movement(counted.append(new.sortWithinPartitions("day")))
+            so_far = totals.read().join(moved, "window_start", "left_semi")
+            totals.patch(adjust_totals(so_far, ["window_start"], plus=moved))
+
+    return start_batches(billing_changes, count, warehouse.checkpoint("revenue-movement"), every)

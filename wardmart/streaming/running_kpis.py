@@ -1,62 +1,86 @@
 """KPI tables that follow a fact by adjusting stored totals, without reading the fact again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardmart.operators.totals import adjust_totals
-from wardmart.operators.upsert import Upsert, surviving
+from wardmart.operators.upsert import REMOVED, Upsert, surviving
 from wardmart.plans import kpis
+from wardmart.scratch import Scratch
 from wardmart.sources.schemas import APPOINTMENT_FACT, BILLING_FACT, Fact
 from wardmart.sources.table import Table
-from wardmart.warehouse import Warehouse
+from wardmart.warehouse import GROUP, SCOPE, Warehouse
 
 
 @dataclass(frozen=True)
 class RunningKpi:
     """A KPI that ``finish`` derives from the additive ``totals`` of a fact's ``groups``.
 
-    The totals and the KPI are stored under the number of the fact version they reflect. If a job
-    stopped between the writes, or another job changed the fact, that shows and is put right.
+    The KPI has a row per value of the first group. ``scope`` names the groups within which it can
+    be finished on its own, and a batch reads and writes only the scopes that it touches.
+
+    Both tables are stored together, under the number of the fact version they reflect. If a job
+    stopped before that, or another job changed the fact, that shows and is put right.
     """
 
     table: str
     fact: Fact
     groups: tuple[str, ...]
+    scope: tuple[str, ...]
     totals: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
 
     def catch_up(self, warehouse: Warehouse) -> None:
-        """Recompute whatever does not reflect the stored fact."""
-        fact, totals, kpi = self._tables(warehouse)
+        """Recompute the totals and the KPI unless they reflect the stored fact."""
+        fact = warehouse[self.fact.table]
         label = str(fact.version())
-        if totals.label() != label:
-            totals.replace(self.totals(fact.read()), label)
-        if kpi.label() != label:
-            kpi.replace(self.finish(totals.read()), label)
+        if warehouse[self.table].label() != label:
+            with warehouse.together() as draft:
+                totals = self._totals(draft).replace(self._keyed(self.totals(fact.read())), label)
+                kpi = self.finish(totals).withColumn(GROUP, _name(self.groups[:1]))
+                draft[self.table].replace(kpi, label)
 
-    def follow(self, warehouse: Warehouse, applied: Upsert, previous_version: int) -> None:
+    def follow(
+        self, warehouse: Warehouse, applied: Upsert, previous_version: int, scratch: Scratch
+    ) -> None:
         """Account for an upsert that has just been stored on top of ``previous_version``."""
-        fact, totals, _ = self._tables(warehouse)
-        if totals.label() == str(previous_version):
-            adjusted = adjust_totals(
-                totals.read(),
-                self.groups,
-                plus=self.totals(surviving(applied.patch)),
-                minus=self.totals(applied.replaced),
-            )
-            totals.replace(adjusted.where("row_count > 0"), str(fact.version()))
-        self.catch_up(warehouse)
+        if warehouse[self.table].label() != str(previous_version):
+            self.catch_up(warehouse)
+            return
+        plus, minus = map(self.totals, (surviving(applied.patch), applied.replaced))
+        moved = scratch.pin(self._keyed(adjust_totals(plus.limit(0), self.groups, plus, minus)))
+        stored = self._totals(warehouse).look_up(moved, SCOPE).join(moved, SCOPE, "left_semi")
+        totals = scratch.pin(adjust_totals(stored, [*self.groups, GROUP, SCOPE], plus=moved))
+
+        row_name, is_empty = _name(self.groups[:1]).alias(GROUP), F.col("row_count") == 0
+        touched = totals.groupBy(row_name).agg(F.every(is_empty).alias(REMOVED))
+        finished = self.finish(totals.where(~is_empty)).select("*", row_name)
+        label = str(warehouse[self.fact.table].version())
+        with warehouse.together() as draft:
+            self._totals(draft).patch(totals.withColumn(REMOVED, is_empty), label=label)
+            draft[self.table].patch(touched.join(finished, GROUP, "left"), label=label)
+
+    def _totals(self, warehouse: Warehouse) -> Table:
+        return warehouse[f"{self.table}_totals"]
+
+    def _keyed(self, totals: DataFrame) -> DataFrame:
+        named = totals.withColumns({GROUP: _name(self.groups), SCOPE: _name(self.scope)})
+        return named.sortWithinPartitions(SCOPE)
+
 
-    def _tables(self, warehouse: Warehouse) -> tuple[Table, Table, Table]:
-        return warehouse[self.fact.table], warehouse[f"{self.table}_totals"], warehouse[self.table]
+def _name(groups: Sequence[str]) -> Column:
+    """A text that identifies the values of some columns, null ones too."""
+    return F.to_json(F.struct(*groups))
 
 
 DAILY_OPD_TREND = RunningKpi(
     table=kpis.DAILY_OPD_TREND,
     fact=APPOINTMENT_FACT,
     groups=("appt_date", "doctor_key"),
+    scope=("appt_date",),
     totals=kpis.visit_totals,
     finish=kpis.daily_opd_trend,
 )
@@ -64,6 +88,7 @@ INSURANCE_MIX = RunningKpi(
     table=kpis.INSURANCE_MIX,
     fact=BILLING_FACT,
     groups=("payment_type",),
+    scope=(),
     totals=kpis.payment_totals,
     finish=kpis.insurance_mix,
 )

@@ -1,6 +1,8 @@
 """A warehouse: one folder that holds all stored tables and the progress of their streams."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 from typing import Self
@@ -8,18 +10,22 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmart.filesystem import exists, find, touch
 from wardmart.parallel import run_for_each
 from wardmart.plans.changes import APPLIED_CHANGE
+from wardmart.plans.loading import ARRIVAL, ARRIVAL_TYPE, without_arrival
 from wardmart.plans.staging import Staging
 from wardmart.plans.star import STAR_TABLES
 from wardmart.policy import DEFAULT_POLICY, Policy
 from wardmart.sources.inputs import read_input
-from wardmart.sources.schemas import ENTITIES, FEEDS
-from wardmart.sources.table import Table, no_rows
+from wardmart.sources.schemas import ENTITIES, FACTS, FEEDS, Fact
+from wardmart.sources.table import PARTITION, Table, no_rows
 
 LOAD_HISTORY = "load_history"
 REJECTED_LINES = "rejected_lines"
 REVENUE_MOVEMENT = "revenue_movement"
+# In running totals: the key of a row, and the part of the table that is recomputed with it.
+GROUP, SCOPE = "_group", "_scope"
 
 _POLICY = "policy"
 _KEYS = {
@@ -34,9 +40,22 @@ def _text_columns(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+def _by_date(fact: Fact, rows: DataFrame) -> DataFrame:
+    # The key comes second so that a very busy date is shared among several tasks.
+    return (
+        rows.repartitionByRange(fact.date, fact.key)
+        .withColumn(PARTITION, F.trunc(fact.date, "month"))
+        .sortWithinPartitions(PARTITION, fact.date, fact.key)
+    )
+
+
+_LAYOUTS = {fact.table: partial(_by_date, fact) for fact in FACTS}
 # Tables that are filled by appending. They can be read, as empty, before the first load.
 _EMPTY_AT_FIRST = {
-    **{feed.table: _text_columns("file_name", *feed.columns) for feed in FEEDS},
+    **{
+        feed.table: f"{_text_columns('file_name', *feed.columns)}, {ARRIVAL} {ARRIVAL_TYPE}"
+        for feed in FEEDS
+    },
     **{entity.error_table: _text_columns(*entity.dirty.columns) for entity in ENTITIES},
     LOAD_HISTORY: (
         "feed string, file_name string, first_line long, rows_parsed long, rows_rejected long"
@@ -63,13 +82,15 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.policy = policy
         self.staging = Staging(self.read, policy)
+        self.release = ""
         self._staged = staged
         self._tables: dict[str, Table] = {}
+        self._released: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
         """A warehouse under the policy that it was built with, or the default if it is new."""
-        stored = Table(spark, f"{root}/{_POLICY}")
+        stored = cls(spark, root)[_POLICY]
         policy = Policy(**stored.read().first().asDict()) if stored.version() else DEFAULT_POLICY
         return cls(spark, root, policy=policy)
 
@@ -81,13 +102,41 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
             initial = partial(self._initial_rows, name) if name in _EMPTY_AT_FIRST else None
-            table = Table(self.spark, f"{self.root}/{name}", _KEYS.get(name), initial)
+            path, key, layout = f"{self.root}/{name}", _KEYS.get(name, GROUP), _LAYOUTS.get(name)
+            table = Table(self.spark, path, key, initial, layout, self._is_released)
             self._tables.setdefault(name, table)
-        return self._tables[name]
+        return self._tables[name].within(self.release) if self.release else self._tables[name]
+
+    def names(self) -> list[str]:
+        """The tables that have been written to."""
+        return [path.rpartition("/")[2] for path in find(self.spark, self.root, "[a-z]*")]
+
+    @contextmanager
+    def together(self) -> Iterator[Self]:
+        """A draft of the warehouse, whose writes all count at once when the block ends.
+
+        Until then only the draft sees them, and if the job stops before, nobody ever does. Inside
+        another such block this is that block's draft.
+        """
+        if self.release:
+            yield self
+            return
+        draft = type(self)(self.spark, self.root, self._staged, self.policy)
+        draft.release, draft._tables = uuid.uuid4().hex[:16], self._tables
+        yield draft
+        touch(self.spark, self._release_marker(draft.release))
 
     def read(self, name: str, partitions: Column | None = None) -> DataFrame:
-        """A table as :meth:`Table.read` gives it, without the bookkeeping of the refresh."""
-        return self[name].read(partitions).drop(APPLIED_CHANGE)
+        """A table as :meth:`Table.read` gives it, without the columns of the jobs' bookkeeping."""
+        return self[name].read(partitions).drop(APPLIED_CHANGE, ARRIVAL, GROUP, SCOPE)
+
+    def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables as they were at one moment, even while another job releases new ones."""
+        while True:
+            before = [self[name].version() for name in names]
+            tables = {name: self.read(name) for name in names}
+            if before == [self[name].version() for name in names]:
+                return tables
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
@@ -101,8 +150,16 @@ class Warehouse:
         """Where a stream that writes to this warehouse records its progress."""
         return f"{self.root}/_checkpoints/{stream}"
 
+    def _release_marker(self, release: str) -> str:
+        return f"{self.root}/_releases/{release}"
+
+    def _is_released(self, release: str) -> bool:
+        if release not in self._released and exists(self.spark, self._release_marker(release)):
+            self._released.add(release)
+        return release in self._released
+
     def _initial_rows(self, name: str) -> DataFrame:
         if self._staged and name in _STAGING_TABLES:
             rows = read_input(self.spark, self._staged, name)
-            return rows.selectExpr("string(NULL) AS file_name", "*")
+            return without_arrival(rows.selectExpr("string(NULL) AS file_name", "*"))
         return no_rows(self.spark, _EMPTY_AT_FIRST[name])
