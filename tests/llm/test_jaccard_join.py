@@ -75,12 +75,25 @@ def test_pairs_exactly_at_the_threshold_reach_the_target_recall(spark, scratch):
     assert PathSearch(recall=0.9).runs < PathSearch().runs < PathSearch(recall=0.9999).runs
 
 
-def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, scratch, monkeypatch):
-    monkeypatch.setattr(link_counts, "_compare", None)
-    rows = [(0, 500, number, 2, [*range(100), 1000 + number]) for number in range(500)]
+@pytest.mark.parametrize("shape", ["crowd", "chain"])
+def test_a_large_group_is_counted_without_comparing_all_its_blocks(
+    spark, scratch, monkeypatch, shape
+):
+    tiles, sent = link_counts._tiles, []
+    monkeypatch.setattr(link_counts, "_tiles", lambda *a: sent.append(tiles(*a)) or sent[0])
+    if shape == "crowd":
+        sets, cells = [[*range(100), -1 - n] for n in range(500)], [(0, n) for n in range(500)]
+        links, most_sent = [2 * 499] * 500, 0
+    else:
+        sets = [list(range(n, n + 10)) for n in range(500)]
+        cells = [(n - back, n) for n in range(500) for back in (0, 1)]
+        links, most_sent = [2, *[4] * 498, 2], 3 * 500
+    rows = [(0, 500, doc_id, 2, shingles) for doc_id, shingles in enumerate(sets)]
     schema = "group long, group_size long, doc_id long, copies long, shingles array<long>"
-    found = link_counts.count_links(frame(spark, rows, schema), 0.8, scratch, 10_000)
-    assert rows_of(found) == [(number, 998, 0) for number in range(500)]
+    tables = frame(spark, rows, schema), frame(spark, cells, "first long, doc_id long")
+    found = link_counts.count_links(*tables, 0.8, scratch, block_weight=10_000)
+    assert rows_of(found.groupBy("doc_id").sum("links")) == list(enumerate(links))
+    assert sent[0].count() <= most_sent
 
 
 def test_one_document_of_each_class_stays_among_odd_rows(spark, scratch, chance):

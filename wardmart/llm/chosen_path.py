@@ -9,8 +9,9 @@ Independent runs repeat this, side by side, until together they reach the target
 
 import math
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wardmart.llm.batches import Rows, map_groups
 from wardmart.llm.shingles import SKETCH_SIZE, first_connected
+from wardmart.operators.bags import stack
 from wardmart.scratch import Scratch
 
 
@@ -64,34 +66,41 @@ class PathSearch:
         return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
 
-def candidate_edges(sketches: DataFrame, search: PathSearch, scratch: Scratch) -> DataFrame:
-    """Edges ``(a, b)`` that connect all candidates among pinned rows of ``doc_id`` and ``sketch``.
+class Candidates(NamedTuple):
+    """What a search found, in space that grows with the sets and not with their pairs.
 
-    The edges span each group of candidates. There are never as many as it has pairs.
+    ``cells`` has a row of ``first`` and ``doc_id`` for each set in the last buckets of its paths;
+    buckets with the same first set are one cell. ``edges`` span the candidates within the cells.
     """
+
+    cells: DataFrame
+    edges: DataFrame
+
+
+def find_candidates(sketches: DataFrame, search: PathSearch, scratch: Scratch) -> Candidates:
+    """Search pinned rows of ``doc_id`` and ``sketch``."""
     runs = F.explode(F.sequence(F.lit(1), F.lit(search.runs)))
     walkers = sketches.withColumn("run", runs).withColumn(
         "path", F.xxhash64(F.lit(search.seed), "run")
     )
-    edges = []
+    finished, edges = [], []
     for rounds_left in reversed(range(search.rounds)):
         for _ in range(search.splits_per_round):
             walkers = _split(walkers, search.threshold)
         members = scratch.pin(_shared_buckets(walkers, search.bucket_limit, scratch))
-        # Many buckets repeat each other, so those with the same first set are handled together.
         cells = scratch.pin(
             members.drop("path").distinct().join(sketches.select("doc_id", "sketch"), "doc_id")
         )
         small, large = (cells.where(is_large) for is_large in ("NOT large", "large"))
-        edges.append(_brute_force(small, search.min_agreement))
         if rounds_left:
             mixed = scratch.pin(_mixed_cells(large, search.min_agreement))
             large = large.join(mixed, "first", "left_anti")
-        edges.append(large.select("first", "doc_id"))
+        finished += [small, large]
+        edges += [_brute_force(small, search.min_agreement), large.select("first", "doc_id")]
         if not rounds_left or mixed.isEmpty():
             break
         walkers = members.where("large").join(mixed, "first").join(sketches, "doc_id")
-    return reduce(DataFrame.union, edges).distinct()
+    return Candidates(stack(finished).select("first", "doc_id"), stack(edges).distinct())
 
 
 def _split(walkers: DataFrame, threshold: float) -> DataFrame:
@@ -129,7 +138,8 @@ def _brute_force(cells: DataFrame, min_agreement: int) -> DataFrame:
         )
         return ((a, b) for a, b in zip(ids[firsts].tolist(), ids.tolist()) if a != b)
 
-    return map_groups(cells.select("first", "doc_id", "sketch"), ["first"], span, "a long, b long")
+    members = cells.select("first", "doc_id", "sketch")
+    return map_groups(members, ["first"], span, "first long, doc_id long")
 
 
 def _mixed_cells(cells: DataFrame, min_agreement: int) -> DataFrame:

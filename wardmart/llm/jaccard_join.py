@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.llm.batches import Rows, map_batches
-from wardmart.llm.chosen_path import PathSearch, candidate_edges
+from wardmart.llm.chosen_path import PathSearch, find_candidates
 from wardmart.llm.link_counts import count_links
 from wardmart.llm.shingles import sample_tokens, set_digest, shingle_sets
 from wardmart.llm.tables import broadcast_if_small, packed, text_or_empty
@@ -70,11 +70,11 @@ def _classify(
     documents, originals = _fold_copies(sketched, scratch)
 
     sketches = originals.join(sketched, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
-    edges = candidate_edges(scratch.pin(sketches.select("doc_id", "sketch")), search, scratch)
-    groups = connected_components(edges, scratch).toDF("doc_id", "group", "group_size")
-    members = scratch.pin(groups.join(originals, "doc_id"))
-    sets = _full_sets(texts.join(broadcast_if_small(members), "doc_id"), shingle_words)
-    verified = scratch.pin(count_links(scratch.pin(sets), search.threshold, scratch, block_weight))
+    found = find_candidates(scratch.pin(sketches.select("doc_id", "sketch")), search, scratch)
+    groups = connected_components(found.edges.toDF("a", "b"), scratch)
+    members = scratch.pin(groups.toDF("doc_id", "group", "group_size").join(originals, "doc_id"))
+    sets = scratch.pin(_full_sets(texts.join(broadcast_if_small(members), "doc_id"), shingle_words))
+    verified = scratch.pin(count_links(sets, found.cells, search.threshold, scratch, block_weight))
 
     classes = connected_components(verified.select("reaches", "doc_id").toDF("a", "b"), scratch)
     links = verified.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))

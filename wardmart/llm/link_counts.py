@@ -1,8 +1,9 @@
 """Counting the exact links within groups of candidate sets, without writing out their pairs.
 
 A group is dealt into blocks of bounded size, and a task compares two blocks and returns one row per
-set. Jaccard distance is a metric, so all sets within half the allowed distance of a large group's
-consensus are linked to each other. That *core* is counted, and never compared with itself.
+set. A set goes only to the blocks in which it has a cell mate, so a sprawling group costs what its
+cells do. Jaccard distance is a metric, so all sets within half the allowed distance of a large
+group's consensus are linked to each other. That *core* is counted, and never compared with itself.
 """
 
 from fractions import Fraction
@@ -22,10 +23,11 @@ _CONSENSUS_VOTERS = 32
 
 
 def count_links(
-    sets: DataFrame, threshold: float, scratch: Scratch, block_weight: int
+    sets: DataFrame, cells: DataFrame, threshold: float, scratch: Scratch, block_weight: int
 ) -> DataFrame:
     """Verify pinned rows of ``group``, ``group_size``, ``doc_id``, ``copies`` and ``shingles``.
 
+    Every two sets of a group that have the same ``first`` in ``cells`` are decided exactly once.
     Returns rows of ``doc_id``, ``links`` and ``reaches``. A set's ``links`` add up to the copies of
     the other sets that it is similar to, and the edges to ``reaches`` span its class.
     """
@@ -43,7 +45,7 @@ def count_links(
         "doc_id", F.col("core_copies") - F.col("copies"), "core_first"
     )
     compared = map_groups(
-        _tiles(placed),
+        _tiles(placed, cells),
         ["group", "low", "high"],
         lambda tile, rows: _compare(rows, tile[1] == tile[2], ratio),
         "doc_id long, links long, reaches long",
@@ -78,24 +80,29 @@ def _mark_cores(sets: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame
     )
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Send each set to every pair of blocks that has its own and is not wholly in the core."""
+def _tiles(placed: DataFrame, cells: DataFrame) -> DataFrame:
+    """Send each set to the pairs of its own block and a cell mate's, unless both are the core's."""
     outer, core, in_core = F.col("outer_blocks"), F.col("core_blocks"), F.col("in_core")
     draw = F.hash("doc_id")
-    block = F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
-    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    return (
-        placed.where(outer > 0)
-        .withColumn("other", F.explode(others))
-        .select(
-            "group",
-            F.least(block, "other").alias("low"),
-            F.greatest(block, "other").alias("high"),
-            "doc_id",
-            block.alias("block"),
-            "copies",
-            "shingles",
-        )
+    dealt = placed.where(outer > 0).withColumn(
+        "block", F.when(in_core, outer + F.pmod(draw, core)).otherwise(F.pmod(draw, outer))
+    )
+    mates, cell = cells.join(dealt, "doc_id"), ["first", "group"]
+
+    def meetings(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+        blocks = hosts.select(*cell, F.col("block").alias("other")).distinct()
+        return visitors.select(*cell, "doc_id").join(blocks, cell).select("doc_id", "other")
+
+    inside, outside = mates.where(in_core), mates.where(~in_core)
+    visits = meetings(outside, mates).union(meetings(inside, outside)).distinct()
+    return dealt.join(visits, "doc_id").select(
+        "group",
+        F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"),
+        "doc_id",
+        "block",
+        "copies",
+        "shingles",
     )
 
 
