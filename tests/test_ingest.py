@@ -9,6 +9,7 @@ from tests.helpers import bag, land, rows_of, stop_while_writing
 from wardmart.jobs.load import reload_staging
 from wardmart.sources.inputs import read_input
 from wardmart.sources.landing import (
+    UNCLAIMED,
     list_files,
     number_lines,
     read_lines,
@@ -92,12 +93,13 @@ def test_files_in_a_flat_folder_are_claimed_by_name(warehouse, landing):
         land(landing, "", name, booking(appt_id))
     assert rows_of(ingest_pending(warehouse, landing), "file_name", "feed", "rows_loaded") == [
         ("appointments_clean.csv", FEED, 1),
-        ("bookings.csv", "", 0),
-        ("notes.txt", "", 0),
+        ("bookings.csv", UNCLAIMED, 0),
+        ("notes.txt", UNCLAIMED, 0),
     ]
     for _ in range(2):
         ingest_pending(warehouse, landing, {FEED: r".*\.csv"})
     assert staged_ids(warehouse) == ["0", "1"]
+    assert warehouse.read(REJECTED_LINES).isEmpty()
 
 
 def test_listing_gives_sizes_in_bytes(spark, landing):

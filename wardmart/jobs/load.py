@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardmart.plans import loading
 from wardmart.scratch import Scratch
-from wardmart.sources.landing import FILE_NAMES, number_lines, read_lines
+from wardmart.sources.landing import FILE_NAMES, UNCLAIMED, number_lines, read_lines
 from wardmart.sources.schemas import FEEDS, Feed
 from wardmart.warehouse import LOAD_HISTORY, REJECTED_LINES, Warehouse
 
@@ -46,4 +46,4 @@ def append_to_staging(warehouse: Warehouse, landed_lines: DataFrame, label: str)
 
 def _destinations(lines: DataFrame, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
     staged = {feed.table: loading.records(lines, feed) for feed in feeds}
-    return staged | {REJECTED_LINES: loading.rejected_lines(lines)}
+    return staged | {REJECTED_LINES: loading.rejected_lines(lines.where(lines.feed != UNCLAIMED))}

@@ -32,8 +32,8 @@ PART_KEY = ("feed", "file_name", "first_line")
 # Per feed, a regular expression for the whole names of its files outside any feed folder. These
 # fit billing_dirty.csv, patients_master_clean.csv and billing_dirty_site00_2026-01-09.csv.gz.
 FILE_NAMES = {feed.name: feed.name.replace("_", "_(.*_)?") + r"([_.].*)?" for feed in FEEDS}
-# The feed of a file whose name fits none.
-UNCLAIMED = ""
+# What stands for the feed of a file whose name fits none. Such a file is reported, and not loaded.
+UNCLAIMED = "(unclaimed)"
 
 _PART_PATH = r"\A(?:[^/]+/)?file=([^/]+)[/,]first_line=(-?\d+)[/,]"
 _PLAIN_NAME = re.compile(r"file=([A-Za-z0-9][\w.-]*\.csv),first_line=1", re.ASCII)
