@@ -23,8 +23,8 @@ def top_inner_products(
     data: DataFrame,
     k: int,
     scratch: Scratch,
-    query_block_rows: int = 1024,
-    data_block_rows: int = 4096,
+    query_block_rows: int = 8192,
+    data_block_rows: int = 16_384,
     leaf_size: int = 256,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -39,7 +39,8 @@ def top_inner_products(
     """
     queries, data = scratch.pin(_usable(queries)), scratch.pin(_usable(data))
     n_query_blocks = math.ceil(queries.count() / query_block_rows) or 1
-    n_data_blocks = math.ceil(data.count() / data_block_rows) or 1
+    n_cores = data.sparkSession.sparkContext.defaultParallelism
+    n_data_blocks = max(math.ceil(data.count() / data_block_rows), 2 * n_cores // n_query_blocks, 1)
     asking = _dealt(queries, "query_block", n_query_blocks, "data_block", n_data_blocks)
     offered = _dealt(data, "data_block", n_data_blocks, "query_block", n_query_blocks)
     tiles = asking.withColumn("asks", F.lit(True)).unionByName(

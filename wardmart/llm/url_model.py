@@ -2,6 +2,8 @@
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +39,6 @@ class MarkovModel:
             chance = shares.get(character, 0.0) + backoff * chance
         return chance
 
-    def mean_log_likelihood(self, url: str) -> float:
-        """The log-likelihood of a URL per character, its end counted as one."""
-        padded, steps = _START * self.order + url + _END, len(url) + 1
-        chances = (
-            self.probability(padded[at : at + self.order], padded[at + self.order])
-            for at in range(steps)
-        )
-        return sum(map(math.log, chances)) / steps
-
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -57,14 +50,25 @@ class UrlModel:
     intercept: float = 0.0
 
     def log_ratio(self, url: Column) -> Column:
-        """How much likelier per character a URL is as a rejected one. Null reads as empty."""
+        """A URL's log-likelihood as a rejected one less that as an accepted one, per character.
+
+        The end of the URL counts as a character, and null reads as empty.
+        """
+        order = self.accepted.order
 
-        def ratio(text: str) -> float:
-            return self.rejected.mean_log_likelihood(text) - self.accepted.mean_log_likelihood(text)
+        def gram_ratio(gram: str) -> float:
+            step = gram[:order], gram[order]
+            return math.log(self.rejected.probability(*step) / self.accepted.probability(*step))
 
         @F.arrow_udf("double")
         def url_log_ratio(urls: pa.Array) -> pa.Array:
-            return pa.array([ratio(text or "") for text in urls.to_pylist()], pa.float64())
+            ratio = lru_cache(maxsize=1 << 16)(gram_ratio)
+            padded = (_START * order + (text or "") + _END for text in urls.to_pylist())
+            means = [
+                fmean(ratio(text[at : at + order + 1]) for at in range(len(text) - order))
+                for text in padded
+            ]
+            return pa.array(means, pa.float64())
 
         return url_log_ratio(url)
 
