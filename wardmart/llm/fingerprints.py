@@ -23,14 +23,21 @@ _SEPARATOR = ":"
 
 
 def build_lexicon(
-    docs: DataFrame, scratch: Scratch, idf_band: tuple[float, float] = (0.2, 0.8)
+    docs: DataFrame,
+    scratch: Scratch,
+    idf_band: tuple[float, float] = (0.2, 0.8),
+    rarest_share: float = 4e-5,
 ) -> DataFrame:
     """The hashed ``term`` values whose normalised IDF over all rows lies within the band.
 
     That IDF is ``log(rows / rows with the term) / log(rows)``: 0 for a term that every row has,
-    and 1 for a term of a single row. Repeated rows and null texts count as rows.
+    and 1 for a term of a single row. Repeated rows and null texts count as rows. The band ends at
+    the latest where a term is in ``rarest_share`` of the rows, so the lexicon stops growing with
+    the corpus: it has at most the mean number of terms of a row, divided by that share.
     """
-    most, fewest = (docs.count() ** (1 - idf) for idf in idf_band)
+    n_rows, (lowest_idf, highest_idf) = docs.count(), idf_band
+    most = n_rows ** (1 - lowest_idf)
+    fewest = max(n_rows ** (1 - highest_idf), n_rows * rarest_share)
     counts = docs.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
     return scratch.pin(counts.where(F.col("count").between(fewest, most)).select("term"))
 
