@@ -28,15 +28,15 @@ class PathSearch:
     """The settings of a search.
 
     ``recall`` holds in the worst case: for a pair exactly at ``threshold``, whose buckets stay
-    above ``bucket_limit`` sets through all ``rounds`` of ``splits_per_round`` splits. Every round
+    above ``bucket_limit`` sets through all ``passes`` of ``splits_per_pass`` splits. Every pass
     is one shuffle. A bucket that is still large after the last is passed on whole, not dropped.
     """
 
     threshold: float = 0.8
     recall: float = 0.99
     bucket_limit: int = 128
-    splits_per_round: int = 4
-    rounds: int = 3
+    splits_per_pass: int = 4
+    passes: int = 3
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -54,7 +54,7 @@ class PathSearch:
         whole, extra = divmod(1 / self.threshold, 1)
         agreement = np.arange(self.min_agreement, SKETCH_SIZE + 1) / SKETCH_SIZE
         survives = np.ones_like(agreement)
-        for _ in range(self.rounds * self.splits_per_round):
+        for _ in range(self.passes * self.splits_per_pass):
             child_fails = 1 - agreement * survives
             survives = 1 - child_fails**whole * (1 - extra + extra * child_fails)
         chances = self._agreement_chances[self.min_agreement :]
@@ -84,20 +84,20 @@ def find_candidates(sketches: DataFrame, search: PathSearch, scratch: Scratch) -
         "path", F.xxhash64(F.lit(search.seed), "run")
     )
     finished, edges = [], []
-    for rounds_left in reversed(range(search.rounds)):
-        for _ in range(search.splits_per_round):
+    for passes_left in reversed(range(search.passes)):
+        for _ in range(search.splits_per_pass):
             walkers = _split(walkers, search.threshold)
         members = scratch.pin(_shared_buckets(walkers, search.bucket_limit, scratch))
         cells = scratch.pin(
             members.drop("path").distinct().join(sketches.select("doc_id", "sketch"), "doc_id")
         )
         small, large = (cells.where(is_large) for is_large in ("NOT large", "large"))
-        if rounds_left:
+        if passes_left:
             mixed = scratch.pin(_mixed_cells(large, search.min_agreement))
             large = large.join(mixed, "first", "left_anti")
         finished += [small, large]
         edges += [_brute_force(small, search.min_agreement), large.select("first", "doc_id")]
-        if not rounds_left or mixed.isEmpty():
+        if not passes_left or mixed.isEmpty():
             break
         walkers = members.where("large").join(mixed, "first").join(sketches, "doc_id")
     return Candidates(stack(finished).select("first", "doc_id"), stack(edges).distinct())
