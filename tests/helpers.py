@@ -1,6 +1,7 @@
 """Small tables and comparisons for the tests. All people and contacts here are made up."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -68,6 +69,18 @@ def duckdb_over(folder):
     return connection
 
 
+def despite_lost_shuffles(spark, job, every):
+    """Run a job while Spark forgets its shuffle output, as it does when it loses an executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        # Spark tries a stage four times, so three losses can never use up its attempts.
+        for _ in range(3):
+            wait([running], timeout=every)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return running.result()
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

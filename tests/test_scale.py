@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -10,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, duckdb_over, frame, nulls_last, rows_of
+from tests.helpers import bag, despite_lost_shuffles, duckdb_over, frame, nulls_last, rows_of
 from wardmart.jobs import layout
 from wardmart.operators import lookup
 from wardmart.operators.follow_ups import without_follow_up
@@ -181,14 +180,7 @@ def test_dates_ascend_across_partitions_with_null_last(spark, awkward_tables, qu
 
 @pytest.mark.usefixtures("as_if_large")
 def test_keys_come_out_the_same_when_shuffle_output_is_lost(spark, awkward_tables):
-    """Forgetting an executor's shuffle output is what Spark does when it loses the executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    with ThreadPoolExecutor(1) as pool:
-        building = pool.submit(star.fact_appointment, spark, awkward_tables)
-        # Spark tries a stage four times, so three losses can never use up its attempts.
-        for _ in range(3):
-            wait([building], timeout=0.7)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    built = despite_lost_shuffles(spark, lambda: star.fact_appointment(spark, awkward_tables), 0.7)
     with duckdb_over(awkward_tables) as connection:
         expected = connection.sql(star_sql.FACT_APPOINTMENT).fetchall()
-    assert bag(building.result()) == Counter(expected)
+    assert bag(built) == Counter(expected)

@@ -105,12 +105,13 @@ def fit_classes(
 
 
 def _comparable(patients_master: DataFrame) -> DataFrame:
-    """The compared fields as text, with names in one form and with blanks as nulls."""
+    """The compared fields as text, with names in one form and with unknown values as nulls."""
     given_first = F.regexp_replace(F.lower("full_name"), r"\A([^,]*),([^,]*)\z", "$2 $1")
     without_nickname = F.regexp_replace(given_first, r'"[^"]*"', " ")
     name = F.trim(F.regexp_replace(without_nickname, r"[\s\p{Z}]+", " "))
-    return patients_master.withColumn("name", name).select(
-        "patient_id", *(empty_to_null(F.col(field).cast("string")).alias(field) for field in FIELDS)
+    dob = F.nullif(F.col("dob").cast("string"), F.lit(UNKNOWN_BIRTH_DATE))
+    return patients_master.withColumns({"name": name, "dob": dob}).select(
+        "patient_id", *(empty_to_null(F.col(field)).alias(field) for field in FIELDS)
     )
 
 
