@@ -50,8 +50,11 @@ def test_documents_spread_over_tasks_round_trip(spark, chance, encode_whole):
     assert bag(decode_documents(encoded, bpe)) == Counter((k, text.encode()) for k, text in texts)
 
 
-def test_empty_tables_and_null_ids(spark):
+def test_empty_tables_broken_texts_and_null_ids(spark):
     bpe = byte_vocabulary()
+    # These bytes are damaged on purpose: FF is not UTF-8.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert encode_documents(broken, bpe, decode_again=True).first().decoded == "a\ufffd".encode()
     assert encode_documents(documents(spark, []), bpe).isEmpty()
     lists = frame(spark, [(1, None), (2, [None])], "doc_id long, ids array<int>")
     assert rows_of(decode_documents(lists, bpe)) == [(1, b""), (2, b"")]

@@ -6,7 +6,7 @@ from hashlib import sha256
 import duckdb
 import pytest
 
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, despite_lost_shuffles, rows_of
 from tests.llm.test_jaccard_join import brute_force
 from tests.llm.test_token_counts import counted_whole
 from wardmart.llm import queries, queries_sql
@@ -50,9 +50,9 @@ def test_token_counts(spark, samples, texts):
     assert bag(queries.token_counts(spark, samples)) == expected
 
 
-def test_near_duplicate_classes(spark, samples, texts):
-    found = queries.near_duplicate_classes(spark, samples).drop("copy_of")
-    assert rows_of(found) == brute_force([text for _, text in texts])
+def test_near_duplicate_classes_survive_lost_executors(spark, samples, texts):
+    found = despite_lost_shuffles(spark, lambda: queries.near_duplicate_classes(spark, samples), 2)
+    assert rows_of(found.drop("copy_of")) == brute_force([text for _, text in texts])
 
 
 def test_document_licenses(spark, samples, texts):
