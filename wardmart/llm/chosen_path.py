@@ -146,10 +146,11 @@ def _mixed_cells(cells: DataFrame, min_agreement: int) -> DataFrame:
     """The cells whose sets are on average too unlike the first to be candidates."""
     firsts = cells.where("doc_id = first").select("first", F.col("sketch").alias("first_sketch"))
     same = F.zip_with("sketch", "first_sketch", lambda token, other: token == other)
+    # Spark splits a hot key of a join only if the next step does not rely on that very key.
     return (
         cells.join(firsts, "first")
-        .groupBy("first")
+        .groupBy(F.struct("first").alias("cell"))
         .agg(F.avg(F.size(F.array_remove(same, False))).alias("agreement"))
         .where(F.col("agreement") < min_agreement)
-        .select("first")
+        .select("cell.first")
     )
