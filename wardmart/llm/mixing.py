@@ -7,6 +7,7 @@ documents in a seeded random order, for as long as that brings it nearer to its
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from wardmart.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A draw has 62 bits. Its top 16 name a slot, so no window sees more than a sliver of a source.
-_BITS_BELOW_SLOT = 46
+# A draw has 62 bits. These shifts leave its source, a 256th of that, a 256th of that, and itself.
+_SLOT_SHIFTS = (62, 54, 46, 0)
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,8 @@ def plan_mix(
     targets = fill_targets(scratch.pin(sources), budget_share, max_epochs).withColumn(
         "whole_epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     )
-    planned = _join_on_source(targets, _cutoffs(sizes, targets, seed), "left")
+    same_source = F.col("source").eqNullSafe(F.col("slot.source"))
+    planned = targets.join(_cutoffs(sizes, targets, seed), same_source, "left").drop("slot")
     return Mix(sizes, scratch.pin(planned.fillna({"cutoff": 0})), seed)
 
 
@@ -106,34 +108,25 @@ def fill_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
 
 
 def _cutoffs(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Find the slot in which each fractional epoch ends, and then the draw within that slot."""
-    draw = _draw(F.col("doc_id"), seed)
-    slot = F.struct("source", F.shiftright(draw, _BITS_BELOW_SLOT).alias("number"))
-    draws = sizes.select("source", slot.alias("slot"), draw.alias("draw"), "size")
-    fraction = F.col("target") - F.col("whole_epochs") * F.col("source_size")
-    last_slots = (
-        _join_on_source(_running_sizes(draws, ["source"], "slot"), targets)
-        .withColumn("missing", fraction - F.col("before"))
-        .where("missing > 0 AND missing <= size")
-        .select("slot", "missing")
-    )
-    helps = F.col("before") + F.col("size") / 2 < F.col("missing")
-    return (
-        _running_sizes(draws.join(last_slots, "slot"), ["source", "missing"], "draw")
-        .groupBy("source")
-        .agg(F.coalesce(F.max(F.when(helps, F.col("draw") + 1)), F.min("draw")).alias("cutoff"))
-    )
+    """Narrow down the draw at which each fractional epoch ends. No window sees a whole source."""
 
+    def slot(draw: Column, shift: int) -> Column:
+        return F.struct("source", F.shiftright(draw, shift).alias("number"))
 
-def _running_sizes(rows: DataFrame, group: list[str], order: str) -> DataFrame:
-    sized = rows.groupBy(*group, order).agg(F.sum("size").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy(*group).orderBy(order))
-    return sized.withColumn("before", so_far - F.col("size"))
-
-
-def _join_on_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    same = F.col("source").eqNullSafe(F.col("other"))
-    return left.join(right.withColumnRenamed("source", "other"), same, how).drop("other")
+    draw, size, missing = _draw(F.col("doc_id"), seed), F.col("size"), F.col("missing")
+    fraction = F.col("target") - F.col("whole_epochs") * F.col("source_size")
+    before = F.sum(size).over(Window.partitionBy("slot").orderBy("part")) - size
+    ends = targets.select(slot(F.lit(0).cast("long"), 0).alias("slot"), fraction.alias("missing"))
+    for coarse, fine in pairwise(_SLOT_SHIFTS):
+        ends = (
+            sizes.groupBy(slot(draw, coarse).alias("slot"), slot(draw, fine).alias("part"))
+            .agg(F.sum(size).alias("size"))
+            .join(ends.select("slot", "missing"), "slot")
+            .select(F.col("part").alias("slot"), size, (missing - before).alias("missing"))
+            .where((missing > 0) & (missing <= size))
+        )
+    is_taken = (missing > size / 2).cast("long")
+    return ends.select("slot", (F.col("slot.number") + is_taken).alias("cutoff"))
 
 
 def _draw(doc_id: Column, seed: int) -> Column:
