@@ -47,7 +47,7 @@ def test_likeness_falls_as_more_words_change(spark, scratch, chance):
         return mean(value for (value,) in pairs.select(likeness(F.col("a"), F.col("b"))).collect())
 
     same, touched, reworked, unrelated = map(mean_likeness, edits)
-    assert same == 1 > touched > 0.4 > reworked > 0.1 > unrelated
+    assert same == 1 > touched > 0.9 > reworked > 0.7 and unrelated < 0.05
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -19,6 +19,9 @@ from wardmart.llm.tables import broadcast_if_small, text_or_empty
 from wardmart.llm.words import terms
 from wardmart.scratch import Scratch
 
+HALVINGS = 11
+SUBSETS_PER_HALVING = 5
+
 _SEPARATOR = ":"
 
 
@@ -43,12 +46,7 @@ def build_lexicon(
 
 
 def fingerprint_documents(
-    docs: DataFrame,
-    lexicon: DataFrame,
-    keys: Sequence[str] = ("doc_id",),
-    halvings: int = 11,
-    subsets_per_halving: int = 3,
-    seed: int = 0,
+    docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), seed: int = 0
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each distinct combination of keys and text.
 
@@ -72,9 +70,9 @@ def fingerprint_documents(
     )
     whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("text_hash"))
     subsets = F.transform(
-        _random_subsets(F.col("terms"), halvings, subsets_per_halving, seed),
+        _random_subsets(F.col("terms"), seed),
         lambda subset: F.when(
-            F.size(subset) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(subset), 32))
+            F.size(subset) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(subset), 40))
         ).otherwise(""),
     )
     return kept.select(
@@ -84,22 +82,24 @@ def fingerprint_documents(
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
-    """The share of equal hashes, from 0 to 1, among the lexicons in which either text has terms."""
-    agreements = F.array_compact(
-        F.zip_with(
-            F.split(fingerprint, _SEPARATOR),
-            F.split(other, _SEPARATOR),
-            lambda ours, theirs: F.when((ours != "") | (theirs != ""), ours == theirs),
-        )
+    """An estimate of the Jaccard similarity of two texts' lexicon terms; 1 only if they are equal.
+
+    Of one subset of each size, about ``-log2(1 - similarity)`` hold shared terms and no others.
+    """
+    agrees = F.zip_with(
+        F.split(fingerprint, _SEPARATOR),
+        F.split(other, _SEPARATOR),
+        lambda ours, theirs: (ours == theirs) & (ours != ""),
     )
-    return F.size(F.array_remove(agreements, False)) / F.size(agreements)
+    estimate = 1 - F.pow(0.5, F.size(F.array_remove(agrees, False)) / SUBSETS_PER_HALVING)
+    return F.when(fingerprint == other, 1.0).otherwise(estimate)
 
 
 def _distinct_terms() -> Column:
     return F.array_distinct(F.transform(terms(text_or_empty()), lambda term: F.xxhash64(term)))
 
 
-def _random_subsets(hashes: Column, halvings: int, subsets_per_halving: int, seed: int) -> Column:
+def _random_subsets(hashes: Column, seed: int) -> Column:
     """A subset keeps the terms whose hash has drawn values at drawn bits; each bit halves it."""
     draws = random.Random(seed)
 
@@ -108,5 +108,5 @@ def _random_subsets(hashes: Column, halvings: int, subsets_per_halving: int, see
         wanted = draws.getrandbits(63) & mask
         return F.filter(hashes, lambda term: term.bitwiseAND(mask) == wanted)
 
-    sizes = [n_bits for n_bits in range(1, halvings + 1) for _ in range(subsets_per_halving)]
+    sizes = [n_bits for n_bits in range(1, HALVINGS + 1) for _ in range(SUBSETS_PER_HALVING)]
     return F.array(*map(subset, sizes))
