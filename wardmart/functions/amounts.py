@@ -11,7 +11,7 @@ _DIGITS = r"(?:\d++(?:\.\d*+)?|\.\d++)"
 # Spark's cast stalls or throws on enormous exponents, so it only sees those of up to four digits.
 _NUMERAL = rf" *[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})? *"
 _VANISHING = rf" *[+-]?(?:(?:0++(?:\.0*+)?|\.0++)[eE][+-]?\d+|{_DIGITS}[eE]-0*[1-9]\d{{4,}}) *"
-_HALF_WIDTH = Decimal(10**18)
+_HALF_WIDTH = Decimal(10**20)
 
 
 def parse_amount(text: Column, scale: int = 0) -> Column:
@@ -57,22 +57,23 @@ def ratio(numerator: Column, denominator: Column, factor: int = 1) -> Column:
     """
     quotient = F.try_divide(numerator.cast("double") * factor, denominator.cast("double"))
     lower = F.rint(F.abs(quotient) * 100 - 0.5)
-    # Twice the half hundredth. It is null only where a double has no room for hundredths.
-    twice = ((2 * lower + 1) * F.signum(denominator)).try_cast("decimal(16,0)")
-    scale = (200 * factor * F.signum(numerator)).cast("decimal(16,0)")
+    # Twice the half hundredth. It is null only where a double has little room for hundredths.
+    twice = ((2 * lower + 1) * F.signum(denominator)).try_cast("decimal(15,0)")
+    scale = (200 * factor * F.signum(numerator)).cast("decimal(15,0)")
     high, low = (
         scale * top - twice * bottom
         for top, bottom in zip(_halves(numerator), _halves(denominator), strict=True)
     )
-    surplus = F.coalesce(F.try_add(F.try_multiply(high, F.lit(_HALF_WIDTH)), low), high)
-    hundredths = F.when(surplus >= 0, lower + 1).otherwise(lower)
+    # Beyond these bounds the upper digits decide the sign on their own.
+    surplus = F.greatest(F.least(high, F.lit(2 * 10**15)), F.lit(-2 * 10**15)) * _HALF_WIDTH + low
+    hundredths = lower + F.when(surplus >= 0, 1).otherwise(0)
     return F.signum(quotient) * hundredths / 100 + 0.0
 
 
 def _halves(amount: Column) -> tuple[Column, Column]:
     """The upper and the lower digits of an amount, each of which can be multiplied exactly."""
-    low = amount % F.lit(_HALF_WIDTH)
-    return ((amount - low) / F.lit(_HALF_WIDTH)).cast("decimal(20,0)"), low.cast("decimal(21,3)")
+    width = F.lit(_HALF_WIDTH)
+    return F.call_function("div", amount, width), (amount % width).cast("decimal(22,2)")
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "UNKNOWN"
 
+# The few letters whose title case is not their upper case, such as ß, ǆ and ﬁ.
+_TITLED_OTHERWISE = "".join(c for c in map(chr, range(0x10000)) if c.lower().upper() != c.title())
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. Unlike with ``^...$``, a final line break fails."""
@@ -26,14 +29,14 @@ def tidy_lower(text: Column) -> Column:
 def tidy_title(text: Column) -> Column:
     """Trim, and upper-case just the first character of each space-separated word, as for places.
 
-    ``initcap`` gives Unicode's title case instead, such as Ss for ß, so it is only used on ASCII.
+    ``initcap`` gives title case instead, such as Ss for ß, so those texts go word by word.
     """
     words = F.transform(
         F.split(tidy_lower(text), " "),
         lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1),
     )
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.initcap(F.trim(text))).otherwise(F.array_join(words, " "))
+    is_usual = (F.octet_length(text) == F.length(text)) | ~text.rlike(f"[{_TITLED_OTHERWISE}]")
+    return F.when(is_usual, F.initcap(F.trim(text))).otherwise(F.array_join(words, " "))
 
 
 def normalize_category(

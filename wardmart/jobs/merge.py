@@ -54,7 +54,10 @@ def outbox(warehouse: Warehouse, fact: Fact) -> Table:
 
 
 def record_changes(warehouse: Warehouse, fact: Fact, changes: DataFrame) -> DataFrame:
-    """Append INSERT and DELETE rows to a fact's change log as one new commit."""
+    """Append INSERT and DELETE rows to a fact's change log as one new commit.
+
+    Streams get it at once or, if ``warehouse`` is a draft, when the next :func:`changing` ends.
+    """
     log = warehouse[fact.change_log]
     commit = log.append(
         changes.select(

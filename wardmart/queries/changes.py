@@ -32,7 +32,8 @@ def change_feed_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = staged_warehouse(spark, data_dir)
     before = warehouse.staging.cleaned(APPOINTMENTS)
     after = cleansing.clean(read_input(spark, data_dir, APPOINTMENTS_RELOAD), APPOINTMENTS)
-    return record_changes(warehouse, APPOINTMENT_FACT, diff(before, after)).drop(*_COMMIT_COLUMNS)
+    with warehouse.together() as draft:
+        return record_changes(draft, APPOINTMENT_FACT, diff(before, after)).drop(*_COMMIT_COLUMNS)
 
 
 def change_feed_billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,9 @@ def change_feed_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     def look_up(wanted: DataFrame, column: str) -> DataFrame:
         return narrowing(wanted, column)(warehouse.staging.master(BILLING))
 
-    with Scratch(spark) as scratch:
+    with warehouse.together() as draft, Scratch(spark) as scratch:
         found = masters.master_changes(look_up, landed, BILLING, scratch)
-        return record_changes(warehouse, BILLING_FACT, found).drop(*_COMMIT_COLUMNS)
+        return record_changes(draft, BILLING_FACT, found).drop(*_COMMIT_COLUMNS)
 
 
 def appointments_after_export(spark: SparkSession, data_dir: str) -> DataFrame:
