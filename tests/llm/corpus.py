@@ -47,8 +47,9 @@ def documents(spark, rows, partitions: int = 3):
 
 def awkward_texts(chance: random.Random, count: int, length: int) -> list[str]:
     """Texts of the characters that tokenizers treat specially, in runs of varying length."""
-    atoms = [*"ab'sSlt 19.,-\n\t\r", "'ll", "'re", "the", "é", "é", "ß", "中", "。", "٣", "½"]
-    atoms += ["\xa0", " ", "\x1c", "\x85", "\0", "▁", "😀", "<s>", "<|endoftext|>"]
+    atoms = [*"ab'sSlt 19.,-\n\t\r", "'ll", "'re", "the", "é", "e\u0301", "ß", "中", "。"]
+    atoms += ["\xa0", "\u2003", "\u2028", "\x1c", "\x85", "\0", "▁", "😀"]
+    atoms += ["٣", "½", "<s>", "<|endoftext|>"]
     return [
         "".join(chance.choice(atoms) * chance.choice([1, 1, 1, 2, 3, 25]) for _ in range(length))
         for _ in range(count)

@@ -25,7 +25,7 @@ from wardmart.llm.tables import repeated, text_or_empty
 
 # The split pattern of GPT-2 vocabularies, and the characters that its \s stands for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACES = "\t-\r \x85\xa0  -     　"
+_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 _SPACE = re.compile(f"[{_SPACES}]")
 # The pattern's look-ahead overflows tiktoken's stack on a very long run of white space.

@@ -41,7 +41,7 @@ class PieceModel:
     def load(cls, path: str) -> Self:
         """Read a ``.model`` file. One that normalises text is refused: no splice is proven then."""
         model = cls(Path(path).read_bytes())
-        probe = "ﬁ  A\té"
+        probe = "ﬁ  A\te\u0301"
         if not model._processor.normalize(probe).endswith(probe.replace(" ", _SPACE_MARK)):
             raise ValueError(f"{path} rewrites text before it splits it")
         return cls(model.model_file)
