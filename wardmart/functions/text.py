@@ -9,6 +9,8 @@ UNKNOWN = "UNKNOWN"
 
 # The few letters whose title case is not their upper case, such as ß, ǆ and ﬁ.
 _TITLED_OTHERWISE = "".join(c for c in map(chr, range(0x10000)) if c.lower().upper() != c.title())
+# Java tries the members of such a class one by one, so ASCII characters are passed over first.
+_HAS_TITLED_OTHERWISE = rf"\P{{ASCII}}(?<=[{_TITLED_OTHERWISE}])"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -35,7 +37,7 @@ def tidy_title(text: Column) -> Column:
         F.split(tidy_lower(text), " "),
         lambda word: F.overlay(word, F.upper(F.substring(word, 1, 1)), 1, 1),
     )
-    is_usual = (F.octet_length(text) == F.length(text)) | ~text.rlike(f"[{_TITLED_OTHERWISE}]")
+    is_usual = (F.octet_length(text) == F.length(text)) | ~text.rlike(_HAS_TITLED_OTHERWISE)
     return F.when(is_usual, F.initcap(F.trim(text))).otherwise(F.array_join(words, " "))
 
 
