@@ -132,6 +132,21 @@ def test_a_merge_is_atomic_and_can_be_repeated(spark, hospital, monkeypatch, mod
         assert bills_of(hospital) == expected
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["inserts first", "deletes first"])
+def test_mirroring_does_not_depend_on_the_order_of_batches(spark, hospital, order):
+    inserts = [
+        bill_change(1, "INSERT", "B1", 11),
+        bill_change(1, "INSERT", "B9", 90),
+        bill_change(2, "INSERT", "B2", 22),
+        bill_change(3, "INSERT", "B3", 33),
+    ]
+    deletes = [bill_change(2, "DELETE", bill_id, 1) for bill_id in ("B1", "B2", "B3", "B9")]
+    for batch in [inserts, deletes][::order]:
+        changes = frame(spark, batch, BILLING_FACT.change_schema())
+        fact = merge_changes(hospital, BILLING_FACT, changes, MergeMode.MIRROR)
+    assert rows_of(fact, "bill_id", "net_amount") == [("B2", 22), ("B3", 33), ("B4", 0)]
+
+
 def test_a_billing_delivery_ends_the_same_wherever_it_stops(hospital, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     land(landing, "billing_clean", "later.csv", bill("B3", "10", 33), bill("B0", "10", 5))

@@ -12,7 +12,13 @@ from wardmart.jobs.views import renew_kpis
 from wardmart.operators.bags import diff
 from wardmart.operators.upsert import REMOVED, Upsert
 from wardmart.plans import cleansing, loading, star
-from wardmart.plans.changes import APPLIED_CHANGE, is_insert, last_changes, precedence
+from wardmart.plans.changes import (
+    APPLIED_CHANGE,
+    is_from_later_commit,
+    is_insert,
+    last_changes,
+    precedence,
+)
 from wardmart.scratch import Scratch
 from wardmart.sources.landing import number_lines, read_lines
 from wardmart.sources.schemas import APPOINTMENT_FACT, APPOINTMENTS, FACTS, Fact
@@ -53,6 +59,11 @@ def outbox(warehouse: Warehouse, fact: Fact) -> Table:
     return warehouse[f"{fact.change_log}_outbox"]
 
 
+def deletions(warehouse: Warehouse, fact: Fact) -> Table:
+    """The ids that mirroring merges have deleted, each with the commit that did."""
+    return warehouse[f"{fact.table}_deletions"]
+
+
 def record_changes(warehouse: Warehouse, fact: Fact, changes: DataFrame) -> DataFrame:
     """Append INSERT and DELETE rows to a fact's change log as one new commit.
 
@@ -106,9 +117,12 @@ def merge_changes(
     Rows keep their surrogate keys, and added rows continue after the highest one. Merging a batch
     twice equals merging it once. Without ``rewrite``, only the changed rows are written.
     """
-    with Scratch(warehouse.spark) as scratch:
-        planned = plan_merge(warehouse, fact, changes, mode, scratch, force)
-        warehouse[fact.table].apply(planned, rewrite)
+    with warehouse.together() as draft, Scratch(warehouse.spark) as scratch:
+        planned = plan_merge(draft, fact, changes, mode, scratch, force)
+        draft[fact.table].apply(planned, rewrite)
+        if mode is MergeMode.MIRROR and not force:
+            deleted = last_changes(changes, fact).where(~is_insert())
+            deletions(draft, fact).append(deleted.select(fact.id, "commit_seq"))
     renew_kpis(warehouse)
     return warehouse.read(fact.table)
 
@@ -124,9 +138,12 @@ def plan_merge(
     """What each id's last change does to the stored fact, in a batch merge or in a refresh.
 
     A changed row remembers the change it came from and, unless forced, yields only to a newer one.
-    So late rows, repeated rows and replayed batches are harmless, by whichever route they come.
+    The :func:`deletions` do the same for rows that are gone. So late rows, repeated rows and
+    replayed batches are harmless, by whichever route they come.
     """
     winners = last_changes(changes, fact).withColumn(APPLIED_CHANGE, precedence(fact))
+    if not force and deletions(warehouse, fact).version():
+        winners = _not_deleted_since(scratch.pin(winners), deletions(warehouse, fact), fact)
     overwrite = [*fact.updatable, APPLIED_CHANGE]
     if mode is MergeMode.MIRROR:
         winners = winners.withColumn(REMOVED, ~is_insert())
@@ -137,12 +154,21 @@ def plan_merge(
         winners = _with_foreign_keys(warehouse, winners, scratch)
 
     applied, offered = F.col(APPLIED_CHANGE), F.col(f"change.{APPLIED_CHANGE}")
-    # Mirroring a change that was upserted before still has its foreign keys to set.
-    is_due = offered <= applied if mode is MergeMode.MIRROR else offered < applied
+    is_due = offered < applied
+    if mode is MergeMode.MIRROR:
+        # A DELETE yields to its commit's INSERT, and an upserted INSERT still has keys to set.
+        removes = F.col(f"change.{REMOVED}")
+        is_due = is_from_later_commit(offered, applied) | (~removes & (offered <= applied))
     only_if = None if force else applied.isNull() | is_due
     return warehouse[fact.table].plan_upsert(winners, fact.id, overwrite, scratch, only_if)
 
 
+def _not_deleted_since(changes: DataFrame, deleted: Table, fact: Fact) -> DataFrame:
+    known = deleted.look_up(changes, fact.id).toDF("deleted_id", "deleted_in")
+    overtaken = [F.col(fact.id) == F.col("deleted_id"), F.col("commit_seq") < F.col("deleted_in")]
+    return changes.join(known, overtaken, "left_anti")
+
+
 def _with_foreign_keys(warehouse: Warehouse, changes: DataFrame, scratch: Scratch) -> DataFrame:
     changes = star.with_patient_key(changes, warehouse.read(star.DIM_PATIENT))
     if "doctor_id" not in changes.columns:

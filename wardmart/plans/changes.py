@@ -41,6 +41,11 @@ def precedence(fact: Fact) -> Column:
     return F.struct(newest_first, sort_key(*fact.image[1:]).alias("image"))
 
 
+def is_from_later_commit(change: Column, other: Column) -> Column:
+    """Compare two values of :func:`precedence` by their commits alone."""
+    return change["inverted_commit_seq"] < other["inverted_commit_seq"]
+
+
 def run_history(changes: DataFrame, known_ids: DataFrame, fact: Fact) -> DataFrame:
     """What a merge after every refresh interval would insert, update and ignore.
 
