@@ -1,15 +1,25 @@
-"""Spliced chunks count exactly what SentencePiece counts on the whole text."""
+"""Spliced chunks count exactly what the tokenizer's own library counts on the whole text."""
 
+import json
+import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.helpers import bag
 from tests.llm.corpus import awkward_texts, documents, prose
 from wardmart.llm import token_counts
 from wardmart.llm.queries import piece_vocabulary
 from wardmart.llm.token_counts import count_tokens
+from wardmart.llm.token_models import load_token_model
+
+
+@pytest.fixture(scope="module")
+def byte_level_file():
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def counted_whole(rows):
@@ -41,5 +51,44 @@ def test_only_documents_that_fail_to_align_get_wider_overlaps(spark, scratch, ch
     assert attempts == [(16, 3), (512, 2), (16_384, 1)]
 
 
+def test_byte_level_counts_keep_added_tokens_whole(spark, scratch, chance, byte_level_file):
+    library = Tokenizer.from_file(str(byte_level_file))
+    texts = ["", prose(chance, 3000), "a<|endoftext|>" * 40, *awkward_texts(chance, 200, 60)]
+    expected = Counter(
+        (doc_id, len(text.encode()), len(library.encode(text, add_special_tokens=False)))
+        for doc_id, text in enumerate(texts)
+    )
+    model = load_token_model(str(byte_level_file))
+    assert bag(count_tokens(documents(spark, enumerate(texts)), model, scratch, 50, 40)) == expected
+
+
+def test_a_stable_boundary_splits_the_count_wherever_a_chunk_starts(chance, byte_level_file):
+    for model in (piece_vocabulary(), load_token_model(str(byte_level_file))):
+        for text in awkward_texts(chance, 300, 12):
+            cut = chance.randrange(len(text))
+            whole, chunk = model.token_starts(text), model.token_starts(text[cut:])
+            for at in {start + cut for start in chunk if start}:
+                if model.is_stable(text[at - 1], text[at]):
+                    after = sum(start + cut >= at for start in chunk)
+                    assert after == sum(start >= at for start in whole)
+
+
+@pytest.mark.parametrize(
+    ("change", "reason"),
+    [
+        ({"normalizer": {"type": "NFC"}}, "rewrites text"),
+        ({"pre_tokenizer": {"type": "Whitespace"}}, "byte-level pattern"),
+        ({"added_tokens": [{"single_word": True}]}, "text around them"),
+    ],
+)
+def test_a_tokenizer_without_proven_boundaries_is_refused(
+    tmp_path, byte_level_file, change, reason
+):
+    changed = tmp_path / "changed.json"
+    changed.write_text(json.dumps(json.loads(byte_level_file.read_bytes()) | change))
+    with pytest.raises(ValueError, match=reason):
+        load_token_model(str(changed))
+
+
 def test_an_empty_table(spark, scratch):
     assert count_tokens(documents(spark, []), piece_vocabulary(), scratch).isEmpty()

@@ -16,7 +16,8 @@ from wardmart.llm.licenses import scan_licenses
 from wardmart.llm.line_dedup import dedup_lines
 from wardmart.llm.mixing import Mix, plan_mix
 from wardmart.llm.tables import read_table
-from wardmart.llm.token_counts import PieceModel, count_tokens
+from wardmart.llm.token_counts import count_tokens
+from wardmart.llm.token_models import TokenModel, load_token_model
 from wardmart.llm.top_k import quantised, top_inner_products
 from wardmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wardmart.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -132,9 +133,9 @@ def byte_vocabulary(folder: str | None = None) -> ByteBpe:
     return ByteBpe.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
 
 
-def piece_vocabulary(folder: str | None = None) -> PieceModel:
+def piece_vocabulary(folder: str | None = None) -> TokenModel:
     """The vocabulary in which tokens are counted."""
-    return PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY))
+    return load_token_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY))
 
 
 def _is_held_out() -> Column:

@@ -2,83 +2,33 @@
 
 A long document is cut into overlapping chunks, which different tasks encode with offsets. The
 tokens near a chunk's ends may be wrong, so two neighbours are spliced at a *stable* boundary that
-both have in their overlap. A boundary is stable if its two characters stand side by side in no
-piece of the vocabulary: no merge can then cross it, and each side is tokenised as it is in the
-whole text. A document with an overlap that has no such boundary is cut again with wider overlaps.
+both have in their overlap: one that the tokenizer can never merge across, so that each side is
+tokenised as it is in the whole text (see :mod:`wardmart.llm.token_models`). A document with an
+overlap that has no such boundary is cut again with wider overlaps.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import islice, pairwise
-from pathlib import Path
-from typing import Self
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from wardmart.llm.batches import Rows, map_rows
 from wardmart.llm.tables import repeated, text_or_empty
+from wardmart.llm.token_models import TokenModel
 from wardmart.scratch import Scratch
 
 WIDENING = 32
 
-_SPACE_MARK = "▁"
 _BOUNDARIES_OFFERED = 4
 _DOCUMENT = ["doc_id", "digest", "n_bytes"]
 _DOCUMENT_SCHEMA = "doc_id long, digest string, n_bytes long"
 
 
-@dataclass(frozen=True)
-class PieceModel:
-    """A SentencePiece model that leaves its input as it is, apart from marking spaces."""
-
-    model_file: bytes = field(repr=False)
-
-    @classmethod
-    def load(cls, path: str) -> Self:
-        """Read a ``.model`` file. One that normalises text is refused: no splice is proven then."""
-        model = cls(Path(path).read_bytes())
-        probe = "ﬁ  A\te\u0301"
-        if not model._processor.normalize(probe).endswith(probe.replace(" ", _SPACE_MARK)):
-            raise ValueError(f"{path} rewrites text before it splits it")
-        return cls(model.model_file)
-
-    def count(self, text: str) -> int:
-        """The number of tokens of a text, without begin and end tokens."""
-        return len(self._processor.encode(text, return_type="numpy"))
-
-    def token_starts(self, text: str) -> list[int]:
-        """The character at which each token of a text starts."""
-        encoded = self._processor.encode(text, return_type="offset_mapping")
-        return [start for start, _ in encoded["offsets"]]
-
-    def stable_boundaries(
-        self, text: str, token_starts: list[int], zone: range
-    ) -> Iterator[tuple[int, int]]:
-        """The stable boundaries inside a zone of a text, each with the tokens before it."""
-        for position in zone[1:]:
-            before = bisect_left(token_starts, position)
-            pair = tuple(text[position - 1 : position + 1].replace(" ", _SPACE_MARK))
-            if token_starts[before : before + 1] == [position] and pair not in self._inner_pairs:
-                yield position, before
-
-    @cached_property
-    def _processor(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model_file)
-
-    @cached_property
-    def _inner_pairs(self) -> frozenset[tuple[str, str]]:
-        model = self._processor
-        ids = [index for index in range(model.vocab_size()) if not model.is_byte(index)]
-        return frozenset(pair for piece in model.id_to_piece(ids) for pair in pairwise(piece))
-
-
 def count_tokens(
     docs: DataFrame,
-    model: PieceModel,
+    model: TokenModel,
     scratch: Scratch,
     chunk_size: int = 1 << 15,
     overlap: int = 128,
@@ -109,7 +59,7 @@ def count_tokens(
         pending, overlap = long_texts.join(failed, "digest", "left_semi"), overlap * WIDENING
 
 
-def _encode_chunks(texts: DataFrame, model: PieceModel, step: int, overlap: int) -> DataFrame:
+def _encode_chunks(texts: DataFrame, model: TokenModel, step: int, overlap: int) -> DataFrame:
     """Per chunk: its tokens, and boundaries in both its overlaps as ``offset: tokens before``."""
 
     def cut(doc_id: int, digest: str, n_bytes: int, text: str) -> Rows:
@@ -120,7 +70,7 @@ def _encode_chunks(texts: DataFrame, model: PieceModel, step: int, overlap: int)
         token_starts = model.token_starts(text)
 
         def offer(zone: range) -> list[tuple[int, int]]:
-            found = islice(model.stable_boundaries(text, token_starts, zone), _BOUNDARIES_OFFERED)
+            found = islice(_stable_boundaries(model, text, token_starts, zone), _BOUNDARIES_OFFERED)
             return [(start + position, before) for position, before in found]
 
         head, tail = offer(range(min(overlap, len(text)))), offer(range(step, len(text)))
@@ -137,6 +87,17 @@ def _encode_chunks(texts: DataFrame, model: PieceModel, step: int, overlap: int)
     )
 
 
+def _stable_boundaries(
+    model: TokenModel, text: str, token_starts: list[int], zone: range
+) -> Iterator[tuple[int, int]]:
+    """The stable boundaries inside a zone of a text, each with the tokens before it."""
+    for position in zone[1:]:
+        before = bisect_left(token_starts, position)
+        starts_token = token_starts[before : before + 1] == [position]
+        if starts_token and model.is_stable(text[position - 1], text[position]):
+            yield position, before
+
+
 def _splice(chunks: DataFrame) -> DataFrame:
     """Count each chunk up to its splice, less what the next chunk has before that splice."""
     next_head = F.lead("head").over(Window.partitionBy(*_DOCUMENT).orderBy("start"))
