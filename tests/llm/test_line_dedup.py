@@ -52,6 +52,17 @@ def test_short_lines_go_only_as_part_of_a_block_even_across_sections(spark, scra
     assert rows_of(dedup_lines(docs, scratch), "doc_id", "text") == [*rows[:2], (3, f"{filler}end")]
 
 
+def test_a_block_of_frequent_lines_goes_though_their_first_holders_lack_it(spark, scratch):
+    menu, footer = ["Home page", "About us", "Contact"], "a footer that every page has"
+    filler = "".join(f"filler {number}\n" for number in range(SECTION_LINES - 1))
+    firsts = [*menu, footer, filler + "\n".join(menu), f"{footer}\nContact"]
+    later = ["\n".join([f"own {number}", *menu]) for number in range(12)]
+    later += [f"{footer}\nContact\nown {number}" for number in range(12, 24)]
+    found = dedup_lines(documents(spark, enumerate(firsts + later)), scratch)
+    expected = [*firsts[:-1], "Contact", *(f"own {number}" for number in range(24))]
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("drop_emptied", [False, True])
 def test_odd_rows(spark, scratch, drop_emptied):
     line = "a line that is long enough"

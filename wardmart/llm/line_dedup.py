@@ -2,15 +2,18 @@
 
 Shared line hashes show which documents overlap. A rare line pairs each holder with every earlier
 holder. A frequent line would make too many pairs that way, so it pairs each holder with the first
-only, which still has a copy of it. Each pair is aligned with patience diff.
+only, which still has a copy of it. A line that is too short to go alone is also hashed with its
+neighbours, since its first holder may have it in other company. So every block that an earlier
+document has yields a pair with such a document. Each pair is aligned with patience diff.
 
 Lines end at line feeds, and are compared without their outer spaces, tabs and carriage returns.
 A document is earlier if its ``doc_id`` is lower. Only hashes are shuffled to find the blocks.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +83,10 @@ def common_blocks(
     contents = F.flatten(F.sort_array(F.collect_set(F.array("number", "hash", "chars"))))
     sections = scratch.pin(shared.groupBy("section").agg(contents.alias("lines")))
     pairs = (
-        _overlapping_sections(shared, rare_limit)
+        _pairs_by_line(shared, rare_limit)
+        .union(_pairs_by_short_block(sections, min_block_chars, scratch))
+        .where("source.doc_id < section.doc_id")
+        .distinct()
         .join(sections.toDF("source", "source_lines"), "source")
         .join(sections, "section")
         .select(
@@ -128,7 +134,7 @@ def _shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return lines.join(scratch.pin(holders.drop("last_id")), ["hash", "chars"])
 
 
-def _overlapping_sections(shared: DataFrame, rare_limit: int) -> DataFrame:
+def _pairs_by_line(shared: DataFrame, rare_limit: int) -> DataFrame:
     telling = shared.where("chars > 0")
     is_rare = F.col("occurrences") <= rare_limit
     rare = telling.where(is_rare).select("hash", "section")
@@ -136,11 +142,48 @@ def _overlapping_sections(shared: DataFrame, rare_limit: int) -> DataFrame:
         rare.join(rare.toDF("hash", "source"), "hash")
         .select("section", "source")
         .union(telling.where(~is_rare).select("section", "first"))
-        .where("source.doc_id < section.doc_id")
-        .distinct()
     )
 
 
+def _pairs_by_short_block(sections: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
+    """Pair a block's holders with the first, line by line, as it may straddle their sections."""
+
+    def keyed_parts(document: tuple, parts: Rows) -> Rows:
+        lines = np.concatenate([lines for _, lines in sorted(parts)])
+        numbers, hashes, chars = lines.reshape(-1, 3).T.tolist()
+        found = set()
+        for block in _shortest_blocks(numbers, chars, min_chars):
+            # Unlike those of strings, hashes of numbers are the same in every process.
+            content = hash(tuple(hashes[block]))
+            for offset, number in enumerate(numbers[block]):
+                found.add((*document, number // SECTION_LINES, hash((content, offset))))
+        return found
+
+    holders = scratch.pin(
+        map_groups(
+            sections.select("section.*", "lines"),
+            ["doc_id", "text_hash"],
+            keyed_parts,
+            "doc_id long, text_hash long, part long, key long",
+        ).select(F.struct("doc_id", "text_hash", "part").alias("section"), "key")
+    )
+    firsts = scratch.pin(holders.groupBy("key").agg(F.min("section").alias("source")))
+    return holders.join(firsts, "key").select("section", "source")
+
+
+def _shortest_blocks(numbers: list[int], chars: list[int], min_chars: int) -> Iterator[slice]:
+    """From each short line that is not blank, the unbroken runs up and down to ``min_chars``."""
+    short = [at for at, size in enumerate(chars) if 0 < size < min_chars]
+    edged = [*numbers, None]
+    for start, step in product(short, (-1, 1)):
+        end, total = start, chars[start]
+        while total < min_chars and edged[end + step] == numbers[end] + step:
+            end += step
+            total += chars[end]
+        if total >= min_chars:
+            yield slice(min(start, end), max(start, end) + 1)
+
+
 def _aligned_runs(sections: Rows) -> Iterator[tuple[int, int, int, int]]:
     """Runs that are unbroken in both documents: first and last line, source line, characters."""
     aligned = set()
