@@ -2,9 +2,14 @@
 
 A stage takes the session, what the stage before it kept, and the folder of the input tables. All
 but the last return the columns they were given, whatever their names. Every stage accepts an empty
-table, nulls in any column and repeated rows; its operator says what becomes of them.
+table, nulls in any column and repeated rows; its operator says what becomes of them. A stage keeps
+its intermediate tables in ``scratch``, or without one in a new folder that stays.
+
+To run it: ``spark-submit corpus_pipeline.py <folder of the tables> <output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,36 +17,47 @@ from wardmart.llm.byte_bpe import encode_documents
 from wardmart.llm.jaccard_join import drop_near_duplicates
 from wardmart.llm.line_dedup import dedup_lines
 from wardmart.llm.queries import TOXIC_FROM, byte_vocabulary, toxicity_model, weighted_mix
-from wardmart.llm.tables import read_table
+from wardmart.llm.stages import run_stages
 from wardmart.llm.toxicity import drop_toxic
-from wardmart.scratch import Scratch
+from wardmart.scratch import Scratch, new_folder
+from wardmart.session import get_session
 
 
-def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_toxic_documents(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Drop what the model, fitted to the folder's labels, rejects. Null texts score as empty."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_FROM)
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_repeated_lines(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Delete the blocks that earlier documents have, and drop documents that had nothing else.
 
     A text that was null or empty before stays. ``n_chars`` becomes the length of the new text.
     """
-    shortened = dedup_lines(docs, Scratch(spark), drop_emptied=True)
+    shortened = dedup_lines(docs, scratch or Scratch(spark), drop_emptied=True)
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Keep the lowest id of each group of near duplicates. Texts without words are one group."""
-    return drop_near_duplicates(docs, Scratch(spark))
+    return drop_near_duplicates(docs, scratch or Scratch(spark))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Repeat or leave out documents until each source meets its target. Repeats keep their id."""
-    return weighted_mix(docs, Scratch(spark)).apply(docs)
+    return weighted_mix(docs, scratch or Scratch(spark)).apply(docs)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Each row's token ``ids`` (none for a null text), and a digest of what they decode to."""
     return encode_documents(docs, byte_vocabulary(), decode_again=True).select(
         "doc_id",
@@ -60,9 +76,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each written to the shared folder and read again."""
-    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
-    for _, stage in STAGES:
-        docs = scratch.pin(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, each written as Parquet and read again.
+
+    They are written under the shared folder, or under ``output``, where a rerun resumes them.
+    """
+    *_, last = run_stages(spark, STAGES, sf_dir, output or new_folder(spark, "pipeline"))
+    return last.rows
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's row count and folder as it ends."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the stages are written; a rerun resumes there")
+    options = parser.parse_args(arguments)
+    for stage in run_stages(get_session(), STAGES, options.tables, options.output):
+        print(stage.name, stage.rows.count(), stage.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
