@@ -69,5 +69,9 @@ def test_every_stage_takes_effect_on_what_the_last_kept(
         assert row.decoded_sha256 == sha256(text.encode()).hexdigest()
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
-    assert not bag(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])))
+def test_empty_tables_pass_through_all_stages_and_the_command_reports_them(spark, tmp_path, capsys):
+    tables, output = write_tables(spark, tmp_path, [], []), str(tmp_path / "output")
+    assert not bag(corpus_pipeline.run(spark, tables, output))
+    corpus_pipeline.main([tables, output])
+    reported = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert reported == [[name, "0"] for name, _ in corpus_pipeline.STAGES]
