@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.helpers import frame, rows_of
 from tests.llm.corpus import words
 from wardmart.llm.queries import URL_RULES
 from wardmart.llm.url_filter import apply_rules, judge_urls
-from wardmart.llm.url_model import fit_markov_model
+from wardmart.llm.url_model import UrlModel, fit_markov_model
 
 PAGES = "page_id long, url string, host string, verdict string, rejected string"
 PARSED = {
@@ -30,6 +31,21 @@ def pages(spark, urls):
     return frame(spark, [(n, url, "x", "x", "x") for n, url in enumerate(urls)], PAGES)
 
 
+def trigrams(url):
+    padded = f"\x02\x02{url}\x03"
+    return [padded[at : at + 3] for at in range(len(url) + 1)]
+
+
+def smoothed(urls, gram):
+    """The Witten-Bell chance of a gram's last character, straight from the definition."""
+    seen = (other for url in urls for other in trigrams(url))
+    after = Counter(other[-1] for other in seen if other[:-1].endswith(gram[:-1]))
+    shorter = smoothed(urls, gram[1:]) if gram[1:] else 1 / 0x110000
+    if not after:
+        return shorter
+    return (after[gram[-1]] + len(after) * shorter) / (after.total() + len(after))
+
+
 def test_the_longest_fitting_rule_wins(spark):
     found = rows_of(apply_rules(pages(spark, PARSED), URL_RULES))
     assert [row[2:] for row in found] == list(PARSED.values())
@@ -54,30 +70,50 @@ def test_unruled_urls_are_judged_by_their_likeness_to_ruled_ones(spark, scratch,
     assert sum((row.block_probability - bad) ** 2 for row, bad in unruled) / 200 < 0.05
 
 
-def test_the_model_is_witten_bell_over_all_counts_and_its_size_is_bounded(spark, chance):
+def test_a_word_with_few_examples_still_tells_among_many_urls(spark, scratch):
+    marks = {"ok.test": "kvjxzq", "bad.test": "qzxjvk"}
+    urls = [f"https://{host}/{'page/' * 40}{n}" for host in marks for n in range(4000)]
+    urls += [f"https://{host}/{mark}/{n}" for host, mark in marks.items() for n in range(10)]
+    urls += [f"https://new.test/{mark}/1" for mark in marks.values()]
+    found = judge_urls(pages(spark, urls), {"ok.test/": "allow", "bad.test/": "block"}, scratch)
+    good, bad = found.where("rule IS NULL").orderBy("page_id").collect()
+    assert (good.verdict, bad.verdict) == ("allow", "block")
+    assert good.block_probability < 0.1 and bad.block_probability > 0.9
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_model_is_witten_bell_and_keeps_all_that_is_seen_often_enough(spark, scratch, chance):
     urls = ["".join(chance.choices("ab😀", [5, 2, 1], k=chance.randint(0, 9))) for _ in range(150)]
     table = frame(spark, zip(urls * 2), "url string")
-
-    def smoothed(history, character):
-        padded = ["\x02\x02" + url + "\x03" for url in urls * 2]
-        after = Counter(
-            text[at]
-            for text in padded
-            for at in range(2, len(text))
-            if text[:at].endswith(history)
-        )
-        shorter = smoothed(history[1:], character) if history else 1 / 0x110000
-        if not after:
-            return shorter
-        return (after[character] + len(after) * shorter) / (after.total() + len(after))
-
-    whole, pruned = (fit_markov_model(table, 2, min_share) for min_share in (0.0, 0.1))
-    assert sum(len(shares) for _, shares in pruned.contexts.values()) <= 3 / 0.1
-    for history in ("\x02\x02", "ab", "😀😀", "zb"):
-        for character in "ab😀z\x03":
-            assert math.isclose(whole.probability(history, character), smoothed(history, character))
-        seen = sum(pruned.probability(history, character) for character in "ab😀\x03")
-        assert seen + (0x110000 - 4) * pruned.probability(history, "z") == pytest.approx(1)
+    models = [fit_markov_model(table, scratch, 2, min_count) for min_count in (2, 160)]
+
+    counts = Counter(gram[at:] for url in urls * 2 for gram in trigrams(url) for at in range(3))
+    for model, min_count in zip(models, (2, 160)):
+        kept = {row.context + last for row in model.contexts.collect() for last in row.shares}
+        assert kept == {gram for gram, count in counts.items() if count >= min_count}
+
+    histories = "\x02\x02", "ab", "😀😀", "zb"
+    grams = [history + character for history in histories for character in "ab😀z\x03"]
+    asked = frame(spark, zip(grams), "gram string")
+    whole, pruned = (dict(model.probabilities(asked).collect()) for model in models)
+    assert all(math.isclose(whole[gram], smoothed(urls * 2, gram)) for gram in grams)
+    for history in histories:
+        seen = sum(pruned[history + character] for character in "ab😀\x03")
+        assert seen + (0x110000 - 4) * pruned[history + "z"] == pytest.approx(1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_row_gets_the_mean_log_ratio_of_its_characters(spark, scratch):
+    good, bad = ["abab", "aab", ""] * 2, ["b😀b", "bba"] * 2
+    tables = (frame(spark, zip(urls), "url string") for urls in (good, bad))
+    model = UrlModel(*(fit_markov_model(table, scratch, 2, 2) for table in tables))
+    urls = ["ababab", "ababab", "b😀bz", "", None]
+    found = model.with_log_ratio(pages(spark, urls), scratch).orderBy("page_id").collect()
+
+    assert [row.url for row in found] == urls
+    for row in found:
+        ratios = [smoothed(bad, gram) / smoothed(good, gram) for gram in trigrams(row.url or "")]
+        assert math.isclose(row.log_ratio, fmean(map(math.log, ratios)))
 
 
 @pytest.mark.parametrize("urls", [[], ["http://a.net/", None], ["http://a.org/", "http://a.net/"]])

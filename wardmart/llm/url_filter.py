@@ -32,7 +32,7 @@ def judge_urls(
         model = fit_url_model(ruled.withColumn("rejected", F.col("verdict") == BLOCK), scratch)
     guess = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return (
-        ruled.withColumn("log_ratio", model.log_ratio(F.col("url")))
+        model.with_log_ratio(ruled, scratch)
         .withColumn("block_probability", model.rejection_probability(F.col("log_ratio")))
         .withColumn("verdict", F.coalesce("verdict", guess))
     )

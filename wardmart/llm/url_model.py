@@ -1,15 +1,16 @@
-"""Telling rejected from accepted URLs by the ratio of two character language models."""
+"""Telling rejected from accepted URLs by the ratio of two character language models.
+
+The models are tables that grow with the URLs they learn from. A URL is scored by joining its
+n-grams to them, so no machine has to hold a whole model.
+"""
 
-import math
 from dataclasses import dataclass
-from functools import lru_cache
-from statistics import fmean
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmart.llm.tables import packed
 from wardmart.scratch import Scratch
 
 CALIBRATION_FOLDS = 5
@@ -22,22 +23,33 @@ _CODE_POINTS = 0x110000
 class MarkovModel:
     """A variable-order Markov model with Witten-Bell smoothing.
 
-    ``contexts`` maps each context that was seen often enough to the weight it leaves to the next
-    shorter context, and to its own share of the probability of each frequent next character.
+    ``contexts`` has a row for each ``context`` that was seen often enough: the ``backoff`` weight
+    it leaves to the next shorter context, and ``shares``, which maps each frequent next character
+    to the context's own share of its probability.
     """
 
     order: int
-    contexts: dict[str, tuple[float, dict[str, float]]]
+    contexts: DataFrame
+
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """Each ``gram`` and the ``chance`` of its last character after the others. Never 0.
 
-    def probability(self, history: str, character: str) -> float:
-        """The chance of a character after the ``order`` characters of ``history``. Never 0."""
-        chance = 1 / _CODE_POINTS
-        for start in range(self.order, -1, -1):
-            if (context := self.contexts.get(history[start:])) is None:
-                break
-            backoff, shares = context
-            chance = shares.get(character, 0.0) + backoff * chance
-        return chance
+        The given grams must be distinct, and ``order + 1`` characters long.
+        """
+        share = F.zeroifnull(F.try_element_at("shares", F.col("next"))).alias("share")
+        step, known = F.struct(F.length("context"), share, "backoff"), F.isnotnull("backoff")
+        chance = F.aggregate(
+            F.sort_array(F.collect_list(F.when(known, step))),
+            F.lit(1 / _CODE_POINTS),
+            lambda shorter, longer: longer["share"] + longer["backoff"] * shorter,
+        )
+        return (
+            _in_contexts(grams, self.order)
+            .join(self.contexts, "context", "left")
+            .where(known | (F.col("context") == ""))
+            .groupBy("gram")
+            .agg(chance.alias("chance"))
+        )
 
 
 @dataclass(frozen=True)
@@ -49,28 +61,28 @@ class UrlModel:
     slope: float = 0.0
     intercept: float = 0.0
 
-    def log_ratio(self, url: Column) -> Column:
-        """A URL's log-likelihood as a rejected one less that as an accepted one, per character.
+    def with_log_ratio(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """The rows, with all their columns and the ``log_ratio`` of their ``url``.
 
+        That is its log-likelihood as a rejected URL less that as an accepted one, per character.
         The end of the URL counts as a character, and null reads as empty.
         """
-        order = self.accepted.order
-
-        def gram_ratio(gram: str) -> float:
-            step = gram[:order], gram[order]
-            return math.log(self.rejected.probability(*step) / self.accepted.probability(*step))
-
-        @F.arrow_udf("double")
-        def url_log_ratio(urls: pa.Array) -> pa.Array:
-            ratio = lru_cache(maxsize=1 << 16)(gram_ratio)
-            padded = (_START * order + (text or "") + _END for text in urls.to_pylist())
-            means = [
-                fmean(ratio(text[at : at + order + 1]) for at in range(len(text) - order))
-                for text in padded
-            ]
-            return pa.array(means, pa.float64())
-
-        return url_log_ratio(url)
+        numbered = scratch.pin(packed(rows).withColumn("number", F.monotonically_increasing_id()))
+        grams = _grams(numbered.select("number", "row.url"), self.accepted.order)
+        distinct = scratch.pin(grams.select("gram").distinct())
+        # Decimals add up alike in any order, so equal URLs get equal means.
+        ratio = F.log(F.col("rejected") / F.col("accepted")).cast("decimal(18, 15)")
+        ratios = scratch.pin(
+            self.accepted.probabilities(distinct)
+            .toDF("gram", "accepted")
+            .join(self.rejected.probabilities(distinct).toDF("gram", "rejected"), "gram")
+            .select("gram", ratio.alias("ratio"))
+        )
+        mean = F.sum("ratio").cast("double") / F.count("*")
+        # Spark takes the grams to be as small as their URLs, and would broadcast far too many.
+        means = grams.join(ratios.hint("merge"), "gram").groupBy("number").agg(mean.alias("mean"))
+        scored = F.col("row").withField("log_ratio", F.col("mean"))
+        return numbered.join(means, "number").select(scored.alias("row")).select("row.*")
 
     def rejection_probability(self, log_ratio: Column) -> Column:
         """The calibrated chance that a URL with this ratio is to be rejected."""
@@ -78,55 +90,72 @@ class UrlModel:
 
 
 def fit_url_model(
-    labelled: DataFrame, scratch: Scratch, order: int = 6, min_share: float = 2e-5
+    labelled: DataFrame, scratch: Scratch, order: int = 6, min_count: int = 2
 ) -> UrlModel:
     """Fit both models to all distinct rows of ``url`` and boolean ``rejected`` without a null.
 
     Four fifths of the URLs are counted, and the rest calibrate. A character gets its own
-    probability in a context of up to ``order`` characters if it was seen there twice, and in
-    ``min_share`` of all positions; else a shorter context speaks for it. So each model has at most
-    ``(order + 1) / min_share`` entries, whatever the data. Without any rows, all chances are 1/2.
+    probability in a context of up to ``order`` characters if it was seen there ``min_count`` times,
+    however many URLs there are; else a shorter context speaks for it. Without any rows, all chances
+    are 1/2. The models are tables in ``scratch``, and last as long as it does.
     """
     urls = scratch.pin(labelled.select("url", "rejected").dropna().distinct())
     calibrates = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
     counted = urls.where(~calibrates)
-    accepted = fit_markov_model(counted.where("NOT rejected"), order, min_share)
-    rejected = fit_markov_model(counted.where("rejected"), order, min_share)
+    accepted = fit_markov_model(counted.where("NOT rejected"), scratch, order, min_count)
+    rejected = fit_markov_model(counted.where("rejected"), scratch, order, min_count)
 
     # A mean log-likelihood is bounded, and so is the number of its rounded values.
-    ratio = F.round(UrlModel(accepted, rejected).log_ratio(F.col("url")), 2).alias("ratio")
-    bins = urls.where(calibrates).select(ratio, "rejected").groupBy("ratio", "rejected").count()
+    held_out = UrlModel(accepted, rejected).with_log_ratio(urls.where(calibrates), scratch)
+    bins = held_out.groupBy(F.round("log_ratio", 2), "rejected").count()
     histogram = np.array(sorted(bins.collect()), float).reshape(-1, 3)
     return UrlModel(accepted, rejected, *_platt_scaling(*histogram.T))
 
 
-def fit_markov_model(urls: DataFrame, order: int, min_share: float) -> MarkovModel:
+def fit_markov_model(urls: DataFrame, scratch: Scratch, order: int, min_count: int) -> MarkovModel:
     """Count the longest n-grams of all URLs, and derive the shorter ones from those counts."""
-    positions = urls.agg(F.sum(F.length("url") + 1)).first()[0] or 0
-    frequent = F.col("count") >= max(2, min_share * positions)
-    characters = F.split(F.concat(F.lit(_START * order), "url", F.lit(_END)), "")
-    histories = [F.substring("gram", start + 1, order - start) for start in range(order + 1)]
-    rows = (
-        urls.select(characters.alias("characters"))
-        .select("characters", F.explode(F.sequence(F.lit(1), F.size("characters") - order)))
-        .groupBy(F.array_join(F.slice("characters", F.col("col"), order + 1), "").alias("gram"))
-        .count()
-        .withColumn("context", F.explode(F.array(*histories)))
-        .groupBy("context", F.substring("gram", order + 1, 1).alias("next"))
+    frequent = F.when(F.col("count") >= min_count, F.struct("count", "next"))
+    shares = F.transform("kept.count", lambda count: count / F.col("mass"))
+    contexts = (
+        _in_contexts(_grams(urls.select("url"), order).groupBy("gram").count(), order)
+        .groupBy("context", "next")
         .agg(F.sum("count").alias("count"))
         .groupBy("context")
         .agg(
             (F.sum("count") + F.count("*")).alias("mass"),
-            F.collect_list(F.when(frequent, F.struct("next", "count"))).alias("kept"),
+            F.sum(frequent["count"]).alias("kept_mass"),
+            # A map is searched from its start, so the most frequent characters come first.
+            F.sort_array(F.collect_list(frequent), asc=False).alias("kept"),
         )
         .where("size(kept) > 0")
-        .collect()
+        .select(
+            "context",
+            (1 - F.col("kept_mass") / F.col("mass")).alias("backoff"),
+            F.map_from_arrays("kept.next", shares).alias("shares"),
+        )
+    )
+    return MarkovModel(order, scratch.pin(contexts))
+
+
+def _grams(rows: DataFrame, order: int) -> DataFrame:
+    """In place of ``url``, a ``gram`` for each of its characters and its end, with the history."""
+    padded = F.concat(F.lit(_START * order), F.nvl("url", F.lit("")), F.lit(_END))
+    return (
+        rows.withColumn("characters", F.split(padded, ""))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("characters") - order)))
+        .withColumn("gram", F.array_join(F.slice("characters", F.col("start"), order + 1), ""))
+        .drop("url", "characters", "start")
+    )
+
+
+def _in_contexts(grams: DataFrame, order: int) -> DataFrame:
+    """Each ``gram`` once for every ``context``, of any length, of its ``next`` character."""
+    histories = [F.substring("gram", start + 1, order - start) for start in range(order + 1)]
+    return grams.select(
+        "*",
+        F.explode(F.array(*histories)).alias("context"),
+        F.substring("gram", order + 1, 1).alias("next"),
     )
-    contexts = {}
-    for context, mass, kept in rows:
-        backoff = 1 - sum(count for _, count in kept) / mass
-        contexts[context] = backoff, {character: count / mass for character, count in kept}
-    return MarkovModel(order, contexts)
 
 
 def _platt_scaling(
