@@ -33,6 +33,17 @@ def test_fingerprints_are_equal_exactly_when_the_kept_terms_are(spark, scratch,
     assert len(pairs) == len(dict(pairs)) == len(set(kept.values())) < len(texts) - 30
 
 
+def test_the_rare_end_of_the_band_holds_in_a_large_corpus(spark, scratch):
+    # Among 400,000 rows, an IDF of 0.8 is that of a term in 13.2 of them.
+    texts = ["apple"] * 14 + ["pear"] * 14 + ["quince"] * 13
+    filler = spark.range(400_000 - len(texts)).select(F.lit("filler").alias("text"))
+    lexicon = build_lexicon(filler.union(frame(spark, zip(texts), "text string")), scratch)
+    docs = documents(spark, enumerate(["apple", "Apple, quince filler", "pear"]))
+    prints = dict(fingerprint_documents(docs, lexicon).collect())
+    assert lexicon.count() == 2
+    assert prints[0] == prints[1] != prints[2]
+
+
 def test_likeness_falls_as_more_words_change(spark, scratch, chance):
     texts = [prose(chance, 200) for _ in range(200)]
     lexicon = build_lexicon(documents(spark, enumerate(texts)), scratch)
