@@ -61,6 +61,21 @@ def test_likeness_falls_as_more_words_change(spark, scratch, chance):
     assert same == 1 > touched > 0.9 > reworked > 0.7 and unrelated < 0.05
 
 
+def test_likeness_holds_for_very_long_texts(spark, scratch):
+    def text(start, count=150_000):
+        return " ".join(f"w{number}" for number in range(start, start + count))
+
+    # The first two share 130,000 of their 170,000 terms, and the others share none with them.
+    docs = documents(spark, enumerate([text(0), text(20_000), text(200_000), text(400_000, 9)]))
+    lexicon = build_lexicon(docs, scratch, idf_band=(0.0, 1.0))
+    prints = dict(fingerprint_documents(docs, lexicon).collect())
+    pairs = [(prints[a], prints[b]) for a, b in [(0, 1), (0, 2), (0, 3), (3, 0)]]
+    found = frame(spark, pairs, "a string, b string").select(likeness(F.col("a"), F.col("b")))
+    near, *unrelated = (value for (value,) in found.collect())
+    assert near == pytest.approx(13 / 17, abs=0.2)
+    assert unrelated == [0, 0, 0]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, scratch, chance, monkeypatch):
     docs = documents(spark, [(number, prose(chance, 30)) for number in range(60)])

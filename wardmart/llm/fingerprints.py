@@ -5,8 +5,9 @@ inverse document frequency form the lexicon (Chowdhury et al., 2002). A document
 terms are sorted and hashed, which ignores order, repeats, case, stop words and most typing errors.
 
 One other term would change that hash, so random subsets of the lexicon are hashed as well (Kołcz,
-Chowdhury and Alspector, 2004). They keep a half, a quarter and so on of the terms. The more two
-documents differ, the fewer subsets miss all their differences, whatever their length.
+Chowdhury and Alspector, 2004). They keep a half, a quarter and so on of the terms, until a
+document has none left. The more two documents differ, the fewer subsets miss all their differences,
+whatever their length.
 """
 
 import random
@@ -19,6 +20,7 @@ from wardmart.llm.tables import broadcast_if_small, text_or_empty
 from wardmart.llm.words import terms
 from wardmart.scratch import Scratch
 
+# Every fingerprint has this many sizes of subset. Sparser ones follow while any terms are left.
 HALVINGS = 11
 SUBSETS_PER_HALVING = 5
 
@@ -60,10 +62,11 @@ def fingerprint_documents(
         .where(F.col("term").isNotNull() | (F.zeroifnull("position") == 0))
         .groupBy(*aliases, "text_hash")
         .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+        .withColumn("subsets", _random_subsets(F.col("terms"), seed))
     )
     whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("text_hash"))
     subsets = F.transform(
-        _random_subsets(F.col("terms"), seed),
+        F.concat("subsets", _sparser_subsets(F.col("subsets"), seed)),
         lambda subset: F.when(
             F.size(subset) > 0, F.hex(F.shiftrightunsigned(F.xxhash64(subset), 40))
         ).otherwise(""),
@@ -82,7 +85,7 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     agrees = F.zip_with(
         F.split(fingerprint, _SEPARATOR),
         F.split(other, _SEPARATOR),
-        lambda ours, theirs: (ours == theirs) & (ours != ""),
+        lambda ours, theirs: ours.eqNullSafe(theirs) & (ours != ""),
     )
     estimate = 1 - F.pow(0.5, F.size(F.array_remove(agrees, False)) / SUBSETS_PER_HALVING)
     return F.when(fingerprint == other, 1.0).otherwise(estimate)
@@ -103,3 +106,19 @@ def _random_subsets(hashes: Column, seed: int) -> Column:
 
     sizes = [n_bits for n_bits in range(1, HALVINGS + 1) for _ in range(SUBSETS_PER_HALVING)]
     return F.array(*map(subset, sizes))
+
+
+def _sparser_subsets(subsets: Column, seed: int) -> Column:
+    """The sparsest of the subsets, halved again and again until all of them are empty."""
+    sparsest = F.slice(subsets, -SUBSETS_PER_HALVING, SUBSETS_PER_HALVING)
+
+    def leading_zeros(term: Column) -> Column:
+        return 64 - F.length(F.bin(F.xxhash64(term, F.lit(seed))))
+
+    def halved(_: Column, index: Column) -> Column:
+        return F.transform(
+            sparsest, lambda subset: F.filter(subset, lambda term: leading_zeros(term) > index)
+        )
+
+    n_halvings = F.zeroifnull(F.array_max(F.transform(F.flatten(sparsest), leading_zeros)))
+    return F.flatten(F.transform(F.array_repeat(F.lit(0), n_halvings), halved))
