@@ -58,9 +58,24 @@ def test_a_block_of_frequent_lines_goes_though_their_first_holders_lack_it(spark
     firsts = [*menu, footer, filler + "\n".join(menu), f"{footer}\nContact"]
     later = ["\n".join([f"own {number}", *menu]) for number in range(12)]
     later += [f"{footer}\nContact\nown {number}" for number in range(12, 24)]
-    found = dedup_lines(documents(spark, enumerate(firsts + later)), scratch)
-    expected = [*firsts[:-1], "Contact", *(f"own {number}" for number in range(24))]
-    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+    docs = documents(spark, enumerate(firsts + later))
+    # Of the short lines, only "Contact" has enough holders to go alone as well.
+    expected = [*firsts[:-2], filler + "\n".join(menu[:-1]), "", *(f"own {n}" for n in range(24))]
+    assert rows_of(dedup_lines(docs, scratch), "doc_id", "text") == list(enumerate(expected))
+
+    blocks = common_blocks(docs, scratch).where("last_line > first_line")
+    assert rows_of(blocks, "doc_id", "first_line", "last_line", "source_doc_id") == [
+        *((doc_id, 1, 3, 4) for doc_id in range(6, 18)),
+        *((doc_id, 0, 1, 5) for doc_id in range(18, 30)),
+    ]
+
+
+def test_a_lone_short_line_goes_if_many_documents_have_it(spark, scratch):
+    many = [(n, f"own {n}\nRead more\nend {n}\n\n Read more") for n in range(20)]
+    few = [(n, f"own {n}\nYes\nend {n}\nYes") for n in range(20, 39)] * 2
+    found = dedup_lines(documents(spark, many + few), scratch)
+    later = [(n, f"own {n}\nend {n}\n") for n in range(1, 20)]
+    assert bag(found, "doc_id", "text") == Counter([many[0], *later, *few])
 
 
 @pytest.mark.parametrize("drop_emptied", [False, True])

@@ -5,6 +5,7 @@ holder. A frequent line would make too many pairs that way, so it pairs each hol
 only, which still has a copy of it. A line that is too short to go alone is also hashed with its
 neighbours, since its first holder may have it in other company. So every block that an earlier
 document has yields a pair with such a document. Each pair is aligned with patience diff.
+A short line that many documents have is no chance match, and is a block by itself.
 
 Lines end at line feeds, and are compared without their outer spaces, tabs and carriage returns.
 A document is earlier if its ``doc_id`` is lower. Only hashes are shuffled to find the blocks.
@@ -32,16 +33,18 @@ def dedup_lines(
     min_block_chars: int = 20,
     rare_limit: int = 8,
     drop_emptied: bool = False,
+    min_holders: int = 20,
 ) -> DataFrame:
     """The documents, with all their columns, and ``text`` without its :func:`common_blocks`.
 
-    A line of ``min_block_chars`` that an earlier document has is always deleted, and a shorter one
-    only as part of a block that long. The first document with a line keeps it, however often it has
-    it. Null texts and rows without an id are unchanged, and repeated rows are changed alike. A
-    document that loses all but white space stays, unless ``drop_emptied`` is set.
+    A line of ``min_block_chars`` that an earlier document has is always deleted. A shorter one goes
+    as part of a block that long, or if it is not blank and ``min_holders`` documents have it. The
+    first document with a line keeps it, however often it has it. Null texts and rows without an id
+    are unchanged, and repeated rows are changed alike. A document that loses all but white space
+    stays, unless ``drop_emptied`` is set.
     """
     deletions = (
-        common_blocks(docs, scratch, min_block_chars, rare_limit)
+        common_blocks(docs, scratch, min_block_chars, rare_limit, min_holders)
         .select("doc_id", "text_hash", F.explode(F.sequence("first_line", "last_line")))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("col").alias("deleted"))
@@ -64,13 +67,18 @@ def dedup_lines(
 
 
 def common_blocks(
-    docs: DataFrame, scratch: Scratch, min_block_chars: int = 20, rare_limit: int = 8
+    docs: DataFrame,
+    scratch: Scratch,
+    min_block_chars: int = 20,
+    rare_limit: int = 8,
+    min_holders: int = 20,
 ) -> DataFrame:
     """The aligned runs of lines, of ``min_block_chars`` or more, that earlier documents have.
 
     Returns ``doc_id`` and ``text_hash``, which tells texts of one id apart, ``first_line`` and
     ``last_line`` counted from 0, ``source_doc_id`` and ``source_first_line``. Blocks from different
-    sources can overlap. A line is rare if it occurs at most ``rare_limit`` times.
+    sources can overlap. A line is rare if it occurs at most ``rare_limit`` times. A shorter line
+    that is not blank is also a block of its own, if it occurs under ``min_holders`` different ids.
     """
 
     def blocks(pair: tuple, sections: Rows) -> Rows:
@@ -98,13 +106,14 @@ def common_blocks(
             "source_lines",
         )
     )
-    return map_groups(
+    aligned = map_groups(
         pairs,
         ["doc_id", "text_hash", "source_doc_id", "source_hash"],
         blocks,
         "doc_id long, text_hash long, first_line int, last_line int,"
         " source_doc_id long, source_first_line int",
     )
+    return aligned.unionByName(_widespread_lines(shared, min_block_chars, min_holders, scratch))
 
 
 def _shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -134,6 +143,35 @@ def _shared_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return lines.join(scratch.pin(holders.drop("last_id")), ["hash", "chars"])
 
 
+def _widespread_lines(
+    shared: DataFrame, min_chars: int, min_holders: int, scratch: Scratch
+) -> DataFrame:
+    """The short lines of many documents, as blocks of one line whose source is the first holder."""
+    short = shared.where(
+        F.col("chars").between(1, min_chars - 1) & (F.col("occurrences") >= min_holders)
+    ).select("hash", "chars", "section.doc_id", "section.text_hash", "number")
+    sources = scratch.pin(
+        short.groupBy("hash", "chars", "doc_id")
+        .agg(F.min("number").alias("number"))
+        .groupBy("hash", "chars")
+        .agg(F.count("*").alias("holders"), F.min(F.struct("doc_id", "number")).alias("source"))
+        .where(F.col("holders") >= min_holders)
+    )
+    return (
+        short.join(sources, ["hash", "chars"])
+        .where("source.doc_id < doc_id")
+        .select(
+            "doc_id",
+            "text_hash",
+            F.col("number").alias("first_line"),
+            F.col("number").alias("last_line"),
+            F.col("source.doc_id").alias("source_doc_id"),
+            F.col("source.number").alias("source_first_line"),
+        )
+        .distinct()
+    )
+
+
 def _pairs_by_line(shared: DataFrame, rare_limit: int) -> DataFrame:
     telling = shared.where("chars > 0")
     is_rare = F.col("occurrences") <= rare_limit
