@@ -19,6 +19,7 @@ from wardmart.plans.quality import repeated_ids
 from wardmart.plans.staging import Staging
 from wardmart.plans.star import with_patient_key
 from wardmart.queries import appointments, kpis, masters, star, star_sql
+from wardmart.sources import table as tables
 from wardmart.sources.schemas import BILLING_FACT, INPUT_SCHEMAS
 
 ROWS = 90_000
@@ -62,6 +63,18 @@ def test_the_key_lookup_splits_a_hot_patient(skewed, scratch):
     assert "skew=true" in final_plan(with_patient_key(skewed, patients))
 
 
+def test_a_lookup_in_a_large_dimension_sorts_neither_side(skewed, scratch, monkeypatch):
+    monkeypatch.setattr(lookup, "MIN_HASHED_ROWS", 1_000)
+    ids = skewed.select("patient_id").distinct()
+    patients = number_rows(ids, "patient_key", ["patient_id"], scratch)
+    steps = final_plan(with_patient_key(skewed, lookup.hashed_if_it_fits(patients)))
+    assert "ShuffledHashJoin(skew=true)" in steps
+    assert "Sort" not in steps
+
+    monkeypatch.setattr(lookup, "MAX_HASHED_ROWS_PER_PARTITION", 10)
+    assert "SortMergeJoin" in plan(with_patient_key(skewed, lookup.hashed_if_it_fits(patients)))
+
+
 def test_the_search_for_follow_ups_splits_a_hot_patient(skewed):
     found = without_follow_up(skewed, skewed.where("x > 0"), "patient_id", "day", 7)
     assert "skew=true" in final_plan(found.distinct())
@@ -92,6 +105,21 @@ def test_a_patched_table_is_narrowed_before_it_is_shuffled(spark, warehouse, scr
     assert "Broadcast" not in plan(table.look_up(wanted, "bill_id"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_patch_is_applied_without_shuffling_the_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_PATCH_BYTES", 0)
+    keys = [-(2**63), 2**63 - 1, *range(-130, 130)]
+    changed, removed = [*keys[::3], 2**40], keys[1::3]
+    table, schema = warehouse["fact_billing"], "bill_key long, net int"
+    table.replace(frame(spark, [(key, 0) for key in [*keys, None]], schema))
+    table.patch(frame(spark, [(key, 1) for key in changed + removed], schema))
+    table.patch(frame(spark, [(key, 2, True) for key in removed], f"{schema}, _removed boolean"))
+
+    expected = [(key, 1) for key in changed] + [(key, 0) for key in [*keys[2::3], None]]
+    assert bag(table.read()) == Counter(expected)
+    assert "SortMergeJoin" not in plan(table.read())
+
+
 def test_a_small_upsert_reads_only_the_files_that_may_hold_its_ids(spark, warehouse, scratch):
     def upsert(*ids):
         changes = frame(spark, [(bill_id, 1) for bill_id in ids], "bill_id string, net int")

@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, hadoop_path = locate(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, hadoop_path = locate(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardmart.jobs import views
 from wardmart.jobs.load import reload_staging
+from wardmart.operators.lookup import hashed_if_it_fits
 from wardmart.operators.numbering import is_numbered
 from wardmart.operators.profiles import profile_tables
 from wardmart.parallel import run_for_each, run_together
@@ -94,7 +95,8 @@ def build_masters(warehouse: Warehouse) -> None:
 
 def write_errors(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Replace an error table by the staged dirty rows that fail validation."""
-    return warehouse[entity.error_table].replace(warehouse.staging.quarantined(entity))
+    label = staging_label(warehouse, *entity.feeds)
+    return warehouse[entity.error_table].replace(warehouse.staging.quarantined(entity), label)
 
 
 def write_master(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -155,6 +157,7 @@ def write_star(
             lambda: write_clean_appointments(draft) if APPOINTMENT_FACT in facts else None,
             lambda: stored_bills() if BILLING_FACT in facts else None,
         )
+        patients = hashed_if_it_fits(patients)
 
         def write(fact: Fact) -> DataFrame:
             if fact == APPOINTMENT_FACT:

@@ -57,12 +57,15 @@ def absorb_bills(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT) -> No
     if _has_seen_all(warehouse, BILLING.master_table):
         return
     with changing(warehouse) as draft, Scratch(warehouse.spark) as scratch:
-        changes = record_changes(draft, BILLING_FACT, _pending_changes(draft, BILLING, scratch))
+        changes, _ = run_together(
+            draft.spark,
+            lambda: record_changes(draft, BILLING_FACT, _pending_changes(draft, BILLING, scratch)),
+            lambda: _update_errors(draft, BILLING),
+        )
         run_together(
             draft.spark,
-            lambda: write_errors(draft, BILLING),
             lambda: merge_changes(draft, BILLING_FACT, changes, mode, rewrite=False, force=True),
-            lambda: _rewrite_master(draft, BILLING, changes),
+            lambda: _patch_master(draft, BILLING, changes),
         )
 
 
@@ -78,7 +81,8 @@ def absorb_appointments(warehouse: Warehouse, mode: MergeMode = MergeMode.UPSERT
         stored, arrived = draft[CLEAN_APPOINTMENTS], _staged_since(draft, CLEAN_APPOINTMENTS)
         raw = arrived.read(APPOINTMENTS.table).where(cleansing.has_required_ids(APPOINTMENTS))
         cleaned = cleansing.standardise(raw.select(*APPOINTMENTS.columns, ARRIVAL), APPOINTMENTS)
-        earlier = stored.look_up(raw, APPOINTMENTS.id)
+        # A record from the build has no arrival, and loses to any that was delivered.
+        earlier = stored.look_up(raw, APPOINTMENTS.id).where(F.isnotnull(ARRIVAL))
         new, _ = run_together(
             draft.spark,
             lambda: stored.append(cleaned, staging_label(draft, APPOINTMENTS)),
@@ -98,13 +102,16 @@ def absorb_patients(warehouse: Warehouse) -> None:
     if _has_seen_all(warehouse, PATIENTS.master_table):
         return
     with changing(warehouse) as draft, Scratch(warehouse.spark) as scratch:
-        changes = scratch.pin(_pending_changes(draft, PATIENTS, scratch))
+        changes, _ = run_together(
+            draft.spark,
+            lambda: scratch.pin(_pending_changes(draft, PATIENTS, scratch)),
+            lambda: _update_errors(draft, PATIENTS),
+        )
         dimension, winners = draft[star.DIM_PATIENT], changes.where(is_insert())
-        planned, *_ = run_together(
+        planned, _ = run_together(
             draft.spark,
             lambda: dimension.plan_upsert(winners, PATIENTS.id, PATIENTS.attributes, scratch),
-            lambda: write_errors(draft, PATIENTS),
-            lambda: _rewrite_master(draft, PATIENTS, changes),
+            lambda: _patch_master(draft, PATIENTS, changes),
         )
         dimension.apply(planned, rewrite=True)
 
@@ -140,7 +147,19 @@ def _pending_changes(warehouse: Warehouse, entity: Entity, scratch: Scratch) ->
     return masters.master_changes(warehouse[entity.master_table].look_up, arrivals, entity, scratch)
 
 
-def _rewrite_master(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
+def _update_errors(warehouse: Warehouse, entity: Entity) -> None:
+    """An error table that has seen the same staged rows as the master needs only the new ones."""
+    errors, seen = warehouse[entity.error_table], warehouse[entity.master_table].label()
+    numbers = zip(entity.feeds, seen.split("-"), strict=False)
+    in_step = seen and errors.label() == seen
+    if in_step and all(warehouse[feed.table].only_grew_after(int(n)) for feed, n in numbers):
+        failed = _staged_since(warehouse, entity.master_table).quarantined(entity)
+        errors.append(failed, staging_label(warehouse, *entity.feeds))
+    else:
+        write_errors(warehouse, entity)
+
+
+def _patch_master(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
     table = warehouse[entity.master_table]
     winners = masters.as_master_rows(changes.where(is_insert())).select(*table.read().columns)
-    table.patch(winners, rewrite=True, label=staging_label(warehouse, *entity.feeds))
+    table.patch(winners, label=staging_label(warehouse, *entity.feeds))

@@ -22,13 +22,14 @@ KEY_REPAIRS = {APPOINTMENT_FACT: "appointment_key_repairs", BILLING_FACT: "patie
 
 def repair_patient_keys(warehouse: Warehouse, rewrite: bool = True) -> DataFrame:
     """Look orphaned bills up again, by the patient id that the billing master has for them."""
-    orphans = warehouse[BILLING_FACT.table].read().where("patient_key IS NULL").drop("patient_key")
-    owners = warehouse.read(BILLING.master_table).select("bill_id", "patient_id")
-    looked_up = star.with_patient_key(
-        orphans.join(owners, "bill_id", "left"), warehouse.read(star.DIM_PATIENT)
-    ).withColumn("repaired", F.isnotnull("patient_key"))
+    table, master = warehouse[BILLING_FACT.table], warehouse[BILLING.master_table]
     reported = ["patient_id", "patient_key", "net_amount"]
     with Scratch(warehouse.spark) as scratch:
+        orphans = scratch.pin(table.read().where("patient_key IS NULL").drop("patient_key"))
+        owners = master.look_up(orphans, "bill_id").select("bill_id", "patient_id")
+        looked_up = star.with_patient_key(
+            orphans.join(owners, "bill_id", "left"), warehouse.read(star.DIM_PATIENT)
+        ).withColumn("repaired", F.isnotnull("patient_key"))
         return _store(warehouse, BILLING_FACT, scratch.pin(looked_up), reported, rewrite)
 
 

@@ -14,6 +14,17 @@ MAX_LISTED_VALUES = 10_000
 MAX_RANGES = 32
 # Up to this many 64-bit hashes are broadcast, which takes some hundred megabytes per executor.
 MAX_BROADCAST_HASHES = 5_000_000
+# Below this many rows Spark can broadcast the keys of a dimension, which a hint would prevent.
+MIN_HASHED_ROWS = 500_000
+# A hash table cannot spill, so one shuffle partition's may hold at most this many ids and keys.
+MAX_HASHED_ROWS_PER_PARTITION = 1_000_000
+
+
+def hashed_if_it_fits(keys: DataFrame) -> DataFrame:
+    """Mark a large stored table of unique ids, so that a lookup in it sorts neither side."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = MIN_HASHED_ROWS <= keys.count() <= MAX_HASHED_ROWS_PER_PARTITION * partitions
+    return keys.hint("shuffle_hash") if fits else keys
 
 
 def narrowing(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmart.functions.ordering import nulls_last
+from wardmart.operators.key_sets import key_words
 from wardmart.scratch import Scratch
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -31,15 +32,15 @@ def is_numbered(rows: DataFrame, key: str) -> bool:
 
     Different keys are counted in bitmaps, so one bit per row is shuffled rather than the row.
     """
-    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(key))
-    ranges = rows.groupBy(F.bitmap_bucket_number(key)).agg(
+    ranges = key_words(
+        rows,
+        key,
         F.count("*").alias("size"),
-        F.bitmap_count(bitmap).alias("different"),
         F.min(key).alias("lowest"),
         F.max(key).alias("highest"),
     )
     size, different, lowest, highest = ranges.agg(
-        F.sum("size"), F.sum("different"), F.min("lowest"), F.max("highest")
+        F.sum("size"), F.sum(F.bit_count("_bits")), F.min("lowest"), F.max("highest")
     ).first()
     return not size or (lowest == 1 and size == different == highest)
 

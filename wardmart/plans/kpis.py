@@ -152,8 +152,11 @@ def patient_activity(patients: DataFrame, appointments: DataFrame, bills: DataFr
         F.sum(_spellings(appointments)).alias("total_visits"),
         F.max("appt_date").alias("last_visit_date"),
     )
-    billed = bills.groupBy("patient_key").agg(
-        F.count("*").alias("total_bills"), F.sum("net_amount").alias("lifetime_revenue")
+    # With the very totals that revenue_by_dept uses, a report of both KPIs computes them once.
+    billed = bill_totals(bills, "patient_key").select(
+        "patient_key",
+        F.col("row_count").alias("total_bills"),
+        F.when(F.col("priced") > 0, F.col("revenue")).alias("lifetime_revenue"),
     )
     return (
         patients.join(visits, "patient_key", "left")

@@ -12,13 +12,14 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from wardmart.filesystem import escape_glob
+from wardmart.filesystem import escape_glob, size_of
 from wardmart.operators.bags import stack
+from wardmart.operators.key_sets import key_words, without_keys
 from wardmart.operators.lookup import narrowing
 from wardmart.operators.ranking import first_per_key
-from wardmart.operators.upsert import REMOVED, Upsert, apply_patch, upsert
+from wardmart.operators.upsert import REMOVED, Upsert, apply_patch, surviving, upsert
 from wardmart.parallel import run_together
 from wardmart.scratch import Scratch
 from wardmart.sources.versions import APPEND, FULL, PAGE_SIZE, PATCH, History, Version
@@ -27,6 +28,11 @@ from wardmart.sources.versions import APPEND, FULL, PAGE_SIZE, PATCH, History, V
 MAX_VERSIONS = 48
 # Rows that replace a table may have this column. It names their subfolder and is not read back.
 PARTITION = "period"
+# Spark broadcasts the keys of patches up to about this size as they are.
+SMALL_PATCH_BYTES = 4_000_000
+# The keys of larger ones are broadcast in up to this many words: enough for any patch of a table
+# of 256 million rows. Beyond that, the table is shuffled.
+MAX_BROADCAST_WORDS = 4_000_000
 
 _KEYS_ABOVE = "keys_above_"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -57,6 +63,7 @@ class Table:
         self._history = History(spark, path, lambda release: not release or is_released(release))
         self._release = ""
         self._schemas: dict[int, StructType] = {}
+        self._packable: dict[Version, bool] = {}
 
     def within(self, release: str) -> Self:
         """The table as a job sees it that writes under a release which is not complete yet."""
@@ -70,7 +77,13 @@ class Table:
 
         ``partitions`` is a condition on ``PARTITION``. Subfolders that fail it are not read.
         """
-        return self._patched(*self._layers(self._history.live(), partitions))
+        live = self._history.live()
+        rows, *patches = self._layers(live, partitions)
+        if not patches or not self._has_packable_keys(live, *patches):
+            return self._patched(rows, *patches)
+        untouched = without_keys(rows, F.broadcast(key_words(*patches, self.key)), self.key)
+        patched = surviving(self._newest(*patches).drop("_version"))
+        return untouched.unionByName(patched, allowMissingColumns=True)
 
     def look_up(self, wanted: DataFrame, column: str) -> DataFrame:
         """The current rows, less those whose ``column`` is sure not to be among ``wanted``.
@@ -116,6 +129,10 @@ class Table:
         later = [version for version in later if version.number >= last_full]
         return self._load(later) if later else self.read().limit(0)
 
+    def only_grew_after(self, number: int) -> bool:
+        """Whether every write after version ``number`` was an append."""
+        return all(version.kind == APPEND for version in self._history.after(number))
+
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it has been written before."""
         if not self.version():
@@ -213,6 +230,17 @@ class Table:
             return rows
         return apply_patch(rows, self._newest(patches).drop("_version"), self.key)
 
+    def _has_packable_keys(self, live: list[Version], patches: DataFrame) -> bool:
+        """Whether the patched keys are many, and yet can be broadcast as :func:`key_words`."""
+        if live[-1] not in self._packable:
+            sizes = (size_of(self.spark, v.path) for v in live if v.kind == PATCH)
+            self._packable[live[-1]] = (
+                patches.schema[self.key].dataType == LongType()
+                and sum(sizes) > SMALL_PATCH_BYTES
+                and key_words(patches, self.key).count() <= MAX_BROADCAST_WORDS
+            )
+        return self._packable[live[-1]]
+
     def _newest(self, patches: DataFrame) -> DataFrame:
         return first_per_key(patches, [self.key], [F.desc("_version")])
 
