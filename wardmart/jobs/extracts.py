@@ -13,7 +13,10 @@ from wardmart.jobs.build import relations
 from wardmart.operators.profiles import profile_tables
 from wardmart.parallel import run_for_each
 from wardmart.plans import privacy, star
+from wardmart.sources.copies import copy_dataset
 from wardmart.sources.schemas import APPOINTMENT_FACT
+from wardmart.sources.table import Table
+from wardmart.sources.versions import FULL
 from wardmart.warehouse import Warehouse
 
 Extracts = Mapping[tuple[str, str], DataFrame]
@@ -42,17 +45,22 @@ def publish_extracts(
 
     All datasets are written under the admins' folder first, and then moved into place. Those that
     they replace move there in turn, to ``_superseded``, so no other role can read a withdrawn row.
+    A dataset that is already stored just as a role gets it is copied, not encoded again.
     """
     spark, run = warehouse.spark, uuid.uuid4().hex
     private = f"{folder}/{privacy.ADMIN}"
     everything, schemas = relations(warehouse), {}
+    stored = {name: rows for name, rows in everything.items() if _is_plain(warehouse[name], rows)}
 
     def read(path: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(escape_glob(path))
 
     def write(role: str, datasets: Mapping[str, DataFrame], name: str) -> DataFrame:
         path = f"{private}/_unpublished/{run}/{role}/{name}"
-        datasets[name].write.parquet(path)
+        if datasets[name] is stored.get(name):
+            copy_dataset(datasets[name], path)
+        else:
+            datasets[name].write.parquet(path)
         schemas[role, name] = datasets[name].schema
         return read(path, schemas[role, name])
 
@@ -68,10 +76,19 @@ def publish_extracts(
         written = run_for_each(spark, partial(write, role, datasets), datasets)
         if role == privacy.ADMIN:
             # Later roles copy the admins' KPIs instead of computing them again.
-            everything = written
+            everything = stored = written
     return run_for_each(spark, put_in_place, sorted(schemas))
 
 
+def _is_plain(table: Table, rows: DataFrame) -> bool:
+    """Whether the rows read from a table are one full write, with no patch and no hidden column."""
+    last = table.versions()[-1:]
+    if not last or last[0].kind != FULL:
+        return False
+    files = table.spark.read.parquet(escape_glob(last[0].path))
+    return files.schema == rows.schema and set(files.inputFiles()) == set(rows.inputFiles())
+
+
 def exposure_report(extracts: Extracts) -> DataFrame:
     """Per published dataset: its rows, and how many different phones and emails it shows."""
     contacts = {

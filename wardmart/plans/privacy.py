@@ -25,9 +25,10 @@ def apply_masking(
     """The rows as ``role`` sees them. Every role but the admin, unknown ones too, is masked."""
     if role == ADMIN:
         return rows
-    return rows.withColumns(
-        {name: masks[name.lower()](F.col(name)) for name in rows.columns if name.lower() in masks}
-    )
+    hidden = [name for name in rows.columns if name.lower() in masks]
+    if not hidden:
+        return rows
+    return rows.withColumns({name: masks[name.lower()](F.col(name)) for name in hidden})
 
 
 def doctor_patient_view(patients: DataFrame) -> DataFrame:
